@@ -77,11 +77,10 @@ class Element:
         if self._tags:
             names, ends = self._tags.names, self._tags.ends
             parent = next(at for at in reversed(range(self._at)) if ends[at] > self._at)
-            at = ends[self._at]
-            while at < ends[parent]:
+            at = self._at
+            while (at := max(ends[at], at + 1)) < ends[parent]:
                 if names[at] == tag:
                     return Element(self._tags, at)
-                at = ends[at]
         return Element()
 
     def attribute(self, name: str) -> str | None:
@@ -148,7 +147,7 @@ def parse(html: str) -> Element:
     pieces = ["page", "", *_MARKUP.split(html)]
     names = [name and name.lower() for name in pieces[0::3]]
     attributes = pieces[1::3]
-    ends = list(range(1, len(names) + 1))
+    ends = list(range(len(names)))
     open_at, closers = [0], [None]
     for at, name in enumerate(names[1:], start=1):
         if not name or name in _VOID_TAGS:

@@ -74,7 +74,8 @@ class CrawlToReport:
 
     def is_finished(self, name: str) -> bool:
         """Whether the stage was completed with the present settings and inputs."""
-        return self._receipt(name).get("made_from") == self._made_from(name)
+        is_current = self._receipt(name).get("made_from") == self._made_from(name)
+        return is_current and all(map(self.is_finished, STAGES[name].needs))
 
     def table(self, name: str) -> DataFrame:
         """What a finished stage wrote."""

@@ -5,6 +5,9 @@ import os
 import pytest
 
 from rollcall.session import get_session
+from tests import samples
+from tests.odd_data import odd_tables
+from tests.samples import fetch, write_folder
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -43,3 +46,64 @@ def data_dir():
 def small_data_dir():
     """One assembly of 30 seats."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_data_dir", "empty_data_dir"])
+def any_data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def crawl_dir(tmp_path_factory):
+    """The pages of one voting, one of its two members, and its three prints, one of them broken."""
+    results = samples.search_page((26, 12, "78"), (26, 12, "77"), (26, 12, "79"), (26, 13, "80"))
+    return write_folder(
+        tmp_path_factory.mktemp("crawl"),
+        voting_pages=[fetch(samples.voting_page(), voting_id=1)],
+        member_pages=[fetch(samples.member_page(), member_id="1")],
+        search_pages=[fetch(results, url=samples.search_url(26, samples.MORNING))],
+        print_pages=[
+            *(fetch(samples.print_page(it), print_no=it) for it in ("77", "78", "80")),
+            fetch("<p>", print_no="79"),
+        ],
+        election_sheets=samples.sheet(
+            "a", ["Strana - A", "Eva", "Vzorová", "1200", "1.25", "3", "7"]
+        ),
+    )
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def configure(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_small_tasks(configure):
+    """Makes a few rows behave like many: nothing is broadcast, merged or sent in one batch."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
+        }
+    )
