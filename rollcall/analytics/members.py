@@ -28,14 +28,21 @@ def _daily_tallies(votings: DataFrame, *tallies: str) -> DataFrame:
 def scorecard(votings: DataFrame) -> DataFrame:
     """Each member's ballots by code, attendance, time span, and latest name and club."""
     ballots = counted_ballots(by_chamber(votings), "vote_code", "member_name", "club")
-    totals = ballots.groupBy("member_id").agg(
-        F.max_by("member_name", "voting_id").alias("member_name"),
-        F.max_by("club", "voting_id").alias("club"),
+    counts = ("n_ballots", *_CODE_TALLIES, "n_present")
+    # An aggregate that holds a text makes Spark sort its input, so ballots are first grouped by it.
+    stints = ballots.groupBy("member_id", "member_name", "club").agg(
         F.count("*").alias("n_ballots"),
-        *votes.tally(*_CODE_TALLIES, "n_present"),
+        *votes.tally(*counts[1:]),
+        F.max("voting_id").alias("last_voting_id"),
         F.min("voted_at").alias("first_voted_at"),
         F.max("voted_at").alias("last_voted_at"),
     )
+    totals = stints.groupBy("member_id").agg(
+        *(F.max_by(name, "last_voting_id").alias(name) for name in ("member_name", "club")),
+        *(F.sum(name).alias(name) for name in counts),
+        F.min("first_voted_at").alias("first_voted_at"),
+        F.max("last_voted_at").alias("last_voted_at"),
+    )
     return totals.select(
         "member_id",
         "member_name",

@@ -111,13 +111,20 @@ def member_activity(ballots: DataFrame) -> DataFrame:
     Ballots without a member form one more row. ``n_opened`` counts the lists that a member heads,
     so over all rows it adds up to the number of votings.
     """
-    order = F.struct("voting_id", "ballot_pos")
-    return ballots.groupBy("member_id").agg(
-        blank_to_null(F.min_by("member_name", order)).alias("first_listed_as"),
-        blank_to_null(F.max_by("member_name", order)).alias("last_listed_as"),
+    # An aggregate that holds a text or a struct makes Spark sort its input. So ballots are first
+    # grouped by name, and their order is a single number.
+    order = F.col("voting_id").cast("decimal(19, 0)") * 2**31 + F.col("ballot_pos")
+    spellings = ballots.groupBy("member_id", "member_name").agg(
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
         *votes.tally("n_abstain"),
         F.count_if(F.col("ballot_pos") == 0).alias("n_opened"),
     )
+    return spellings.groupBy("member_id").agg(
+        blank_to_null(F.min_by("member_name", "first")).alias("first_listed_as"),
+        blank_to_null(F.max_by("member_name", "last")).alias("last_listed_as"),
+        *(F.sum(name).alias(name) for name in ("n_abstain", "n_opened")),
+    )
 
 
 def members_in(facts: DataFrame) -> DataFrame:

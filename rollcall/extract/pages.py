@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 from rollcall import schemas
 from rollcall.extract.markup import Element, parse
 from rollcall.operators.records import first_per_key
+from rollcall.operators.sizing import on_all_cores
 
 USABLE = "usable"
 
@@ -58,7 +59,9 @@ def best_fetches(pages: DataFrame, key: str, wanted: DataFrame | None = None) ->
     judged = pages.withColumn("usable", is_usable())
     judged = judged.withColumn("html", F.when(F.col("usable"), F.col("html"))).drop("status")
     best = first_per_key(judged, [key], F.desc("usable"), F.desc("fetched_at"))
-    return best if wanted is None else best.join(wanted.select(key).distinct(), key, "left_semi")
+    if wanted is not None:
+        best = best.join(wanted.select(key).distinct(), key, "left_semi")
+    return on_all_cores(best)
 
 
 def read_pages(fetches: DataFrame, **parts: PagePart) -> DataFrame:

@@ -9,7 +9,7 @@ from rollcall.operators.lookups import ValidationError, look_up
 from rollcall.operators.members import flatten_members, match_to_elections
 from rollcall.operators.prints import VOTE_KEY
 from rollcall.operators.records import blanks_to_null, union_all
-from rollcall.operators.rosters import extend_ballots, roster_lookup
+from rollcall.operators.rosters import MemberJoin
 from rollcall.workspace import side_by_side
 
 
@@ -22,21 +22,19 @@ def member_details(members: DataFrame, election_lookup: DataFrame | None = None)
 
 
 def ballot_facts(
-    votings: DataFrame, details: DataFrame | None = None, print_lookup: DataFrame | None = None
+    votings: DataFrame, members: MemberJoin | None = None, print_lookup: DataFrame | None = None
 ) -> DataFrame:
     """Flat ballots followed by the columns of the lookups given, with null for empty texts.
 
-    Everything is joined per voting or per member, and the lists are exploded last. So the wide
-    rows cross no shuffle, and reach the writer in runs of one voting that compress well.
+    Prints are joined per voting and the lists are exploded after the last shuffle. So the wide
+    rows are never moved, and reach the writer in runs of one voting that compress well.
     """
-    joined, extra = votings, []
+    extra = []
     if print_lookup is not None:
-        joined = look_up(joined, print_lookup.drop("n_rows"), VOTE_KEY)
+        votings = look_up(votings, print_lookup.drop("n_rows"), VOTE_KEY)
         extra = schemas.PRINT.names
-    if details is not None:
-        joined = extend_ballots(joined, roster_lookup(votings, details))
-        extra = details.drop("member_id").columns + extra
-    return blanks_to_null(flatten_ballots(blanks_to_null(joined), extra), schemas.BALLOT.names)
+    flatten = members.flatten if members else flatten_ballots
+    return blanks_to_null(flatten(blanks_to_null(votings), extra), schemas.BALLOT.names)
 
 
 def key_violations(election_lookup: DataFrame, print_lookup: DataFrame) -> DataFrame:

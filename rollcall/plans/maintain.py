@@ -41,7 +41,7 @@ def upsert_votings(incoming: DataFrame, output: str, initial: DataFrame | None =
         store.load(initial.withColumn("bucket", bucket).hint("rebalance", "bucket"))
     changes = changes_to(store, materialize(incoming.withColumn("bucket", bucket)), "voting_id")
     put(store, changes, "voting_id")
-    action = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     actions = changes.select("voting_id", action.alias("action"))
     return store.read().drop("bucket").join(actions, "voting_id", "left").fillna({"action": "kept"})
 
@@ -65,18 +65,15 @@ def upsert_members(
         store.load(initial.withColumn("bucket", bucket).hint("rebalance", "bucket"))
     precedence = F.array_position(F.lit(list(offers)), F.col("source"))
     best = first_per_key(offered, ["member_id"], F.desc("scraped_at"), precedence)
-    changes = changes_to(store, materialize(best.withColumn("bucket", bucket)), "member_id")
-
-    content = F.struct(*schemas.MEMBER_CONTENT.names)
-    before = store.read().select("member_id", content.alias("before"))
+    content = schemas.MEMBER_CONTENT.names
+    changes = changes_to(store, materialize(best.withColumn("bucket", bucket)), "member_id", *content)
+    put(store, changes, "member_id")
     action = (
-        F.when(F.isnull("stored_at"), "inserted")
-        .when(content != F.col("before"), "changed")
+        F.when(F.isnull("stored"), "inserted")
+        .when(F.struct(*content) != F.col("stored").dropFields("scraped_at"), "changed")
         .otherwise("same")
     )
-    compared = changes.join(before, "member_id", "left")
-    actions = materialize(compared.select("member_id", "source", action.alias("action")))
-    put(store, changes, "member_id")
+    actions = changes.select("member_id", "source", action.alias("action"))
     merged = store.read().drop("bucket").join(actions, "member_id", "left")
     return merged.fillna({"source": "store", "action": "same"})
 

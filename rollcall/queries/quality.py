@@ -8,6 +8,7 @@ from rollcall.analytics import quality, similarity
 from rollcall.operators.facts import ballot_facts, key_violations, member_details
 from rollcall.operators.members import election_lookup
 from rollcall.operators.prints import print_lookup
+from rollcall.operators.rosters import MemberJoin
 from rollcall.queries.inputs import Data
 from rollcall.queries.shared_sql import (
     CURRENT_VOTINGS,
@@ -45,7 +46,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, that the wide table keeps the ballot count, and how much each lookup found."""
     data = Data(spark, data_dir)
     details = member_details(data.members(), election_lookup(data.elections()))
-    markers = details.select("member_id", "title_count", "elected_rank")
+    markers = MemberJoin(details.select("member_id", "title_count", "elected_rank"))
     facts = ballot_facts(data.votings(), markers, print_lookup(data["voting_prints"]))
     return quality.join_coverage(data.votings(), facts)
 

@@ -13,7 +13,7 @@ from rollcall.sources.tables import empty_table, read_table
 
 # These fix where a key is stored, so they cannot change for a table that exists. They set how much
 # is rewritten for one change, not how many tasks do it: a large bucket has many files.
-IDS_PER_BUCKET = 4_096
+IDS_PER_BUCKET = 2_048
 N_ID_BUCKETS = 65_536
 N_HASH_BUCKETS = 16
 

@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall import schemas
 from rollcall.extract.pages import accepted, rejected, valid_pages
 from rollcall.extract.voting_pages import parse_votings
-from rollcall.operators.ballots import flatten_ballots
 from rollcall.operators.facts import require_all_ballots
 from rollcall.operators.members import flatten_members
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings
-from rollcall.operators.rosters import extend_ballots, roster_lookup
+from rollcall.operators.rosters import MemberJoin
 from rollcall.sources.partitioned import PartitionedTable, bucketed_table, id_bucket
 from rollcall.sources.tables import write_table
 from rollcall.streaming.feeds import StreamJob
@@ -61,13 +60,12 @@ class BallotFacts(StreamJob):
 
     def writers(self, scrapes: DataFrame, members: DataFrame) -> dict[str, DataStreamWriter]:
         details = flatten_members(members).select("member_id", *_MEMBER_COLUMNS.names)
-        store = partial(self._store, materialize(details))
+        store = partial(self._store, MemberJoin(details))
         return {"ballots": scrapes.writeStream.foreachBatch(store)}
 
-    def _store(self, details: DataFrame, scrapes: DataFrame, _: int) -> None:
+    def _store(self, members: MemberJoin, scrapes: DataFrame, _: int) -> None:
         def flatten(votings: DataFrame) -> DataFrame:
-            extended = extend_ballots(votings, roster_lookup(votings, details))
-            facts = flatten_ballots(extended, _MEMBER_COLUMNS.names)
+            facts = members.flatten(votings)
             require_all_ballots(votings, facts)
             return facts
 

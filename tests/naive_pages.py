@@ -33,6 +33,15 @@ class _Parser(HTMLParser):
         if tag in self.open:
             for _ in range(self.open[::-1].index(tag) + 1):
                 self.builder.end(self.open.pop())
+        else:
+            self._end_text()
+
+    def _end_text(self, *_):
+        """Markup that makes no element still separates two pieces of text."""
+        self.builder.start("gap", {})
+        self.builder.end("gap")
+
+    handle_comment = handle_decl = _end_text
 
     def handle_data(self, data):
         if self.open[-1] not in ("script", "style"):

@@ -77,7 +77,7 @@ def test_without_both_outcomes_to_learn_from_the_chance_is_even(spark):
 
 
 class TestNoLeaks:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def votings(self, small_data_dir):
         records = latest(read_rows(small_data_dir, "votings"), "voting_id").values()
         return [record for record in records if record["voted_at"] and record["ballots"]]
