@@ -20,7 +20,8 @@ def _dated(votings: DataFrame) -> DataFrame:
 
 def _daily_tallies(votings: DataFrame, *tallies: str) -> DataFrame:
     """Per member and day, ``n_ballots`` and the named tallies."""
-    ballots = counted_ballots(by_chamber(votings).withColumn("day", day_of("voted_at")), "vote_code")
+    dated = by_chamber(votings).withColumn("day", day_of("voted_at"))
+    ballots = counted_ballots(dated, "vote_code")
     counts = [F.count("*").alias("n_ballots"), *votes.tally(*tallies)]
     return ballots.groupBy("member_id", "day").agg(*counts)
 

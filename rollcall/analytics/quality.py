@@ -22,7 +22,7 @@ def tally_reconciliation(scrapes: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("tally"),
             F.col(name).alias("published"),
-            sum(F.col("counts")[codes.index(code)] for code in tallied).cast("long").alias("counted"),
+            sum(F.col("counts")[codes.index(it)] for it in tallied).cast("long").alias("counted"),
         )
         for name, tallied in votes.TALLIED_CODES.items()
     ]

@@ -24,7 +24,7 @@ from rollcall.operators.records import first_per_key, union_all
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The period (both moments included), a coalition's strength, and the day that ages refer to."""
+    """The period (both moments included), a coalition's strength, and the day to take ages on."""
 
     start: datetime = datetime(2024, 1, 1)
     end: datetime = datetime(2024, 12, 31)
@@ -161,13 +161,14 @@ def abstentions_by_member(activity: DataFrame) -> DataFrame:
 
 
 def _birthdays(details: DataFrame) -> DataFrame:
-    return details.select("member_id", month_and_day(F.col("birth_date")).alias("day"), "birth_date")
+    day = month_and_day(F.col("birth_date")).alias("day")
+    return details.select("member_id", day, "birth_date")
 
 
 def birthday_ballots(ballots: DataFrame, details: DataFrame) -> DataFrame:
     """The ballots, absences included, that fall on their member's birthday."""
     dated = ballots.withColumn("day", month_and_day(F.col("voted_at")))
-    return dated.join(_birthdays(details), ["member_id", "day"], "left_semi").select(ballots.columns)
+    return dated.join(_birthdays(details), ["member_id", "day"], "semi").select(*ballots.columns)
 
 
 def birthday_stats(ballots: DataFrame, details: DataFrame) -> DataFrame:

@@ -134,7 +134,8 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = (
         smaller.select("signature", a)
         .join(signatures.select("signature", b).hint("merge"), "signature")
-        .where((F.col("a") < F.col("b")) & (F.col("a.size") >= _share_of(F.col("b.size"), threshold)))
+        .where(F.col("a") < F.col("b"))
+        .where(F.col("a.size") >= _share_of(F.col("b.size"), threshold))
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()
     )

@@ -1,5 +1,5 @@
 """Typed tables from stored pages, election sheets and export files.
 
-For pages, one Arrow pass finds the raw texts, and Spark expressions type and judge them. Input
+For pages, one Arrow pass finds the raw texts, and Spark expressions type and validate them. Input
 that yields no record keeps its row and gets a ``reject_reason``, so nothing stops a run.
 """

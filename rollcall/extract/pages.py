@@ -56,9 +56,9 @@ def best_fetches(pages: DataFrame, key: str, wanted: DataFrame | None = None) ->
 
     With ``wanted``, only the keys that occur in it are kept, so no other page is read.
     """
-    judged = pages.withColumn("usable", is_usable())
-    judged = judged.withColumn("html", F.when(F.col("usable"), F.col("html"))).drop("status")
-    best = first_per_key(judged, [key], F.desc("usable"), F.desc("fetched_at"))
+    checked = pages.withColumn("usable", is_usable())
+    checked = checked.withColumn("html", F.when(F.col("usable"), F.col("html"))).drop("status")
+    best = first_per_key(checked, [key], F.desc("usable"), F.desc("fetched_at"))
     if wanted is not None:
         best = best.join(wanted.select(key).distinct(), key, "left_semi")
     return on_all_cores(best)

@@ -75,11 +75,11 @@ def parse_prints(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame
             _find_details, schemas.struct(schemas.struct(print_no=TEXT), schemas.PRINT_DETAILS)
         ),
     )
-    judged = found.select(
+    checked = found.select(
         "requested_no",
         "details.*",
         reject_reason(details=any_null(*(f"details.{name}" for name in _PRINT_LABELS))),
     )
-    return judged.withColumn(
+    return checked.withColumn(
         "attachments", F.filter("attachments", lambda attachment: attachment["link"].isNotNull())
     )

@@ -11,7 +11,7 @@ from rollcall.functions.dates import parse_time
 from rollcall.functions.numbers import whole_number
 from rollcall.functions.text import last_token
 from rollcall.functions.urls import member_id_from_link
-from rollcall.operators.records import explode_with_position
+from rollcall.operators.records import computed_once, explode_with_position
 from rollcall.schemas import TEXT
 
 # The ids, classes and captions that voting pages use.
@@ -119,9 +119,10 @@ def _with_ballots(pages: DataFrame) -> DataFrame:
             above, F.coalesce(_heading(row), F.try_element_at(above, F.lit(-1)))
         ),
     )
-    listed = pages.withColumn("listed", F.flatten(F.zip_with("cells", clubs, _row_ballots)))
+    listed = computed_once(F.flatten(F.zip_with("cells", clubs, _row_ballots)))
     all_linked = F.forall("listed", lambda ballot: ballot["member_id"].isNotNull())
-    return listed.withColumn("ballots", F.when(all_linked, F.col("listed")))
+    ballots = F.when(all_linked, F.col("listed"))
+    return pages.withColumn("listed", listed).withColumn("ballots", ballots)
 
 
 def extract_summaries(pages: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def gathered(rows: DataFrame, key: Column) -> DataFrame:
     return rows.withColumn("_key", key).hint("rebalance", "_key").drop("_key")
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, in a form that Spark will not copy into every filter that uses it."""
+    return F.explode(F.array(costly))
+
+
 def explode_with_position(rows: DataFrame, column: str, position: str) -> DataFrame:
     """Replace a list of structs by one row per entry: its ``position`` from 0, and its fields."""
     # For the inner form Spark adds a filter for empty lists, which computes the list twice more.

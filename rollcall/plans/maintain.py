@@ -8,19 +8,19 @@ from rollcall.functions import votes
 from rollcall.functions.dates import month_text
 from rollcall.operators.ballots import flatten_ballots
 from rollcall.operators.merge import BallotTable, changes_to, put
-from rollcall.operators.records import current_votings, first_per_key, gathered, union_all
-from rollcall.sources.partitioned import PartitionedTable, bucketed_table, hash_bucket, id_bucket
+from rollcall.operators.records import current_votings, first_per_key, union_all
+from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.workspace import materialize
 
 
-def votings_store(spark: SparkSession, output: str) -> PartitionedTable:
+def votings_store(spark: SparkSession, output: str) -> BucketedTable:
     """The table that :func:`upsert_votings` keeps."""
-    return bucketed_table(spark, f"{output}/votings", schemas.VOTINGS)
+    return BucketedTable(spark, f"{output}/votings", schemas.VOTINGS, "voting_id")
 
 
-def members_store(spark: SparkSession, output: str) -> PartitionedTable:
+def members_store(spark: SparkSession, output: str) -> BucketedTable:
     """The table that :func:`upsert_members` keeps."""
-    return bucketed_table(spark, f"{output}/members", schemas.MEMBERS)
+    return BucketedTable(spark, f"{output}/members", schemas.MEMBERS, "member_id")
 
 
 def monthly_ballots(spark: SparkSession, output: str) -> PartitionedTable:
@@ -29,6 +29,11 @@ def monthly_ballots(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/ballots", schema, "month")
 
 
+def _start(store: BucketedTable, initial: DataFrame | None) -> None:
+    if initial is not None and not store.exists():
+        store.load(store.with_bucket(initial).hint("rebalance", "bucket"))
+
+
 def upsert_votings(incoming: DataFrame, output: str, initial: DataFrame | None = None) -> DataFrame:
     """Merge whole votings into the stored ``votings``, a strictly later record winning.
 
@@ -36,11 +41,9 @@ def upsert_votings(incoming: DataFrame, output: str, initial: DataFrame | None =
     ``action`` of this run: ``inserted``, ``updated`` or ``kept``.
     """
     store = votings_store(incoming.sparkSession, output)
-    bucket = id_bucket(F.col("voting_id"))
-    if initial is not None and not store.exists():
-        store.load(initial.withColumn("bucket", bucket).hint("rebalance", "bucket"))
-    changes = changes_to(store, materialize(incoming.withColumn("bucket", bucket)), "voting_id")
-    put(store, changes, "voting_id")
+    _start(store, initial)
+    changes = changes_to(store, materialize(incoming))
+    put(store, changes)
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     actions = changes.select("voting_id", action.alias("action"))
     return store.read().drop("bucket").join(actions, "voting_id", "left").fillna({"action": "kept"})
@@ -60,14 +63,12 @@ def upsert_members(
         for source, members in offers.items()
     )
     store = members_store(offered.sparkSession, output)
-    bucket = hash_bucket(F.col("member_id"))
-    if initial is not None and not store.exists():
-        store.load(initial.withColumn("bucket", bucket).hint("rebalance", "bucket"))
+    _start(store, initial)
     precedence = F.array_position(F.lit(list(offers)), F.col("source"))
     best = first_per_key(offered, ["member_id"], F.desc("scraped_at"), precedence)
     content = schemas.MEMBER_CONTENT.names
-    changes = changes_to(store, materialize(best.withColumn("bucket", bucket)), "member_id", *content)
-    put(store, changes, "member_id")
+    changes = changes_to(store, materialize(best), *content)
+    put(store, changes)
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.struct(*content) != F.col("stored").dropFields("scraped_at"), "changed")
@@ -82,10 +83,7 @@ def apply_to_ballots(scrapes: DataFrame, output: str) -> list[str]:
     """Bring the stored ``ballots`` up to date with ``scrapes``; return the rewritten months."""
     month = F.coalesce(month_text("voted_at"), F.lit("unknown"))
     table = BallotTable(monthly_ballots(scrapes.sparkSession, output), month)
-    # Sorting votings into months while they are nested spares each task a file for every month.
-    return table.apply(
-        current_votings(scrapes), lambda votings: flatten_ballots(gathered(votings, month))
-    )
+    return table.apply(current_votings(scrapes), flatten_ballots)
 
 
 def refresh_ballots(scrapes: DataFrame, output: str) -> DataFrame:

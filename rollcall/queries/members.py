@@ -25,7 +25,8 @@ MEMBER_SCORECARD_SQL = f"""
            count(*) FILTER (vote_code = '[0]') AS n_absent,
            count(*) FILTER (vote_code = '[X]') AS n_invalid,
            count(*) FILTER (
-               coalesce(vote_code, '') NOT IN ('[Z]', '[P]', '[?]', '[N]', '[0]', '[X]')) AS n_other,
+               coalesce(vote_code, '') NOT IN ('[Z]', '[P]', '[?]', '[N]', '[0]', '[X]')
+           ) AS n_other,
            {_N_PRESENT} / count(*) AS attendance,
            min(voted_at) AS first_voted_at, max(voted_at) AS last_voted_at
     FROM {COUNTED_BALLOTS} GROUP BY member_id

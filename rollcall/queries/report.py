@@ -212,7 +212,8 @@ LEAST_PREFERRED_MEMBER_SQL = f"""
 
 def _distribution_sql(column: str, order: str) -> str:
     return f"""
-        SELECT {column}, count(*) AS n_members, row_number() OVER (ORDER BY {order})::INT AS position
+        SELECT {column}, count(*) AS n_members,
+               row_number() OVER (ORDER BY {order})::INT AS position
         FROM ({MEMBER_PROFILES_SQL}) WHERE {column} IS NOT NULL GROUP BY 1
     """
 

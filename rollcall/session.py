@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Adaptive execution sizes the shuffles and splits hot keys in joins; the operators count on it.
@@ -15,8 +14,9 @@ DEFAULTS = {
 
 def get_session(name: str = "rollcall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Whatever the cluster or ``settings`` say beats the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    # Without this, a stream that runs for long would fill the shared folder with checkpoints.
+    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    spark = builder.appName(name).config(map=dict(settings or {})).getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,7 +1,7 @@
-"""A partitioned Parquet table whose partitions can be replaced without ever showing a mix."""
+"""Parquet tables whose partitions can be replaced without ever showing a mix of old and new."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,13 @@ from rollcall import schemas
 from rollcall.sources import files
 from rollcall.sources.tables import empty_table, read_table
 
-# These fix where a key is stored, so they cannot change for a table that exists. They set how much
-# is rewritten for one change, not how many tasks do it: a large bucket has many files.
-IDS_PER_BUCKET = 2_048
-N_ID_BUCKETS = 65_536
-N_HASH_BUCKETS = 16
+BUCKETS_SETTING = "spark.rollcall.buckets"
+_DEFAULT_BUCKETS = 256
+_IDS_PER_STRIPE = 2_048
 
 Partition = int | str
 
 
-def id_bucket(number: Column) -> Column:
-    """A partition for neighbouring ids, so that a batch of recent ids touches few of them."""
-    return F.pmod(F.floor(number / IDS_PER_BUCKET), F.lit(N_ID_BUCKETS)).cast("int")
-
-
-def hash_bucket(key: Column) -> Column:
-    """A partition for keys that have no useful order."""
-    return F.pmod(F.xxhash64(key), F.lit(N_HASH_BUCKETS)).cast("int")
-
-
-@dataclass(frozen=True)
 class PartitionedTable:
     """One folder per value of ``partition``, which is a month or a bucket and never null.
 
@@ -40,18 +27,13 @@ class PartitionedTable:
     leaves the old table or the new one. There must be one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: str
-
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}.staged"
-
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}/_PENDING"
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition = partition
+        self._staged = f"{path}.staged"
+        self._marker = f"{path}/_PENDING"
 
     def exists(self) -> bool:
         """Whether a first load has been completed."""
@@ -111,6 +93,29 @@ class PartitionedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
 
-def bucketed_table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
-    """A table with the columns of ``schema``, partitioned by one more called ``bucket``."""
-    return PartitionedTable(spark, path, schemas.struct(schema, bucket=schemas.INT), "bucket")
+class BucketedTable(PartitionedTable):
+    """A table with the columns of ``schema``, partitioned by a ``bucket`` that follows ``key``.
+
+    Stripes of neighbouring ids are dealt out to the buckets in turn, so that a batch of recent ids
+    touches few of them. A new table takes its number of buckets from ``spark.rollcall.buckets``
+    and keeps it for good. That number sets how much one change rewrites, not how many tasks do
+    it: a large bucket has many files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+        super().__init__(spark, path, schemas.struct(schema, bucket=schemas.INT), "bucket")
+        self.key = key
+
+    @cached_property
+    def bucket(self) -> Column:
+        """The bucket of a row. A key that is not a number is hashed."""
+        marker = f"{self.path}.buckets"
+        if (n_buckets := files.read_marker(self.spark, marker)) is None:
+            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+            files.write_marker(self.spark, marker, n_buckets)
+        stripe = F.floor(F.col(self.key).try_cast("bigint") / _IDS_PER_STRIPE)
+        return F.pmod(F.coalesce(stripe, F.xxhash64(self.key)), F.lit(n_buckets)).cast("int")
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` to rows that have the key."""
+        return rows.withColumn("bucket", self.bucket)

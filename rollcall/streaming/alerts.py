@@ -8,7 +8,7 @@ from rollcall.functions.dates import day_of
 from rollcall.operators.ballots import by_chamber, counted_ballots
 from rollcall.operators.records import first_per_key, union_all
 from rollcall.schemas import LONG, TEXT, TIME, struct
-from rollcall.sources.partitioned import PartitionedTable, bucketed_table, hash_bucket
+from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.streaming.feeds import StreamJob
 from rollcall.workspace import materialize
 
@@ -52,8 +52,9 @@ class ClubSwitchAlerts(StreamJob):
     """
 
     @property
-    def _last_seen(self) -> PartitionedTable:
-        return bucketed_table(self.spark, f"{self.output}/last_seen", struct(_SIGHTING, club=TEXT))
+    def _last_seen(self) -> BucketedTable:
+        schema = struct(_SIGHTING, club=TEXT)
+        return BucketedTable(self.spark, f"{self.output}/last_seen", schema, "member_id")
 
     @property
     def _alerts(self) -> PartitionedTable:
@@ -73,22 +74,23 @@ class ClubSwitchAlerts(StreamJob):
         sightings = ballots.select("*", day_of("scraped_at").alias("day"), _sighting())
         best = F.max("sighting").alias("sighting")
         arrived = materialize(sightings.groupBy("member_id", "day").agg(best))
-        bucket = hash_bucket(F.col("member_id")).alias("bucket")
-        touched = self._last_seen.partitions_of(arrived.select(bucket))
+        last_seen = self._last_seen
+        touched = last_seen.partitions_of(last_seen.with_bucket(arrived))
 
         def day_ends(stored: DataFrame) -> DataFrame:
             return union_all([stored.select("member_id", _sighting()), arrived])
 
         def advanced(stored: DataFrame) -> DataFrame:
             latest = day_ends(stored).groupBy("member_id").agg(best)
-            return latest.select("member_id", "sighting.*", bucket).hint("rebalance", "bucket")
+            rows = last_seen.with_bucket(latest.select("member_id", "sighting.*"))
+            return rows.hint("rebalance", "bucket")
 
         # Alerts are written first. A replay finds either the same alerts or, if the members'
         # state had been saved too, none; so it adds to those of its batch without replacing them.
-        found = _switches(sightings, day_ends(self._last_seen.read(touched)))
+        found = _switches(sightings, day_ends(last_seen.read(touched)))
         alerts = found.withColumn("batch", F.lit(batch_id).cast("bigint"))
         self._alerts.update([batch_id], lambda stored: stored.union(alerts).distinct())
-        self._last_seen.update(touched, advanced)
+        last_seen.update(touched, advanced)
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("batch")

@@ -11,9 +11,9 @@ from rollcall.functions.dates import as_instant, hour_of, month_of, month_text,
 from rollcall.operators.ballots import n_ballots, with_outcome
 from rollcall.operators.merge import changes_to, put
 from rollcall.operators.records import current_votings
-from rollcall.schemas import DATE, LONG, TEXT, TIME, struct
+from rollcall.schemas import DATE, INT, LONG, TEXT, TIME, struct
 from rollcall.sources import files
-from rollcall.sources.partitioned import PartitionedTable, bucketed_table, id_bucket
+from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.sources.tables import empty_table, read_table, write_table
 from rollcall.streaming.feeds import StreamJob, accumulate, first_arrivals
 from rollcall.workspace import materialize
@@ -34,13 +34,14 @@ class MonthlyOutcomes(StreamJob):
     """
 
     @property
-    def _counted(self) -> PartitionedTable:
+    def _counted(self) -> BucketedTable:
         schema = struct(voting_id=LONG, scraped_at=TIME, month=DATE, outcome=TEXT)
-        return bucketed_table(self.spark, f"{self.output}/counted", schema)
+        return BucketedTable(self.spark, f"{self.output}/counted", schema, "voting_id")
 
     @property
     def _subtotals(self) -> PartitionedTable:
-        return bucketed_table(self.spark, f"{self.output}/subtotals", _OUTCOME_COUNTS)
+        schema = struct(_OUTCOME_COUNTS, bucket=INT)
+        return PartitionedTable(self.spark, f"{self.output}/subtotals", schema, "bucket")
 
     @property
     def _totals(self) -> str:
@@ -52,14 +53,14 @@ class MonthlyOutcomes(StreamJob):
             "scraped_at",
             F.when(n_ballots() > 0, month_of("voted_at")).alias("month"),
             F.coalesce("outcome", F.lit("unknown")).alias("outcome"),
-            id_bucket(F.col("voting_id")).alias("bucket"),
+            self._counted.bucket.alias("bucket"),
         )
         return {"monthly_outcomes": records.writeStream.foreachBatch(self._recount)}
 
     def _recount(self, records: DataFrame, _: int) -> None:
         counted, outcomes = self._counted, _OUTCOME_COUNTS.names[1:]
         arrived = materialize(current_votings(records))
-        put(counted, changes_to(counted, arrived, "voting_id"), "voting_id")
+        put(counted, changes_to(counted, arrived))
         touched = counted.partitions_of(arrived)
         counts = (votes.count_outcome(name).alias(name) for name in outcomes)
         recounted = counted.read(touched).dropna().groupBy("bucket", "month").agg(*counts)
@@ -83,7 +84,12 @@ class HourlyActivity(StreamJob):
     @property
     def _hours(self) -> PartitionedTable:
         schema = struct(
-            hour_start=TIME, n_votings=LONG, n_passed=LONG, n_ballots=LONG, batch_id=LONG, month=TEXT
+            hour_start=TIME,
+            n_votings=LONG,
+            n_passed=LONG,
+            n_ballots=LONG,
+            batch_id=LONG,
+            month=TEXT,
         )
         return PartitionedTable(self.spark, f"{self.output}/hours", schema, "month")
 
@@ -128,7 +134,7 @@ class HourlyActivity(StreamJob):
         return self._hours.read().drop("batch_id", "month")
 
 
-def _blocks(cells: DataFrame) -> DataFrame:
+def _join_cells(cells: DataFrame) -> DataFrame:
     in_session = Window.partitionBy("bucket", "session_no").orderBy("cell")
     pause = F.col("started_at") - F.lag("ended_at").over(in_session)
     return (
@@ -149,13 +155,14 @@ class VotingBlocks(StreamJob):
     """
 
     @property
-    def _cells(self) -> PartitionedTable:
+    def _cells(self) -> BucketedTable:
         schema = struct(_BLOCK, cell=LONG, batch_id=LONG)
-        return bucketed_table(self.spark, f"{self.output}/cells", schema)
+        return BucketedTable(self.spark, f"{self.output}/cells", schema, "session_no")
 
     @property
     def _blocks(self) -> PartitionedTable:
-        return bucketed_table(self.spark, f"{self.output}/blocks", _BLOCK)
+        schema = struct(_BLOCK, bucket=INT)
+        return PartitionedTable(self.spark, f"{self.output}/blocks", schema, "bucket")
 
     def writers(self, scrapes: DataFrame) -> dict[str, DataStreamWriter]:
         event = ["voting_id", "session_no", "voted_at"]
@@ -164,7 +171,7 @@ class VotingBlocks(StreamJob):
 
     def _add(self, events: DataFrame, batch_id: int) -> None:
         rows = events.select(
-            id_bucket(F.col("session_no")).alias("bucket"),
+            self._cells.bucket.alias("bucket"),
             "session_no",
             time_cell(F.col("voted_at"), MAX_PAUSE_IN_BLOCK).alias("cell"),
             F.col("voted_at").alias("started_at"),
@@ -172,7 +179,7 @@ class VotingBlocks(StreamJob):
             F.lit(1).alias("n_events"),
         )
         touched = accumulate(self._cells, rows, batch_id, ["session_no", "cell"], _BLOCK_MEASURES)
-        self._blocks.update(touched, lambda _: _blocks(self._cells.read(touched)))
+        self._blocks.update(touched, lambda _: _join_cells(self._cells.read(touched)))
 
     def result(self) -> DataFrame:
         return self._blocks.read().drop("bucket")

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall import schemas
@@ -14,7 +13,7 @@ from rollcall.operators.members import flatten_members
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings
 from rollcall.operators.rosters import MemberJoin
-from rollcall.sources.partitioned import PartitionedTable, bucketed_table, id_bucket
+from rollcall.sources.partitioned import BucketedTable
 from rollcall.sources.tables import write_table
 from rollcall.streaming.feeds import StreamJob
 from rollcall.workspace import materialize
@@ -30,18 +29,17 @@ class VotingIngest(StreamJob):
     """
 
     @property
-    def _votings(self) -> PartitionedTable:
+    def _votings(self) -> BucketedTable:
         schema = schemas.struct(schemas.VOTINGS, reject_reason=schemas.TEXT)
-        return bucketed_table(self.spark, f"{self.output}/votings", schema)
+        return BucketedTable(self.spark, f"{self.output}/votings", schema, "voting_id")
 
     def writers(self, pages: DataFrame) -> dict[str, DataStreamWriter]:
         return {"votings": valid_pages(pages).writeStream.foreachBatch(self._store)}
 
     def _store(self, pages: DataFrame, batch_id: int) -> None:
-        parsed = parse_votings(pages).withColumn("bucket", id_bucket(F.col("voting_id")))
-        parsed = materialize(parsed)
+        parsed = materialize(parse_votings(pages))
         write_table(rejected(parsed, "voting"), f"{self.output}/rejected_pages/batch={batch_id}")
-        put(self._votings, changes_to(self._votings, parsed, "voting_id"), "voting_id")
+        put(self._votings, changes_to(self._votings, parsed))
 
     def result(self) -> DataFrame:
         return accepted(self._votings.read()).drop("bucket")
@@ -54,9 +52,9 @@ class BallotFacts(StreamJob):
     """
 
     @property
-    def _ballots(self) -> PartitionedTable:
+    def _ballots(self) -> BucketedTable:
         schema = schemas.struct(schemas.FLAT_BALLOTS, _MEMBER_COLUMNS)
-        return bucketed_table(self.spark, f"{self.output}/ballots", schema)
+        return BucketedTable(self.spark, f"{self.output}/ballots", schema, "voting_id")
 
     def writers(self, scrapes: DataFrame, members: DataFrame) -> dict[str, DataStreamWriter]:
         details = flatten_members(members).select("member_id", *_MEMBER_COLUMNS.names)
@@ -69,7 +67,7 @@ class BallotFacts(StreamJob):
             require_all_ballots(votings, facts)
             return facts
 
-        table = BallotTable(self._ballots, id_bucket(F.col("voting_id")))
+        table = BallotTable(self._ballots, self._ballots.bucket)
         table.apply(materialize(current_votings(scrapes)), flatten)
 
     def result(self) -> DataFrame:

@@ -13,7 +13,7 @@ from rollcall.extract.print_pages import with_listing
 from rollcall.functions.dates import as_instant, time_cell
 from rollcall.operators.prints import VOTE_KEY, naming_a_print
 from rollcall.schemas import LONG, TEXT, TIME, struct
-from rollcall.sources.partitioned import PartitionedTable, bucketed_table, id_bucket
+from rollcall.sources.partitioned import BucketedTable
 from rollcall.streaming.feeds import StreamJob
 from rollcall.workspace import materialize
 
@@ -45,7 +45,8 @@ def _thinned(stream: DataFrame, time: str, instant: str) -> DataFrame:
     spans = weekly.mapInArrow(ends, struct(others, first=TIME, last=TIME))
     times = F.explode(F.array_distinct(F.array("first", "last")))
     kept = spans.select(*names, times.alias(time))
-    return kept.withColumn(instant, as_instant(F.col(time))).withWatermark(instant, _WATERMARK_DELAY)
+    stamped = kept.withColumn(instant, as_instant(F.col(time)))
+    return stamped.withWatermark(instant, _WATERMARK_DELAY)
 
 
 def _earliest(links: DataFrame) -> DataFrame:
@@ -62,9 +63,9 @@ class PrintLinks(StreamJob):
     """
 
     @property
-    def _links(self) -> PartitionedTable:
+    def _links(self) -> BucketedTable:
         schema = struct(voting_id=LONG, print_no=TEXT, linked_at=TIME)
-        return bucketed_table(self.spark, f"{self.output}/links", schema)
+        return BucketedTable(self.spark, f"{self.output}/links", schema, "voting_id")
 
     def writers(self, scrapes: DataFrame, search_pages: DataFrame) -> dict[str, DataStreamWriter]:
         records = scrapes.select("voting_id", *VOTE_KEY, "scraped_at").dropna()
@@ -73,18 +74,16 @@ class PrintLinks(StreamJob):
         held = _thinned(records, "scraped_at", "scraped")
         listed = _thinned(results, "fetched_at", "fetched")
         in_reach = listed.fetched.between(held.scraped - _JOIN_REACH, held.scraped + _JOIN_REACH)
-        matches = held.join(listed, [*(held[it] == listed[it] for it in VOTE_KEY), in_reach]).select(
+        same_numbers = [held[name] == listed[name] for name in VOTE_KEY]
+        matches = held.join(listed, [*same_numbers, in_reach]).select(
             "voting_id", "print_no", "scraped_at", "fetched_at"
         )
         return {"links": matches.writeStream.foreachBatch(self._store)}
 
     def _store(self, matches: DataFrame, _: int) -> None:
         close = matches.where(F.abs(F.col("fetched_at") - F.col("scraped_at")) <= MAX_APART)
-        columns = {
-            "linked_at": F.greatest("scraped_at", "fetched_at"),
-            "bucket": id_bucket(F.col("voting_id")),
-        }
-        found = materialize(_earliest(close.withColumns(columns)))
+        known = close.withColumn("linked_at", F.greatest("scraped_at", "fetched_at"))
+        found = materialize(_earliest(self._links.with_bucket(known)))
         self._links.update(
             self._links.partitions_of(found),
             lambda stored: _earliest(stored.unionByName(found)).hint("rebalance", "bucket"),

@@ -137,7 +137,8 @@ def ballots(page):
         link = first(cell, "a")
         named = link is not None and re.search("PoslanecID=([^&]*)", link.get("href", ""))
         clubs = [None, *(it for it in headings if it is not None)]
-        return named and dict(zip(schemas.BALLOT.names, (code(cell), named[1], text(link), clubs[-1])))
+        values = named and (code(cell), named[1], text(link), clubs[-1])
+        return values and dict(zip(schemas.BALLOT.names, values))
 
     rows = below(first(page, "table", "id", "_sectionLayoutContainer_ctl01__resultsTable"), "tr")
     headings = [text(classed(row, "td", "hpo_result_block_title")) for row in rows]

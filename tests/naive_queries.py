@@ -19,7 +19,7 @@ _NO_PRINT = dict.fromkeys(schemas.PRINT.names)
 
 
 def is_usable(fetch):
-    return fetch["status"] == 200 and bool(fetch["html"]) and "unexpected error" not in fetch["html"]
+    return fetch["status"] == 200 and fetch["html"] and "unexpected error" not in fetch["html"]
 
 
 def latest(rows, key, time="scraped_at"):
@@ -90,7 +90,7 @@ class Naive:
 
     def extract_memberships(self):
         bios = self.extract_member_bio()
-        return [(bio["member_id"], *entry) for bio in bios for entry in enumerate(bio["memberships"])]
+        return [(bio["member_id"], *it) for bio in bios for it in enumerate(bio["memberships"])]
 
     def extract_listing(self):
         searches = self._read("search", read.listing)
@@ -114,7 +114,8 @@ class Naive:
         return {
             (*_numbers(row), row["print_no"])
             for row in self.extract_listing()
-            if None not in _numbers(row) and row["print_no"] and (urls is None or row["url"] in urls)
+            if None not in _numbers(row) and row["print_no"]
+            if urls is None or row["url"] in urls
         }
 
     def link_votings_to_prints(self):
@@ -159,7 +160,8 @@ class Naive:
         return [record for record in self._parsed_votings.values() if isinstance(record, dict)]
 
     def build_members(self, votings=None):
-        lists = (it["ballots"] or [] for it in (self._votings.values() if votings is None else votings))
+        votings = self._votings.values() if votings is None else votings
+        lists = (voting["ballots"] or [] for voting in votings)
         voters = {ballot["member_id"] for ballots in lists for ballot in ballots if ballot}
         bios = [bio for bio in self.extract_member_bio() if bio["member_id"] in voters]
         return [self._fetches["member"][bio["member_id"]] | bio for bio in bios]
@@ -173,7 +175,8 @@ class Naive:
             ("search", read.listing, "table"),
             ("print", read.print_details, "details"),
         ):
-            failures[kind] = dict.fromkeys(self._trees[kind].keys() - self._read(kind, reader), reason)
+            unread = self._trees[kind].keys() - self._read(kind, reader)
+            failures[kind] = dict.fromkeys(unread, reason)
         return [
             (kind, str(key), failures[kind].get(key, "fetch"), n_fetches)
             for kind, column in _KEYS.items()
@@ -183,7 +186,9 @@ class Naive:
         ]
 
     def nest_prints(self, votings=None):
-        searches, prints = self._read("search", read.listing), self._read("print", read.print_details)
+        votings = self._votings.values() if votings is None else votings
+        searches = self._read("search", read.listing)
+        prints = self._read("print", read.print_details)
 
         def own_print(voting):
             if None in (voting["voted_at"], *_numbers(voting)):
@@ -194,7 +199,7 @@ class Naive:
                 return _NO_PRINT
             return prints[listed] | {"print_no": listed, "print_url": _print_url(listed)}
 
-        return [it | own_print(it) for it in (self._votings.values() if votings is None else votings)]
+        return [voting | own_print(voting) for voting in votings]
 
     def build_enriched_votings(self):
         bios = self._read("member", read.biography)
@@ -272,7 +277,8 @@ class Naive:
         for record in _as_scraped(self.build_votings(), "fetched_at"):
             stored = merged.get(record["voting_id"])
             if not stored or record["scraped_at"] > stored["scraped_at"]:
-                merged[record["voting_id"]] = record | {"action": "updated" if stored else "inserted"}
+                action = "updated" if stored else "inserted"
+                merged[record["voting_id"]] = record | {"action": action}
         return [voting | {"n_ballots": len(voting["ballots"] or [])} for voting in merged.values()]
 
     def upsert_members(self):

@@ -41,9 +41,9 @@ _ODD_RESULTS = [
     "",
     None,
 ]
-_ODD_TEXTS = [None, "", " ", ' a, "b" \\ ', "a\r\nb\rc\n", "#null", "\\", '"', " x "]
+_ODD_TEXTS = [None, "", " ", ' a, "b" \\ ', "a\r\nb\rc\n", "#null", "\\", '"', "\xa0x "]
 _WORDS = "Zákon o lesoch vodách cestách ŠKOLÁCH daniach mostoch č 12 2024".split()
-_NAMES = ["Nová", "Nova", "NOVÁK", "Stará Nová", " Malý Veľký ", "Velky", "Li", " ", "", None]
+_NAMES = ["Nová", "Nova", "NOVÁK", "Stará Nová", " Malý\xa0Veľký ", "Velky", "Li", " ", "", None]
 _PARTIES = ["Strana – A", "Strana – A", "Strana B", "", None]
 
 
@@ -111,7 +111,7 @@ def _members(dice):
             member_id,
             first_name=dice.mostly(dice.choice(["Eva", "Ján", "Iva"]), "", None),
             last_name=dice.choice(_NAMES),
-            titles=dice.choice(["doc. Ing.,PhD.", "M. A. MSc.", "Ing. Ing.", "ing.", "", None]),
+            titles=dice.choice(["doc. Ing.,PhD.", "M. A.\xa0MSc.", "Ing. Ing.", "ing.", "", None]),
             party=dice.choice(_PARTIES),
             birth_date=dice.choice([date(1984, 2, 29), date(1974, 3, 1), date(2030, 1, 1), None]),
             region=dice.choice(["Horný kraj", "Horný", "Ž kraj kraj", " kraj", "A Kraj", "", None]),
@@ -124,7 +124,7 @@ def _members(dice):
 
 
 def _voting_prints(dice):
-    dates = ["1. 2. 2024", "01.  2. 2023", "31. 2. 2020", "1. 2. 20", " 1. 1. 2000", "", None]
+    dates = ["1. 2. 2024", "01.\xa0 2. 2023", "31. 2. 2020", "1. 2. 20", " 1. 1. 2000", "", None]
     attachment = {"link": 'a"b\\', "description": "x,\ny"}
     lists = [None, [], [attachment], [None, {"link": None, "description": ""}, attachment]]
     rows = [
@@ -232,7 +232,7 @@ def _crawl(dice):
             [-9, *range(5_000_004_370, 5_000_004_440)],
             voting_page,
             ("<span>0</span>", ""),
-            ("<span>4</span>", "<span>4</span><strong>[X] Neplatných hlasov</strong><span>1</span>"),
+            ("4</span>\n", "4</span><strong>[X] Neplatných hlasov</strong><span>1</span>"),
             ("Prítomní<", "Prítomní <"),
             ("<span>3<", "<span>tri<"),
             ("PoslanecID=10", "id=10"),

@@ -28,10 +28,11 @@ def clashing_prints(spark):
     return frame(spark, rows, schemas.VOTING_PRINTS)
 
 
-def test_a_violating_key_is_reported_and_attaches_nothing(spark, votings, clashing_prints, tmp_path):
+def test_a_violation_is_reported_and_attaches_nothing(spark, votings, clashing_prints, tmp_path):
     facts = build_ballot_facts(votings, str(tmp_path), voting_prints=clashing_prints)
     assert facts.schema == schemas.BALLOT_FACTS
-    assert_rows(facts.select("voting_id", "print_no", "party"), [(1, "77", None), (2, None, None)] * 2)
+    shown = facts.select("voting_id", "print_no", "party")
+    assert_rows(shown, [(1, "77", None), (2, None, None)] * 2)
     violations = spark.read.parquet(f"{tmp_path}/key_violations")
     assert_rows(violations, [("prints", None, None, None, 26, 2, 2)])
 
@@ -78,7 +79,7 @@ def test_the_report_follows_its_settings_and_writes_each_statistic(spark, tmp_pa
     assert_rows(written["members_by_age"], [(44, 1, 1)])
 
 
-def test_stages_resume_after_a_stop_and_notice_rebuilt_inputs(spark, crawl_dir, tmp_path, monkeypatch):
+def test_stages_resume_and_notice_rebuilt_inputs(spark, crawl_dir, tmp_path, monkeypatch):
     def write_and_stop(**arguments):
         build_ballot_facts(**arguments | {"members": None, "elections": None})
         raise InterruptedError

@@ -44,7 +44,11 @@ CASES = {
     "normalize_party": (people.normalize_party, TEXT, {"A – B–C – D": "A - B–C - D"}),
     "region_name": (people.region_name, TEXT, {"Horný kraj": "Horný", " kraj": "", "": None}),
     "last_token": (text.last_token, TEXT, {"9. obdobie, 26\n": "26", "a b ": "b", " ": None}),
-    "words": (text.words, TEXT, {"Zákon č.12/A_b – ŠKOLA": ["zákon", "č", "12", "a", "b", "škola"]}),
+    "words": (
+        text.words,
+        TEXT,
+        {"Zákon č.12/A_b – ŠKOLA": ["zákon", "č", "12", "a", "b", "škola"]},
+    ),
     "fold_name": (text.fold_name, TEXT, {"Ľubomír ŽIAK": "lubomir ziak", "Łø": "łø"}),
     "first_number": (numbers.first_number, TEXT, {"9. obdobie, 26": 9, "x": None, "9" * 20: None}),
     "whole_number": (
@@ -58,7 +62,12 @@ CASES = {
     "parse_date": (
         dates.parse_date,
         TEXT,
-        {"29. 02. \t1980": date(1980, 2, 29), "29. 2. 1981": None, "1.2.1980": None, "1. 1. 0000": None},
+        {
+            "29. 02.\xa0\t1980": date(1980, 2, 29),
+            "29. 2. 1981": None,
+            "1.2.1980": None,
+            "1. 1. 0000": None,
+        },
     ),
     "parse_time": (
         dates.parse_time,

@@ -38,7 +38,8 @@ def test_exactly_the_held_out_rows_get_a_prediction(spark, any_data_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("predict", "least_area"), [(forecasts.predict_outcomes, 0.8), (forecasts.predict_absences, 0.63)]
+    ("predict", "least_area"),
+    [(forecasts.predict_outcomes, 0.8), (forecasts.predict_absences, 0.63)],
 )
 def test_forecasts_rank_well_and_are_saved(spark, data_dir, tmp_path, predict, least_area):
     saved = learn.save_forecast(predict(Data(spark, data_dir).votings()), str(tmp_path))
@@ -63,7 +64,7 @@ def test_ballots_are_predicted_far_better_than_by_the_majority(spark, data_dir,
         data_dir,
     )
     scored = scored.merge(majorities.to_pandas(), how="left")
-    accuracy, plain = ((scored[it] == scored["actual_code"]).mean() for it in ("predicted_code", "vote_code"))
+    accuracy, plain = scored[["predicted_code", "vote_code"]].eq(scored["actual_code"], 0).mean()
     assert accuracy >= plain + 0.15
     assert spark.read.parquet(f"{tmp_path}/quality").first().accuracy == pytest.approx(accuracy)
     absent = f"SELECT voting_id, member_id FROM {COUNTED_BALLOTS} WHERE vote_code = '[0]'"
@@ -96,7 +97,10 @@ class TestNoLeaks:
 
         altered = list(map(as_failed, votings))
         self.assert_unmoved(
-            lambda rows: forecasts.predict_outcomes(frame(spark, rows)).scored, "passed", votings, altered
+            lambda rows: forecasts.predict_outcomes(frame(spark, rows)).scored,
+            "passed",
+            votings,
+            altered,
         )
 
     def test_the_same_day_does_not_inform_absences(self, spark, votings):
@@ -108,7 +112,10 @@ class TestNoLeaks:
             for it in votings
         ]
         self.assert_unmoved(
-            lambda rows: forecasts.predict_absences(frame(spark, rows)).scored, "absent", votings, altered
+            lambda rows: forecasts.predict_absences(frame(spark, rows)).scored,
+            "absent",
+            votings,
+            altered,
         )
 
     def test_held_out_codes_do_not_inform_ballots(self, spark, votings):
@@ -122,7 +129,10 @@ class TestNoLeaks:
 
         altered = [it | {"ballots": hidden(it)} for it in votings]
         self.assert_unmoved(
-            lambda rows: imputation.predict_ballots(frame(spark, rows)).held_out, "actual_code", votings, altered
+            lambda rows: imputation.predict_ballots(frame(spark, rows)).held_out,
+            "actual_code",
+            votings,
+            altered,
         )
 
 
@@ -130,15 +140,16 @@ def test_planted_topics_are_found_and_clubs_differ_on_them(spark):
     dice = random.Random(0)
     subjects = ["les voda rieka pôda strom park".split(), "daň banka úver clo mzda cena".split()]
     titles = ["návrh zákona " + " ".join(dice.sample(subjects[at % 2], 4)) for at in range(60)]
-    rows = [voting_print(at, str(at), print_title=it) for at, it in enumerate([*titles, None, "č. 1"])]
+    titles += [None, "č. 1"]
+    rows = [voting_print(at, str(at), print_title=title) for at, title in enumerate(titles)]
     prints = frame(spark, rows * 2, schemas.VOTING_PRINTS)
     votings = [
-        voting(at, voted_at=later(days=at), ballots=[ballot("1", "[P]" if at % 2 else "[Z]", "Zelení")])
+        voting(at, voted_at=later(days=at), ballots=[ballot("1", "[P]" if at % 2 else "[Z]")])
         for at in range(62)
     ]
     found = topics.find_topics(prints, n_topics=2, max_title_share=0.6)
     support = topics.club_support(found, frame(spark, votings), prints).collect()
-    assert {(frozenset(row.top_words.split()[:6]), row.n_prints, row.support) for row in support} == {
+    assert {(frozenset(it.top_words.split()[:6]), it.n_prints, it.support) for it in support} == {
         (frozenset(subjects[0]), 30, 1.0),
         (frozenset(subjects[1]), 30, 0.0),
     }

@@ -52,7 +52,8 @@ class Inbox:
         os.utime(path, (second, second))
 
     def stream(self, name):
-        return arrivals(self.spark, f"{self.folder}/{name}.parquet", TABLES[name], files_per_batch=1)
+        folder = f"{self.folder}/{name}.parquet"
+        return arrivals(self.spark, folder, TABLES[name], files_per_batch=1)
 
 
 @pytest.fixture
