@@ -4,7 +4,7 @@ Statistics on votings take a *rollup*, with one row per voting, so that tallies
 per ballot. Those on members take the members' *activity* or *profiles*.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -127,9 +127,9 @@ def member_activity(ballots: DataFrame) -> DataFrame:
     )
 
 
-def members_in(facts: DataFrame) -> DataFrame:
-    """The member details in a wide table, from each member's first voting."""
-    details = ["member_id", *schemas.MEMBER_DETAILS.names]
+def members_in(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some member columns of a wide table, as they are in each member's first voting."""
+    details = ["member_id", *columns]
     variants = facts.groupBy(*details).agg(F.min("voting_id").alias("first_seen"))
     return first_per_key(variants, ["member_id"], "first_seen").select(*details)
 

@@ -32,6 +32,17 @@ def parse_time(text: Column) -> Column:
     return _rewritten(text, _TIME_TEXT, "$3-$2-$1 $4:$5:00").try_cast("timestamp_ntz")
 
 
+def date_text(date: Column) -> Column:
+    """A date written like ``5. 3. 1980``."""
+    written = F.format_string("%d. %d. %04d", F.dayofmonth(date), F.month(date), F.year(date))
+    return F.when(date.isNotNull(), written)
+
+
+def time_text(time: Column) -> Column:
+    """A time written like ``5. 3. 2024 9:07``."""
+    return F.concat(date_text(time), F.format_string(" %d:%02d", F.hour(time), F.minute(time)))
+
+
 def wall_clock(moment: datetime) -> Column:
     """A literal time without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

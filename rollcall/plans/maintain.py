@@ -10,7 +10,7 @@ from rollcall.operators.ballots import flatten_ballots
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings, first_per_key, union_all
 from rollcall.sources.partitioned import BucketedTable, PartitionedTable
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize, side_by_side
 
 
 def votings_store(spark: SparkSession, output: str) -> BucketedTable:
@@ -29,9 +29,19 @@ def monthly_ballots(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/ballots", schema, "month")
 
 
-def _start(store: BucketedTable, initial: DataFrame | None) -> None:
-    if initial is not None and not store.exists():
-        store.load(store.with_bucket(initial).hint("rebalance", "bucket"))
+def _merge(
+    store: BucketedTable, initial: DataFrame | None, incoming: DataFrame, *recalled: str
+) -> DataFrame:
+    """Start the store if need be, merge the records into it, and return those that won."""
+
+    def start() -> None:
+        if initial is not None and not store.exists():
+            store.load(store.with_bucket(initial).hint("rebalance", "bucket"))
+
+    _, records = side_by_side(store.spark, start, lambda: materialize(incoming))
+    changes = changes_to(store, records, *recalled)
+    put(store, changes)
+    return changes
 
 
 def upsert_votings(incoming: DataFrame, output: str, initial: DataFrame | None = None) -> DataFrame:
@@ -41,9 +51,7 @@ def upsert_votings(incoming: DataFrame, output: str, initial: DataFrame | None =
     ``action`` of this run: ``inserted``, ``updated`` or ``kept``.
     """
     store = votings_store(incoming.sparkSession, output)
-    _start(store, initial)
-    changes = changes_to(store, materialize(incoming))
-    put(store, changes)
+    changes = _merge(store, initial, incoming)
     action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     actions = changes.select("voting_id", action.alias("action"))
     return store.read().drop("bucket").join(actions, "voting_id", "left").fillna({"action": "kept"})
@@ -63,12 +71,10 @@ def upsert_members(
         for source, members in offers.items()
     )
     store = members_store(offered.sparkSession, output)
-    _start(store, initial)
     precedence = F.array_position(F.lit(list(offers)), F.col("source"))
     best = first_per_key(offered, ["member_id"], F.desc("scraped_at"), precedence)
     content = schemas.MEMBER_CONTENT.names
-    changes = changes_to(store, materialize(best), *content)
-    put(store, changes)
+    changes = _merge(store, initial, best, *content)
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.struct(*content) != F.col("stored").dropFields("scraped_at"), "changed")

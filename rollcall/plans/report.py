@@ -10,6 +10,7 @@ from rollcall.plans.output import write_tables
 from rollcall.workspace import materialize, side_by_side
 
 _ROLLUP_COLUMNS = ["voted_at", "outcome", "n_voting", "n_for", "n_invalid_ballots"]
+_MEMBER_COLUMNS = ["party", "birth_date", "region", "title_count", "pref_votes", "pref_share"]
 
 
 def build_report(facts: DataFrame, output: str, settings: ReportSettings = YEARLY) -> DataFrame:
@@ -22,7 +23,7 @@ def build_report(facts: DataFrame, output: str, settings: ReportSettings = YEARL
     reductions = (
         report.voting_rollup(period).select(*_ROLLUP_COLUMNS),
         report.member_activity(period),
-        report.members_in(period),
+        report.members_in(period, _MEMBER_COLUMNS),
     )
     rollup, activity, details = side_by_side(
         facts.sparkSession, *(partial(materialize, rows) for rows in reductions)

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from rollcall.plans.report import build_report
 from rollcall.sources import files
 from rollcall.sources.archive import Archive
 from rollcall.sources.tables import empty_table, read_table
+from rollcall.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +41,8 @@ STAGES = {
     "report": Stage(schemas.REPORT, ("ballot_facts",)),
 }
 
+_RUN_ORDER = [["votings", "elections"], ["members", "voting_prints"], ["ballot_facts"], ["report"]]
+
 
 @dataclass(frozen=True)
 class CrawlToReport:
@@ -56,11 +60,8 @@ class CrawlToReport:
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished, and return the report."""
-        for name in STAGES:
-            if self.is_finished(name):
-                log.info("stage %s is already finished", name)
-            else:
-                self.run_stage(name)
+        for names in _RUN_ORDER:
+            side_by_side(self.crawl.spark, *(partial(self._resume, name) for name in names))
         return self.table("report")
 
     def run_stage(self, name: str) -> None:
@@ -85,6 +86,12 @@ class CrawlToReport:
             return empty_table(self.crawl.spark, STAGES[name].schema)
         return read_table(self.crawl.spark, f"{self.output}/{name}/{name}", STAGES[name].schema)
 
+    def _resume(self, name: str) -> None:
+        if self.is_finished(name):
+            log.info("stage %s is already finished", name)
+        else:
+            self.run_stage(name)
+
     def _build(self, name: str, inputs: dict[str, DataFrame]) -> DataFrame:
         crawl, output = self.crawl, f"{self.output}/{name}"
         builders = {
@@ -95,7 +102,9 @@ class CrawlToReport:
             "voting_prints": lambda votings: collect.build_voting_prints(
                 votings, crawl["search_pages"], crawl["print_pages"], output, self.site
             ),
-            "elections": lambda: collect.build_elections(crawl["election_sheets"], output),
+            "elections": lambda: collect.build_elections(
+                crawl.spark, crawl.path("election_sheets"), output
+            ),
             "ballot_facts": lambda **tables: build_ballot_facts(output=output, **tables),
             "report": lambda ballot_facts: build_report(ballot_facts, output, self.settings),
         }

@@ -6,7 +6,6 @@ from rollcall.analytics.crawl import PAGE_KINDS
 from rollcall.extract.election_sheets import extract_candidates
 from rollcall.operators.records import current_members, current_votings
 from rollcall.sources.archive import TABLES, Archive
-from rollcall.sources.exports import read_exports
 from rollcall.streaming.feeds import arrivals
 
 
@@ -29,10 +28,6 @@ class Data(Archive):
         """The fetches of each kind of page."""
         return {kind: self[f"{kind}_pages"] for kind in PAGE_KINDS}
 
-    def exports(self, kind: str) -> DataFrame:
-        """The export files of one kind."""
-        return read_exports(self.spark, self.path("export_files"), kind)
-
     def stream(self, name: str) -> DataFrame:
         """The files of a table as they arrive."""
         return arrivals(self.spark, self.path(name), TABLES[name])

@@ -73,7 +73,8 @@ def crawl_dir(tmp_path_factory):
         member_pages=[fetch(samples.member_page(), member_id="1")],
         search_pages=[fetch(results, url=samples.search_url(26, samples.MORNING))],
         print_pages=[
-            *(fetch(samples.print_page(it), print_no=it) for it in ("77", "78", "80")),
+            *(fetch(samples.print_page(it), print_no=it) for it in ("77", "78")),
+            fetch(samples.print_page("79"), print_no="80"),
             fetch("<p>", print_no="79"),
         ],
         election_sheets=samples.sheet(

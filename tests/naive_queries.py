@@ -7,9 +7,9 @@ from datetime import timedelta
 from functools import cached_property
 
 from rollcall import schemas
-from rollcall.extract.export_files import BALLOT_FIELDS, BIO_FIELDS, VOTING_FIELDS
 from rollcall.queries.report import BUILD_REPORT_SQL
 from rollcall.queries.tables import BUILD_BALLOT_FACTS_SQL
+from rollcall.sources.exports import BALLOT_FIELDS, BIO_FIELDS, VOTING_FIELDS
 from tests import naive_pages as read
 from tests.comparing import run_sql
 from tests.samples import SITE, read_rows, search_url, write_folder
@@ -106,8 +106,9 @@ class Naive:
             for at, attachment in enumerate(details["attachments"])
         ]
 
-    def dedupe_prints(self):
-        greatest_first = sorted(self.extract_prints(), key=lambda it: it["requested_no"])[::-1]
+    def dedupe_prints(self, wanted=None):
+        prints = [it for it in self.extract_prints() if not wanted or it["requested_no"] in wanted]
+        greatest_first = sorted(prints, key=lambda it: it["requested_no"], reverse=True)
         return list({details["print_no"]: details for details in greatest_first}.values())
 
     def union_listings(self, urls=None):
@@ -133,10 +134,11 @@ class Naive:
         return [(it, _print_url(it), n, it in self._fetches["print"]) for it, n in counts.items()]
 
     def build_voting_prints(self):
-        shown = {details["print_no"]: details for details in self.dedupe_prints()}
+        links = self.link_votings_to_prints()
+        shown = {it["print_no"]: it for it in self.dedupe_prints({link[-1] for link in links})}
         return [
             (*link, _print_url(link[-1]), *map(shown[link[-1]].get, schemas.PRINT_DETAILS.names))
-            for link in self.link_votings_to_prints()
+            for link in links
             if link[-1] in shown
         ]
 

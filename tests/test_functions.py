@@ -32,7 +32,7 @@ CASES = {
         {
             "doc. Ing., PhD.": 3,
             "M. A., MSc., Ph.D.": 3,
-            "Ing. Ing.": 2,
+            "Ing.\xa0Ing.": 2,
             "Mgr. art.": 1,
             "Dis. art.": 1,
             "Dis. art": 0,
@@ -79,6 +79,7 @@ CASES = {
             "5. 3. 2024 24:00": None,
         },
     ),
+    "time_text": (dates.time_text, TIME, {CLOCK_CHANGE.replace(minute=7): "31. 3. 2024 2:07"}),
     "age_years": (
         lambda it: dates.age_years(F.lit(date(1980, 2, 29)), it),
         DATE,

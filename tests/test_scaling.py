@@ -121,6 +121,17 @@ class TestMembersTooManyToBroadcast:
         assert plan.index("Generate") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("name", ["club_rebels", "voting_blocs", "absence_streaks"])
+def test_results_outlive_everything_that_executors_hold(spark, odd_data_dir, name):
+    result = QUERIES[name](spark, odd_data_dir)
+    result.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_table(result.toArrow(), run_sql(statement_of(name), odd_data_dir))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     def saved_steps():
         return set(Path(workspace.shared_dir(spark).removeprefix("file:")).glob("rollcall/step-*"))

@@ -9,12 +9,12 @@ import pytest
 
 from rollcall import schemas
 from rollcall.plans import transfer
-from rollcall.sources import exports, files
+from rollcall.sources import files
 from rollcall.sources.partitioned import BUCKETS_SETTING, BucketedTable, PartitionedTable
 from rollcall.sources.sheets import read_sheets
 from rollcall.sources.tables import write_csv, write_json_lines
 from tests.comparing import assert_rows
-from tests.samples import export_file, frame
+from tests.samples import frame
 
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#😀", "null"]
 
@@ -76,8 +76,7 @@ def test_the_file_saved_last_wins_and_broken_ones_are_quarantined(spark, tmp_pat
         (tmp_path / "in" / name).write_text(body)
         saved_at = datetime(2024, 3, 31, 2, minute, tzinfo=UTC)
         os.utime(tmp_path / "in" / name, (0, saved_at.timestamp()))
-    found = exports.read_exports(spark, f"{tmp_path}/in", exports.VOTING)
-    votings = transfer.import_votings(found, f"{tmp_path}/out")
+    votings = transfer.import_votings(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_rows(
         votings.select("voting_id", "scraped_at", "title", "ballots"),
         [(1, datetime(2024, 3, 31, 2, 1), "zákon", [])],
@@ -90,8 +89,8 @@ def test_the_file_saved_last_wins_and_broken_ones_are_quarantined(spark, tmp_pat
 
 def test_a_repeated_field_costs_neither_the_file_nor_the_entry(spark, tmp_path):
     body = '{"1": {"schodza": "a", "schodza": "b"}, "2": {"schodza": "c", "x": {"y": 1, "y": 2}}}'
-    found = frame(spark, [export_file("a", "voting", body)], schemas.EXPORT_FILES)
-    votings = transfer.import_votings(found, str(tmp_path))
+    (tmp_path / "a.json").write_text(body)
+    votings = transfer.import_votings(spark, f"{tmp_path}/a.json", str(tmp_path))
     assert_rows(votings.select("voting_id", "session_label"), [(1, "b"), (2, "c")])
 
 

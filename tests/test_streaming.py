@@ -56,6 +56,11 @@ class Inbox:
         return arrivals(self.spark, folder, TABLES[name], files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
