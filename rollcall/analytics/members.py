@@ -101,6 +101,19 @@ def club_spells(votings: DataFrame) -> DataFrame:
     )
 
 
+def club_transfers(spells: DataFrame) -> DataFrame:
+    """Per quarter, the moves from one club to another, and how many members made them."""
+    moves = spells.where(F.isnotnull("previous_club")).select(
+        quarter_of("started_at").alias("quarter"),
+        F.col("previous_club").alias("from_club"),
+        F.col("club").alias("to_club"),
+        "member_id",
+    )
+    return moves.groupBy("quarter", "from_club", "to_club").agg(
+        F.count("*").alias("n_moves"), F.count_distinct("member_id").alias("n_members")
+    )
+
+
 def _attendance_by_scrape(votings: DataFrame, scrapes: DataFrame) -> DataFrame:
     """Ballot counts per member, day and the member's latest ``scraped_at`` at each ballot.
 

@@ -18,11 +18,12 @@ def tally_reconciliation(scrapes: DataFrame) -> DataFrame:
     codes = list(votes.LABELS)
     counts = F.array(*(votes.count_code(F.col("ballots.vote_code"), code) for code in codes))
     votings = current_votings(scrapes.withColumn("counts", counts))
+    count_of = {code: F.col("counts")[at].cast("bigint") for at, code in enumerate(codes)}
     comparisons = [
         F.struct(
             F.lit(name).alias("tally"),
             F.col(name).alias("published"),
-            sum(F.col("counts")[codes.index(it)] for it in tallied).cast("long").alias("counted"),
+            sum(count_of[code] for code in tallied).alias("counted"),
         )
         for name, tallied in votes.TALLIED_CODES.items()
     ]
@@ -33,6 +34,29 @@ def tally_reconciliation(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def vote_number_gaps(votings: DataFrame) -> DataFrame:
+    """The runs of vote numbers, from 1 to a session's highest, that no stored voting has.
+
+    Many voting ids never get a page, but a session numbers its votings without gaps. So these are
+    votings that took place and are missing.
+    """
+    numbers = votings.select("session_no", "vote_no").dropna().where("vote_no > 0").distinct()
+    sequenced = with_previous(
+        numbers,
+        by=["session_no"],
+        order=["vote_no"],
+        part=F.shiftright("vote_no", 16),
+        values=["vote_no"],
+    )
+    first, last = F.zeroifnull("previous.vote_no") + 1, F.col("vote_no") - 1
+    return sequenced.where(first <= last).select(
+        "session_no",
+        first.alias("first_vote_no"),
+        last.alias("last_vote_no"),
+        (last - first + 1).alias("n_missing"),
+    )
+
+
 def join_coverage(votings: DataFrame, facts: DataFrame) -> DataFrame:
     """Per month, the ballots before and after the joins, and how many found each lookup."""
     month = month_of("voted_at").alias("month")

@@ -65,9 +65,9 @@ def suggest_candidates(unmatched: DataFrame, elections: DataFrame) -> DataFrame:
     members = materialize(_with_name(unmatched, "name").select("member_id", "party", "name"))
     wanted = members.select("party", "name").distinct()
     offered = first_per_key(_with_name(elections, "candidate"), ["party", "candidate"], *origin)
-    pairs = wanted.withColumn("key", _name_keys(F.col("name"), (-1, 0, 1))).join(
-        offered.withColumn("key", _name_keys(F.col("candidate"), (0,))), ["party", "key"]
-    )
+    probes = wanted.withColumn("key", _name_keys(F.col("name"), growths=(-1, 0, 1)))
+    index = offered.withColumn("key", _name_keys(F.col("candidate"), growths=(0,)))
+    pairs = probes.join(index.hint("merge"), ["party", "key"])
     measured = pairs.withColumn("distance", F.levenshtein("name", "candidate", MAX_EDITS))
     nearest = first_per_key(measured.where("distance >= 0"), ["party", "name"], "distance", *origin)
     return look_up(members, nearest, ["party", "name"], "inner").select(

@@ -113,7 +113,8 @@ class Element:
 
     def labelled(self, *labels: str) -> list[Element]:
         """Per label, the next ``span`` after the first ``strong`` in here that says just that."""
-        captions = {"".join(it._fragments()): it for it in reversed(list(self.all("strong")))}
+        last_first = reversed(list(self.all("strong")))
+        captions = {"".join(caption._fragments()): caption for caption in last_first}
         return [captions.get(label, Element()).following("span") for label in labels]
 
 

@@ -93,12 +93,13 @@ def _absence_record() -> dict[str, Column]:
 
     def rate(first_day: int, prior: Column) -> Column:
         earlier = by_day.rangeBetween(first_day, -1)
-        missed, held = (F.zeroifnull(F.sum(it).over(earlier)) for it in ("n_absent", "n_ballots"))
+        missed = F.zeroifnull(F.sum("n_absent").over(earlier))
+        held = F.zeroifnull(F.sum("n_ballots").over(earlier))
         return (missed + prior * _PRIOR_BALLOTS) / (held + _PRIOR_BALLOTS)
 
     overall = rate(Window.unboundedPreceding, F.lit(_USUAL_ABSENCE))
     rates = {"overall": overall, "recent": rate(-_RECENT_DAYS, overall)}
-    return {name: F.round(F.log(it / (1 - it)), 1) for name, it in rates.items()}
+    return {name: F.round(F.log(share / (1 - share)), 1) for name, share in rates.items()}
 
 
 def predict_absences(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
@@ -134,7 +135,7 @@ def predict_absences(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
     chances = _with_probability(sittings.where("NOT is_past"), model, "p_absent")
     ballots = counted_ballots(timed.where("NOT is_past"), "vote_code")
     absent = F.col("vote_code").eqNullSafe(votes.ABSENT).alias("absent")
-    scored = ballots.join(chances, sitting, "left")
+    scored = ballots.join(chances.hint("merge"), sitting, "left")
     return _forecast(
         scored.select("voting_id", "member_id", absent, "p_absent"), "absent", "p_absent", model
     )

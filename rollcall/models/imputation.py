@@ -33,7 +33,13 @@ class Imputation(NamedTuple):
     quality: DataFrame
 
 
+def _known_votes() -> list[Column]:
+    """Per code, whether a ballot has it and may be learnt from."""
+    return [(F.col("vote_code") == code) & ~F.col("held_out") for code in _CODES]
+
+
 def _likeliest(weights: list[Column]) -> Column:
+    """The code of the greatest weight, compared at nine decimals so that reruns agree."""
     rounded = F.array(*(F.floor(weight * 1e9 + 0.5) for weight in weights))
     return F.element_at(F.lit(_CODES), F.array_position(rounded, F.array_max(rounded)).cast("int"))
 
@@ -42,7 +48,7 @@ def _benches(votings: DataFrame, hold_out_every: int) -> DataFrame:
     """Per voting and club, its ballots and the known votes per code in the club and the chamber."""
     code, every = F.col("vote_code"), F.lit(hold_out_every)
     is_held_out = F.pmod(F.pmod("voting_id", every) + F.col("ballot_pos"), every) == 0
-    in_club = F.array(*(F.count_if((code == it) & ~F.col("held_out")) for it in _CODES))
+    in_club = F.array(*map(F.count_if, _known_votes()))
     chamber = Window.partitionBy("voting_id")
     in_chamber = F.array(*(F.sum(F.get("in_club", at)).over(chamber) for at in range(len(_CODES))))
     benches = (
@@ -61,7 +67,7 @@ def _benches(votings: DataFrame, hold_out_every: int) -> DataFrame:
 def _with_guesses(benches: DataFrame) -> DataFrame:
     """One row per ballot, with the chance ``guess_<n>`` of each code from the other known votes."""
     ballots = benches.select("voting_id", "in_club", "in_chamber", F.inline("ballots"))
-    own = [((F.col("vote_code") == it) & ~F.col("held_out")).cast("int") for it in _CODES]
+    own = [vote.cast("int") for vote in _known_votes()]
 
     def shares(counts: str, priors: list[Column], weight: int) -> list[Column]:
         others = [F.col(counts)[at] - mine for at, mine in enumerate(own)]
@@ -88,8 +94,8 @@ def predict_ballots(votings: DataFrame, hold_out_every: int = 10) -> Imputation:
     ballots = _with_guesses(materialize(_benches(votings, hold_out_every)))
     is_known = code.isin(_CODES) & ~F.col("held_out")
     lifts = [
-        (F.count_if(code == it) + _PRIOR_BALLOTS) / (F.sum(f"guess_{at}") + _PRIOR_BALLOTS)
-        for at, it in enumerate(_CODES)
+        (F.count_if(vote) + _PRIOR_BALLOTS) / (F.sum(f"guess_{at}") + _PRIOR_BALLOTS)
+        for at, vote in enumerate(_known_votes())
     ]
     habits = ballots.where(is_known).groupBy(*_SITUATION).agg(F.array(*lifts).alias("lifts"))
     weights = [

@@ -53,7 +53,9 @@ def flatten_ballots(votings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 def chamber_key(member_ids: Column) -> Column:
     """A number that lists of mostly the same members are likely to share: their least hash."""
-    hashes = F.transform(member_ids, lambda it: F.when(it.isNotNull(), F.xxhash64(it)))
+    hashes = F.transform(
+        member_ids, lambda member_id: F.when(member_id.isNotNull(), F.xxhash64(member_id))
+    )
     return F.coalesce(F.array_min(hashes), F.lit(0))
 
 

@@ -1,5 +1,7 @@
 """The wide table: one row per ballot with its voting, member, election result and print."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,15 @@ def key_violations(election_lookup: DataFrame, print_lookup: DataFrame) -> DataF
     )
 
 
-def require_all_ballots(votings: DataFrame, facts: DataFrame) -> None:
-    """Fail unless ``facts`` has exactly as many rows as ``votings`` have ballots."""
-    before, after = side_by_side(facts.sparkSession, lambda: count_ballots(votings), facts.count)
+def with_all_ballots(votings: DataFrame, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``flatten(votings)``, after making sure that its joins leave exactly one row per ballot.
+
+    The check runs the same joins on lists that hold only member ids, a small part of the data.
+    """
+    member_ids = F.col("ballots.member_id")
+    bare = F.arrays_zip(*(member_ids.alias(name) for name in schemas.BALLOT.names))
+    trial = flatten(votings.withColumn("ballots", bare))
+    before, after = side_by_side(votings.sparkSession, lambda: count_ballots(votings), trial.count)
     if before != after:
         raise ValidationError(f"the joins turned {before} ballots into {after} rows")
+    return flatten(votings)

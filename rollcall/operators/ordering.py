@@ -110,7 +110,8 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], state: Column) -> Data
         F.lead("opened_at").over(by_day).alias("day_after"),
     )
     piece_before = F.lag("state").over(Window.partitionBy(key, "day").orderBy("piece"))
-    linked = pieces.join(links, [key, "day"], "left").withColumns(
+    # The planner knows nothing of exploded lists, and could take the links for small.
+    linked = pieces.join(links.hint("merge"), [key, "day"], "left").withColumns(
         {
             "run_no": (F.col("offset") + F.col("piece")).cast("int"),
             "previous_state": F.coalesce(piece_before, "day_before"),

@@ -112,6 +112,23 @@ DECISIVE_ABSENCES_SQL = f"""
 """
 
 
+def pivotal_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how often a majority depended on each club's votes."""
+    return clubs.pivotal_clubs(Data(spark, data_dir).votings())
+
+
+PIVOTAL_CLUBS_SQL = f"""
+    WITH won AS (
+        SELECT voting_id, count(*) FILTER (vote_code = '[Z]') AS all_for,
+               count(*) FILTER (vote_code IN {PRESENT_CODES}) AS all_present
+        FROM {COUNTED_BALLOTS} GROUP BY voting_id HAVING 2 * all_for > all_present)
+    SELECT club, date_trunc('quarter', voted_at)::DATE AS quarter, count(*) AS n_majorities,
+           count(*) FILTER (2 * (all_for - n_for) <= all_present) AS n_pivotal,
+           n_pivotal / n_majorities AS pivotal_share
+    FROM won JOIN ({CLUB_LINES_SQL}) USING (voting_id) WHERE voted_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def club_walkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs leaving the chamber together, and whether the voting then lacked a quorum."""
     return clubs.club_walkouts(Data(spark, data_dir).votings())

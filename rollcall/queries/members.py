@@ -87,6 +87,18 @@ CLUB_SPELLS_SQL = f"""
 """
 
 
+def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows of members between clubs, per quarter."""
+    return members.club_transfers(club_spells(spark, data_dir))
+
+
+CLUB_TRANSFERS_SQL = f"""
+    SELECT date_trunc('quarter', started_at)::DATE AS quarter, previous_club AS from_club,
+           club AS to_club, count(*) AS n_moves, count(DISTINCT member_id) AS n_members
+    FROM ({CLUB_SPELLS_SQL}) WHERE spell_no > 1 GROUP BY ALL
+"""
+
+
 def membership_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance per committee or other body and quarter."""
     data = Data(spark, data_dir)

@@ -90,6 +90,19 @@ TALLY_RECONCILIATION_SQL = f"""
 """
 
 
+def vote_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote numbers that are missing within each session."""
+    return quality.vote_number_gaps(Data(spark, data_dir).votings())
+
+
+VOTE_NUMBER_GAPS_SQL = f"""
+    SELECT session_no,
+           lag(vote_no, 1, 0) OVER (PARTITION BY session_no ORDER BY vote_no) + 1 AS first_vote_no,
+           vote_no - 1 AS last_vote_no, vote_no - first_vote_no AS n_missing
+    FROM {CURRENT_VOTINGS} WHERE session_no IS NOT NULL AND vote_no > 0 QUALIFY n_missing > 0
+"""
+
+
 def election_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely candidate for each member whom the exact match misses, for a person to check."""
     unmatched = match_members_to_elections(spark, data_dir).where(F.col("status") == "unmatched")

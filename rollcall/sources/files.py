@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files and folders directly inside a folder."""
+    system, location = _locate(spark, folder)
+    return {entry.getPath().getName() for entry in system.listStatus(location)}
+
+
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create or replace a marker with ``content`` as JSON."""
     system, location = _locate(spark, path)

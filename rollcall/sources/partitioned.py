@@ -77,9 +77,9 @@ class PartitionedTable:
         self._write(self._scan(self._staged), self.path, "dynamic")
         # A dynamic overwrite passes over partitions that have lost all their rows.
         nothing = empty_table(self.spark, self.schema).drop(self.partition)
-        for folder in (f"{self.partition}={value}" for value in pending):
-            if not files.exists(self.spark, f"{self._staged}/{folder}"):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        folders = {f"{self.partition}={value}" for value in pending}
+        for emptied in folders - files.names_in(self.spark, self._staged):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         files.write_marker(self.spark, self._marker, [])
 
     def _within(self, partitions: Sequence[Partition]) -> Column:

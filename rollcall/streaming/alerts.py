@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rollcall.functions.dates import day_of
+from rollcall.functions.dates import day_of, month_text
 from rollcall.operators.ballots import by_chamber, counted_ballots
 from rollcall.operators.records import first_per_key, union_all
 from rollcall.schemas import LONG, TEXT, TIME, struct
@@ -58,8 +58,8 @@ class ClubSwitchAlerts(StreamJob):
 
     @property
     def _alerts(self) -> PartitionedTable:
-        schema = struct(_ALERT, batch=LONG)
-        return PartitionedTable(self.spark, f"{self.output}/alerts", schema, "batch")
+        schema = struct(_ALERT, month=TEXT)
+        return PartitionedTable(self.spark, f"{self.output}/alerts", schema, "month")
 
     def writers(self, scrapes: DataFrame) -> dict[str, DataStreamWriter]:
         lists = (F.col(f"ballots.{name}").alias(name) for name in ("member_id", "club"))
@@ -68,7 +68,7 @@ class ClubSwitchAlerts(StreamJob):
         )
         return {"alerts": records.writeStream.foreachBatch(self._watch)}
 
-    def _watch(self, records: DataFrame, batch_id: int) -> None:
+    def _watch(self, records: DataFrame, _: int) -> None:
         distinct = first_per_key(records, ["voting_id", "scraped_at"], "voted_at")
         ballots = counted_ballots(materialize(by_chamber(distinct)), "club").dropna()
         sightings = ballots.select("*", day_of("scraped_at").alias("day"), _sighting())
@@ -86,11 +86,14 @@ class ClubSwitchAlerts(StreamJob):
             return rows.hint("rebalance", "bucket")
 
         # Alerts are written first. A replay finds either the same alerts or, if the members'
-        # state had been saved too, none; so it adds to those of its batch without replacing them.
+        # state had been saved too, none; so it adds to the stored ones without replacing them.
         found = _switches(sightings, day_ends(last_seen.read(touched)))
-        alerts = found.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        self._alerts.update([batch_id], lambda stored: stored.union(alerts).distinct())
+        alerts = materialize(found.withColumn("month", month_text("scraped_at")))
+        self._alerts.update(
+            self._alerts.partitions_of(alerts),
+            lambda stored: stored.union(alerts).distinct().hint("rebalance", "month"),
+        )
         last_seen.update(touched, advanced)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("batch")
+        return self._alerts.read().drop("month")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.records import first_per_key, union_all
 from rollcall.sources import files
-from rollcall.sources.partitioned import PartitionedTable
+from rollcall.sources.partitioned import Partition, PartitionedTable
 from rollcall.workspace import materialize
 
 _POLL_SECONDS = 1
@@ -89,7 +89,7 @@ def accumulate(
     batch_id: int,
     keys: Sequence[str],
     measures: Mapping[str, Callable[[str], Column]],
-) -> list:
+) -> list[Partition]:
     """Fold a batch into stored totals, once, and return the partitions concerned.
 
     ``measures`` gives the aggregate that combines each column. A total remembers the last

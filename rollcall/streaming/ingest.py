@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall import schemas
 from rollcall.extract.pages import accepted, rejected, valid_pages
 from rollcall.extract.voting_pages import parse_votings
-from rollcall.operators.facts import require_all_ballots
+from rollcall.operators.facts import with_all_ballots
 from rollcall.operators.members import flatten_members
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings
@@ -62,11 +62,7 @@ class BallotFacts(StreamJob):
         return {"ballots": scrapes.writeStream.foreachBatch(store)}
 
     def _store(self, members: MemberJoin, scrapes: DataFrame, _: int) -> None:
-        def flatten(votings: DataFrame) -> DataFrame:
-            facts = members.flatten(votings)
-            require_all_ballots(votings, facts)
-            return facts
-
+        flatten = partial(with_all_ballots, flatten=members.flatten)
         table = BallotTable(self._ballots, self._ballots.bucket)
         table.apply(materialize(current_votings(scrapes)), flatten)
 
