@@ -97,7 +97,7 @@ def _row_ballots(row: Column, club: Column) -> Column:
     )
     n_ballots = F.array_position(F.array_append(is_ballot, False), False) - 1
     return F.transform(
-        F.slice(row, 1, F.when(_heading(row).isNull(), n_ballots).otherwise(0)),
+        F.slice(row, 1, n_ballots),
         lambda cell: F.struct(
             _vote_code(cell).alias("vote_code"),
             member_id_from_link(cell["href"]).alias("member_id"),
@@ -107,22 +107,32 @@ def _row_ballots(row: Column, club: Column) -> Column:
     )
 
 
+def _ballots_between(heading_at: Column, next_heading_at: Column) -> Column:
+    """The ballots in the rows between two headings, given as row numbers from 1."""
+    rows = F.slice("cells", heading_at + 1, next_heading_at - heading_at - 1)
+    club = F.get("headings", heading_at - 1)
+    return F.flatten(F.transform(rows, lambda row: _row_ballots(row, club)))
+
+
 def _with_ballots(pages: DataFrame) -> DataFrame:
     """Add ``ballots``, which is null if one of them links to no member.
 
     Headings are carried down inside the page's own array, so ballots are never shuffled.
     """
-    clubs = F.aggregate(
-        "cells",
-        F.array().cast("array<string>"),
-        lambda above, row: F.array_append(
-            above, F.coalesce(_heading(row), F.try_element_at(above, F.lit(-1)))
-        ),
+    heading_rows = F.array_compact(
+        F.transform("headings", lambda heading, at: F.when(heading.isNotNull(), at + 1))
+    )
+    by_club = F.zip_with(
+        F.array_prepend(heading_rows, 0),
+        F.array_append(heading_rows, F.array_size("cells") + 1),
+        _ballots_between,
     )
-    listed = computed_once(F.flatten(F.zip_with("cells", clubs, _row_ballots)))
     all_linked = F.forall("listed", lambda ballot: ballot["member_id"].isNotNull())
-    ballots = F.when(all_linked, F.col("listed"))
-    return pages.withColumn("listed", listed).withColumn("ballots", ballots)
+    return (
+        pages.withColumn("headings", F.transform("cells", _heading))
+        .withColumn("listed", computed_once(F.flatten(by_club)))
+        .withColumn("ballots", F.when(all_linked, F.col("listed")))
+    )
 
 
 def extract_summaries(pages: DataFrame) -> DataFrame:

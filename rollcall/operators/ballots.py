@@ -70,12 +70,19 @@ def by_chamber(votings: DataFrame) -> DataFrame:
 
 def first_mentions(member_ids: Column) -> Column:
     """The list with every id after its first mention replaced by null."""
-    searched = F.transform(
-        member_ids,
-        lambda member_id, at: F.when(F.array_position(member_ids, member_id) == at + 1, member_id),
+    mentions = F.sort_array(
+        F.transform(member_ids, lambda listed, at: F.struct(listed.alias("id"), at.alias("at")))
+    )
+    ids_before = F.slice(F.array_prepend(mentions["id"], None), 1, F.array_size(member_ids))
+    firsts = F.zip_with(
+        mentions,
+        ids_before,
+        lambda mention, before: F.struct(
+            mention["at"], F.when(~mention["id"].eqNullSafe(before), mention["id"]).alias("id")
+        ),
     )
     has_repeats = F.array_size(F.array_distinct(member_ids)) < F.array_size(member_ids)
-    return F.when(has_repeats, searched).otherwise(member_ids)
+    return F.when(has_repeats, F.sort_array(firsts)["id"]).otherwise(member_ids)
 
 
 def _ballot_rows(votings: DataFrame, member_ids: Column, fields: Sequence[str]) -> DataFrame:

@@ -10,9 +10,8 @@ from rollcall.extract.print_pages import listing_rows, parse_prints, parse_searc
 from rollcall.operators import prints
 from rollcall.operators.records import explode_with_position
 from rollcall.operators.rosters import nested_ballots
-from rollcall.plans import collect
+from rollcall.plans import collect, combine
 from rollcall.queries.inputs import Data
-from rollcall.sources.tables import write_table
 from rollcall.workspace import new_folder
 
 
@@ -119,8 +118,8 @@ def build_enriched_votings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nest_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each stored voting with the first print that its own search page lists for it."""
-    data = Data(spark, data_dir)
-    votings = data.votings()
-    listing = listing_rows(parse_searches(data["search_pages"], prints.with_search_url(votings)))
-    nested = prints.nest_prints(votings, listing, extract_prints(spark, data_dir))
-    return write_table(nested, new_folder(spark, "nested_prints")).select("voting_id", "print.*")
+    data, output = Data(spark, data_dir), new_folder(spark, "nested")
+    nested = combine.build_nested_prints(
+        data.votings(), data["search_pages"], data["print_pages"], output
+    )
+    return nested.select("voting_id", "print.*")

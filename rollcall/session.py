@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes the shuffles and splits hot keys in joins; the operators count on it.
 DEFAULTS = {
+    # Adaptive execution sizes the shuffles and splits hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row can be a whole page or file, so the usual 4,096 at a time could fill an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 

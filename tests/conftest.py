@@ -1,9 +1,11 @@
 """The Spark session and the sample data that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from rollcall.queries.catalog import QUERIES
 from rollcall.session import get_session
 from tests import samples
 from tests.odd_data import odd_tables
@@ -63,6 +65,26 @@ def any_data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, any_data_dir):
+    """The queries that the module's tests name, a few at a time: one leaves most cores idle."""
+
+    def run(name):
+        return QUERIES[name](spark, any_data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["query"] for test in tests if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """What the test's ``query`` returns on ``any_data_dir``, as an Arrow table."""
+    return running_queries[query].result()
+
+
 @pytest.fixture(scope="session")
 def crawl_dir(tmp_path_factory):
     """The pages of one voting, one of its two members, and its three prints, one of them broken."""

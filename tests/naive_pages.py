@@ -8,14 +8,30 @@ from xml.etree.ElementTree import TreeBuilder
 
 from rollcall import schemas
 
-_TALLY_CAPTIONS = (
-    "Prítomní|Hlasujúcich|[Z] Za hlasovalo|[P] Proti hlasovalo|[?] Zdržalo sa hlasovania|"
-    "[N] Nehlasovalo|[0] Neprítomní|[X] Neplatných hlasov"
-)
-_BIO_CAPTIONS = (
-    "Meno|Priezvisko|Titul|Kandidoval(a) za|Narodený(á)|Národnosť|Bydlisko|Kraj|E-mail|WWW"
-)
-_PRINT_CAPTIONS = "Číslo|Typ|Dátum doručenia|Názov|Dokumenty"
+# The captions on each kind of page, in the order of the columns that they label.
+_TALLY_CAPTIONS = [
+    "Prítomní",
+    "Hlasujúcich",
+    "[Z] Za hlasovalo",
+    "[P] Proti hlasovalo",
+    "[?] Zdržalo sa hlasovania",
+    "[N] Nehlasovalo",
+    "[0] Neprítomní",
+    "[X] Neplatných hlasov",
+]
+_BIO_CAPTIONS = [
+    "Meno",
+    "Priezvisko",
+    "Titul",
+    "Kandidoval(a) za",
+    "Narodený(á)",
+    "Národnosť",
+    "Bydlisko",
+    "Kraj",
+    "E-mail",
+    "WWW",
+]
+_PRINT_CAPTIONS = ["Číslo", "Typ", "Dátum doručenia", "Názov", "Dokumenty"]
 
 
 class _Parser(HTMLParser):
@@ -83,7 +99,7 @@ def captioned(page, panel, captions):
         rest = order[order.index(found[0]) :] if found else []
         return next((it for it in rest if it.tag == "span"), None)
 
-    return [span(caption) for caption in captions.split("|")]
+    return [span(caption) for caption in captions]
 
 
 def whole(written, bits=64):

@@ -9,7 +9,6 @@ from pyspark.ml import PipelineModel
 from rollcall import schemas
 from rollcall.models import forecasts, imputation, topics
 from rollcall.plans import learn
-from rollcall.queries import models
 from rollcall.queries.inputs import Data
 from rollcall.queries.shared_sql import CAST_CODES, COUNTED_BALLOTS, CURRENT_VOTINGS
 from tests.comparing import assert_rows, assert_same_table, run_sql
@@ -29,12 +28,11 @@ SCORED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", SCORED_ROWS)
-def test_exactly_the_held_out_rows_get_a_prediction(spark, any_data_dir, name):
-    scored = getattr(models, name)(spark, any_data_dir).toArrow()
-    assert scored.columns[-1].null_count == 0
-    known = scored.select(scored.column_names[:-1])
-    assert_same_table(known, run_sql(SCORED_ROWS[name], any_data_dir))
+@pytest.mark.parametrize("query", SCORED_ROWS)
+def test_exactly_the_held_out_rows_get_a_prediction(query, result, any_data_dir):
+    assert result.columns[-1].null_count == 0
+    known = result.select(result.column_names[:-1])
+    assert_same_table(known, run_sql(SCORED_ROWS[query], any_data_dir))
 
 
 @pytest.mark.parametrize(
@@ -155,7 +153,8 @@ def test_planted_topics_are_found_and_clubs_differ_on_them(spark):
     }
 
 
-def test_topic_support_has_one_share_per_topic_and_club(spark, any_data_dir):
-    support = models.print_topics(spark, any_data_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("query", ["print_topics"])
+def test_topic_support_has_one_share_per_topic_and_club(result):
+    support = result.to_pandas()
     assert not support.duplicated(["topic", "club"]).any()
     assert np.all(support["support"].between(0, 1))

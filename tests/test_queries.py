@@ -1,6 +1,7 @@
 """Every query with an exact result, against its SQL or a brute-force version."""
 
-from concurrent.futures import ThreadPoolExecutor
+import re
+from pathlib import Path
 
 import pytest
 
@@ -8,30 +9,22 @@ from rollcall.queries.catalog import QUERIES, statement_of
 from tests.comparing import assert_rows, assert_same_table, run_sql
 from tests.naive_queries import Naive
 
-EXACT = [name for name in QUERIES if statement_of(name) or hasattr(Naive, name)]
-
 
 @pytest.fixture(scope="module")
 def naive(any_data_dir, tmp_path_factory):
     return Naive(any_data_dir, tmp_path_factory.mktemp("naive"))
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, any_data_dir):
-    """The selected queries, running a few at a time: one alone leaves most cores idle."""
-    tests = [item for item in request.session.items if item.function is test_query]
-    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
-    pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda query=QUERIES[name]: query(spark, any_data_dir).toArrow())
-        for name in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_query(name, any_data_dir, results, naive):
-    if statement := statement_of(name):
-        assert_same_table(results[name].result(), run_sql(statement, any_data_dir))
-    else:
-        assert_rows(results[name].result(), getattr(naive, name)())
+@pytest.mark.parametrize("query", [name for name in QUERIES if statement_of(name)])
+def test_agrees_with_its_sql(query, result, any_data_dir):
+    assert_same_table(result, run_sql(statement_of(query), any_data_dir))
+
+
+@pytest.mark.parametrize("query", [name for name in QUERIES if hasattr(Naive, name)])
+def test_agrees_with_brute_force(query, result, naive):
+    assert_rows(result, getattr(naive, query)())
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

@@ -127,6 +127,19 @@ def test_a_correction_takes_back_the_only_voting_of_a_month(spark, inbox, output
     assert MonthlyOutcomes(spark, output).run(inbox.stream("votings")).isEmpty()
 
 
+def test_a_running_job_takes_up_new_files(spark, inbox, output):
+    inbox.deliver("votings", [voting(1)])
+    job = MonthlyOutcomes(spark, output, every="1 second")
+    [query] = job.start(inbox.stream("votings"))
+    try:
+        query.processAllAvailable()
+        inbox.deliver("votings", [voting(2, result_text=None)])
+        query.processAllAvailable()
+        assert_rows(job.result().drop("month"), [(1, 0, 1)])
+    finally:
+        query.stop()
+
+
 def test_a_late_voting_unites_two_blocks(spark, inbox, output):
     inbox.deliver("votings", [voting(it, voted_at=later(minutes=it)) for it in (0, 60, 91)])
     inbox.deliver("votings", [voting(30, voted_at=later(minutes=30))])
