@@ -41,6 +41,7 @@ STAGES = {
     "report": Stage(schemas.REPORT, ("ballot_facts",)),
 }
 
+# The stages in one list do not depend on each other, and run at the same time.
 _RUN_ORDER = [["votings", "elections"], ["members", "voting_prints"], ["ballot_facts"], ["report"]]
 
 
