@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.models.geometry import per_assembly
-from rollcall.operators.graphs import MAX_NODES_PER_TASK
+from rollcall.models.geometry import MAX_MEMBERS_PER_TASK, per_assembly
 from rollcall.operators.lookups import look_up
 from rollcall.workspace import save_step
 
@@ -120,7 +119,7 @@ def _camps_by_joins(n_camps: int, entries: DataFrame) -> DataFrame:
 
 
 def cluster_members(
-    votings: DataFrame, n_camps: int = 4, max_members_per_task: int = MAX_NODES_PER_TASK
+    votings: DataFrame, n_camps: int = 4, max_members_per_task: int = MAX_MEMBERS_PER_TASK
 ) -> DataFrame:
     """Each member's camp, named by its smallest member, and their squared distance to its mean.
 

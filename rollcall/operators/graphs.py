@@ -16,8 +16,8 @@ from rollcall.workspace import materialize, save_step
 # The most Arrow batches of edges that a task merges at a time.
 _BATCHES_AT_ONCE = 100
 
-# The largest group of nodes that is worked on in one task; a larger one is worked on by joins.
-MAX_NODES_PER_TASK = 2_000
+# A component with more edges than this is ranked by joins instead of inside one task.
+MAX_EDGES_PER_TASK = 1_000_000
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -124,7 +124,7 @@ def page_rank(
     edges: DataFrame,
     iterations: int = 20,
     damping: float = 0.85,
-    max_nodes_per_task: int = MAX_NODES_PER_TASK,
+    max_edges_per_task: int = MAX_EDGES_PER_TASK,
 ) -> DataFrame:
     """Per ``node``, its ``degree`` and its ``score`` after ``iterations`` updates from 1.
 
@@ -133,10 +133,14 @@ def page_rank(
     """
     links = edges.where(F.col("a") != F.col("b"))
     components = connected_components(links).withColumnRenamed("node", "a")
-    placed = materialize(look_up(links, components, "a"))
-    is_small = F.col("size") <= max_nodes_per_task
-    scores = _rank_in_tasks(placed.where(is_small).drop("size"), iterations, damping)
-    large = placed.where(~is_small).select("a", "b")
-    if not large.isEmpty():
-        scores = scores.union(_rank_by_joins(large, iterations, damping))
+    placed = materialize(look_up(links, components, "a").drop("size"))
+    large = placed.groupBy("component").count().where(F.col("count") > max_edges_per_task)
+    if large.isEmpty():
+        scores = _rank_in_tasks(placed, iterations, damping)
+    else:
+        in_small = look_up(placed, large, "component", "left_anti")
+        in_large = look_up(placed, large, "component", "left_semi").select("a", "b")
+        scores = _rank_in_tasks(in_small, iterations, damping).union(
+            _rank_by_joins(in_large, iterations, damping)
+        )
     return degrees(edges).join(scores, "node", "left").fillna({"score": round(1 - damping, 12)})
