@@ -1,7 +1,8 @@
-"""Connected components and PageRank on undirected graphs, given as edges ``a``, ``b`` of text."""
+"""Connected components and PageRank on undirected graphs, given as edges ``a``, ``b``."""
 
+import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.lookups import look_up
 from rollcall.workspace import materialize, save_step
 
-# The most Arrow batches of edges that a task merges at a time.
-_BATCHES_AT_ONCE = 100
-
-# A component with more edges than this is ranked by joins instead of inside one task.
+# About the most edges that one task holds in memory.
 MAX_EDGES_PER_TASK = 1_000_000
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -34,9 +32,8 @@ def _lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node, the lowest-ranked node that it reaches over this task's edges."""
-    batches = iter(batches)
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(some)
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
         ends = [pa.table({"node": edges[end], "rank": edges[f"rank_{end}"]}) for end in "ab"]
         nodes = pa.concat_tables(ends).group_by(["node", "rank"]).aggregate([]).sort_by("rank")
         a, b = (pc.index_in(edges[end], nodes["node"]).to_numpy() for end in "ab")
@@ -45,10 +42,12 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from pa.table(columns).to_batches()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    ranked = edges.hint("rebalance", "a").withColumns(ranks)
-    offers = ranked.mapInArrow(_local_leaders, "node string, leader string, rank long")
+    ranked = edges.repartitionByRange(n_tasks, "a", "b") if n_tasks > 1 else edges.coalesce(1)
+    kind = edges.schema["a"].dataType.simpleString()
+    schema = f"node {kind}, leader {kind}, rank long"
+    offers = ranked.withColumns(ranks).mapInArrow(_local_leaders, schema)
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -58,23 +57,27 @@ def _led(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Per ``node``, its ``component``, named by the smallest node in it, and that one's ``size``.
 
     A node without neighbours takes part through an edge to itself. Each pass ranks the nodes at
     random, merges every node into the lowest-ranked one that some task can reach from it, and
     keeps only the edges between different merged nodes. That shrinks any graph by a constant
     factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), and
-    dense ones at once. ``edges`` is read twice.
+    dense ones at once. The pass in which one task holds all remaining edges is the last.
     """
     edges, labels = edges.select("a", "b"), None
     for seed in count():
-        leaders = materialize(_leaders(edges, seed))
+        edges = save_step(edges)
+        n_tasks = math.ceil(edges.count() / max_edges_per_task)
+        leaders = save_step(_leaders(edges, n_tasks, seed))
         labels = leaders if labels is None else _led(labels, "leader", leaders)
-        merged = _led(_led(edges, "a", leaders), "b", leaders)
-        edges = save_step(merged.where(F.col("a") != F.col("b")).distinct())
-        if edges.isEmpty():
+        if n_tasks <= 1:
             break
+        merged = _led(_led(edges, "a", leaders), "b", leaders)
+        edges = merged.where(F.col("a") != F.col("b")).distinct()
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

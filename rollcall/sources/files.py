@@ -29,6 +29,15 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in system.listStatus(location)}
 
 
+def make_new_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder, or accept an empty one, and return its full address."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    if names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return system.makeQualified(location).toString()
+
+
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create or replace a marker with ``content`` as JSON."""
     system, location = _locate(spark, path)
