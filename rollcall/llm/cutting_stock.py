@@ -12,8 +12,13 @@ import numpy as np
 
 _EPSILON = 1e-9
 
-# Column generation stops this near to its lower bound, as a share of the sequences.
-_GAP = 5e-4
+# Column generation stops this near to its lower bound, as a share of the sequences, or when it
+# has tailed off so far that ``_PATIENCE`` pricings together gain less than that.
+_GAP = 2e-3
+_PATIENCE = 25
+
+# How many patterns stay on offer from one pricing to the next.
+_KEPT_PER_LENGTH = 3
 
 
 class Pattern(NamedTuple):
@@ -55,13 +60,27 @@ def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
     return patterns
 
 
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Patterns to start from: each takes the longest pieces left, until one length runs out."""
+    patterns, left, is_open = np.zeros((len(lengths),) * 2), demand.copy(), demand > 0
+    for pattern in patterns:
+        room = capacity
+        while len(fitting := np.flatnonzero(is_open & (lengths <= room))):
+            pattern[fitting[-1]], room = divmod(room, lengths[fitting[-1]])
+        held = np.flatnonzero(pattern)
+        spent = held[(left[held] / pattern[held]).argmin()]
+        left -= left[spent] / pattern[spent] * pattern
+        is_open[spent] = False
+    return patterns
+
+
 class _Master:
     """The linear program over the patterns found so far, under the revised simplex method."""
 
     def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
         # Slightly uneven demands keep the method from circling among equally good bases.
         self._demand = demand + 1e-6 * np.random.default_rng(0).random(len(demand))
-        self.patterns = np.diag(capacity // lengths).astype(float)
+        self.patterns = _greedy_basis(lengths, self._demand, capacity)
         self.refresh()
 
     def refresh(self) -> None:
@@ -88,13 +107,16 @@ class _Master:
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, and fractional numbers of sequences for them that are fewest within ``_GAP``."""
+    """Patterns, and fractional numbers of sequences for them that meet the demand with fewest."""
     master, bound = _Master(lengths, demand, capacity), float(lengths @ demand) / capacity
+    offered, totals = master.patterns, [np.inf] * _PATIENCE
     while True:
-        offered = _price_patterns(lengths, master.prices, capacity)
+        promising = offered[np.argsort(offered @ master.prices)[-_KEPT_PER_LENGTH * len(lengths) :]]
+        offered = np.vstack([promising, _price_patterns(lengths, master.prices, capacity)])
         # Scaled down so that no pattern is worth over one sequence, the prices prove a bound.
-        bound = max(bound, master.uses.sum() / (offered @ master.prices).max())
-        if master.uses.sum() <= bound * (1 + _GAP) + 0.01:
+        totals.append(master.uses.sum())
+        bound = max(bound, totals[-1] / (offered @ master.prices).max())
+        if totals[-1] <= bound * (1 + _GAP) or totals[-1 - _PATIENCE] <= totals[-1] * (1 + _GAP):
             return master.patterns.astype(np.int64), master.uses
         for _ in lengths:
             values = offered @ master.prices
