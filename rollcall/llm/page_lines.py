@@ -90,6 +90,7 @@ class _LineReader(HTMLParser):
         self._open: list[Element] = []
         self._open_tags, self._open_roles = Counter(), Counter()
         self._pieces, self._n_own, self._n_tags = [], 0, 0
+        self._awaited = {"main", "h1"}
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not self._open_roles["unseen"]:
@@ -101,6 +102,7 @@ class _LineReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in _VOID:
+            self._reconsider_wrappers(tag)
             element = Element(tag, _role(tag, dict(attrs)), len(self.lines))
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -125,6 +127,15 @@ class _LineReader(HTMLParser):
         while self._open:
             self._close(self._open[-1].tag)
 
+    def _reconsider_wrappers(self, tag: str) -> None:
+        """What holds the page's ``main``, or a form that holds its first title, is only layout."""
+        if tag in self._awaited:
+            self._awaited.remove(tag)
+            for element in self._open:
+                if element.role == "furniture" and (tag == "main" or element.tag == "form"):
+                    element.role = None
+                    self._open_roles["furniture"] -= 1
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and all that is open inside it."""
         while self._open_tags[tag]:
