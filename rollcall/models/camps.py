@@ -1,134 +1,122 @@
-"""Camps of similar voters in each assembly, by k-means on the members' dot products.
+"""Camps of similar voters in each assembly: the best of several runs of k-means++.
 
-The squared distance from a member to a camp's mean is the member's product with themselves, less
-twice their mean product with the camp, plus the mean product within the camp.
+The squared distance from a member to a camp's mean is the member's dot product with themselves,
+less twice their mean product with the camp, plus the mean product within the camp. So the means,
+which have an entry per voting, are never formed.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall import schemas
-from rollcall.models.geometry import MAX_MEMBERS_PER_TASK, per_assembly
+from rollcall.models.geometry import (
+    MAX_BALLOTS_PER_TASK,
+    Assemblies,
+    ConvergenceError,
+    Method,
+    Votes,
+    lots,
+)
 from rollcall.operators.lookups import look_up
+from rollcall.schemas import DOUBLE, INT, struct
 from rollcall.workspace import save_step
 
 # Distances are compared at this precision, so the order of summing never decides anything.
 _DECIMALS = 6
 
-_N_STARTS = 8
-_MAX_STEPS_IN_TASK = 50
-_MAX_STEPS_BY_JOINS = 10
-
-
-def _distances(products: np.ndarray, belongs: np.ndarray) -> np.ndarray:
-    """From each member to the mean of each camp, given a members-by-camps matrix of flags."""
-    weights = belongs / belongs.sum(axis=0)
-    mean_products = products @ weights
-    within = (weights * mean_products).sum(axis=0)
-    return (products.diagonal()[:, None] - 2 * mean_products + within).clip(min=0)
-
-
-def _k_means(products: np.ndarray, n_camps: int, random: np.random.Generator) -> np.ndarray:
-    """A members-by-camps matrix of flags, from one k-means++ start. No camp is ever emptied."""
-    everyone = np.arange(len(products))
-    seeds = [random.choice(everyone)]
-    while len(seeds) < n_camps:
-        gaps = _distances(products, everyone[:, None] == seeds).min(axis=1).round(_DECIMALS)
-        if not gaps.any():
-            break
-        seeds.append(random.choice(everyone, p=gaps / gaps.sum()))
-    belongs = everyone[:, None] == seeds
-    for _ in range(_MAX_STEPS_IN_TASK):
-        nearest = _distances(products, belongs).round(_DECIMALS).argmin(axis=1)
-        moved = nearest[:, None] == np.arange(len(seeds))
-        if np.array_equal(moved, belongs) or not moved.any(axis=0).all():
-            break
-        belongs = moved
-    return belongs
-
-
-def _camps_in_task(n_camps: int, ids: np.ndarray, products: np.ndarray) -> dict[str, np.ndarray]:
-    random = np.random.default_rng(0)
-    belongs = min(
-        (_k_means(products, n_camps, random) for _ in range(_N_STARTS)),
-        key=lambda flags: _distances(products, flags)[flags].sum().round(_DECIMALS),
-    )
-    founders = ids[belongs.argmax(axis=0)]
-    return {
-        "cluster_id": founders[belongs.argmax(axis=1)],
-        "distance": _distances(products, belongs)[belongs],
-    }
-
-
-def _distance_rows(entries: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Each member's ``distance`` to each ``camp`` that the ``assigned`` members form."""
-    camp = ["assembly_id", "camp"]
-    others = assigned.select(F.col("member_id").alias("other_id"), "camp")
-    towards = save_step(
-        look_up(entries, others, "other_id", "inner")
-        .groupBy("member_id", "camp")
-        .agg(F.sum("product").alias("towards"))
-    )
-    camps = (
-        assigned.join(towards, ["member_id", "camp"])
-        .groupBy(*camp)
-        .agg(F.count("*").alias("size"), F.sum("towards").alias("within"))
-    )
-    size = F.col("size")
-    distance = F.col("product") - 2 * F.zeroifnull("towards") / size + F.col("within") / size**2
-    return (
-        look_up(entries.where("member_id = other_id"), camps, "assembly_id", "inner")
-        .join(towards, ["member_id", "camp"], "left")
-        .select("member_id", *camp, F.greatest(distance, F.lit(0.0)).alias("distance"))
-    )
-
-
-def _nearest_camps(entries: DataFrame, assigned: DataFrame) -> DataFrame:
-    option = F.struct(F.round("distance", _DECIMALS).alias("gap"), "camp")
-    members = _distance_rows(entries, assigned).groupBy("assembly_id", "member_id")
-    return members.agg(F.min(option)["camp"].alias("camp"), F.min(option)["gap"].alias("gap"))
-
-
-def _camps_by_joins(n_camps: int, entries: DataFrame) -> DataFrame:
-    """K-means from seeds chosen farthest first. A seed and its equals never leave their camp."""
-
-    def farthest(members: DataFrame, gap: str, camp: int) -> DataFrame:
-        seed = F.min_by("member_id", F.struct(-F.round(gap, _DECIMALS), "member_id"))
-        chosen = members.groupBy("assembly_id").agg(seed.alias("member_id"))
-        return chosen.withColumn("camp", F.lit(camp))
-
-    seeds = farthest(entries.where("member_id = other_id"), "product", 0)
-    for camp in range(1, n_camps):
-        apart = _nearest_camps(entries, seeds).where("gap > 0")
-        seeds = save_step(seeds.union(farthest(apart, "gap", camp)))
-    assigned = save_step(_nearest_camps(entries, seeds).withColumn("pinned", F.col("gap") == 0))
-    for _ in range(_MAX_STEPS_BY_JOINS):
-        nearest = _nearest_camps(entries, assigned).select("member_id", F.col("camp").alias("best"))
-        moves = ~F.col("pinned") & (F.col("best") != F.col("camp"))
-        changes = {"moved": moves, "camp": F.when(moves, F.col("best")).otherwise(F.col("camp"))}
-        assigned = save_step(assigned.join(nearest, "member_id").withColumns(changes).drop("best"))
-        if assigned.where("moved").isEmpty():
-            break
-    camp = ["assembly_id", "camp"]
-    founders = assigned.groupBy(*camp).agg(F.min("member_id").alias("cluster_id"))
-    measured = assigned.join(_distance_rows(entries, assigned), ["member_id", *camp])
-    return look_up(measured, founders, camp)
+_N_RUNS = 8
+
+
+@dataclass(frozen=True)
+class _Camps(Method):
+    """All runs at once. Drawing a seed and measuring the gaps to the seeds take turns; after that,
+    every pass moves each member to the nearest camp. A run that would empty a camp stops short."""
+
+    n_camps: int
+    max_passes: int
+    columns = struct(camp=INT, distance=DOUBLE)
+
+    @property
+    def state(self) -> np.dtype:
+        per_run = {"camp": np.int32, "before": np.int32, "gap": float, "has_stopped": bool}
+        fields = [(name, kind, _N_RUNS) for name, kind in per_run.items()]
+        return np.dtype([*fields, ("luck", float, (self.n_camps, _N_RUNS))])
+
+    def _draws(self, step: int) -> bool:
+        return step < 2 * self.n_camps and step % 2 == 0
+
+    def _flags(self, camps: np.ndarray) -> np.ndarray:
+        return camps[..., None] == np.arange(self.n_camps)
+
+    def start(self, members: pd.DataFrame) -> np.ndarray:
+        state = np.zeros(len(members), self.state)
+        state["camp"], state["before"], state["gap"] = -1, -1, 1
+        # The greatest gap times this luck belongs to a member drawn in proportion to their gap.
+        luck = -1 / np.log(lots(members["member_id"], self.n_camps * _N_RUNS))
+        state["luck"] = luck.reshape(state["luck"].shape)
+        return state
+
+    def visit(self, votes: Votes, state: np.ndarray) -> np.ndarray:
+        camp_sums = votes.centred @ self._flags(state["camp"]).reshape(len(state), -1)
+        return np.column_stack([(votes.centred**2).sum(axis=0), votes.centred.T @ camp_sums])
+
+    def summarize(self, state: np.ndarray, sums: np.ndarray, step: int) -> np.ndarray:
+        if self._draws(step):
+            return (state["gap"] * state["luck"][:, step // 2]).max(axis=0)
+        now, before = self._flags(state["camp"]), self._flags(state["before"])
+        measures = now, now * sums[:, 1:].reshape(now.shape), before, now != before
+        return np.sum(measures, axis=1).ravel()
+
+    def merge(self, summaries: np.ndarray, step: int) -> np.ndarray:
+        return summaries.max(axis=0) if self._draws(step) else summaries.sum(axis=0)
+
+    def advance(self, state: np.ndarray, sums: np.ndarray, summary: np.ndarray, step: int) -> bool:
+        if self._draws(step):
+            bids = state["gap"] * state["luck"][:, step // 2]
+            state["camp"][(bids == summary) & (bids > 0)] = step // 2
+            return False
+
+        sizes, within, sizes_before, n_moved = summary.reshape(4, _N_RUNS, self.n_camps)
+        towards, divisor = sums[:, 1:].reshape(-1, *sizes.shape), sizes.clip(min=1)
+        distances = (sums[:, :1, None] - 2 * towards / divisor + within / divisor**2).clip(min=0)
+        gaps = np.where(sizes > 0, distances.round(_DECIMALS), np.inf)
+        if step < 2 * self.n_camps - 1:
+            state["gap"] = gaps.min(axis=2)
+            return False
+
+        if not n_moved.any():
+            # The less distance a run leaves, the more of the spread its means account for.
+            best = (within / divisor).sum(axis=1).round(_DECIMALS).argmax()
+            state["camp"][:, 0] = state["camp"][:, best]
+            state["gap"][:, 0] = distances[np.arange(len(state)), best, state["camp"][:, 0]]
+            return True
+        if step >= self.max_passes:
+            raise ConvergenceError(f"the camps have not settled after {step} passes")
+        state["has_stopped"] |= ((sizes == 0) & (sizes_before > 0)).any(axis=1)
+        state["before"] = np.where(state["has_stopped"], state["before"], state["camp"])
+        state["camp"] = np.where(state["has_stopped"], state["before"], gaps.argmin(axis=2))
+        return False
+
+    def result(self, state: np.ndarray) -> dict[str, np.ndarray]:
+        return {"camp": state["camp"][:, 0], "distance": state["gap"][:, 0]}
 
 
 def cluster_members(
-    votings: DataFrame, n_camps: int = 4, max_members_per_task: int = MAX_MEMBERS_PER_TASK
+    votings: DataFrame,
+    n_camps: int = 4,
+    max_passes: int = 500,
+    max_ballots_per_task: int = MAX_BALLOTS_PER_TASK,
 ) -> DataFrame:
     """Each member's camp, named by its smallest member, and their squared distance to its mean.
 
-    An assembly has fewer than ``n_camps`` only if it has fewer different voting records.
+    An assembly has fewer than ``n_camps`` only if it has fewer different voting records. The job
+    fails if members still change camps after ``max_passes``.
     """
-    return per_assembly(
-        votings,
-        partial(_camps_in_task, n_camps),
-        partial(_camps_by_joins, n_camps),
-        schemas.struct(cluster_id=schemas.TEXT, distance=schemas.DOUBLE),
-        max_members_per_task,
-    ).drop("n_members")
+    members = save_step(Assemblies(votings, max_ballots_per_task).fit(_Camps(n_camps, max_passes)))
+    camp = ["assembly_id", "camp"]
+    founders = members.groupBy(*camp).agg(F.min("member_id").alias("cluster_id"))
+    named = look_up(members, founders, camp)
+    return named.select("member_id", "assembly_id", "cluster_id", "distance")
