@@ -8,6 +8,7 @@ reading pages is the one step that runs in Python for every input row.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -149,18 +150,20 @@ def parse(html: str) -> Element:
     names = [name and name.lower() for name in pieces[0::3]]
     attributes = pieces[1::3]
     ends = list(range(len(names)))
-    open_at, closers = [0], [None]
+    open_at, n_open = [0], defaultdict(int)
     for at, name in enumerate(names[1:], start=1):
         if not name or name in _VOID_TAGS:
             continue
         if name[0] != "/":
             if attributes[at][-2:] not in _SELF_CLOSING:
                 open_at.append(at)
-                closers.append("/" + name)
-        elif name == closers[-1] or name in closers:
-            ends[open_at.pop()] = at
-            while closers.pop() != name:
-                ends[open_at.pop()] = at
+                n_open[name] += 1
+        elif n_open[closing := name[1:]]:
+            closed = None
+            while closed != closing:
+                opened_at = open_at.pop()
+                ends[opened_at], closed = at, names[opened_at]
+                n_open[closed] -= 1
     for at in open_at:
         ends[at] = len(names)
     return Element(_Tags(names, attributes, pieces[2::3], ends))

@@ -1,20 +1,49 @@
-"""Small marker files, on whichever file system Spark reads the tables from."""
+"""Folders and small marker files, on whichever file system Spark reads the tables from."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class FileSystem:
+    """The file system that holds ``path``, for many operations on it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.location = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self.system = self.location(path).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self.system.exists(self.location(path))
+
+    def names_in(self, folder: str) -> set[str]:
+        """The names of the files and folders directly inside a folder."""
+        return {entry.getPath().getName() for entry in self.system.listStatus(self.location(folder))}
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and those above it, unless they are there."""
+        self.system.mkdirs(self.location(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if not self.system.rename(self.location(source), self.location(target)):
+            raise OSError(f"cannot move {source} to {target}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    files = FileSystem(spark, path)
+    return files.system, files.location(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+    return FileSystem(spark, path).exists(path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -23,19 +52,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names of the files and folders directly inside a folder."""
-    system, location = _locate(spark, folder)
-    return {entry.getPath().getName() for entry in system.listStatus(location)}
-
-
 def make_new_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder, or accept an empty one, and return its full address."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    if names_in(spark, folder):
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
-    return system.makeQualified(location).toString()
+    return files.system.makeQualified(files.location(folder)).toString()
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A suffix that names a new folder beside ``path``. That folder goes if filling it fails."""
+    suffix = f".draft-{uuid.uuid4().hex}"
+    try:
+        yield suffix
+    except Exception:
+        system, draft = _locate(spark, path + suffix)
+        system.delete(draft, True)
+        raise
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int | None] | None:
+    """The number, total size and latest change of the files at ``path``, if it is there."""
+    if not exists(spark, path):
+        return None
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    changed_at = F.unix_millis(F.max("modificationTime"))
+    return list(listed.select(F.count("*"), F.sum("length"), changed_at).first())
 
 
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:

@@ -9,22 +9,29 @@ from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.sources import files
-from rollcall.sources.tables import empty_table, read_table
+from rollcall.sources.tables import empty_table
+from rollcall.workspace import setting
 
-BUCKETS_SETTING = "spark.rollcall.buckets"
-_DEFAULT_BUCKETS = 256
-_IDS_PER_STRIPE = 2_048
+IDS_PER_BUCKET_SETTING = "spark.rollcall.idsPerBucket"
+_DEFAULT_IDS_PER_BUCKET = 2_048
+
+# Keys that are not numbers have no ranges, and are dealt out to this many buckets.
+_HASHED_BUCKETS = 64
+
+# With several files open at once, a task need not sort its rows by partition before writing them.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
 
 Partition = int | str
 
 
 class PartitionedTable:
-    """One folder per value of ``partition``, which is a month or a bucket and never null.
+    """One folder per value of ``partition``, which is a period or a bucket and never null.
 
-    Replacement partitions are first written beside the table and named in its ``_PENDING``
-    marker; only then are they copied in. While the marker names them, :meth:`read` takes them
-    from the side copy, and the next update finishes the copying. A stop at any moment therefore
-    leaves the old table or the new one. There must be one writer at a time.
+    New rows are written once, to a draft beside the table. The ``_PENDING`` marker then names the
+    draft, and only after that are its folders moved in. While the marker stands, :meth:`read` takes
+    them from wherever they are, and the next update finishes the moves. A stop at any moment
+    therefore leaves the old table or the new one. Replaced folders are kept, per update, under
+    ``<path>.history``. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
@@ -32,89 +39,125 @@ class PartitionedTable:
         self.path = path
         self.schema = schema
         self.partition = partition
-        self._staged = f"{path}.staged"
         self._marker = f"{path}/_PENDING"
 
+    @cached_property
+    def _files(self) -> files.FileSystem:
+        return files.FileSystem(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether a first load has been completed."""
-        return files.exists(self.spark, self._marker)
+        return self._files.exists(self._marker)
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The rows of all or some partitions; none before the first load."""
         if not self.exists():
             return empty_table(self.spark, self.schema)
-        rows = self._scan(self.path)
+        rows = self._scan(self.path, partitions)
         if pending := files.read_marker(self.spark, self._marker):
-            rows = rows.where(~self._within(pending)).union(self._scan(self._staged))
-        return rows if partitions is None else rows.where(self._within(partitions))
+            outdated = F.col(self.partition).cast("string").isin(self._outdated(**pending))
+            rows = rows.where(~outdated).union(self._scan(self.path + pending["draft"], partitions))
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` name: at most the months or buckets there are."""
+        """The partitions that ``rows`` name: at most the periods or buckets there are."""
         return sorted(row[0] for row in rows.select(self.partition).dropna().distinct().collect())
 
-    def load(self, rows: DataFrame) -> None:
-        """Start the table afresh with ``rows``."""
-        self._write(rows, self.path, "static")
-        files.write_marker(self.spark, self._marker, [])
+    def load(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Start the table afresh with ``rows``, unless ``check`` fails on them as written."""
+        self._publish()
+        self._replace(self._present(self.path), rows, check)
 
     def update(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace ``partitions`` by what ``change`` makes of their rows; leave the others alone."""
-        if not self.exists():
-            self.load(change(self.read()))
-            return
         self._publish()
-        if partitions:
-            self._write(change(self.read(partitions)), self._staged, "static")
-            files.write_marker(self.spark, self._marker, list(partitions))
+        if partitions or not self.exists():
+            self._replace([str(value) for value in partitions], change(self.read(partitions)))
+
+    def _replace(
+        self, values: list[str], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        with files.draft_beside(self.spark, self.path) as draft:
+            writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
+            with setting(self.spark, *_OPEN_FILES):
+                writer.parquet(self.path + draft)
+            if check:
+                check(self._scan(self.path + draft))
+        if self._files.exists(self.path):
+            filled = self._present(self.path + draft)
+            pending = {"draft": draft, "filled": filled, "emptied": sorted({*values} - {*filled})}
+            files.write_marker(self.spark, self._marker, pending)
             self._publish()
+        else:
+            files.write_marker(self.spark, f"{self.path}{draft}/_PENDING", {})
+            self._files.move(self.path + draft, self.path)
 
     def _publish(self) -> None:
-        pending = files.read_marker(self.spark, self._marker)
-        if not pending:
+        if not (pending := files.read_marker(self.spark, self._marker)):
             return
-        self._write(self._scan(self._staged), self.path, "dynamic")
-        # A dynamic overwrite passes over partitions that have lost all their rows.
-        nothing = empty_table(self.spark, self.schema).drop(self.partition)
-        folders = {f"{self.partition}={value}" for value in pending}
-        for emptied in folders - files.names_in(self.spark, self._staged):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        files.write_marker(self.spark, self._marker, [])
-
-    def _within(self, partitions: Sequence[Partition]) -> Column:
-        return F.col(self.partition).isin(list(partitions))
-
-    def _scan(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, self.schema).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
+        draft = self.path + pending["draft"]
+        self._files.make_folder(f"{draft}/_replaced")
+        for folder in map(self._folder, self._outdated(**pending)):
+            if self._files.exists(f"{self.path}/{folder}"):
+                self._files.move(f"{self.path}/{folder}", f"{draft}/_replaced/{folder}")
+            if self._files.exists(f"{draft}/{folder}"):
+                self._files.move(f"{draft}/{folder}", f"{self.path}/{folder}")
+        files.write_marker(self.spark, self._marker, {})
+        self._files.make_folder(f"{self.path}.history")
+        self._files.move(draft, f"{self.path}.history/{pending['draft'].lstrip('.')}")
+
+    def _outdated(self, draft: str, filled: list[str], emptied: list[str]) -> list[str]:
+        """The partitions of a pending update that the table does not have in their new state."""
+        folder = self.path + draft
+        return emptied + [it for it in filled if self._files.exists(f"{folder}/{self._folder(it)}")]
+
+    def _folder(self, value: Partition) -> str:
+        return f"{self.partition}={value}"
+
+    def _present(self, path: str) -> list[str]:
+        names, prefix = self._files.names_in(path) if self._files.exists(path) else (), self._folder("")
+        if any(name.endswith(".parquet") for name in names):
+            raise FileExistsError(f"{path} holds a table that has no {self.partition} folders")
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """Only the wanted folders are listed, so the cost does not grow with the table."""
+        wanted = [path] if partitions is None else [f"{path}/{self._folder(it)}" for it in partitions]
+        if not (folders := list(filter(self._files.exists, wanted))):
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
 
 class BucketedTable(PartitionedTable):
     """A table with the columns of ``schema``, partitioned by a ``bucket`` that follows ``key``.
 
-    Stripes of neighbouring ids are dealt out to the buckets in turn, so that a batch of recent ids
-    touches few of them. A new table takes its number of buckets from ``spark.rollcall.buckets``
-    and keeps it for good. That number sets how much one change rewrites, not how many tasks do
-    it: a large bucket has many files.
+    A bucket is a range of ids. So its size is bounded, buckets become more as the table grows, and
+    a batch of recent ids touches only the last few. A new table takes the width of a range from
+    ``spark.rollcall.idsPerBucket`` and keeps it for good. A key that stands for many rows has that
+    much more ``weight``, and narrower ranges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        super().__init__(spark, path, schemas.struct(schema, bucket=schemas.INT), "bucket")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, weight: int = 1
+    ) -> None:
+        super().__init__(spark, path, schemas.struct(schema, bucket=schemas.LONG), "bucket")
         self.key = key
+        self._weight = weight
 
     @cached_property
     def bucket(self) -> Column:
         """The bucket of a row. A key that is not a number is hashed."""
-        marker = f"{self.path}.buckets"
-        if (n_buckets := files.read_marker(self.spark, marker)) is None:
-            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
-            files.write_marker(self.spark, marker, n_buckets)
-        stripe = F.floor(F.col(self.key).try_cast("bigint") / _IDS_PER_STRIPE)
-        return F.pmod(F.coalesce(stripe, F.xxhash64(self.key)), F.lit(n_buckets)).cast("int")
+        marker = f"{self.path}.ranges"
+        if (width := files.read_marker(self.spark, marker)) is None:
+            if self.exists():
+                raise FileNotFoundError(f"{marker} is missing, so rows cannot be told their bucket")
+            n_ids = int(self.spark.conf.get(IDS_PER_BUCKET_SETTING, str(_DEFAULT_IDS_PER_BUCKET)))
+            files.write_marker(self.spark, marker, width := max(n_ids // self._weight, 1))
+        in_range = F.call_function("div", F.col(self.key).try_cast("bigint"), F.lit(width))
+        return F.coalesce(in_range, -1 - F.pmod(F.xxhash64(self.key), F.lit(_HASHED_BUCKETS)))
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add the ``bucket`` to rows that have the key."""

@@ -11,7 +11,7 @@ from rollcall.functions.dates import as_instant, hour_of, month_of, month_text,
 from rollcall.operators.ballots import n_ballots, with_outcome
 from rollcall.operators.merge import changes_to, put
 from rollcall.operators.records import current_votings
-from rollcall.schemas import DATE, INT, LONG, TEXT, TIME, struct
+from rollcall.schemas import DATE, LONG, TEXT, TIME, struct
 from rollcall.sources import files
 from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.sources.tables import empty_table, read_table, write_table
@@ -21,6 +21,8 @@ from rollcall.workspace import materialize
 MAX_REPORTING_DELAY = timedelta(hours=72)
 MAX_PAUSE_IN_BLOCK = timedelta(minutes=30)
 
+_CELLS_PER_SESSION = 128
+
 _OUTCOME_COUNTS = struct(month=DATE, ano=LONG, nie=LONG, unknown=LONG)
 _BLOCK = struct(session_no=LONG, started_at=TIME, ended_at=TIME, n_events=LONG)
 _BLOCK_MEASURES = {"started_at": F.min, "ended_at": F.max, "n_events": F.sum}
@@ -40,7 +42,7 @@ class MonthlyOutcomes(StreamJob):
 
     @property
     def _subtotals(self) -> PartitionedTable:
-        schema = struct(_OUTCOME_COUNTS, bucket=INT)
+        schema = struct(_OUTCOME_COUNTS, bucket=LONG)
         return PartitionedTable(self.spark, f"{self.output}/subtotals", schema, "bucket")
 
     @property
@@ -157,11 +159,12 @@ class VotingBlocks(StreamJob):
     @property
     def _cells(self) -> BucketedTable:
         schema = struct(_BLOCK, cell=LONG, batch_id=LONG)
-        return BucketedTable(self.spark, f"{self.output}/cells", schema, "session_no")
+        path = f"{self.output}/cells"
+        return BucketedTable(self.spark, path, schema, "session_no", _CELLS_PER_SESSION)
 
     @property
     def _blocks(self) -> PartitionedTable:
-        schema = struct(_BLOCK, bucket=INT)
+        schema = struct(_BLOCK, bucket=LONG)
         return PartitionedTable(self.spark, f"{self.output}/blocks", schema, "bucket")
 
     def writers(self, scrapes: DataFrame) -> dict[str, DataStreamWriter]:

@@ -1,20 +1,23 @@
 """Files in and out, and the table whose partitions are replaced."""
 
 import csv
+import json
 import os
 import zipfile
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall import schemas
+from rollcall.operators.rosters import nest_members
 from rollcall.plans import transfer
-from rollcall.sources import files
-from rollcall.sources.partitioned import BUCKETS_SETTING, BucketedTable, PartitionedTable
+from rollcall.sources import exports, files
+from rollcall.sources.partitioned import IDS_PER_BUCKET_SETTING, BucketedTable, PartitionedTable
 from rollcall.sources.sheets import read_sheets
 from rollcall.sources.tables import write_csv, write_json_lines
-from tests.comparing import assert_rows
-from tests.samples import frame
+from tests.comparing import assert_rows, assert_same_table
+from tests.samples import frame, later, member, voting, voting_print, write_folder
 
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#😀", "null"]
 
@@ -68,7 +71,7 @@ def test_the_file_saved_last_wins_and_broken_ones_are_quarantined(spark, tmp_pat
     # The cut-off body and the bad entries are made up for the test.
     bodies = {
         "b.json": '{"1": {"nazov_hlasovania": "old"}, "x": {}, "2": []}',
-        "a.json": '{\n  "1": {"nazov_hlasovania": "z\\u00e1kon"}\n}',
+        "a +ž.json": '{\n  "1": {"nazov_hlasovania": "z\\u00e1kon"}\n}',
         "c.json": '{"1": {"nazov_hlasovania": "cut"}, "3": {',
     }
     (tmp_path / "in").mkdir()
@@ -78,8 +81,8 @@ def test_the_file_saved_last_wins_and_broken_ones_are_quarantined(spark, tmp_pat
         os.utime(tmp_path / "in" / name, (0, saved_at.timestamp()))
     votings = transfer.import_votings(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_rows(
-        votings.select("voting_id", "scraped_at", "title", "ballots"),
-        [(1, datetime(2024, 3, 31, 2, 1), "zákon", [])],
+        votings.select("voting_id", "file_name", "scraped_at", "title", "ballots"),
+        [(1, "a +ž.json", datetime(2024, 3, 31, 2, 1), "zákon", [])],
     )
     assert_rows(
         spark.read.parquet(f"{tmp_path}/out/quarantine").select("entry_key", "reason"),
@@ -92,6 +95,57 @@ def test_a_repeated_field_costs_neither_the_file_nor_the_entry(spark, tmp_path):
     (tmp_path / "a.json").write_text(body)
     votings = transfer.import_votings(spark, f"{tmp_path}/a.json", str(tmp_path))
     assert_rows(votings.select("voting_id", "session_label"), [(1, "b"), (2, "c")])
+    assert votings.first().file_name == "a.json"
+
+
+def test_malformed_bodies_give_the_same_rows_from_a_table_and_from_a_folder(spark, tmp_path):
+    # All these bodies are made up for the test.
+    bodies = {
+        "trailing entry": '{"1":{"schodza":"a"}}, "2":{"schodza":"b"}',
+        "two objects": '{"1":{}}, {"2":{}}',
+        "closes a list": '{"1":{}}, {"x":0}]',
+        "list": '[{"1":{}}]',
+        "nothing": "",
+        "text for record": '{"5":{"schodza":"a","schodza":"b"}, "6":"{}"}',
+        "shapes": """{"7":{"schodza":{"x":1}, "nazov_hlasovania":[1], "hlasovanie":
+            [{"hlas_id":"[Z]", "poslanec_id":[1]}]}, "8":{"schodza":"{}", "nazov_hlasovania":12}}""",
+    }
+    rows = [
+        {"file_name": name, "saved_at": later(days=at), "kind": "voting", "body": body}
+        for at, (name, body) in enumerate([*bodies.items(), ("a copy", bodies["list"])])
+    ]
+    table = f"{write_folder(tmp_path, export_files=rows)}/export_files.parquet"
+    exports.unpack_exports(exports.read_exports(spark, table, "voting"), f"{tmp_path}/folder")
+    assert len(list(tmp_path.glob("folder/*.json"))) == len(bodies)
+
+    votings = transfer.import_votings(spark, f"{tmp_path}/folder", f"{tmp_path}/out")
+    assert_same_table(votings.toArrow(), transfer.import_votings(spark, table, str(tmp_path)).toArrow())
+    assert_rows(
+        votings["voting_id", "session_label", "title", "ballots.vote_code", "ballots.member_id"],
+        [(5, "b", None, [], []), (7, None, None, ["[Z]"], [None]), (8, "{}", "12", [], [])],
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "reason"),
+        [(name, "broken_file") for name in [*list(bodies)[:5], "a copy"]]
+        + [("text for record", "bad_record")],
+    )
+
+
+def test_enriched_votings_are_exported_as_json_files(spark, tmp_path):
+    prints = frame(spark, [voting_print(1, "77", attachments=[])], schemas.VOTING_PRINTS)
+    prints = prints.select("vote_no", F.struct(*schemas.PRINT.names).alias("print"))
+    votings = frame(spark, [voting(1), voting(2)]).join(prints, "vote_no", "left")
+    members = frame(spark, [member("1")], schemas.MEMBERS)
+    exports.write_voting_exports(nest_members(votings, members), f"{tmp_path}/out")
+
+    [file] = tmp_path.glob("out/*.json")
+    records = json.loads(file.read_text())
+    assert records["1"]["parlamentna_tlac"]["cislo_parlamentna_tlac"] == "77"
+    assert records["2"]["parlamentna_tlac"] == []
+    known, unknown = records["1"]["hlasovanie"]
+    assert (known["poslanec_bio"]["narodeny"], known["poslanec_bio"]["www"]) == ("5. 3. 1980", None)
+    assert known["poslanec_clenstvo"] == ["Klub A"]
+    assert (unknown["poslanec_bio"], unknown["poslanec_clenstvo"]) == ({}, [])
 
 
 def test_a_marker_that_was_cut_short_reads_as_missing(spark, tmp_path):
@@ -99,14 +153,14 @@ def test_a_marker_that_was_cut_short_reads_as_missing(spark, tmp_path):
     assert files.read_marker(spark, f"{tmp_path}/marker") is None
 
 
-def test_a_table_keeps_its_number_of_buckets_however_sparse_the_ids(spark, tmp_path, configure):
+def test_a_table_keeps_the_width_of_its_id_ranges(spark, tmp_path, configure):
     def buckets():
         table = BucketedTable(spark, f"{tmp_path}/t", schemas.struct(id=schemas.LONG), "id")
-        return table.partitions_of(table.with_bucket(spark.range(-(10**15), 10**15, 10**12 + 7)))
+        return table.partitions_of(table.with_bucket(spark.range(0, 3 * 10**15, 10**12 + 7)))
 
-    configure({BUCKETS_SETTING: "3"})
+    configure({IDS_PER_BUCKET_SETTING: str(10**15)})
     assert buckets() == [0, 1, 2]
-    configure({BUCKETS_SETTING: "50"})
+    configure({IDS_PER_BUCKET_SETTING: "50"})
     assert buckets() == [0, 1, 2]
 
 
@@ -131,18 +185,30 @@ class TestPartitionedTable:
         assert_rows(spark.read.parquet(table.path), self.NEW)
         assert list(tmp_path.glob("t/bucket=1/*")) == untouched
 
-    @pytest.mark.parametrize(("last_write", "shown"), [("static", OLD), ("dynamic", NEW)])
-    def test_a_stop_leaves_no_mix(self, spark, table, monkeypatch, last_write, shown):
-        write = PartitionedTable._write
+    @pytest.mark.parametrize("n_moves", range(4))
+    def test_a_stop_while_publishing_leaves_no_mix(self, spark, table, monkeypatch, n_moves):
+        move, allowed = files.FileSystem.move, iter(range(n_moves))
 
-        def write_and_stop(self, rows, path, overwrite_mode):
-            write(self, rows, path, overwrite_mode)
-            if overwrite_mode == last_write:
+        def move_or_stop(*arguments):
+            if next(allowed, None) is None:
                 raise InterruptedError
+            move(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files.FileSystem, "move", move_or_stop)
+            self.change(table)
+        assert_rows(table.read(), self.NEW)
+        assert_rows(table.read([2, 3]), self.NEW[1:])
+        self.change(table)
+        assert_rows(spark.read.parquet(table.path), self.NEW)
+
+    def test_a_stop_before_the_marker_leaves_the_old_table(self, spark, table, monkeypatch):
+        def stop(*_):
+            raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(PartitionedTable, "_write", write_and_stop)
+            patch.setattr(files, "write_marker", stop)
             self.change(table)
-        assert_rows(table.read(), shown)
+        assert_rows(table.read(), self.OLD)
         self.change(table)
         assert_rows(spark.read.parquet(table.path), self.NEW)

@@ -149,6 +149,14 @@ def test_a_late_voting_unites_two_blocks(spark, inbox, output):
     )
 
 
+def test_sessions_spread_over_buckets_and_a_batch_rewrites_only_its_own(spark, inbox, output):
+    inbox.deliver("votings", [voting(it, session_no=it) for it in range(160)])
+    inbox.deliver("votings", [voting(999, session_no=20)])
+    assert VotingBlocks(spark, output).run(inbox.stream("votings")).count() == 160
+    assert len(list(inbox.folder.glob("output/blocks/bucket=*"))) == 10
+    assert [it.name for it in inbox.folder.glob("output/blocks.history/*/*/bucket=*")] == ["bucket=1"]
+
+
 def _rows_in_state(queries):
     for query in queries:
         query.awaitTermination()
