@@ -1,5 +1,6 @@
 """Forecasts of outcomes and absences, learnt before a cut-off and scored after it."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,10 +18,14 @@ from rollcall.functions.text import words
 from rollcall.operators.ballots import by_chamber, counted_ballots, with_outcome
 from rollcall.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 CUTOFF = datetime(2025, 1, 1)
 
+# Training ends sooner once the fit stops improving. Reaching this limit is logged.
+MAX_ITERATIONS = 100
+
 _WORD_FEATURES = 2**15
-_MAX_ITERATIONS = 20
 _RIDGE = 0.002
 
 # A member without a record is taken to have missed this share of this many ballots.
@@ -37,15 +42,18 @@ class Forecast(NamedTuple):
     model: PipelineModel | None
 
 
-def _fit(encoder: Transformer, training: DataFrame) -> PipelineModel | None:
+def _fit(encoder: Transformer, training: DataFrame, max_iterations: int) -> PipelineModel | None:
     """A logistic regression of ``label`` with row ``weight``, if both labels occur."""
     training = materialize(training)
     if training.select("label").distinct().count() < 2:
         return None
     regression = LogisticRegression(
-        weightCol="weight", maxIter=_MAX_ITERATIONS, regParam=_RIDGE, standardization=False
+        weightCol="weight", maxIter=max_iterations, tol=1e-5, regParam=_RIDGE, standardization=False
     )
-    return Pipeline(stages=[encoder, regression]).fit(training)
+    model = Pipeline(stages=[encoder, regression]).fit(training)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("the regression has not settled after %d iterations", max_iterations)
+    return model
 
 
 def _with_probability(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
@@ -69,7 +77,9 @@ def _forecast(scored: DataFrame, truth: str, chance: str, model: PipelineModel |
     return Forecast(scored, quality, model)
 
 
-def predict_outcomes(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
+def predict_outcomes(
+    votings: DataFrame, cutoff: datetime = CUTOFF, max_iterations: int = MAX_ITERATIONS
+) -> Forecast:
     """The chance ``p_pass`` of each decided voting from the cut-off on, from its title alone."""
     passed = F.col("outcome") == votes.PASSED
     decided = with_outcome(votings).dropna(subset=["voted_at", "outcome"])
@@ -80,6 +90,7 @@ def predict_outcomes(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
         titled.where(is_past).select(
             "words", passed.cast("double").alias("label"), F.lit(1.0).alias("weight")
         ),
+        max_iterations,
     )
     scored = _with_probability(titled.where(~is_past), model, "p_pass")
     return _forecast(
@@ -102,7 +113,9 @@ def _absence_record() -> dict[str, Column]:
     return {name: F.round(F.log(share / (1 - share)), 1) for name, share in rates.items()}
 
 
-def predict_absences(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
+def predict_absences(
+    votings: DataFrame, cutoff: datetime = CUTOFF, max_iterations: int = MAX_ITERATIONS
+) -> Forecast:
     """The chance ``p_absent`` of each ballot from the cut-off on, from earlier days and the clock.
 
     The inputs are coarse, so however many ballots there are, training sees a few thousand
@@ -131,7 +144,7 @@ def predict_absences(votings: DataFrame, cutoff: datetime = CUTOFF) -> Forecast:
         .where("weight > 0")
         .sortWithinPartitions(*inputs, "label")
     )
-    model = _fit(VectorAssembler(inputCols=inputs, outputCol="features"), training)
+    model = _fit(VectorAssembler(inputCols=inputs, outputCol="features"), training, max_iterations)
     chances = _with_probability(sittings.where("NOT is_past"), model, "p_absent")
     ballots = counted_ballots(timed.where("NOT is_past"), "vote_code")
     absent = F.col("vote_code").eqNullSafe(votes.ABSENT).alias("absent")

@@ -1,6 +1,7 @@
 """Predictions: their accuracy on held-out rows, and that those rows cannot leak into them."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -150,11 +151,24 @@ def test_planted_topics_are_found_and_clubs_differ_on_them(spark):
     assert {(frozenset(it.top_words.split()[:6]), it.n_prints, it.support) for it in support} == {
         (frozenset(subjects[0]), 30, 1.0),
         (frozenset(subjects[1]), 30, 0.0),
+        (frozenset(), 2, 0.5),
     }
 
 
+def test_every_print_has_a_topic_however_many_words_there_are(spark):
+    vocabulary = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)][:24_000]
+    titles = [" ".join(vocabulary[at : at + 40]) for at in range(0, 24_000, 40)] * 2 + ["č. 1"]
+    rows = [voting_print(at, str(at), print_title=title) for at, title in enumerate(titles)]
+    found = topics.find_topics(frame(spark, rows, schemas.VOTING_PRINTS), n_passes=1).prints
+    assert found.count() == len(titles)
+    assert [it.print_no for it in found.collect() if it.topic == topics.NO_TOPIC] == ["1200"]
+
+
 @pytest.mark.parametrize("query", ["print_topics"])
-def test_topic_support_has_one_share_per_topic_and_club(result):
+def test_topic_support_accounts_for_every_print(result, any_data_dir):
     support = result.to_pandas()
     assert not support.duplicated(["topic", "club"]).any()
     assert np.all(support["support"].between(0, 1))
+    n_prints = len({row["print_no"] for row in read_rows(any_data_dir, "voting_prints")})
+    assert support.drop_duplicates("topic")["n_prints"].sum() == n_prints
+    assert support["club"].notna().any() == bool(n_prints)
