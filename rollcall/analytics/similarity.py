@@ -19,6 +19,7 @@ from rollcall.workspace import materialize
 MAX_EDITS = 2
 _NAME_SEGMENTS = 6
 _MAX_SIGNATURE_WORDS = 3
+_PRINTS_PER_TILE = 250
 
 
 def _with_name(people: DataFrame, column: str) -> DataFrame:
@@ -147,6 +148,34 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return similar.select("set_a", "set_b", (shared / union).alias("similarity"))
 
 
+def _pairs_of_prints(similar: DataFrame, sets: DataFrame, prints: DataFrame) -> DataFrame:
+    """The prints ``a`` and ``b`` of each pair of sets, and of a set with itself each pair once.
+
+    A set's prints are cut into tiles, and the pairs of tiles are dealt out to all tasks.
+    """
+    spark = sets.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = sets.select("set_id", F.ceil(F.col("count") / _PRINTS_PER_TILE).alias("n_tiles"))
+    tiles = (
+        look_up(prints, sizes, "set_id")
+        .groupBy("set_id", F.pmod(F.xxhash64("print_no"), "n_tiles"))
+        .agg(F.sort_array(F.collect_list("print_no")))
+    )
+    tiles, pairs = materialize(tiles), similar
+    for side, first in {"a": "0", "b": "IF(set_a = set_b, tile_a, 0)"}.items():
+        numbers = F.explode(F.sequence(F.expr(first), F.col("n_tiles") - 1))
+        pairs = look_up(pairs, sizes.toDF(f"set_{side}", "n_tiles"), f"set_{side}")
+        # The rows are tiny, so adaptive execution would leave them in one task.
+        pairs = pairs.withColumn(f"tile_{side}", numbers).drop("n_tiles").repartition(n_tasks)
+    for side in "ab":
+        key = [f"set_{side}", f"tile_{side}"]
+        pairs = look_up(pairs, tiles.toDF(*key, f"prints_{side}"), key, "inner")
+    is_diagonal = F.expr("set_a = set_b AND tile_a = tile_b")
+    later = F.slice("prints_b", F.col("at") + 2, F.size("prints_b"))
+    firsts = pairs.repartition(n_tasks).select("*", F.posexplode("prints_a").alias("at", "a"))
+    return firsts.withColumn("b", F.explode(F.when(is_diagonal, later).otherwise(F.col("prints_b"))))
+
+
 def resubmitted_prints(voting_prints: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """The pairs of prints whose titles share at least ``threshold`` of all their words.
 
@@ -158,10 +187,7 @@ def resubmitted_prints(voting_prints: DataFrame, threshold: Fraction = Fraction(
     prints = materialize(worded.withColumn("set_id", set_id)).where(F.size("words") > 0)
     sets = materialize(prints.groupBy("set_id", "words").count())
     equal = sets.where("count > 1").select("set_id", "set_id", F.lit(1.0))
-    pairs = _similar_sets(sets.drop("count"), threshold).union(equal)
-    for side in "ab":
-        holders = prints.select("set_id", "print_no").toDF(f"set_{side}", side)
-        pairs = pairs.join(holders, f"set_{side}")
-    return pairs.where("set_a != set_b OR a < b").select(
+    similar = _similar_sets(sets.drop("count"), threshold).union(equal)
+    return _pairs_of_prints(similar, sets, prints).select(
         F.least("a", "b").alias("print_a"), F.greatest("a", "b").alias("print_b"), "similarity"
     )
