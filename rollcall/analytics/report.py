@@ -19,7 +19,7 @@ from rollcall.functions.numbers import clip, percent
 from rollcall.functions.people import region_name
 from rollcall.functions.text import blank_to_null
 from rollcall.operators.ordering import with_position
-from rollcall.operators.records import first_per_key, union_all
+from rollcall.operators.records import current_votings, first_per_key, union_all
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,25 @@ STATISTIC_KEYS = {
 
 
 def filter_period(rows: DataFrame, settings: ReportSettings) -> DataFrame:
-    """The rows voted on in the period. An end at midnight leaves out the rest of that day."""
+    """The rows voted on in the period. An end at midnight leaves out the rest of that day.
+
+    Of a table that is stored by ``year``, only the period's years are opened.
+    """
+    if "year" in rows.columns:
+        rows = rows.where(F.col("year").between(settings.start.year, settings.end.year))
     start, end = wall_clock(settings.start), wall_clock(settings.end)
     return rows.where(F.col("voted_at").between(start, end))
 
 
+def votings_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The latest record of each voting, if that lies in the period.
+
+    Outside the period only ids and times of scraping are read, for corrections that move a voting.
+    """
+    latest = scrapes.groupBy("voting_id").agg(F.max("scraped_at").alias("scraped_at"))
+    return current_votings(filter_period(scrapes, settings)).join(latest, latest.columns, "semi")
+
+
 def voting_rollup(ballots: DataFrame) -> DataFrame:
     """Collapse flat ballots to one row per voting, counting all ballots and the invalid ones."""
     return ballots.groupBy("voting_id").agg(
@@ -105,33 +119,49 @@ def hourly_histogram(rollup: DataFrame) -> DataFrame:
     return _histogram(rollup, "hour", F.hour("voted_at"), 24)
 
 
-def member_activity(ballots: DataFrame) -> DataFrame:
-    """Per member: abstentions, and the names on their first and last ballot.
-
-    Ballots without a member form one more row. ``n_opened`` counts the lists that a member heads,
-    so over all rows it adds up to the number of votings.
-    """
+def count_by_name(ballots: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Counts and the first and last ballot per member, spelling of their name and ``also_by``."""
     # An aggregate that holds a text or a struct makes Spark sort its input. So ballots are first
     # grouped by name, and their order is a single number.
     order = F.col("voting_id").cast("decimal(19, 0)") * 2**31 + F.col("ballot_pos")
-    spellings = ballots.groupBy("member_id", "member_name").agg(
+    return ballots.groupBy("member_id", "member_name", *also_by).agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         *votes.tally("n_abstain"),
         F.count_if(F.col("ballot_pos") == 0).alias("n_opened"),
+        F.count("*").alias("count"),
     )
-    return spellings.groupBy("member_id").agg(
+
+
+def member_activity(counts: DataFrame) -> DataFrame:
+    """Per member of :func:`count_by_name`: abstentions, and their first and last listed name.
+
+    Ballots without a member form one more row. ``n_opened`` counts the lists that a member heads,
+    so over all rows it adds up to the number of votings.
+    """
+    return counts.groupBy("member_id").agg(
         blank_to_null(F.min_by("member_name", "first")).alias("first_listed_as"),
         blank_to_null(F.max_by("member_name", "last")).alias("last_listed_as"),
         *(F.sum(name).alias(name) for name in ("n_abstain", "n_opened")),
     )
 
 
-def members_in(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Some member columns of a wide table, as they are in each member's first voting."""
-    details = ["member_id", *columns]
-    variants = facts.groupBy(*details).agg(F.min("voting_id").alias("first_seen"))
-    return first_per_key(variants, ["member_id"], "first_seen").select(*details)
+def members_in(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The member columns that :func:`count_by_name` went by, as on each member's first ballot."""
+    return first_per_key(counts, ["member_id"], "first").select("member_id", *columns)
+
+
+def listed_members(votings: DataFrame, details: DataFrame) -> DataFrame:
+    """The details of the members who have a ballot. A list that recurs is exploded once."""
+    rosters = votings.select(F.col("ballots.member_id").alias("roster")).distinct()
+    listed = rosters.select(F.explode("roster").alias("member_id")).distinct()
+    return details.join(listed, "member_id", "semi")
+
+
+def with_region_and_age(details: DataFrame, as_of: date) -> DataFrame:
+    """Make the ``region`` a plain name, and add the ``age`` on a day."""
+    age = age_years(F.col("birth_date"), F.lit(as_of))
+    return details.withColumns({"region": region_name(F.col("region")), "age": age})
 
 
 def _identified(activity: DataFrame, details: DataFrame) -> DataFrame:
@@ -144,9 +174,8 @@ def member_profiles(activity: DataFrame, details: DataFrame, as_of: date) -> Dat
         "member_id",
         F.col("first_listed_as").alias("member_name"),
         *details.drop("member_id").columns,
-        age_years(F.col("birth_date"), F.lit(as_of)).alias("age"),
     )
-    return profiles.withColumn("region", region_name(F.col("region")))
+    return with_region_and_age(profiles, as_of)
 
 
 def latest_member_labels(activity: DataFrame, details: DataFrame) -> DataFrame:
@@ -171,16 +200,24 @@ def birthday_ballots(ballots: DataFrame, details: DataFrame) -> DataFrame:
     return dated.join(_birthdays(details), ["member_id", "day"], "semi").select(*ballots.columns)
 
 
-def birthday_stats(ballots: DataFrame, details: DataFrame) -> DataFrame:
-    """One row on the ballots that fall on a birthday. 29 February matches only itself."""
+def on_birthday() -> Column:
+    """Whether a row of the wide table falls on its member's birthday."""
+    is_birthday = month_and_day(F.col("voted_at")) == month_and_day(F.col("birth_date"))
+    return is_birthday.alias("on_birthday")
+
+
+def count_by_day(ballots: DataFrame, details: DataFrame) -> DataFrame:
+    """The ``count`` of ballots per member and day of the year, and whether that is ``on_birthday``."""
     days = ballots.groupBy("member_id", month_and_day(F.col("voted_at")).alias("day")).count()
-    per_member = (
-        days.join(_birthdays(details), ["member_id", "day"], "left")
-        .groupBy("member_id")
-        .agg(
-            F.sum("count").alias("n_ballots"),
-            F.sum(F.when(F.isnotnull("birth_date"), F.col("count"))).alias("n_on_birthday"),
-        )
+    matched = days.join(_birthdays(details), ["member_id", "day"], "left")
+    return matched.withColumn("on_birthday", F.isnotnull("birth_date"))
+
+
+def birthday_stats(counts: DataFrame) -> DataFrame:
+    """One row on the counted ballots that are ``on_birthday``. 29 February matches only itself."""
+    per_member = counts.groupBy("member_id").agg(
+        F.sum("count").alias("n_ballots"),
+        F.sum(F.when(F.col("on_birthday"), F.col("count"))).alias("n_on_birthday"),
     )
     return per_member.agg(
         F.count("member_id").alias("total_members"),

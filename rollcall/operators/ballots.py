@@ -29,16 +29,18 @@ def with_outcome(votings: DataFrame) -> DataFrame:
     return votings.withColumn("outcome", votes.outcome(F.col("result_text")))
 
 
-def voting_headers(scrapes: DataFrame) -> DataFrame:
-    """The latest record of each voting, with its outcome and two counts in place of its ballots.
-
-    The lists are reduced to ``n_ballots`` and ``n_invalid_ballots`` before the shuffle.
-    """
+def counts_for_lists(scrapes: DataFrame) -> DataFrame:
+    """Replace the ballots by ``n_ballots`` and ``n_invalid_ballots``, which are cheaper to move."""
     counts = {
         "n_ballots": n_ballots().cast("bigint"),
         "n_invalid_ballots": votes.count_code(F.col("ballots.vote_code"), votes.INVALID),
     }
-    return with_outcome(current_votings(scrapes.withColumns(counts).drop("ballots")))
+    return scrapes.withColumns(counts).drop("ballots")
+
+
+def voting_headers(scrapes: DataFrame) -> DataFrame:
+    """The latest record of each voting, with its outcome and two counts in place of its ballots."""
+    return with_outcome(current_votings(counts_for_lists(scrapes)))
 
 
 def flatten_ballots(votings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -85,10 +87,18 @@ def first_mentions(member_ids: Column) -> Column:
     return F.when(has_repeats, F.sort_array(firsts)["id"]).otherwise(member_ids)
 
 
-def _ballot_rows(votings: DataFrame, member_ids: Column, fields: Sequence[str]) -> DataFrame:
-    # Naming the fields lets the scan skip the others; exploding whole structs would read them all.
+def with_ballot_fields(
+    votings: DataFrame, fields: Sequence[str], member_ids: Column | None = None
+) -> DataFrame:
+    """The votings with just the ``member_id`` and these ``fields`` in their ballots."""
+    # Naming the fields lets the scan skip the others; moving whole structs would read them all.
+    member_ids = F.col("ballots.member_id") if member_ids is None else member_ids
     lists = [F.col(f"ballots.{field}").alias(field) for field in fields]
-    narrow = votings.withColumn("ballots", F.arrays_zip(member_ids.alias("member_id"), *lists))
+    return votings.withColumn("ballots", F.arrays_zip(member_ids.alias("member_id"), *lists))
+
+
+def _ballot_rows(votings: DataFrame, member_ids: Column, fields: Sequence[str]) -> DataFrame:
+    narrow = with_ballot_fields(votings, fields, member_ids)
     return explode_with_position(narrow, "ballots", "ballot_pos")
 
 

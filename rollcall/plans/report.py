@@ -16,18 +16,18 @@ _MEMBER_COLUMNS = ["party", "birth_date", "region", "title_count", "pref_votes",
 def build_report(facts: DataFrame, output: str, settings: ReportSettings = YEARLY) -> DataFrame:
     """Write each statistic under its own name, and all their numbers together as ``report``.
 
-    The wide table is first reduced to a row per voting and per member, reading only the columns
-    that each reduction needs. The statistics share those.
+    The period is first reduced to a row per voting and a few per member, in two scans that read
+    different columns. The statistics share those.
     """
     period = report.filter_period(facts, settings)
     reductions = (
         report.voting_rollup(period).select(*_ROLLUP_COLUMNS),
-        report.member_activity(period),
-        report.members_in(period, _MEMBER_COLUMNS),
+        report.count_by_name(period, *_MEMBER_COLUMNS, report.on_birthday()),
     )
-    rollup, activity, details = side_by_side(
+    rollup, counts = side_by_side(
         facts.sparkSession, *(partial(materialize, rows) for rows in reductions)
     )
+    activity, details = report.member_activity(counts), report.members_in(counts, _MEMBER_COLUMNS)
     profiles = materialize(report.member_profiles(activity, details, settings.as_of))
     statistics = write_tables(
         output,
@@ -35,7 +35,7 @@ def build_report(facts: DataFrame, output: str, settings: ReportSettings = YEARL
         monthly_outcomes=report.monthly_outcomes(rollup),
         support_histogram=report.support_histogram(rollup, settings.seats),
         hourly_histogram=report.hourly_histogram(rollup),
-        birthday_stats=report.birthday_stats(period, details),
+        birthday_stats=report.birthday_stats(counts),
         top_abstainer=report.top_abstainer(activity, details),
         least_preferred_member=report.least_preferred_member(profiles),
         members_by_region=report.members_by_region(profiles),

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -24,17 +24,18 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """The table that a stage writes, and the earlier stages whose tables it reads."""
+    """The table that a stage writes, and the earlier stages and the inputs that it reads."""
 
     schema: StructType
     needs: tuple[str, ...] = ()
+    reads: tuple[str, ...] = ()
 
 
 STAGES = {
-    "votings": Stage(schemas.VOTINGS),
-    "members": Stage(schemas.MEMBERS, ("votings",)),
-    "voting_prints": Stage(schemas.VOTING_PRINTS, ("votings",)),
-    "elections": Stage(schemas.ELECTIONS),
+    "votings": Stage(schemas.VOTINGS, (), ("voting_pages",)),
+    "members": Stage(schemas.MEMBERS, ("votings",), ("member_pages",)),
+    "voting_prints": Stage(schemas.VOTING_PRINTS, ("votings",), ("search_pages", "print_pages")),
+    "elections": Stage(schemas.ELECTIONS, (), ("election_sheets",)),
     "ballot_facts": Stage(
         schemas.BALLOT_FACTS, ("votings", "members", "elections", "voting_prints")
     ),
@@ -50,17 +51,21 @@ class CrawlToReport:
     """Runs the stages over the pages and sheets in ``crawl``, each into ``<output>/<stage>``.
 
     A stage's ``_FINISHED`` marker is cleared before it starts and filled after its last write. It
-    records the settings and the runs of the stages that it read. So a half-written stage is done
-    again, and so is one whose inputs have been rebuilt since.
+    records the settings, the runs of the stages that it read, and the number, size and latest change
+    of its input files. So a half-written stage is done again, and so is one whose inputs have
+    changed since.
     """
 
     crawl: Archive
     output: str
     settings: ReportSettings = YEARLY
     site: str = DEFAULT_SITE
+    # The input files as they were before any stage of the present run read them.
+    _fingerprints: dict[str, Any] = field(default_factory=dict, init=False, compare=False)
 
     def run(self) -> DataFrame:
         """Run the stages that are not finished, and return the report."""
+        self._fingerprints.clear()
         for names in _RUN_ORDER:
             side_by_side(self.crawl.spark, *(partial(self._resume, name) for name in names))
         return self.table("report")
@@ -69,8 +74,8 @@ class CrawlToReport:
         """Run one stage, finished or not. The stages that it reads must be finished."""
         inputs = {need: self.table(need) for need in STAGES[name].needs}
         files.write_marker(self.crawl.spark, self._marker(name), {})
-        n_rows = self._build(name, inputs).count()
-        receipt = {"run": uuid.uuid4().hex, "rows": n_rows, "made_from": self._made_from(name)}
+        receipt = {"run": uuid.uuid4().hex, "made_from": self._made_from(name)}
+        receipt["rows"] = n_rows = self._build(name, inputs).count()
         files.write_marker(self.crawl.spark, self._marker(name), receipt)
         log.info("stage %s wrote %d rows", name, n_rows)
 
@@ -117,7 +122,13 @@ class CrawlToReport:
     def _receipt(self, name: str) -> dict[str, Any]:
         return files.read_marker(self.crawl.spark, self._marker(name)) or {}
 
+    def _fingerprint(self, table: str) -> Any:
+        if table not in self._fingerprints:
+            self._fingerprints[table] = files.fingerprint(self.crawl.spark, self.crawl.path(table))
+        return self._fingerprints[table]
+
     def _made_from(self, name: str) -> dict[str, Any]:
         settings = {"voting_prints": self.site, "report": repr(self.settings)}
         runs = {need: self._receipt(need).get("run") for need in STAGES[name].needs}
-        return {"data": self.crawl.folder, "settings": settings.get(name), **runs}
+        inputs = {table: self._fingerprint(table) for table in STAGES[name].reads}
+        return {"data": self.crawl.folder, "settings": settings.get(name), **runs, **inputs}

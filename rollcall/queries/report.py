@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.analytics import report
 from rollcall.analytics.report import STATISTIC_KEYS, YEARLY
-from rollcall.operators.ballots import all_ballots, by_chamber, voting_headers
+from rollcall.operators.ballots import (
+    all_ballots,
+    by_chamber,
+    counts_for_lists,
+    with_ballot_fields,
+    with_outcome,
+)
 from rollcall.operators.facts import member_details
 from rollcall.operators.members import election_lookup
 from rollcall.operators.records import blanks_to_null
@@ -23,22 +29,25 @@ from rollcall.workspace import new_folder
 
 
 def _rollup(data: Data) -> DataFrame:
-    headers = report.filter_period(voting_headers(data["votings"]), YEARLY)
+    headers = with_outcome(report.votings_in_period(counts_for_lists(data["votings"]), YEARLY))
     return blanks_to_null(headers.where(F.col("n_ballots") > 0))
 
 
+def _votings(data: Data, *fields: str) -> DataFrame:
+    return report.votings_in_period(with_ballot_fields(data["votings"], fields), YEARLY)
+
+
 def _ballots(data: Data, *fields: str) -> DataFrame:
-    return all_ballots(by_chamber(report.filter_period(data.votings(), YEARLY)), *fields)
+    return all_ballots(by_chamber(_votings(data, *fields)), *fields)
 
 
 def _activity(data: Data) -> DataFrame:
-    return report.member_activity(_ballots(data, "vote_code", "member_name"))
+    return report.member_activity(report.count_by_name(_ballots(data, "vote_code", "member_name")))
 
 
-def _profiles(data: Data, with_elections: bool = False) -> DataFrame:
-    results = election_lookup(data.elections()) if with_elections else None
-    details = member_details(data.members(), results)
-    return report.member_profiles(_activity(data), details, YEARLY.as_of)
+def _members(data: Data) -> DataFrame:
+    details = report.listed_members(_votings(data), member_details(data.members()))
+    return report.with_region_and_age(details, YEARLY.as_of)
 
 
 _IN_PERIOD = f"voted_at BETWEEN '{YEARLY.start}' AND '{YEARLY.end}'"
@@ -114,7 +123,7 @@ HOURLY_HISTOGRAM_SQL = f"""
 def birthday_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's ballots that fall on their member's birthday."""
     data = Data(spark, data_dir)
-    ballots = all_ballots(report.filter_period(data.votings(), YEARLY), "vote_code")
+    ballots = all_ballots(_votings(data, "vote_code"), "vote_code")
     shown = ballots.select("voting_id", "ballot_pos", "voted_at", "member_id", "vote_code")
     return report.birthday_ballots(shown, data.members())
 
@@ -129,7 +138,7 @@ BIRTHDAY_BALLOTS_SQL = f"""
 def birthday_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often members had a ballot on their own birthday in the period."""
     data = Data(spark, data_dir)
-    return report.birthday_stats(_ballots(data), data.members())
+    return report.birthday_stats(report.count_by_day(_ballots(data), data.members()))
 
 
 BIRTHDAY_STATS_SQL = f"""
@@ -183,7 +192,9 @@ TOP_ABSTAINER_SQL = f"""
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biography, age and election result of each member seen in the period."""
-    return _profiles(Data(spark, data_dir), with_elections=True)
+    data = Data(spark, data_dir)
+    details = member_details(data.members(), election_lookup(data.elections()))
+    return report.member_profiles(_activity(data), details, YEARLY.as_of)
 
 
 MEMBER_PROFILES_SQL = f"""
@@ -220,7 +231,7 @@ def _distribution_sql(column: str, order: str) -> str:
 
 def members_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's members by home region, largest first."""
-    return report.members_by_region(_profiles(Data(spark, data_dir)))
+    return report.members_by_region(_members(Data(spark, data_dir)))
 
 
 MEMBERS_BY_REGION_SQL = _distribution_sql("region", "count(*) DESC, region")
@@ -228,7 +239,7 @@ MEMBERS_BY_REGION_SQL = _distribution_sql("region", "count(*) DESC, region")
 
 def members_by_title_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's members by number of academic titles, largest group first."""
-    return report.members_by_title_count(_profiles(Data(spark, data_dir)))
+    return report.members_by_title_count(_members(Data(spark, data_dir)))
 
 
 MEMBERS_BY_TITLE_COUNT_SQL = _distribution_sql("title_count", "count(*) DESC, title_count")
@@ -236,7 +247,7 @@ MEMBERS_BY_TITLE_COUNT_SQL = _distribution_sql("title_count", "count(*) DESC, ti
 
 def members_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period's members by age, youngest first."""
-    return report.members_by_age(_profiles(Data(spark, data_dir)))
+    return report.members_by_age(_members(Data(spark, data_dir)))
 
 
 MEMBERS_BY_AGE_SQL = _distribution_sql("age", "age")
@@ -245,8 +256,8 @@ MEMBERS_BY_AGE_SQL = _distribution_sql("age", "age")
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide table, and from it the ten statistics; return all their numbers."""
     data, output = Data(spark, data_dir), new_folder(spark, "report")
-    facts = combine.build_ballot_facts(data.votings(), output, data.members(), data.elections())
-    return report_job.build_report(facts, output)
+    combine.build_ballot_facts(data.votings(), output, data.members(), data.elections())
+    return report_job.build_report(combine.facts_table(spark, output).read(), output)
 
 
 def _long_form_sql(name: str, statement: str, measures: str) -> str:

@@ -1,5 +1,6 @@
 """The wide table, the report, and the stages that lead to it."""
 
+import shutil
 from dataclasses import replace
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from rollcall.plans.combine import build_ballot_facts
 from rollcall.plans.report import build_report
 from rollcall.sources.archive import Archive
 from tests.comparing import assert_rows
-from tests.samples import ballot, frame, member, voting, voting_print
+from tests.samples import ballot, fetch, frame, later, member, voting, voting_page, voting_print
 
 
 @pytest.fixture
@@ -50,6 +51,32 @@ def test_a_changed_ballot_count_writes_nothing(spark, votings, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_failed_guard_leaves_the_old_table_and_a_rebuild_replaces_all_years(spark, tmp_path):
+    def stored():
+        return spark.read.parquet(f"{tmp_path}/ballot_facts").select("voting_id", "year")
+
+    build_ballot_facts(frame(spark, [voting(1), voting(2, voted_at=None)]), str(tmp_path))
+    newer = frame(spark, [voting(3, voted_at=later(days=365))])
+    twice = frame(spark, [member("1"), member("1", party="B")], schemas.MEMBERS)
+    with pytest.raises(ValidationError):
+        build_ballot_facts(newer, str(tmp_path), members=twice)
+    assert_rows(stored(), [(1, 2024), (2, 0)] * 2)
+    build_ballot_facts(newer, str(tmp_path))
+    assert_rows(stored(), [(3, 2025)] * 2)
+
+
+def test_the_votings_are_read_once_to_count_and_once_to_write(spark, votings, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    assert build_ballot_facts(votings.mapInArrow(counted, votings.schema), str(tmp_path)).count() == 4
+    assert n_read.value == 2 * votings.count()
+
+
 def test_elections_need_members(spark, votings, tmp_path):
     with pytest.raises(ValueError, match="need members"):
         build_ballot_facts(votings, str(tmp_path), elections=frame(spark, [], schemas.ELECTIONS))
@@ -87,7 +114,8 @@ def test_stages_resume_and_notice_rebuilt_inputs(spark, crawl_dir, tmp_path, mon
     def finished(run):
         return [name for name in stages.STAGES if run.is_finished(name)]
 
-    run = stages.CrawlToReport(Archive(spark, crawl_dir), str(tmp_path))
+    crawl = Archive(spark, shutil.copytree(crawl_dir, f"{tmp_path}/crawl"))
+    run = stages.CrawlToReport(crawl, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stages, "build_ballot_facts", write_and_stop)
         run.run()
@@ -103,3 +131,8 @@ def test_stages_resume_and_notice_rebuilt_inputs(spark, crawl_dir, tmp_path, mon
     assert "report" not in finished(replace(run, settings=replace(YEARLY, threshold=76)))
     run.run_stage("elections")
     assert finished(run) == ["votings", "members", "voting_prints", "elections"]
+
+    more = frame(spark, [fetch(voting_page(), voting_id=it) for it in (1, 2)], schemas.VOTING_PAGES)
+    more.write.mode("overwrite").parquet(crawl.path("voting_pages"))
+    assert finished(replace(run)) == ["elections"]
+    assert run.run().where("measure = 'total_votes'").first().value == 2

@@ -8,17 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas, workspace
-from rollcall.analytics.report import YEARLY, filter_period
+from rollcall.analytics import networks
+from rollcall.analytics.similarity import resubmitted_prints
 from rollcall.extract.voting_pages import parse_votings
-from rollcall.operators import sizing
+from rollcall.operators import ordering, sizing
 from rollcall.operators.lookups import look_up
 from rollcall.operators.records import first_per_key, gathered
 from rollcall.operators.rosters import MemberJoin
+from rollcall.plans import report as report_job
 from rollcall.plans.collect import IdRange
+from rollcall.plans.combine import build_ballot_facts
 from rollcall.queries.catalog import QUERIES, statement_of
 from rollcall.queries.inputs import Data
-from rollcall.sources.tables import empty_table, write_table
-from tests.comparing import assert_same_table, run_sql
+from rollcall.sources.tables import read_table
+from tests.comparing import assert_rows, assert_same_table, run_sql
+from tests.samples import ballot, frame, later, voting, voting_print
 
 
 @pytest.fixture
@@ -42,7 +46,6 @@ def _count(node, plan):
         ("club_lines", 1, "vote_code member_id club"),
         ("decisive_absences", 1, "vote_code member_id club"),
         ("tally_reconciliation", 1, "vote_code"),
-        ("monthly_outcomes", 2, "vote_code"),
         ("approx_support_quantiles", 2, ""),
         ("member_agreement", 3, "vote_code member_id"),
     ],
@@ -65,12 +68,77 @@ def test_joins_are_on_keys_and_stay_in_the_jvm(spark, data_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
-def test_id_ranges_and_periods_reach_the_scan(spark, data_dir, tmp_path, plan_of):
+@pytest.mark.parametrize(
+    ("name", "ballot_fields"),
+    [
+        ("monthly_outcomes", "vote_code"),
+        ("top_abstainer", "vote_code member_id member_name"),
+        ("birthday_stats", "member_id"),
+        ("members_by_age", "member_id"),
+        ("members_by_region", "member_id"),
+        ("members_by_title_count", "member_id"),
+    ],
+)
+def test_statistics_read_only_the_ballots_of_their_period(
+    spark, data_dir, plan_of, name, ballot_fields, monkeypatch
+):
+    # A checkpoint would hide the scans from the plan.
+    monkeypatch.setattr(ordering, "materialize", lambda rows: rows)
+    scans = re.findall("PushedFilters: (.*)\nReadSchema: (.*)", plan_of(QUERIES[name](spark, data_dir)))
+    [(pushed, read)] = {scan for scan in scans if "ballots" in scan[1]}
+    assert "LessThanOrEqual(voted_at,2024-12-31" in pushed
+    assert [field for field in schemas.BALLOT.names if field in read] == ballot_fields.split()
+
+
+def test_id_ranges_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(parse_votings(IdRange(5, 9).select(Data(spark, data_dir)["voting_pages"])))
     assert "GreaterThanOrEqual(voting_id,5), LessThanOrEqual(voting_id,9)" in plan
     assert _count("MapInArrow", plan) == 1
-    facts = write_table(empty_table(spark, schemas.BALLOT_FACTS), f"{tmp_path}/facts")
-    assert "LessThanOrEqual(voted_at,2024-12-31" in plan_of(filter_period(facts, YEARLY))
+
+
+def test_the_report_opens_only_its_year_and_only_twice(spark, tmp_path, plan_of, monkeypatch):
+    votings = frame(spark, [voting(it, voted_at=later(days=365 * it)) for it in range(-2, 3)])
+    build_ballot_facts(votings, str(tmp_path))
+    steps = []
+    monkeypatch.setattr(
+        report_job, "materialize", lambda rows: steps.append(rows) or workspace.materialize(rows)
+    )
+    facts = read_table(spark, f"{tmp_path}/ballot_facts", schemas.BALLOT_FACTS)
+    report_job.build_report(facts, str(tmp_path))
+    scans = re.findall("PartitionFilters: (.*)\nPushedFilters: (.*)", "".join(map(plan_of, steps)))
+    assert len(scans) == 2
+    for folders, pushed in scans:
+        assert ">= 2024" in folders and "<= 2024" in folders and "voted_at,2024-12-31" in pushed
+
+
+def test_equal_titles_give_all_their_pairs_from_many_tasks(spark, many_small_tasks):
+    prints = frame(spark, [voting_print(it, str(it)) for it in range(2000)], schemas.VOTING_PRINTS)
+    pairs = resubmitted_prints(prints).selectExpr(
+        "int(print_a) * 2000 + int(print_b) AS pair",
+        "print_a < print_b AS is_ordered",
+        "spark_partition_id() AS task",
+    )
+    pairs = workspace.save_step(pairs)
+    assert pairs.count() == pairs.where("is_ordered").select("pair").distinct().count() == 1_999_000
+    assert max(row["count"] for row in pairs.groupBy("task").count().collect()) < 1_999_000 / 3
+
+
+def test_the_networks_survive_a_list_of_sixty_thousand(spark):
+    regulars = [ballot("a"), ballot("b", club="Klub B")]
+    rows = [voting(at, ballots=regulars + [ballot("c")] * (at > 0)) for at in range(29)]
+    rows.append(voting(29, ballots=[*map(ballot, ["c", *map(str, range(60_000))]), *regulars]))
+    votings = workspace.save_step(frame(spark, rows))
+    assert_rows(networks.member_agreement(votings), [("a", "b", 30, 30, 1.0)])
+    assert_rows(networks.cross_club_allies(votings)["member_id", "ally_id"], [("a", "b"), ("b", "a")])
+    links = networks.close_links(votings)
+    assert_rows(networks.voting_blocs(links).groupBy("bloc_size").count(), [(1, 60_001), (2, 2)])
+    assert_rows(networks.member_centrality(links).groupBy("score").count(), [(0.15, 60_001), (1, 2)])
+
+
+def test_voters_in_different_tiles_are_paired(spark):
+    ballots = [ballot(str(at), "[Z]" if at < 700 else "[P]") for at in range(1100)]
+    pairs = networks.member_agreement(frame(spark, [voting(1, ballots=ballots)]), min_shared=1)
+    assert_rows(pairs.groupBy("n_same").count(), [(0, 700 * 400), (1, 350 * 699 + 200 * 399)])
 
 
 class TestHotKey:
