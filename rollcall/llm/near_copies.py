@@ -4,8 +4,9 @@ Texts that share a band are candidates, and candidates that are similar enough a
 are the connected components of those links, and two passes find them without listing the pairs of a
 large bucket. First every text meets only the first text of each of its buckets, which joins up
 nearly all of a group of copies. Then the buckets that still hold several classes are completed:
-a text meets the larger classes of its buckets, a tile of texts at a time. Only pairs that are
-already in one class are skipped, so no link between classes is lost.
+their texts are packed into tiles of bounded size, and tiles that share such a bucket meet in a task.
+It skips only the pairs that are already in one class or whose weights rule out the threshold, so no
+link between classes is lost.
 """
 
 import math
@@ -17,84 +18,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import bounds_of, unpacked
+from rollcall.llm.arrays import bounds_of, ranges, unpacked
 from rollcall.llm.shards import SHARD_BYTES
 from rollcall.llm.shingles import sketch_texts
 from rollcall.llm.steps import is_first_of, store, take_rows, text_key, text_or_empty
-from rollcall.llm.weighted_minhash import WeightedSampler, overlap
+from rollcall.llm.weighted_minhash import WeightedSampler, overlaps
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.lookups import look_up
 
-_TEXTS_PER_TILE = 32
+# A tile holds about this many texts, or fewer long ones of about this weight together.
+_TEXTS_PER_TILE = 200
+_WEIGHT_PER_TILE = 300_000
+
+
+class _Tile:
+    """Some sketches, each with the ``name`` of its class so far."""
+
+    def __init__(self, sketches: pa.StructArray):
+        self.names = sketches.field("name").to_numpy(zero_copy_only=False)
+        self.totals = sketches.field("total").to_numpy()
+        self.bands = sketches.field("bands").flatten().to_numpy().reshape(len(sketches), -1)
+        self._shingles, self._bounds = unpacked(sketches.field("shingles"), np.uint64)
+        self._weights = unpacked(sketches.field("weights"), np.float32)[0]
+        self.shared = np.add.reduceat(self._weights, self._bounds[:-1], dtype=np.float64)
+
+    def sets(self, texts: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shingles, weights and bounds of some texts."""
+        lengths = np.diff(self._bounds)[texts]
+        entries = ranges(self._bounds[texts], lengths)
+        return self._shingles[entries], self._weights[entries], bounds_of(lengths)
+
+
+def _meet(guests: _Tile, hosts: _Tile, threshold: float) -> Iterator[tuple[str, str]]:
+    """Enough links between classes to connect all that the candidates of two tiles connect."""
+    needed = (guests.totals[:, None] + hosts.totals) * threshold / (1 + threshold)
+    is_open = np.minimum(guests.shared[:, None], hosts.shared) >= needed
+    is_open &= (guests.bands[:, None] == hosts.bands).any(axis=2)
+    classes = np.unique(np.append(guests.names, hosts.names), return_inverse=True)[1]
+    guest_classes, host_classes = np.split(classes, [len(guests.names)])
+    for guest in np.flatnonzero(is_open.any(axis=1)):
+        others = np.flatnonzero(is_open[guest] & (host_classes != guest_classes[guest]))
+        common = overlaps(*guests.sets([guest])[:2], *hosts.sets(others))
+        for host in others[common >= needed[guest, others]]:
+            if host_classes[host] != guest_classes[guest]:
+                classes[classes == host_classes[host]] = guest_classes[guest]
+                yield guests.names[guest], hosts.names[host]
 
 
-class _Sketches:
-    """A column of sketches."""
+def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tiles = ((_Tile(row.values) for row in batch[side]) for side in ("guests", "hosts"))
+        if links := [link for pair in zip(*tiles) for link in _meet(*pair, threshold)]:
+            yield pa.record_batch(list(zip(*links)), ["a", "b"])
 
-    def __init__(self, column: pa.StructArray):
-        self.nodes, self.totals = column.field("node"), column.field("total").to_numpy()
-        self.bands = column.field("bands").flatten().to_numpy().reshape(len(column), -1)
-        self._shingles, self._bounds = unpacked(column.field("shingles"), np.uint64)
-        self._weights = unpacked(column.field("weights"), np.float32)[0]
 
-    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(*self._bounds[row : row + 2])
-        return self._shingles[entries], self._weights[entries]
+def _links(meetings: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
+    """The verified links when the two tiles of each meeting, ``guest`` and ``host``, meet."""
+    for side in ("guest", "host"):
+        meetings = look_up(meetings, tiles.toDF(side, f"{side}s"), side, "inner")
+    verify = partial(_verify, threshold)
+    return meetings.select("guests", "hosts").mapInArrow(verify, "a string, b string")
 
 
-def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each guest to the first of its hosts that shares a band and is similar enough."""
-    for batch in filter(len, batches):
-        guests, hosts = _Sketches(batch["guest"]), _Sketches(batch["hosts"].flatten())
-        bounds, links = bounds_of(batch["hosts"].value_lengths().to_numpy()), []
-        for guest, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-            shares_a_band = (hosts.bands[start:stop] == guests.bands[guest]).any(axis=1)
-            for host in start + np.flatnonzero(shares_a_band):
-                common = overlap(*guests[guest], *hosts[host])
-                if common >= threshold * (guests.totals[guest] + hosts.totals[host] - common):
-                    links.append((guest, host))
-                    break
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": guests.nodes.take(a), "b": hosts.nodes.take(b)})
-
-
-def _links(sketches: DataFrame, visits: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
-    """The verified links when each ``node`` of ``visits`` meets the ``hosts`` of a ``tile``."""
-    guests = visits.join(sketches.select("node", F.struct("*").alias("guest")), "node")
-    meetings = look_up(guests, tiles, "tile", "inner").select("guest", "hosts")
-    return meetings.mapInArrow(partial(_verify, threshold), "a string, b string")
+def _links_to_firsts(sketches: DataFrame, threshold: float) -> DataFrame:
+    members = sketches.select(F.col("node").alias("guest"), F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("guest").alias("host"), F.count("*").alias("n"))
+    meetings = look_up(members, buckets.where("n > 1"), "bucket", "inner").where("guest != host")
+    alone = sketches.select("node", F.array(F.struct("*", F.col("node").alias("name"))))
+    return _links(meetings.select("guest", "host").distinct(), alone, threshold)
 
 
-def _links_to_firsts(sketches: DataFrame, threshold: float) -> DataFrame:
-    members = sketches.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("tile"), F.count("*").alias("n"))
-    visits = look_up(members, buckets.where("n > 1"), "bucket", "inner").where("node != tile")
-    alone = sketches.select(F.col("node").alias("tile"), F.array(F.struct("*")).alias("hosts"))
-    return _links(sketches, visits.select("node", "tile").distinct(), alone, threshold)
+def _tile_of(members: DataFrame) -> DataFrame:
+    """The ``tile`` of each node: one shared with nodes that border on the same largest class."""
+    nodes = members.groupBy("node", "rank", "total").agg(F.max("top").alias("home"))
+    nodes = nodes.withColumn("area", F.concat_ws("/", "home.name", F.col("rank") == F.col("home")))
+    n_tiles = F.ceil(F.count("*") / _TEXTS_PER_TILE + F.sum(F.ceil("total")) / _WEIGHT_PER_TILE)
+    sized = look_up(nodes, nodes.groupBy("area").agg(n_tiles.alias("n_tiles")), "area")
+    tile = F.concat_ws("/", "area", F.pmod(F.xxhash64("node"), "n_tiles"))
+    return sized.select("node", "rank.name", tile.alias("tile"))
 
 
 def _links_between_classes(sketches: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     size, name = F.coalesce("size", F.lit(1)), F.coalesce("component", "node")
-    slot = F.pmod(F.xxhash64("node"), F.ceil(size / _TEXTS_PER_TILE))
-    placed = sketches.select("node", "bands").join(classes, "node", "left").select(
-        "node",
-        "bands",
-        F.struct(size.alias("size"), name.alias("name")).alias("rank"),
-        F.concat_ws("/", name, slot).alias("tile"),
-    )
-    placed = store(placed)
-    members = placed.select("node", "rank", "tile", F.explode("bands").alias("bucket"))
+    rank = F.struct(size.alias("size"), name.alias("name"))
+    placed = sketches.select("node", "total", "bands").join(classes, "node", "left")
+    placed = placed.withColumn("rank", rank)
+    members = placed.select("node", "total", "rank", F.explode("bands").alias("bucket"))
     mixed = members.groupBy("bucket").agg(F.max("rank").alias("top"), F.min("rank").alias("low"))
     members = store(look_up(members, mixed.where("low < top").drop("low"), "bucket", "inner"))
 
-    guests = members.where("rank < top").select("bucket", "node", "rank")
-    hosts = members.select("bucket", "tile", F.col("rank").alias("host_rank")).distinct()
-    visits = guests.join(hosts, "bucket").where("rank < host_rank").select("node", "tile")
-    visits = store(visits.distinct())
-    visited = placed.select("node", "tile").join(visits.select("tile").distinct(), "tile")
-    tiles = sketches.join(visited, "node").groupBy("tile")
-    tiles = tiles.agg(F.collect_list(F.struct(*sketches.columns)).alias("hosts"))
-    return _links(sketches, visits, tiles, threshold)
+    tile_of = store(_tile_of(members))
+    seats = members.join(tile_of, "node")
+    # Of two classes in a bucket, at least one is not its largest.
+    guests = seats.where("rank < top").select("bucket", F.col("tile").alias("other")).distinct()
+    meetings = guests.join(seats.select("bucket", "tile").distinct(), "bucket").select(
+        F.least("tile", "other").alias("guest"), F.greatest("tile", "other").alias("host")
+    )
+    tiles = sketches.join(tile_of, "node").groupBy("tile")
+    tiles = store(tiles.agg(F.collect_list(F.struct("name", *sketches.columns)).alias("texts")))
+    return _links(meetings.distinct(), tiles, threshold)
 
 
 def _classes(sketches: DataFrame, threshold: float) -> DataFrame:

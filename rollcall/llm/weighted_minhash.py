@@ -50,10 +50,14 @@ class WeightedSampler:
         return placed.reshape(self._shape).sum(axis=1).view(np.int64)
 
 
-def overlap(
-    elements: np.ndarray, weights: np.ndarray, others: np.ndarray, other_weights: np.ndarray
-) -> float:
-    """The sum of the smaller weights of two sets with sorted elements, the second not empty."""
-    places = np.minimum(np.searchsorted(others, elements), len(others) - 1)
-    is_shared = others[places] == elements
-    return np.minimum(weights[is_shared], other_weights[places[is_shared]]).sum(dtype=np.float64)
+def overlaps(
+    elements: np.ndarray,
+    weights: np.ndarray,
+    others: np.ndarray,
+    other_weights: np.ndarray,
+    bounds: np.ndarray,
+) -> np.ndarray:
+    """The sums of the smaller weights of one sorted set and each of several others, none empty."""
+    places = np.minimum(np.searchsorted(elements, others), len(elements) - 1)
+    smaller = np.minimum(weights[places], other_weights) * (elements[places] == others)
+    return np.add.reduceat(smaller, bounds[:-1], dtype=np.float64)

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rollcall.llm import near_copies
 from rollcall.llm.near_copies import find_near_copies
 from rollcall.llm.weighted_minhash import WeightedSampler
 from rollcall.llm.words import scrambled
@@ -47,7 +48,8 @@ def brute_force(rows, threshold=0.8):
         yield from ((it, ids[stays], len(ids), at == stays) for at, it in enumerate(ids))
 
 
-def test_agrees_with_brute_force(spark):
+def test_agrees_with_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "_TEXTS_PER_TILE", 12)
     texts, drifting = [], prose("chain", 300)
     for seed in range(25):
         texts.append(drifting := edited(drifting, 4, f"chain{seed}"))
