@@ -207,7 +207,7 @@ def on_birthday() -> Column:
 
 
 def count_by_day(ballots: DataFrame, details: DataFrame) -> DataFrame:
-    """The ``count`` of ballots per member and day of the year, and whether that is ``on_birthday``."""
+    """The ``count`` of ballots per member and day of the year, which may be ``on_birthday``."""
     days = ballots.groupBy("member_id", month_and_day(F.col("voted_at")).alias("day")).count()
     matched = days.join(_birthdays(details), ["member_id", "day"], "left")
     return matched.withColumn("on_birthday", F.isnotnull("birth_date"))

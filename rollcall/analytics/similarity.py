@@ -173,7 +173,8 @@ def _pairs_of_prints(similar: DataFrame, sets: DataFrame, prints: DataFrame) ->
     is_diagonal = F.expr("set_a = set_b AND tile_a = tile_b")
     later = F.slice("prints_b", F.col("at") + 2, F.size("prints_b"))
     firsts = pairs.repartition(n_tasks).select("*", F.posexplode("prints_a").alias("at", "a"))
-    return firsts.withColumn("b", F.explode(F.when(is_diagonal, later).otherwise(F.col("prints_b"))))
+    partners = F.when(is_diagonal, later).otherwise(F.col("prints_b"))
+    return firsts.withColumn("b", F.explode(partners))
 
 
 def resubmitted_prints(voting_prints: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -32,8 +32,11 @@ _N_RUNS = 8
 
 @dataclass(frozen=True)
 class _Camps(Method):
-    """All runs at once. Drawing a seed and measuring the gaps to the seeds take turns; after that,
-    every pass moves each member to the nearest camp. A run that would empty a camp stops short."""
+    """All runs at once.
+
+    Drawing a seed and measuring the gaps to the seeds take turns. After that, every pass moves each
+    member to the nearest camp. A run that would empty a camp stops short.
+    """
 
     n_camps: int
     max_passes: int

@@ -51,9 +51,9 @@ class CrawlToReport:
     """Runs the stages over the pages and sheets in ``crawl``, each into ``<output>/<stage>``.
 
     A stage's ``_FINISHED`` marker is cleared before it starts and filled after its last write. It
-    records the settings, the runs of the stages that it read, and the number, size and latest change
-    of its input files. So a half-written stage is done again, and so is one whose inputs have
-    changed since.
+    records the settings, the runs of the stages that it read, and the number, size and latest
+    change of its input files. So a half-written stage is done again, and so is one whose inputs
+    have changed since.
     """
 
     crawl: Archive

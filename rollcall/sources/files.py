@@ -24,7 +24,7 @@ class FileSystem:
 
     def names_in(self, folder: str) -> set[str]:
         """The names of the files and folders directly inside a folder."""
-        return {entry.getPath().getName() for entry in self.system.listStatus(self.location(folder))}
+        return {it.getPath().getName() for it in self.system.listStatus(self.location(folder))}
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and those above it, unless they are there."""

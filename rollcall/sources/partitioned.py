@@ -117,15 +117,17 @@ class PartitionedTable:
         return f"{self.partition}={value}"
 
     def _present(self, path: str) -> list[str]:
-        names, prefix = self._files.names_in(path) if self._files.exists(path) else (), self._folder("")
+        prefix = self._folder("")
+        names = self._files.names_in(path) if self._files.exists(path) else ()
         if any(name.endswith(".parquet") for name in names):
             raise FileExistsError(f"{path} holds a table that has no {self.partition} folders")
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """Only the wanted folders are listed, so the cost does not grow with the table."""
-        wanted = [path] if partitions is None else [f"{path}/{self._folder(it)}" for it in partitions]
-        if not (folders := list(filter(self._files.exists, wanted))):
+        named = [f"{path}/{self._folder(value)}" for value in partitions or ()]
+        folders = list(filter(self._files.exists, [path] if partitions is None else named))
+        if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", path)
         return reader.parquet(*folders).select(*self.schema.names)

@@ -9,7 +9,7 @@ from tests.comparing import assert_rows
 from tests.samples import MORNING, ballot, later, member, voting, write_folder
 
 FAILED = "Návrh neprešiel"
-Q1, Q2 = date(2024, 1, 1), date(2024, 4, 1)
+Q1, FEBRUARY, Q2 = date(2024, 1, 1), date(2024, 2, 1), date(2024, 4, 1)
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def test_cohesion_needs_two_cast_ballots_and_looks_back_one_calendar_month(ask):
     ]
     assert_rows(
         ask("club_cohesion", votings=votings),
-        [("A", Q1, 2, 1, 0.5, None), ("A", date(2024, 2, 1), 1, 0, 0.5, 0.5), ("A", Q2, 1, 1, 1, None)],
+        [("A", Q1, 2, 1, 0.5, None), ("A", FEBRUARY, 1, 0, 0.5, 0.5), ("A", Q2, 1, 1, 1, None)],
     )
 
 
@@ -72,18 +72,24 @@ def test_a_coalition_is_the_clubs_with_a_majority_in_favour(ask):
     votings.append(voting(9, result_text=FAILED, ballots=seats(A="Z")))
     assert_rows(
         ask("winning_coalitions", votings=votings),
-        [("A | B", 2, 1, MORNING, later(minutes=1)), ("A", 1, 0, later(minutes=2), later(minutes=2))],
+        [
+            ("A | B", 2, 1, MORNING, later(minutes=1)),
+            ("A", 1, 0, later(minutes=2), later(minutes=2)),
+        ],
     )
 
 
 def test_absentees_are_decisive_only_if_they_make_more_than_a_tie(ask):
-    lists = seats(A="Z00", B="PN"), seats(A="Z0", B="PN"), seats(A="Z0", B="P00"), seats(A="ZZ0", B="P")
+    lists = [seats(A=a, B=b) for a, b in [("Z00", "PN"), ("Z0", "PN"), ("Z0", "P00"), ("ZZ0", "P")]]
     votings = [*one_by_one(*lists, result_text=FAILED), voting(9, ballots=lists[0])]
-    assert_rows(ask("decisive_absences", votings=votings), [(0, "A", 1, 3, 2, 2), (2, "A", 1, 2, 1, 1)])
+    decisive = ask("decisive_absences", votings=votings)
+    assert_rows(decisive, [(0, "A", 1, 3, 2, 2), (2, "A", 1, 2, 1, 1)])
 
 
 def test_a_club_is_pivotal_if_the_others_reach_at_most_half(ask):
-    votings = one_by_one(seats(A="ZZZZ", B="Z", C="P"), seats(A="ZZ", B="Z", C="P"), seats(A="Z", C="P"))
+    votings = one_by_one(
+        seats(A="ZZZZ", B="Z", C="P"), seats(A="ZZ", B="Z", C="P"), seats(A="Z", C="P")
+    )
     assert_rows(
         ask("pivotal_clubs", votings=votings),
         [("A", Q1, 2, 2, 1), ("B", Q1, 2, 1, 0.5), ("C", Q1, 2, 0, 0)],
@@ -141,7 +147,8 @@ def test_a_membership_counts_from_the_very_moment_of_its_scrape(ask):
 
 def test_the_cube_changes_age_band_on_the_birthday_and_keeps_unknowns_apart(ask):
     members = [member("A0", birth_date=date(1984, 3, 5), region="Nitriansky kraj", titles="Ing.")]
-    votings = [voting(1, voted_at=later(days=-1), ballots=seats(A="Z")), voting(2, ballots=seats(A="?0"))]
+    day_before = voting(1, voted_at=later(days=-1), ballots=seats(A="Z"))
+    votings = [day_before, voting(2, ballots=seats(A="?0"))]
     cube = ask("demographic_vote_cube", votings=votings, members=members)
     assert cube.count() == 4 * 3 + 3 * 2 + 1
     assert_rows(

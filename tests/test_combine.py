@@ -73,7 +73,8 @@ def test_the_votings_are_read_once_to_count_and_once_to_write(spark, votings, tm
             n_read.add(len(batch))
             yield batch
 
-    assert build_ballot_facts(votings.mapInArrow(counted, votings.schema), str(tmp_path)).count() == 4
+    facts = build_ballot_facts(votings.mapInArrow(counted, votings.schema), str(tmp_path))
+    assert facts.count() == 4
     assert n_read.value == 2 * votings.count()
 
 

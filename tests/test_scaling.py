@@ -84,7 +84,8 @@ def test_statistics_read_only_the_ballots_of_their_period(
 ):
     # A checkpoint would hide the scans from the plan.
     monkeypatch.setattr(ordering, "materialize", lambda rows: rows)
-    scans = re.findall("PushedFilters: (.*)\nReadSchema: (.*)", plan_of(QUERIES[name](spark, data_dir)))
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    scans = re.findall("PushedFilters: (.*)\nReadSchema: (.*)", plan)
     [(pushed, read)] = {scan for scan in scans if "ballots" in scan[1]}
     assert "LessThanOrEqual(voted_at,2024-12-31" in pushed
     assert [field for field in schemas.BALLOT.names if field in read] == ballot_fields.split()
@@ -129,10 +130,12 @@ def test_the_networks_survive_a_list_of_sixty_thousand(spark):
     rows.append(voting(29, ballots=[*map(ballot, ["c", *map(str, range(60_000))]), *regulars]))
     votings = workspace.save_step(frame(spark, rows))
     assert_rows(networks.member_agreement(votings), [("a", "b", 30, 30, 1.0)])
-    assert_rows(networks.cross_club_allies(votings)["member_id", "ally_id"], [("a", "b"), ("b", "a")])
+    allies = networks.cross_club_allies(votings)
+    assert_rows(allies["member_id", "ally_id"], [("a", "b"), ("b", "a")])
     links = networks.close_links(votings)
     assert_rows(networks.voting_blocs(links).groupBy("bloc_size").count(), [(1, 60_001), (2, 2)])
-    assert_rows(networks.member_centrality(links).groupBy("score").count(), [(0.15, 60_001), (1, 2)])
+    scores = networks.member_centrality(links)
+    assert_rows(scores.groupBy("score").count(), [(0.15, 60_001), (1, 2)])
 
 
 def test_voters_in_different_tiles_are_paired(spark):
