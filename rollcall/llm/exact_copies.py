@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.fuse_filter import FuseFilter, build_filter
 from rollcall.llm.steps import is_first_of, store, take_rows, text_or_empty
+from rollcall.operators.lookups import look_up
 from rollcall.sources.files import read_marker, write_marker
 from rollcall.workspace import new_folder
 
@@ -164,8 +165,9 @@ def find_exact_copies(docs: DataFrame, n_batches: int = 2, **options) -> DataFra
     groups = reduce(DataFrame.union, outcomes).groupBy("text_sha256", "keep_id")
     sizes = store(groups.agg(F.sum("n_rows").alias("group_size")))
     rows = docs.select("doc_id", F.sha2(normalized_text(), 256).alias("text_sha256"))
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first_of("doc_id", "keep_id", "text_sha256")
-    return rows.join(sizes, "text_sha256", "left").select(
+    rows = rows.withColumn("is_first", is_first_of("doc_id", "text_sha256"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col("is_first")
+    return look_up(rows, sizes, "text_sha256").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"
     )
 
