@@ -9,7 +9,6 @@ that. A filter covers one shard of the digests and is joined to it, so nothing i
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,11 @@ from pyspark.sql import functions as F
 from rollcall.llm.fuse_filter import FuseFilter, build_filter
 from rollcall.llm.steps import is_first_of, store, take_rows, text_or_empty
 from rollcall.operators.lookups import look_up
+from rollcall.operators.records import union_all
+from rollcall.operators.sizing import broadcast_if_small
+from rollcall.schemas import LONG, TEXT, struct
 from rollcall.sources.files import read_marker, write_marker
+from rollcall.sources.tables import empty_table
 from rollcall.workspace import new_folder
 
 KEYS_PER_FILTER = 500_000
@@ -94,12 +97,11 @@ class Snapshot:
         return both.applyInArrow(_screen_shard, "digest long")
 
 
-def _already_stored(groups: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The stored texts, with their ``keep_id``, that equal one of the batch's ``groups``."""
-    digests, n_digests = groups.select("digest"), groups.count()
-    buckets = [it.texts.join(it.screen(digests, n_digests), "digest", "semi") for it in snapshots]
-    found = reduce(DataFrame.union, buckets).hint("shuffle_hash")
-    return groups.join(found, ["digest", "text"]).select("text_sha256", "keep_id")
+def _already_stored(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The batch's ``groups`` whose text is in the snapshot, with the ``keep_id`` that it has there."""
+    positives = broadcast_if_small(store(snapshot.screen(groups.select("digest"), groups.count())))
+    asking, buckets = (rows.join(positives, "digest", "semi") for rows in (groups, snapshot.texts))
+    return asking.join(buckets, ["digest", "text"]).select("text_sha256", "keep_id")
 
 
 def ingest(
@@ -117,17 +119,18 @@ def ingest(
     costs time but changes no result.
     """
     texts = batch.select(F.col("doc_id").cast("long"), normalized_text().alias("text"))
-    grouped = texts.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
+    first_id = F.min("doc_id").alias("first_id")
+    grouped = texts.groupBy("text").agg(first_id, F.count("*").alias("n_rows"))
     hashes = {"digest": digest(F.col("text")).cast("long"), "text_sha256": F.sha2("text", 256)}
     groups = store(grouped.withColumns(hashes))
 
+    known = empty_table(batch.sparkSession, struct(text_sha256=TEXT, keep_id=LONG))
     if snapshots:
-        known = store(_already_stored(groups, snapshots)).withColumn("is_known", F.lit(True))
-        groups = groups.join(known.hint("shuffle_hash"), "text_sha256", "left")
-    else:
-        groups = groups.withColumns({"keep_id": F.lit(None), "is_known": F.lit(None)})
+        known = broadcast_if_small(store(union_all(_already_stored(groups, it) for it in snapshots)))
+    groups = groups.join(known.withColumn("is_known", F.lit(True)), "text_sha256", "left")
     is_new = F.isnull("is_known")
-    groups = groups.withColumn("keep_id", F.when(is_new, F.col("first_id")).otherwise(F.col("keep_id")))
+    keep_id = F.when(is_new, F.col("first_id")).otherwise(F.col("keep_id"))
+    groups = groups.withColumn("keep_id", keep_id)
     added = groups.where(is_new).select("digest", "text", "keep_id")
     snapshot = Snapshot.write(added, path, keys_per_filter)
     return groups.select("text_sha256", "keep_id", "n_rows"), snapshot
@@ -162,7 +165,7 @@ def find_exact_copies(docs: DataFrame, n_batches: int = 2, **options) -> DataFra
         outcome, snapshot = ingest(batch, snapshots, f"{folder}/{number}", **options)
         outcomes.append(outcome)
         snapshots.append(snapshot)
-    groups = reduce(DataFrame.union, outcomes).groupBy("text_sha256", "keep_id")
+    groups = union_all(outcomes).groupBy("text_sha256", "keep_id")
     sizes = store(groups.agg(F.sum("n_rows").alias("group_size")))
     rows = docs.select("doc_id", F.sha2(normalized_text(), 256).alias("text_sha256"))
     rows = rows.withColumn("is_first", is_first_of("doc_id", "text_sha256"))
