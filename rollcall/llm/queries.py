@@ -16,7 +16,7 @@ from rollcall.llm.near_copies import find_near_copies
 from rollcall.llm.near_vectors import find_near_vectors
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.substrings import remove_repeats
-from rollcall.llm.tokens import Encoder
+from rollcall.llm.tokens import WordEncoder
 from rollcall.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -108,13 +108,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).drop("key")
 
 
-def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` with the word tokenizer, and give the CRC-32 of each piece for its ids.
+def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+    """The word tokenizer, from the folder that ``TOKENIZER_DIR`` names unless one is given."""
+    return WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
 
-    The tokenizer's folder is named by the environment variable ``TOKENIZER_DIR`` unless given.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    pieces = pack_documents(docs, Encoder(path, by_word=True), END_OF_DOCUMENT, keep=F.crc32)
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` with the word tokenizer, and give the CRC-32 of each piece for its ids."""
+    pieces = pack_documents(docs, word_encoder(), END_OF_DOCUMENT, keep=F.crc32)
     return pieces.withColumnRenamed("ids", "ids_crc32").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

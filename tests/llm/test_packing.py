@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from rollcall.llm.cutting_stock import merge_lengths, plan_patterns, solve_relaxation
 from rollcall.llm.packing import assemble_sequences, pack_documents
-from rollcall.llm.tokens import Encoder
+from rollcall.llm.tokens import Encoder, WordEncoder
 from tests.llm.corpus import documents, odd_documents, prose, tuples
 
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -21,13 +21,13 @@ BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @pytest.fixture(scope="module")
 def encoders():
-    return Encoder(WORD_FILE, by_word=True), Tokenizer.from_file(WORD_FILE)
+    return WordEncoder(WORD_FILE), Tokenizer.from_file(WORD_FILE)
 
 
-FRAGMENTS = [*"aΣİ1~.' \n\x0b\x1c ́😀", "'s", " ~ ", "<|endoftext|>", "word"]
+FRAGMENTS = [*"aΣİ1~.' \n\x0b\x1c ́😀", "'s", " ~ ", "<|endoftext|>", "Wörd", "ßÞÿ×"]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
@@ -57,10 +57,10 @@ def test_rare_lengths_are_rounded_up_first():
     assert [list(it) for it in merged] == [[5, 10], [100, 3]]
 
 
-@pytest.mark.parametrize("path, by_word", [(WORD_FILE, True), (BYTE_FILE, False)])
-def test_every_token_lies_in_exactly_one_place(spark, path, by_word):
+@pytest.mark.parametrize("path, encoder", [(WORD_FILE, WordEncoder), (BYTE_FILE, Encoder)])
+def test_every_token_lies_in_exactly_one_place(spark, path, encoder):
     rows = [(at, prose(at, at * 7 % 150)) for at in range(200)] + odd_documents()
-    pieces = pack_documents(documents(spark, rows), Encoder(path, by_word), end_id=1, capacity=128)
+    pieces = pack_documents(documents(spark, rows), encoder(path), end_id=1, capacity=128)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 0, 128).collect()}
 
     tokenizer, expected = Tokenizer.from_file(path), Counter()
@@ -83,9 +83,9 @@ def test_every_token_lies_in_exactly_one_place(spark, path, by_word):
 
 def test_lengths_that_fit_badly_are_cut_finer_and_reruns_agree(spark):
     docs = documents(spark, [(at, "a " * 39) for at in range(80)])
-    pieces = pack_documents(docs, Encoder(WORD_FILE, True), end_id=1, capacity=64).collect()
+    pieces = pack_documents(docs, WordEncoder(WORD_FILE), end_id=1, capacity=64).collect()
     assert len({piece.sequence_id for piece in pieces}) == 80 * 40 // 64
-    again = pack_documents(docs.repartition(3), Encoder(WORD_FILE, True), end_id=1, capacity=64)
+    again = pack_documents(docs.repartition(3), WordEncoder(WORD_FILE), end_id=1, capacity=64)
     assert tuples(again) == tuples(pieces)
 
 
