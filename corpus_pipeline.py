@@ -4,14 +4,25 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. Between stages the documents lie in the cluster's shared folder.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.exact_copies import drop_exact_copies
 from rollcall.llm.mixing import cyclic_weights, mix_sources
 from rollcall.llm.near_copies import drop_near_copies
+from rollcall.llm.packing import assemble_sequences, pack_documents
 from rollcall.llm.quality import drop_low_quality
-from rollcall.llm.queries import checksummed_pieces, quality_model, read
+from rollcall.llm.queries import (
+    END_OF_DOCUMENT,
+    checksummed_pieces,
+    quality_model,
+    read,
+    word_encoder,
+)
 from rollcall.llm.steps import store
+from rollcall.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +79,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. An empty table stays empty in each stage."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence) -> DataFrame:
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. An empty table stays empty in each stage."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Like :func:`run`, but write the padded sequences themselves instead of checksums."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus and pack it for training.")
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="token that fills up a sequence")
+    args = parser.parse_args(argv)
+    docs = _apply(get_session("corpus pipeline"), args.data, STAGES[:-1])
+    pieces = pack_documents(docs, word_encoder(), END_OF_DOCUMENT)
+    assemble_sequences(pieces, args.pad_id).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
