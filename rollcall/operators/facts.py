@@ -1,6 +1,6 @@
 """The wide table: one row per ballot with its voting, member, election result and print."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,19 @@ def member_details(members: DataFrame, election_lookup: DataFrame | None = None)
 
 
 def ballot_facts(
-    votings: DataFrame, members: MemberJoin | None = None, print_lookup: DataFrame | None = None
+    votings: DataFrame,
+    members: MemberJoin | None = None,
+    print_lookup: DataFrame | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Flat ballots followed by the columns of the lookups given, with null for empty texts.
+    """Flat ballots followed by the lookups' and the ``extra`` columns, with null for empty texts.
 
     Prints are joined per voting and the lists are exploded after the last shuffle. So the wide
     rows are never moved, and reach the writer in runs of one voting that compress well.
     """
-    extra = []
     if print_lookup is not None:
         votings = look_up(votings, print_lookup.drop("n_rows"), VOTE_KEY)
-        extra = schemas.PRINT.names
+        extra = [*schemas.PRINT.names, *extra]
     flatten = members.flatten if members else flatten_ballots
     return blanks_to_null(flatten(blanks_to_null(votings), extra), schemas.BALLOT.names)
 

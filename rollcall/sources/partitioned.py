@@ -1,7 +1,7 @@
 """Parquet tables whose partitions can be replaced without ever showing a mix of old and new."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rollcall import schemas
 from rollcall.sources import files
 from rollcall.sources.tables import empty_table
-from rollcall.workspace import setting
+from rollcall.workspace import side_by_side
 
 IDS_PER_BUCKET_SETTING = "spark.rollcall.idsPerBucket"
 _DEFAULT_IDS_PER_BUCKET = 2_048
@@ -18,8 +18,8 @@ _DEFAULT_IDS_PER_BUCKET = 2_048
 # Keys that are not numbers have no ranges, and are dealt out to this many buckets.
 _HASHED_BUCKETS = 64
 
-# With several files open at once, a task need not sort its rows by partition before writing them.
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
+# The most partitions that are written by a job each.
+_MAX_JOBS = 16
 
 Partition = int | str
 
@@ -63,10 +63,19 @@ class PartitionedTable:
         """The partitions that ``rows`` name: at most the periods or buckets there are."""
         return sorted(row[0] for row in rows.select(self.partition).dropna().distinct().collect())
 
-    def load(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Start the table afresh with ``rows``, unless ``check`` fails on them as written."""
+    def load(
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        partitions: Sequence[Partition] = (),
+    ) -> None:
+        """Start the table afresh with ``rows``, unless ``check`` fails on them as written.
+
+        If the rows can be computed a partition at a time, naming all their ``partitions`` spares
+        the sort that one job for all of them needs.
+        """
         self._publish()
-        self._replace(self._present(self.path), rows, check)
+        self._replace(self._present(self.path), partial(self._write, rows, partitions), check)
 
     def update(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
@@ -74,15 +83,23 @@ class PartitionedTable:
         """Replace ``partitions`` by what ``change`` makes of their rows; leave the others alone."""
         self._publish()
         if partitions or not self.exists():
-            self._replace([str(value) for value in partitions], change(self.read(partitions)))
+            write = partial(self._write, change(self.read(partitions)), ())
+            self._replace([str(value) for value in partitions], write, None)
 
-    def _replace(
-        self, values: list[str], rows: DataFrame, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def _write(self, rows: DataFrame, partitions: Sequence[Partition], path: str) -> None:
+        def write_one(value: Partition) -> None:
+            own = rows.where(F.col(self.partition) == value).drop(self.partition)
+            own.write.parquet(f"{path}/{self._folder(value)}")
+
+        rows = rows.select(*self.schema.names)
+        if 0 < len(partitions) <= _MAX_JOBS:
+            side_by_side(self.spark, *(partial(write_one, value) for value in partitions))
+        else:
+            rows.write.partitionBy(self.partition).parquet(path)
+
+    def _replace(self, values: list[str], write: Callable, check: Callable | None) -> None:
         with files.draft_beside(self.spark, self.path) as draft:
-            writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
-            with setting(self.spark, *_OPEN_FILES):
-                writer.parquet(self.path + draft)
+            write(self.path + draft)
             if check:
                 check(self._scan(self.path + draft))
         if self._files.exists(self.path):

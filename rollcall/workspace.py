@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write one step of a loop as a table and read it back.
 
     A checkpoint would inherit the plan's size estimate, which every self-join squares. A table
@@ -45,7 +45,7 @@ def save_step(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

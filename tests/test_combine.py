@@ -65,7 +65,7 @@ def test_a_failed_guard_leaves_the_old_table_and_a_rebuild_replaces_all_years(sp
     assert_rows(stored(), [(3, 2025)] * 2)
 
 
-def test_the_votings_are_read_once_to_count_and_once_to_write(spark, votings, tmp_path):
+def test_the_input_votings_are_read_once(spark, votings, tmp_path):
     n_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -75,7 +75,7 @@ def test_the_votings_are_read_once_to_count_and_once_to_write(spark, votings, tm
 
     facts = build_ballot_facts(votings.mapInArrow(counted, votings.schema), str(tmp_path))
     assert facts.count() == 4
-    assert n_read.value == 2 * votings.count()
+    assert n_read.value == votings.count()
 
 
 def test_elections_need_members(spark, votings, tmp_path):
