@@ -22,7 +22,7 @@ def _proportional(lengths: np.ndarray, counts: np.ndarray, budget: int, random)
 
 
 def _bundles(counts: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each count as bundles of 1, 2, 4, ... and a rest, from which any smaller count can be made."""
+    """Each count as bundles of 1, 2, 4, ... and a rest, which add up to any smaller count."""
     left, size = counts.copy(), 1
     while len(order := order[left[order] > 0]):
         for index in order:

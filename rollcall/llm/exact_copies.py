@@ -3,7 +3,7 @@
 Each batch leaves an immutable *snapshot*: the texts that it was the first to bring, and binary fuse
 filters of their digests. The digests of a later batch are screened by those filters, and only the
 positives meet the stored texts, where bytes decide. Copies within the batch are grouped apart from
-that. A filter covers one shard of the digests and is joined to it, so nothing is broadcast.
+that. A filter covers one shard of the digests and is joined to it, so none is broadcast.
 """
 
 import math
@@ -98,7 +98,7 @@ class Snapshot:
 
 
 def _already_stored(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The batch's ``groups`` whose text is in the snapshot, with the ``keep_id`` that it has there."""
+    """The batch's ``groups`` whose text is in the snapshot, with its ``keep_id`` there."""
     positives = broadcast_if_small(store(snapshot.screen(groups.select("digest"), groups.count())))
     asking, buckets = (rows.join(positives, "digest", "semi") for rows in (groups, snapshot.texts))
     return asking.join(buckets, ["digest", "text"]).select("text_sha256", "keep_id")
@@ -126,7 +126,8 @@ def ingest(
 
     known = empty_table(batch.sparkSession, struct(text_sha256=TEXT, keep_id=LONG))
     if snapshots:
-        known = broadcast_if_small(store(union_all(_already_stored(groups, it) for it in snapshots)))
+        found = union_all(_already_stored(groups, snapshot) for snapshot in snapshots)
+        known = broadcast_if_small(store(found))
     groups = groups.join(known.withColumn("is_known", F.lit(True)), "text_sha256", "left")
     is_new = F.isnull("is_known")
     keep_id = F.when(is_new, F.col("first_id")).otherwise(F.col("keep_id"))

@@ -180,7 +180,8 @@ def _verdicts(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Struc
     shares, overall = np.zeros((2, len(texts), len(names)))
     if model.languages:
         known, evidence = _gather_evidence(model, texts)
-        shares[known, 1:], overall[known, 1:] = (it.T for it in _select_languages(evidence, penalty))
+        selected, among_all = _select_languages(evidence, penalty)
+        shares[known, 1:], overall[known, 1:] = selected.T, among_all.T
     main = shares.argmax(axis=1)
     text, language = np.nonzero(shares)
     order = np.lexsort((-shares[text, language], text))

@@ -35,18 +35,14 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _dense_lines(lines: list[Line], sigma: float) -> np.ndarray:
     """The numbers of the lines in the upper cluster of smoothed text-to-tag ratios."""
-    has_article = any(line.in_article and line.n_own and not line.is_furniture for line in lines)
-    ratios = np.log1p(
-        [
-            0 if line.is_furniture or has_article > line.in_article else line.n_own / max(line.n_tags, 1)
-            for line in lines
-        ]
-    )
+    ratios = np.log1p([0 if it.is_furniture else it.n_own / max(it.n_tags, 1) for it in lines])
+    if (in_articles := ratios * [line.in_article for line in lines]).any():
+        ratios = in_articles
     if not ratios.any():
         return np.empty(0, int)
     # Smoothing is there to lower lone dense lines; it must not lift a menu that borders on prose.
-    density = np.minimum(smoothed(ratios, sigma), ratios)
-    return np.flatnonzero(np.expm1(density) >= two_means_threshold(np.expm1(density)))
+    density = np.expm1(np.minimum(smoothed(ratios, sigma), ratios))
+    return np.flatnonzero(density >= two_means_threshold(density))
 
 
 def _is_prose(line: Line) -> bool:

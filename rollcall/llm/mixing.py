@@ -76,9 +76,9 @@ def plan_mix(
     ``source`` and a ``key`` of its content. The same rows and ``seed`` give the same mix.
 
     A null source is a source like any other. One without a positive weight gets nothing, and
-    repeated weights add up. A null or empty text has size 0 and is taken only with its whole source.
-    Documents are never cut, however long. Repeated rows are separate documents, and null or equal
-    ids do no harm. Other columns are ignored, and an empty table gives no rows.
+    repeated weights add up. A null or empty text has size 0 and is taken only with its whole
+    source. Documents are never cut, however long. Repeated rows are separate documents, and null or
+    equal ids do no harm. Other columns are ignored, and an empty table gives no rows.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)) if size is None else size
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")

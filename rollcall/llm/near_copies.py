@@ -4,9 +4,9 @@ Texts that share a band are candidates, and candidates that are similar enough a
 are the connected components of those links, and two passes find them without listing the pairs of a
 large bucket. First every text meets only the first text of each of its buckets, which joins up
 nearly all of a group of copies. Then the buckets that still hold several classes are completed:
-their texts are packed into tiles of bounded size, and tiles that share such a bucket meet in a task.
-It skips only the pairs that are already in one class or whose weights rule out the threshold, so no
-link between classes is lost.
+their texts are packed into tiles of bounded size, and tiles that share such a bucket meet in a
+task. It skips only the pairs that are already in one class or whose weights rule out the threshold,
+so no link between classes is lost.
 """
 
 import math
@@ -136,10 +136,10 @@ def find_near_copies(
 ) -> DataFrame:
     """Group documents that are linked by a weighted Jaccard similarity of at least ``threshold``.
 
-    Shingles are runs of ``shingle_words`` lower-cased words; a shorter text is one shingle. With the
-    default bands, a pair right at 0.8 is missed once in 14,000 times, and no pair below is linked.
-    Each row gives ``doc_id``, the ``class_id`` (its class's smallest id), ``class_size``, whether it
-    is the one row of its class that is ``kept``, and the ``text_key`` of its exact text.
+    Shingles are runs of ``shingle_words`` lower-cased words; a shorter text is one shingle. With
+    the default bands, a pair right at 0.8 is missed once in 14,000 times, and no pair below is
+    linked. Each row gives ``doc_id``, the ``class_id`` (its class's smallest id), ``class_size``,
+    whether it is the one row of its class that is ``kept``, and the ``text_key`` of its exact text.
 
     Null, empty and blank texts form one class. Texts of any length are read whole. Exact copies and
     repeated rows count once in the frequencies and share their class. A null id names a class only

@@ -1,14 +1,14 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 Every vector keeps a list of its nearest known neighbours, first filled from the leaves of
-random-projection trees. Each pass joins the graph with itself, so that a vector meets the neighbours
-of its neighbours, and keeps the best. A list that holds nothing but links is doubled, so that no
-vector's links are capped. When a pass finds no new link, brute force audits the recall on a sample;
-if that is too low, more trees are added and the descent goes on. The links are the edges at or above
-the threshold.
-
-Identical vectors are one node. Distinct vectors that are all alike have a link per pair, so the work
-on such a group grows with the square of its size; it is spread over all blocks of the group.
+random-projection trees. Each pass joins the graph with itself, so that a vector meets the
+neighbours of its neighbours, and keeps the best. A list that holds nothing but links is doubled, so
+that no vector's links are capped. When a pass finds no new link, brute force audits the recall on a
+sample; if that is too low, more trees are added and the descent goes on. The links are the edges at
+or above the threshold.
+
+Identical vectors are one node. Distinct vectors that are all alike have a link per pair, so the
+work on such a group grows with the square of its size; it is spread over all blocks of the group.
 """
 
 import math
@@ -140,14 +140,14 @@ def find_near_vectors(
     """Link the rows whose ``label`` is equal and whose ``embedding`` has a cosine of ``threshold``.
 
     Cosines are exact in double precision, so no link is false. The search ends when ``n_probes``
-    sampled vectors have ``min_recall`` of their true links, and fails after ``max_passes``. Each row
-    gives ``vec_id``, its ``n_links`` to other rows, the ``component_id`` (the smallest id that links
-    reach), whether it is ``kept`` for having that id, and the ``audited_recall``.
-
-    A row links with nothing if its label is null or its vector is null, empty, zero or has a null or
-    non-finite component. Vectors of different lengths do not link. Repeated rows link to each other,
-    and only one of them is kept. A null id names a component only if it has no other. Other columns
-    are ignored, and an empty table gives no rows.
+    sampled vectors have ``min_recall`` of their true links, and fails after ``max_passes``. Each
+    row gives ``vec_id``, its ``n_links`` to other rows, the ``component_id`` (the smallest id that
+    links reach), whether it is ``kept`` for having that id, and the ``audited_recall``.
+
+    A row links with nothing if its label is null or its vector is null, empty, zero or has a null
+    or non-finite component. Vectors of different lengths do not link. Repeated rows link to each
+    other, and only one of them is kept. A null id names a component only if it has no other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

@@ -83,7 +83,8 @@ def standing_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """The neighbours that nodes already have, as offers."""
     for lists in batches:
         nodes = np.repeat(lists["node"].to_numpy(), lists["neighbours"].value_lengths().to_numpy())
-        yield as_offers(nodes, *(lists[it].flatten().to_numpy() for it in ("neighbours", "cosines")))
+        neighbours, cosines = (lists[it].flatten().to_numpy() for it in ("neighbours", "cosines"))
+        yield as_offers(nodes, neighbours, cosines)
 
 
 def merge_offers(n_neighbours: int, threshold: float, offers: pa.Table) -> pa.Table:
@@ -116,8 +117,8 @@ def merge_offers(n_neighbours: int, threshold: float, offers: pa.Table) -> pa.Ta
 
 def count_links(probes: pa.Table, threshold: float, batches) -> Iterator[pa.RecordBatch]:
     """By brute force, how many links the ``probes`` have to the nodes of each batch."""
-    for block in (batch[at : at + BLOCK] for batch in batches for at in range(0, len(batch), BLOCK)):
-        ours = unit_vectors(probes["embedding"])
+    ours = unit_vectors(probes["embedding"])
+    for block in (rows[at : at + BLOCK] for rows in batches for at in range(0, len(rows), BLOCK)):
         theirs = unit_vectors(block["embedding"], ours.shape[1])[:, : ours.shape[1]]
         is_link = ours @ theirs.T >= threshold
         is_link &= probes["space"].to_numpy()[:, None] == block["space"].to_numpy()

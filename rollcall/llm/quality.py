@@ -112,7 +112,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table
     keyed = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("key"), "text")
     marks = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     labelled = look_up(keyed.drop("text"), marks.where("label BETWEEN 0 AND 1"), "doc_id", "inner")
-    texts = labelled.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
+    texts = labelled.groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")
+    )
     chosen = F.broadcast(store(texts.orderBy("key").limit(max_examples)))
     counted = keyed.join(chosen, ["key", "doc_id"]).mapInArrow(
         _with_terms, "key long, label double, terms binary"

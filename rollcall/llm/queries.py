@@ -47,9 +47,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words lie in 20-word passages seen earlier, and a digest of the rest."""
+    """Per document, its words in 20-word passages seen earlier, and a digest of the others."""
     cleaned = remove_repeats(read(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 REPEATED_PASSAGES_SQL = r"""
@@ -64,14 +65,16 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 repeats AS (
     SELECT doc_id, place, word,
-        is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+        is_whole AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+            AS is_repeat
     FROM windows),
 marked AS (
     SELECT doc_id, place, word,
         bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS is_removed
     FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 
@@ -103,7 +106,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    """How much of each document a mix takes in which the sources weigh 1, 2, 3, 1 and so on."""
     docs = read(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).drop("key")
 

@@ -1,8 +1,8 @@
 """TF-IDF weights of word shingles, with frequencies counted over all distinct texts.
 
-A shingle that ``df`` of ``N`` texts hold weighs ``1 + ln((N + 1) / df) / ln(N + 1)`` per occurrence.
-That is between 1 and 2 for a corpus of any size, so a threshold means the same at every size, and
-a large group of near copies does not wipe out the weight of what its members share.
+A shingle that ``df`` of ``N`` texts hold weighs ``1 + ln((N + 1) / df) / ln(N + 1)`` per
+occurrence. That is between 1 and 2 for a corpus of any size, so a threshold means the same at every
+size, and a large group of near copies does not wipe out the weight of what its members share.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,8 @@ def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(seen) > _REMEMBERED_TEXTS:
             seen.clear()
-        fresh = {node: row for row, node in enumerate(batch["node"].to_pylist()) if node not in seen}
+        nodes = batch["node"].to_pylist()
+        fresh = {node: row for row, node in enumerate(nodes) if node not in seen}
         seen.update(fresh)
         is_fresh = np.isin(np.arange(len(batch)), list(fresh.values()))
         for part in text_portions(batch["text"]):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.workspace import new_folder
+from rollcall.workspace import new_folder, setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,12 +19,8 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "corpus")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.options(**_PARQUET).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,10 +49,9 @@ def take_rows(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
     wanted = decisions.where("copies > 0").groupBy(identity).agg(F.sum("copies").alias("copies"))
     rows = docs.select("doc_id", key.alias("key"), F.struct("*").alias("row"))
     chosen = rows.select(identity, "row").join(wanted.hint("merge"), "identity")
-    among_equals = Window.partitionBy("identity").orderBy(F.lit(0))
     return (
-        chosen.withColumn("place", F.row_number().over(among_equals))
-        .where("place = 1")
+        chosen.withColumn("is_first", is_first_of("identity"))
+        .where("is_first")
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

@@ -92,8 +92,9 @@ class WordEncoder(Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         vocabulary, codes, bounds = split_words(texts)
         letters, rests = pc.extract_regex(vocabulary, _PLAIN_START).flatten()
+        letters = pc.utf8_lower(letters.fill_null(""))
         parts = (
-            _recall(self._known_letters, pc.utf8_lower(letters.fill_null("")), self._encode_letters),
+            _recall(self._known_letters, letters, self._encode_letters),
             _recall(self._known_rests, pc.coalesce(rests, vocabulary), self._encode_each),
         )
         ids, word_bounds = unpacked(pc.binary_join_element_wise(*parts, b"").take(codes), np.uint32)

@@ -36,7 +36,9 @@ SPLIT_BYTES = 4 * 2**20
 _SPLITS_PER_TASK = 8
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 _OFFSETS = pa.list_(pa.int64())
 _SCANNED = pa.schema(

@@ -17,8 +17,8 @@ class WeightedSampler:
 
     def __init__(self, n_bands: int, band_size: int, seed: int = 0):
         self._shape = (n_bands, band_size)
-        random = np.random.default_rng(seed)
-        self._factors = random.integers(2**32, size=(5, n_bands * band_size, 1), dtype=np.uint32) | 1
+        size = (5, n_bands * band_size, 1)
+        self._factors = np.random.default_rng(seed).integers(2**32, size=size, dtype=np.uint32) | 1
 
     def _uniforms(self, elements: np.ndarray) -> np.ndarray:
         """Five numbers in (0, 1) per sample and element, which depend on nothing else."""

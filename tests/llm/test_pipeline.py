@@ -39,5 +39,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert Counter(row.doc_id for row in tables[-1].where("start = 0").collect()) == ids(mixed)
 
 
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, [(1, "a a"), (2, "a  a")], [(1, 1)])
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/out", "--pad-id", "7"])
+    [sequence] = spark.read.parquet(f"{folder}/out").collect()
+    assert sequence.input_ids[2:] == [1] + [7] * 2045
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []

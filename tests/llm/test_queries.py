@@ -16,11 +16,17 @@ from tests.comparing import assert_same_table
     ],
     ids=["repeated_passages", "exact_duplicates"],
 )
-def test_agrees_with_its_sql(spark, small_data_dir, function, statement):
+def test_agrees_with_its_sql_even_after_losing_all_shuffles(
+    spark, small_data_dir, function, statement
+):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{small_data_dir}/documents.parquet'")
     expected = connection.sql(statement).to_arrow_table()
-    assert_same_table(function(spark, small_data_dir).toArrow(), expected)
+    result = function(spark, small_data_dir)
+    assert_same_table(result.toArrow(), expected)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_table(result.toArrow(), expected)
 
 
 def test_held_out_languages(spark, data_dir):
