@@ -54,6 +54,12 @@ def key_violations(election_lookup: DataFrame, print_lookup: DataFrame) -> DataF
     )
 
 
+def require_rows(n_ballots: int, written: DataFrame) -> None:
+    """Fail unless exactly one row per ballot has been written."""
+    if (n_rows := written.count()) != n_ballots:
+        raise ValidationError(f"the joins turned {n_ballots} ballots into {n_rows} rows")
+
+
 def with_all_ballots(votings: DataFrame, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``flatten(votings)``, after making sure that its joins leave exactly one row per ballot.
 

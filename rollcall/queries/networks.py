@@ -87,6 +87,33 @@ _CLOSE_LINKS = f"""
 """
 
 
+def mandate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each member held a seat, with late arrivals, departures and returns."""
+    return networks.mandate_periods(Data(spark, data_dir).votings())
+
+
+MANDATE_PERIODS_SQL = f"""
+    WITH seated AS (
+        SELECT DISTINCT member_id, assembly_id, voted_at::DATE AS day
+        FROM {COUNTED_BALLOTS} JOIN ({MEMBER_ASSEMBLIES_SQL}) USING (member_id)
+        WHERE voted_at IS NOT NULL),
+    sittings AS (
+        SELECT *, lag(day) OVER days AS day_before, lead(day) OVER days AS day_after
+        FROM (SELECT DISTINCT assembly_id, day FROM seated)
+        WINDOW days AS (PARTITION BY assembly_id ORDER BY day)),
+    marked AS (
+        SELECT *, coalesce(day_before <> lag(day) OVER own, true) AS opens
+        FROM seated JOIN sittings USING (assembly_id, day)
+        WINDOW own AS (PARTITION BY member_id ORDER BY day))
+    SELECT member_id, period_no, assembly_id, min(day) AS first_day, max(day) AS last_day,
+           count(*) AS n_days, bool_and(day_before IS NOT NULL) AS joined_late,
+           bool_and(day_after IS NOT NULL) AS left_early
+    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY member_id ORDER BY day)::INT AS period_no
+          FROM marked)
+    GROUP BY ALL
+"""
+
+
 def voting_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocs of members that near-identical voting ties together, whatever their clubs."""
     return networks.voting_blocs(networks.close_links(Data(spark, data_dir).votings()))

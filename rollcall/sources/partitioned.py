@@ -23,6 +23,9 @@ _MAX_JOBS = 16
 
 Partition = int | str
 
+# A written but unpublished update: its folder's suffix, and the partitions it fills and empties.
+Draft = dict[str, str | list[str]]
+
 
 class PartitionedTable:
     """One folder per value of ``partition``, which is a period or a bucket and never null.
@@ -49,12 +52,12 @@ class PartitionedTable:
         """Whether a first load has been completed."""
         return self._files.exists(self._marker)
 
-    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The rows of all or some partitions; none before the first load."""
-        if not self.exists():
-            return empty_table(self.spark, self.schema)
-        rows = self._scan(self.path, partitions)
-        if pending := files.read_marker(self.spark, self._marker):
+    def read(
+        self, partitions: Sequence[Partition] | None = None, pending: Draft | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, as they are or will be after a ``pending`` draft."""
+        rows = self._scan(self.path, partitions if self.exists() else [])
+        if pending := pending or files.read_marker(self.spark, self._marker):
             outdated = F.col(self.partition).cast("string").isin(self._outdated(**pending))
             rows = rows.where(~outdated).union(self._scan(self.path + pending["draft"], partitions))
         return rows
@@ -74,17 +77,43 @@ class PartitionedTable:
         If the rows can be computed a partition at a time, naming all their ``partitions`` spares
         the sort that one job for all of them needs.
         """
-        self._publish()
-        self._replace(self._present(self.path), partial(self._write, rows, partitions), check)
+        self._finish()
+        self.publish(self.draft(self._present(self.path), rows, check, partitions))
 
     def update(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace ``partitions`` by what ``change`` makes of their rows; leave the others alone."""
-        self._publish()
+        self._finish()
         if partitions or not self.exists():
-            write = partial(self._write, change(self.read(partitions)), ())
-            self._replace([str(value) for value in partitions], write, None)
+            self.publish(self.draft(partitions, change(self.read(partitions))))
+
+    def draft(
+        self,
+        replaced: Sequence[Partition],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        partitions: Sequence[Partition] = (),
+    ) -> Draft:
+        """Write the rows that are to take the place of the ``replaced`` partitions."""
+        with files.draft_beside(self.spark, self.path) as draft:
+            self._write(rows, partitions, self.path + draft)
+            if check:
+                check(self._scan(self.path + draft))
+        filled = self._present(self.path + draft)
+        emptied = sorted({*map(str, replaced)} - {*filled})
+        return {"draft": draft, "filled": filled, "emptied": emptied}
+
+    def publish(self, pending: Draft) -> None:
+        """Move a draft in, unless that has been done."""
+        if not self._files.exists(draft := self.path + pending["draft"]):
+            return
+        if self._files.exists(self.path):
+            files.write_marker(self.spark, self._marker, pending)
+            self._finish()
+        else:
+            files.write_marker(self.spark, f"{draft}/_PENDING", {})
+            self._files.move(draft, self.path)
 
     def _write(self, rows: DataFrame, partitions: Sequence[Partition], path: str) -> None:
         def write_one(value: Partition) -> None:
@@ -97,21 +126,7 @@ class PartitionedTable:
         else:
             rows.write.partitionBy(self.partition).parquet(path)
 
-    def _replace(self, values: list[str], write: Callable, check: Callable | None) -> None:
-        with files.draft_beside(self.spark, self.path) as draft:
-            write(self.path + draft)
-            if check:
-                check(self._scan(self.path + draft))
-        if self._files.exists(self.path):
-            filled = self._present(self.path + draft)
-            pending = {"draft": draft, "filled": filled, "emptied": sorted({*values} - {*filled})}
-            files.write_marker(self.spark, self._marker, pending)
-            self._publish()
-        else:
-            files.write_marker(self.spark, f"{self.path}{draft}/_PENDING", {})
-            self._files.move(self.path + draft, self.path)
-
-    def _publish(self) -> None:
+    def _finish(self) -> None:
         if not (pending := files.read_marker(self.spark, self._marker)):
             return
         draft = self.path + pending["draft"]

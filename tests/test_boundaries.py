@@ -133,6 +133,22 @@ def test_returning_to_a_club_is_a_new_spell_and_a_new_transfer(ask):
     )
 
 
+def test_only_a_sitting_day_without_the_member_ends_a_mandate(ask):
+    days = {1: "ZZ", 2: "Z", 20: "Z0", 21: "Z"}
+    votings = [
+        voting(day, voted_at=datetime(2024, 1, day), ballots=seats(A=codes))
+        for day, codes in days.items()
+    ]
+    assert_rows(
+        ask("mandate_periods", votings=votings),
+        [
+            ("A0", 1, "A0", Q1, date(2024, 1, 21), 4, False, False),
+            ("A1", 1, "A0", Q1, Q1, 1, False, True),
+            ("A1", 2, "A0", date(2024, 1, 20), date(2024, 1, 20), 1, True, True),
+        ],
+    )
+
+
 def test_a_membership_counts_from_the_very_moment_of_its_scrape(ask):
     members = [
         member("A0", scraped_at=later(minutes=1), memberships=["X", "X", None]),

@@ -145,7 +145,7 @@ def test_enriched_votings_are_exported_as_json_files(spark, tmp_path):
     assert records["1"]["parlamentna_tlac"]["cislo_parlamentna_tlac"] == "77"
     assert records["2"]["parlamentna_tlac"] == []
     known, unknown = records["1"]["hlasovanie"]
-    assert (known["poslanec_bio"]["narodeny"], known["poslanec_bio"]["www"]) == ("5. 3. 1980", None)
+    assert known["poslanec_bio"].items() >= {"narodeny": "5. 3. 1980", "foto": None}.items()
     assert known["poslanec_clenstvo"] == ["Klub A"]
     assert (unknown["poslanec_bio"], unknown["poslanec_clenstvo"]) == ({}, [])
 
