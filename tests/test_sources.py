@@ -117,7 +117,7 @@ def test_malformed_bodies_give_the_same_rows_from_a_table_and_from_a_folder(spar
     ]
     table = f"{write_folder(tmp_path, export_files=rows)}/export_files.parquet"
     exports.unpack_exports(exports.read_exports(spark, table, "voting"), f"{tmp_path}/folder")
-    assert len(list(tmp_path.glob("folder/*.json"))) == len(bodies)
+    assert len(list(tmp_path.glob("folder/bodies/*.json"))) == len(bodies)
 
     votings = transfer.import_votings(spark, f"{tmp_path}/folder", f"{tmp_path}/out")
     from_table = transfer.import_votings(spark, table, str(tmp_path))
