@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame, *partition_by: str) -> DataFrame:
+def save_step(rows: DataFrame) -> DataFrame:
     """Write one step of a loop as a table and read it back.
 
     A checkpoint would inherit the plan's size estimate, which every self-join squares. A table
@@ -45,10 +45,19 @@ def save_step(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting that affects only speed a value for a while, unless it has been given one."""
