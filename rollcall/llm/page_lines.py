@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can hold a whole article, and the other elements that start a new line.
@@ -45,15 +46,22 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True)
 class Line:
-    """``n_own`` counts the characters outside links, ``n_tags`` the tags since the last line."""
+    """``n_own`` counts the characters outside links, ``n_tags`` the tags since the last line.
+
+    ``n_furniture`` is the number of elements around the line that are not part of an article.
+    """
 
     text: str
     n_own: int
     n_tags: int
     is_heading: bool
-    is_furniture: bool
+    n_furniture: int
     in_article: bool
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.n_furniture > 0
+
 
 @dataclass(slots=True)
 class Element:
@@ -91,6 +99,7 @@ class _LineReader(HTMLParser):
         self._open_tags, self._open_roles = Counter(), Counter()
         self._pieces, self._n_own, self._n_tags = [], 0, 0
         self._awaited = {"main", "h1"}
+        self._last_title, self._titled = -1, []
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not self._open_roles["unseen"]:
@@ -126,6 +135,23 @@ class _LineReader(HTMLParser):
         self._end_line()
         while self._open:
             self._close(self._open[-1].tag)
+        self._release_wrappers()
+
+    def _release_wrappers(self) -> None:
+        """A container with a title and most of the prose is only layout, whatever it is named.
+
+        A page that declares an article elsewhere is taken at its word.
+        """
+        if not self._titled or any(it.in_article and not it.is_furniture for it in self.lines):
+            return
+        prose = [0, *accumulate(0 if line.is_heading else line.n_own for line in self.lines)]
+        steps = [0] * len(prose)
+        for element in self._titled:
+            if 2 * (prose[element.stop] - prose[element.start]) > prose[-1]:
+                steps[element.start] += 1
+                steps[element.stop] -= 1
+        for line, n_wrappers in zip(self.lines, accumulate(steps)):
+            line.n_furniture -= n_wrappers
 
     def _reconsider_wrappers(self, tag: str) -> None:
         """What holds the page's ``main``, or a form that holds its first title, is only layout."""
@@ -148,6 +174,8 @@ class _LineReader(HTMLParser):
             if element.tag in _CONTAINERS:
                 element.stop = len(self.lines)
                 self.containers.append(element)
+                if element.role == "furniture" and element.start <= self._last_title:
+                    self._titled.append(element)
             if element.tag == tag:
                 break
 
@@ -159,9 +187,11 @@ class _LineReader(HTMLParser):
             is_heading = any(map(self._open_tags.get, HEADINGS))
             # An article's own header holds its title, which belongs to the text.
             in_header = self._open_roles["header"] > 0 and not (in_article and is_heading)
-            is_furniture = in_header or self._open_roles["furniture"] > 0
+            n_furniture = in_header + self._open_roles["furniture"]
+            if self._open_tags["h1"]:
+                self._last_title = len(self.lines)
             self.lines.append(
-                Line(text, self._n_own, self._n_tags, is_heading, is_furniture, in_article)
+                Line(text, self._n_own, self._n_tags, is_heading, n_furniture, in_article)
             )
             self._n_tags = 0
         self._pieces, self._n_own = [], 0
