@@ -2,13 +2,12 @@
 
 Every vector keeps a list of its nearest known neighbours, first filled from the leaves of
 random-projection trees. Each pass joins the graph with itself, so that a vector meets the
-neighbours of its neighbours, and keeps the best. A list that holds nothing but links is doubled, so
-that no vector's links are capped. When a pass finds no new link, brute force audits the recall on a
-sample; if that is too low, more trees are added and the descent goes on. The links are the edges at
-or above the threshold.
+neighbours of its neighbours, and keeps the best. A list that holds nothing but links is doubled.
+When a pass finds no new link, brute force audits the recall on a sample; if that is too low, more
+trees are added and the descent goes on. The links are the edges at or above the threshold.
 
-Identical vectors are one node. Distinct vectors that are all alike have a link per pair, so the
-work on such a group grows with the square of its size; it is spread over all blocks of the group.
+Identical vectors are one node. Where links fill even the longest lists, the graph marks out a
+crowd, in which :mod:`rollcall.llm.crowds` counts all links exactly without listing the pairs.
 """
 
 import math
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import neighbour_lists as lists
 from rollcall.llm.arrays import as_lists
+from rollcall.llm.crowds import count_crowd_links
 from rollcall.llm.steps import is_first_of, store
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.lookups import look_up
@@ -59,9 +59,10 @@ def _count_trees(nodes: DataFrame, threshold: float) -> int:
 class _Descent:
     """The steps on one table of nodes. A graph has the columns of ``neighbour_lists.LISTS``."""
 
-    def __init__(self, nodes: DataFrame, n_neighbours: int, threshold: float):
-        self._nodes = nodes.select("node", "space", "embedding")
-        self._n_neighbours, self._threshold = n_neighbours, threshold
+    def __init__(self, nodes: DataFrame, n_neighbours: int, longest_list: int, threshold: float):
+        self._nodes = nodes.select("node", "space", "embedding", "n_rows")
+        self._n_neighbours, self._longest, self._threshold = n_neighbours, longest_list, threshold
+        self._is_crowded = F.col("n_links") >= longest_list
 
     def from_trees(self, trees: range) -> DataFrame:
         """Offers among the vectors that are next to each other in the order of a tree."""
@@ -75,7 +76,8 @@ class _Descent:
         """Offers of neighbours' neighbours. An enlarged list follows a new sample in each pass."""
         drawn = F.transform("neighbours", lambda it: F.struct(F.hash(it, "node", F.lit(seed)), it))
         guides = F.slice(F.sort_array(drawn), 1, self._n_neighbours)
-        hops = graph.select("node", F.inline(guides)).toDF("node", "lot", "guide")
+        searching = graph.where(~self._is_crowded)
+        hops = searching.select("node", F.inline(guides)).toDF("node", "lot", "guide")
         theirs = graph.select(F.col("node").alias("guide"), F.col("neighbours").alias("theirs"))
         seen = hops.join(theirs, "guide").groupBy("node")
         seen = seen.agg(F.flatten(F.collect_list("theirs")).alias("seen"))
@@ -96,14 +98,35 @@ class _Descent:
         if graph is not None:
             offers = offers.union(graph.mapInArrow(lists.standing_offers, lists.OFFERS))
         work = partial(lists.merge_offers, self._n_neighbours, self._threshold)
-        return store(offers.groupBy("block").applyInArrow(lambda rows: work(rows), lists.LISTS))
-
-    def audit(self, graph: DataFrame, n_probes: int) -> float:
-        """The share of the true links of a sample of nodes that the graph has."""
+        blocks, longest = offers.groupBy("block"), self._longest
+        return store(blocks.applyInArrow(lambda rows: work(rows, longest), lists.LISTS))
+
+    def links(self, graph: DataFrame) -> DataFrame:
+        """Links from ``a`` to ``b``. The ``n_links`` of ``a`` add up to its rows of other nodes."""
+        arcs = graph.select("node", F.inline(F.arrays_zip("neighbours", "cosines")))
+        arcs = arcs.toDF("a", "b", "cosine")
+        weights = self._nodes.select("node", "n_rows").toDF("b", "n_links")
+        listed = look_up(arcs.where(F.col("cosine") >= self._threshold), weights, "b")
+        crowded = graph.where(self._is_crowded).select(F.col("node").alias("b"))
+        if crowded.isEmpty():
+            return store(listed.select("a", "b", "n_links"))
+
+        # A node within twice the angle of a crowded one may link to a partner left off that list.
+        is_near = F.col("cosine") >= 2 * self._threshold**2 - 1
+        ties = look_up(arcs.where(is_near), crowded, "b", "semi").select("a", "b")
+        crowds = store(connected_components(ties).select("node", F.col("component").alias("crowd")))
+        for end in "ab":
+            listed = look_up(listed, crowds.toDF(end, f"crowd_{end}"), end)
+        uncounted = F.when(F.col("crowd_a") == F.col("crowd_b"), 0).otherwise(F.col("n_links"))
+        counted = count_crowd_links(self._nodes.join(crowds, "node"), self._threshold)
+        return store(counted.union(listed.select("a", "b", uncounted)))
+
+    def audit(self, links: DataFrame, n_probes: int) -> float:
+        """The share of the true links of a sample of nodes that has been found."""
         probes = store(self._nodes.orderBy(F.xxhash64("node")).limit(n_probes))
         work = partial(lists.count_links, probes.toArrow(), self._threshold)
         n_true = _count_links(self._nodes.mapInArrow(work, "n_links long"))
-        n_found = _count_links(graph.join(F.broadcast(probes.select("node")), "node"))
+        n_found = _count_links(links.join(F.broadcast(probes.select("node").toDF("a")), "a"))
         return min(n_found / n_true, 1.0) if n_true else 1.0
 
 
@@ -111,9 +134,10 @@ def _count_links(graph: DataFrame) -> int:
     return graph.select(F.sum("n_links")).first()[0] or 0
 
 
-def _links(nodes, threshold, n_neighbours, min_recall, n_probes, max_passes):
-    """The links ``a`` < ``b`` between nodes, and their audited recall."""
-    descent, trees = _Descent(nodes, n_neighbours, threshold), range(_count_trees(nodes, threshold))
+def _settle(
+    descent: _Descent, trees: range, min_recall: float, n_probes: int, max_passes: int
+) -> tuple[DataFrame, float]:
+    """The links between nodes, and their audited recall."""
     graph = descent.merge(descent.from_trees(trees))
     n_links = _count_links(graph)
     for seed in range(max_passes):
@@ -121,9 +145,9 @@ def _links(nodes, threshold, n_neighbours, min_recall, n_probes, max_passes):
         n_before, n_links = n_links, _count_links(graph)
         if n_links > n_before:
             continue
-        if (recall := descent.audit(graph, n_probes)) >= min_recall:
-            linked = F.explode(F.slice("neighbours", 1, F.col("n_links").cast("int")))
-            return graph.select(F.col("node").alias("a"), linked.alias("b")).where("a < b"), recall
+        links = descent.links(graph)
+        if (recall := descent.audit(links, n_probes)) >= min_recall:
+            return links, recall
         trees = range(trees.stop, trees.stop + len(trees))
         graph = descent.merge(descent.from_trees(trees), graph)
     raise RuntimeError(f"the neighbour graph has not settled after {max_passes} passes")
@@ -136,6 +160,7 @@ def find_near_vectors(
     min_recall: float = 0.99,
     n_probes: int = 2048,
     max_passes: int = 50,
+    longest_list: int = lists.LONGEST_LIST,
 ) -> DataFrame:
     """Link the rows whose ``label`` is equal and whose ``embedding`` has a cosine of ``threshold``.
 
@@ -143,6 +168,7 @@ def find_near_vectors(
     sampled vectors have ``min_recall`` of their true links, and fails after ``max_passes``. Each
     row gives ``vec_id``, its ``n_links`` to other rows, the ``component_id`` (the smallest id that
     links reach), whether it is ``kept`` for having that id, and the ``audited_recall``.
+    ``longest_list`` bounds memory, not the result: links beyond it are counted instead of listed.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows link to each
@@ -151,6 +177,8 @@ def find_near_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 < n_neighbours <= longest_list:
+        raise ValueError("n_neighbours must be above 0 and at most longest_list")
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal keys.
     embedding = F.transform("embedding", lambda it: it.cast("double") + 0.0).alias("embedding")
     is_finite = F.forall("embedding", lambda it: F.abs(it) < math.inf)
@@ -163,12 +191,13 @@ def find_near_vectors(
         }
     )
     nodes = store(_nodes(rows))
-    links, recall = _links(nodes, threshold, n_neighbours, min_recall, n_probes, max_passes)
+    descent = _Descent(nodes, n_neighbours, longest_list, threshold)
+    trees = range(_count_trees(nodes, threshold))
+    links, recall = _settle(descent, trees, min_recall, n_probes, max_passes)
 
-    arcs = links.union(links.select("b", "a")).toDF("node", "other")
-    arcs = look_up(arcs, nodes.select(F.col("node").alias("other"), "n_rows"), "other")
-    outside = arcs.groupBy("node").agg(F.sum("n_rows").alias("n_outside"))
-    nodes = nodes.join(outside, "node", "left").join(connected_components(links), "node", "left")
+    outside = links.groupBy("a").agg(F.sum("n_links")).toDF("node", "n_outside")
+    edges = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+    nodes = nodes.join(outside, "node", "left").join(connected_components(edges), "node", "left")
     n_links = F.coalesce("n_outside", F.lit(0)) + F.col("n_rows") - 1
     component = F.coalesce("component", "node").alias("component")
     nodes = store(nodes.select("key", "first_id", component, n_links.alias("n_links")))

@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from rollcall.llm.arrays import as_lists, bounds_of, owners, packed, run_bounds, unpacked, whole
+from rollcall.llm.words import scrambled
 
 BLOCK = 1024
 LEAF = 256
+LONGEST_LIST = 128
 
 OFFERS = "block long, nodes binary, neighbours binary, cosines binary"
 LISTS = "node long, neighbours array<long>, cosines array<double>, n_links long, bar double"
@@ -87,10 +89,13 @@ def standing_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield as_offers(nodes, neighbours, cosines)
 
 
-def merge_offers(n_neighbours: int, threshold: float, offers: pa.Table) -> pa.Table:
+def merge_offers(
+    n_neighbours: int, threshold: float, offers: pa.Table, longest: int = LONGEST_LIST
+) -> pa.Table:
     """Each node's best neighbours. A list that links would fill is doubled until they do not.
 
-    ``bar`` is the cosine that a newcomer has to beat.
+    ``bar`` is the cosine that a newcomer has to beat. A node with more than ``longest`` links
+    keeps that many by lot: the nearest ones would not lead out of a tight part of its crowd.
     """
     nodes, neighbours = (unpacked(offers[it], np.int64)[0] for it in ("nodes", "neighbours"))
     cosines = unpacked(offers["cosines"], np.float64)[0]
@@ -101,6 +106,12 @@ def merge_offers(n_neighbours: int, threshold: float, offers: pa.Table) -> pa.Ta
     bounds = run_bounds(nodes)
     n_links = np.diff(bounds_of(cosines >= threshold)[bounds])
     room = n_neighbours << np.frexp(n_links // n_neighbours)[1].astype(np.int64)
+    is_drawn = (n_links > longest)[owners(bounds)] & (cosines >= threshold)
+    a, b = nodes[is_drawn].view(np.uint64), neighbours[is_drawn].view(np.uint64)
+    by_lot = np.flatnonzero(is_drawn)[np.lexsort((scrambled(scrambled(a + 1) + b), a))]
+    neighbours[is_drawn], cosines[is_drawn] = neighbours[by_lot], cosines[by_lot]
+    n_links, room = np.minimum(n_links, longest), np.minimum(room, longest)
+
     kept = np.arange(len(nodes)) < (bounds[:-1] + room)[owners(bounds)]
     kept_bounds = bounds_of(kept)[bounds]
     worst = cosines[kept][kept_bounds[1:] - 1]
@@ -116,11 +127,11 @@ def merge_offers(n_neighbours: int, threshold: float, offers: pa.Table) -> pa.Ta
 
 
 def count_links(probes: pa.Table, threshold: float, batches) -> Iterator[pa.RecordBatch]:
-    """By brute force, how many links the ``probes`` have to the nodes of each batch."""
+    """By brute force, how many links the ``probes`` have to the rows of other nodes."""
     ours = unit_vectors(probes["embedding"])
     for block in (rows[at : at + BLOCK] for rows in batches for at in range(0, len(rows), BLOCK)):
         theirs = unit_vectors(block["embedding"], ours.shape[1])[:, : ours.shape[1]]
         is_link = ours @ theirs.T >= threshold
         is_link &= probes["space"].to_numpy()[:, None] == block["space"].to_numpy()
         is_link &= probes["node"].to_numpy()[:, None] != block["node"].to_numpy()
-        yield pa.record_batch({"n_links": [np.count_nonzero(is_link)]})
+        yield pa.record_batch({"n_links": [is_link.sum(axis=0) @ block["n_rows"].to_numpy()]})
