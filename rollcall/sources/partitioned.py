@@ -1,6 +1,6 @@
 """Parquet tables whose partitions can be replaced without ever showing a mix of old and new."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,15 +70,15 @@ class PartitionedTable:
         self,
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
-        partitions: Sequence[Partition] = (),
+        n_files: Mapping[Partition, int] | None = None,
     ) -> None:
         """Start the table afresh with ``rows``, unless ``check`` fails on them as written.
 
-        If the rows can be computed a partition at a time, naming all their ``partitions`` spares
-        the sort that one job for all of them needs.
+        If the rows can be computed a partition at a time, giving ``n_files`` for each of their
+        partitions spares the sort that one job for all of them needs.
         """
         self._finish()
-        self.publish(self.draft(self._present(self.path), rows, check, partitions))
+        self.publish(self.draft(self._present(self.path), rows, check, n_files))
 
     def update(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
@@ -93,11 +93,11 @@ class PartitionedTable:
         replaced: Sequence[Partition],
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
-        partitions: Sequence[Partition] = (),
+        n_files: Mapping[Partition, int] | None = None,
     ) -> Draft:
         """Write the rows that are to take the place of the ``replaced`` partitions."""
         with files.draft_beside(self.spark, self.path) as draft:
-            self._write(rows, partitions, self.path + draft)
+            self._write(rows, n_files or {}, self.path + draft)
             if check:
                 check(self._scan(self.path + draft))
         filled = self._present(self.path + draft)
@@ -115,14 +115,14 @@ class PartitionedTable:
             files.write_marker(self.spark, f"{draft}/_PENDING", {})
             self._files.move(draft, self.path)
 
-    def _write(self, rows: DataFrame, partitions: Sequence[Partition], path: str) -> None:
+    def _write(self, rows: DataFrame, n_files: Mapping[Partition, int], path: str) -> None:
         def write_one(value: Partition) -> None:
             own = rows.where(F.col(self.partition) == value).drop(self.partition)
-            own.write.parquet(f"{path}/{self._folder(value)}")
+            own.coalesce(n_files[value]).write.parquet(f"{path}/{self._folder(value)}")
 
         rows = rows.select(*self.schema.names)
-        if 0 < len(partitions) <= _MAX_JOBS:
-            side_by_side(self.spark, *(partial(write_one, value) for value in partitions))
+        if 0 < len(n_files) <= _MAX_JOBS:
+            side_by_side(self.spark, *(partial(write_one, value) for value in n_files))
         else:
             rows.write.partitionBy(self.partition).parquet(path)
 

@@ -65,6 +65,14 @@ def test_a_failed_guard_leaves_the_old_table_and_a_rebuild_replaces_all_years(sp
     assert_rows(stored(), [(3, 2025)] * 2)
 
 
+def test_each_year_gets_files_in_proportion_to_its_ballots(spark, tmp_path):
+    rows = [voting(at, voted_at=later(days=365 * (at % 4 == 0))) for at in range(160)]
+    facts = build_ballot_facts(frame(spark, rows).repartition(4), str(tmp_path))
+    years = sorted(path.split("/")[-2] for path in facts.inputFiles())
+    assert years == ["year=2024"] * 3 + ["year=2025"]
+    assert facts.count() == 320
+
+
 def test_the_input_votings_are_read_once(spark, votings, tmp_path):
     n_read = spark.sparkContext.accumulator(0)
 
