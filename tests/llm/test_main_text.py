@@ -32,7 +32,7 @@ LAYOUTS = {
     f"<div class=sidebar><p>{OTHER}</div></div>",
     "named article": f"{MENU}<article class='post comments-open'>{ARTICLE}</article>"
     f"<div id=comments><p>{OTHER}</div>",
-    "nested wrappers": f"<div class='nav-open'>{MENU}<div class='widget Blog'>{ARTICLE}</div></div>",
+    "nested wrappers": f"<div class=nav-open>{MENU}<div class='widget Blog'>{ARTICLE}</div></div>",
     "long titled comments": f"<article>{ARTICLE}</article><div id=comments><h1>Replies</h1>"
     + f"<p>{OTHER}" * 9,
     "titled masthead": f"<div class=masthead><h1>Site</h1><p>{OTHER}</div><div>{ARTICLE}</div>",
