@@ -3,6 +3,9 @@
 Two vectors within half the threshold's angle of a crowd's centre link by the triangle inequality.
 So this *core* is only counted, at a cost that is linear in its size. The other members, the *rim*,
 are multiplied with the whole crowd a tile at a time, and only sums leave a task.
+
+A vector outside a crowd can link to a member only if it lies within the crowd's radius plus the
+threshold's angle of the centre. These *guests* are multiplied with the whole crowd as well.
 """
 
 import math
@@ -19,9 +22,11 @@ from rollcall.operators.lookups import look_up
 
 TILE = 2048
 
-# Keeps rounding from letting a vector into the core that does not belong there.
+# Keeps rounding from letting a wrong vector into the core, and from turning a guest away.
 _MARGIN = 1e-9
 
+_LINKS = "a long, b long, n_links long"
+
 
 def _directions(embeddings: pa.Array) -> pa.Array:
     lengths, vectors = embeddings.value_lengths().to_numpy(), unit_vectors(embeddings)
@@ -32,13 +37,18 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+def _centred(members: DataFrame) -> DataFrame:
+    """Add each member's ``unit`` vector, and as ``centre`` the sum of those in its crowd."""
     directed = members.withColumn("unit", F.arrow_udf(_directions, "array<double>")("embedding"))
     axes = directed.select("crowd", F.posexplode("unit")).groupBy("crowd", "pos")
     sums = axes.agg(F.sum("col").alias("total")).groupBy("crowd")
     centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre")
+    return look_up(directed, sums.agg(centre), "crowd")
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     bar = (math.sqrt((1 + threshold) / 2) + _MARGIN) * F.sqrt(_dot("centre", "centre"))
-    centred = look_up(directed, sums.agg(centre), "crowd")
+    centred = _centred(members)
     return centred.select(*members.columns, (_dot("unit", "centre") > bar).alias("in_core"))
 
 
@@ -46,7 +56,9 @@ def _meet(threshold: float, rows: pa.Table) -> pa.Table:
     """For the members of two tiles, or of one that meets itself, their links to the other."""
     nodes, n_rows, tiles = (rows[name].to_numpy() for name in ("node", "n_rows", "tile"))
     vectors, found = unit_vectors(rows["embedding"]), []
-    low, high = tiles == tiles.min(), tiles == tiles.max()
+    low, high = tiles <= rows["other"].to_numpy(), tiles >= rows["other"].to_numpy()
+    if not (low.any() and high.any()):
+        return pa.table(dict.fromkeys(("a", "b", "n_links"), nodes[:0]))
     is_link = (vectors[low] @ vectors[high].T >= threshold) & (nodes[low, None] != nodes[high])
     sides = [(low, high, is_link)] if low.all() else [(low, high, is_link), (high, low, is_link.T)]
     for ours, theirs, links in sides:
@@ -56,6 +68,11 @@ def _meet(threshold: float, rows: pa.Table) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _hold(meetings: DataFrame, threshold: float) -> DataFrame:
+    groups = meetings.groupBy("crowd", "meeting")
+    return groups.applyInArrow(lambda rows: _meet(threshold, rows), _LINKS)
+
+
 def count_crowd_links(members: DataFrame, threshold: float, tile_size: int = TILE) -> DataFrame:
     """The links within each ``crowd``, whose ``node`` stands for ``n_rows`` equal ``embedding``s.
 
@@ -80,7 +97,62 @@ def count_crowd_links(members: DataFrame, threshold: float, tile_size: int = TIL
         "crowd", "node", "n_rows", "embedding", tile.alias("tile"), F.explode(others).alias("other")
     )
     meetings = seats.withColumn("meeting", F.sort_array(F.array("tile", "other")))
-    rim = meetings.groupBy("crowd", "meeting").applyInArrow(
-        lambda rows: _meet(threshold, rows), "a long, b long, n_links long"
-    )
-    return rim.union(core)
+    return _hold(meetings, threshold).union(core)
+
+
+def _pair_tiles(
+    left: DataFrame, right: DataFrame, key: str, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, repeated so that any two rows of one ``key`` share exactly one ``meeting``."""
+    n_tiles = F.ceil(F.count("*") / tile_size)
+    sizes = left.groupBy(key).agg(n_tiles.alias("n_left"))
+    sizes = store(sizes.join(right.groupBy(key).agg(n_tiles.alias("n_right")), key))
+
+    def seat(rows: DataFrame, ours: str, theirs: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64("node"), F.col(f"n_{ours}")).alias(ours)
+        others = F.explode(F.sequence(F.lit(0), F.col(f"n_{theirs}") - 1)).alias(theirs)
+        seats = look_up(rows, sizes, key, "inner").select("*", tile, others)
+        return seats.select(*rows.columns, F.array("left", "right")).toDF(*rows.columns, "meeting")
+
+    return seat(left, "left", "right"), seat(right, "right", "left")
+
+
+def _reaches(members: DataFrame, threshold: float) -> DataFrame:
+    """Per crowd, named as ``node``, the ``bar`` for a guest's product with its ``centre``."""
+    crowds = _centred(members).groupBy("space", "crowd", "centre")
+    crowds = crowds.agg(F.min(_dot("unit", "centre")).alias("farthest"))
+    length = F.sqrt(_dot("centre", "centre"))
+    radius = F.acos(F.greatest(F.try_divide("farthest", length) - _MARGIN, F.lit(-1.0)))
+    reach = F.least(radius + math.acos(threshold), F.lit(math.pi))
+    bar = ((F.cos(reach) - _MARGIN) * length).alias("bar")
+    return crowds.select("space", F.col("crowd").alias("node"), "centre", bar)
+
+
+def _invite(nodes: pa.Table, reaches: pa.Table) -> pa.Table:
+    """The guests of some crowds. Of two crowds only the first invites, so that they meet once."""
+    crowds = reaches["node"].to_numpy()
+    if not (len(nodes) and len(reaches)):
+        return pa.table(dict.fromkeys(("crowd", "node"), crowds[:0]))
+    centres = np.stack(reaches["centre"].to_numpy())
+    is_guest = unit_vectors(nodes["embedding"]) @ centres.T >= reaches["bar"].to_numpy()
+    is_guest &= nodes["crowd"].fill_null(np.iinfo(np.int64).max).to_numpy()[:, None] > crowds
+    guests, hosts = np.nonzero(is_guest)
+    return pa.table({"crowd": crowds[hosts], "node": nodes["node"].to_numpy()[guests]})
+
+
+def count_guest_links(nodes: DataFrame, threshold: float, tile_size: int = TILE) -> DataFrame:
+    """The links between each ``crowd`` and all other nodes of its ``space``, from both ends.
+
+    The ``crowd`` of a node that is in none is null. Rows are as in :func:`count_crowd_links`.
+    """
+    members = nodes.where("crowd IS NOT NULL")
+    near, reaches = _pair_tiles(nodes, store(_reaches(members, threshold)), "space", tile_size)
+    both = near.groupBy("space", "meeting").cogroup(reaches.groupBy("space", "meeting"))
+    invited = both.applyInArrow(_invite, "crowd long, node long")
+
+    columns = "crowd", "node", "n_rows", "embedding"
+    guests = store(invited.join(nodes.drop("crowd"), "node").select(*columns))
+    hosts, guests = _pair_tiles(members.select(*columns), guests, "crowd", tile_size)
+    hosts = hosts.withColumns({"tile": F.lit(0), "other": F.lit(1)})
+    guests = guests.withColumns({"tile": F.lit(1), "other": F.lit(0)})
+    return _hold(hosts.union(guests), threshold)

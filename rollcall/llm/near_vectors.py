@@ -7,7 +7,8 @@ When a pass finds no new link, brute force audits the recall on a sample; if tha
 trees are added and the descent goes on. The links are the edges at or above the threshold.
 
 Identical vectors are one node. Where links fill even the longest lists, the graph marks out a
-crowd, in which :mod:`rollcall.llm.crowds` counts all links exactly without listing the pairs.
+crowd. :mod:`rollcall.llm.crowds` counts all links of its members exactly, to each other and to any
+other node, without listing the pairs. So a node with a full list need not search on.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import neighbour_lists as lists
 from rollcall.llm.arrays import as_lists
-from rollcall.llm.crowds import count_crowd_links
+from rollcall.llm.crowds import count_crowd_links, count_guest_links
 from rollcall.llm.steps import is_first_of, store
 from rollcall.operators.graphs import connected_components
 from rollcall.operators.lookups import look_up
@@ -117,8 +118,10 @@ class _Descent:
         crowds = store(connected_components(ties).select("node", F.col("component").alias("crowd")))
         for end in "ab":
             listed = look_up(listed, crowds.toDF(end, f"crowd_{end}"), end)
-        uncounted = F.when(F.col("crowd_a") == F.col("crowd_b"), 0).otherwise(F.col("n_links"))
-        counted = count_crowd_links(self._nodes.join(crowds, "node"), self._threshold)
+        uncounted = F.when(F.isnull("crowd_a") & F.isnull("crowd_b"), F.col("n_links")).otherwise(0)
+        placed = store(self._nodes.join(crowds, "node", "left"))
+        counted = count_crowd_links(placed.where("crowd IS NOT NULL"), self._threshold)
+        counted = counted.union(count_guest_links(placed, self._threshold))
         return store(counted.union(listed.select("a", "b", uncounted)))
 
     def audit(self, links: DataFrame, n_probes: int) -> float:

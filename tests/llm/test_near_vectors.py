@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rollcall.llm import near_vectors, neighbour_lists
-from rollcall.llm.crowds import count_crowd_links
+from rollcall.llm.crowds import count_crowd_links, count_guest_links
 from rollcall.llm.near_vectors import find_near_vectors
 from tests.llm.corpus import components, table, tuples, with_clashing_columns
 
@@ -80,6 +80,23 @@ def test_short_lists_lose_no_link_of_a_crowd(spark):
     assert tuples(found) == tuples((*row, 1.0) for row in brute_force(points, labels))
 
 
+def on_an_arc(groups, seed):
+    """Per (angle, size), that many near copies of the point at that angle on one great circle."""
+    angles = np.repeat(*zip(*groups))
+    points = 0.001 * np.random.default_rng(seed).normal(size=(len(angles), 16))
+    points[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    return points
+
+
+def test_a_single_link_joins_two_crowds(spark):
+    points = on_an_arc([(0, 1200), (0.16, 1), (0.35, 1), (0.51, 1200)], seed=5)
+    labels = np.zeros(len(points), int)
+    found, expected = search(spark, points, labels), brute_force(points, labels)
+    totals = found.selectExpr("sum(n_links)", "count_if(kept)").first()
+    assert tuple(totals) == (2 * 1201 * 1200 + 2, 1)
+    assert tuples(found) == tuples((*row, 1.0) for row in expected)
+
+
 def crowd_links(spark, points, n_rows, tile_size):
     rows = ((0, *row) for row in zip(range(len(points)), points.tolist(), n_rows.tolist()))
     members = table(spark, rows, "crowd long, node long, embedding array<double>, n_rows long")
@@ -97,6 +114,23 @@ def test_the_tiles_of_a_crowd_count_each_link_once(spark):
     assert np.bincount(a, n_links, 400).tolist() == (is_link @ n_rows - n_rows).tolist()
 
 
+def test_guests_count_each_link_out_of_a_crowd_once(spark):
+    random = np.random.default_rng(6)
+    angles, spaces = random.uniform(0, 1.5, 90), random.integers(0, 2, 90)
+    points, n_rows = np.column_stack([np.cos(angles), np.sin(angles)]), random.integers(1, 4, 90)
+    crowds = np.where(random.random(90) < 0.3, -1, (angles // 0.3).astype(int) + 10 * spaces)
+    names = [None if it < 0 else it for it in crowds.tolist()]
+    rows = zip(spaces.tolist(), names, range(90), points.tolist(), n_rows.tolist())
+    schema = "space long, crowd long, node long, embedding array<double>, n_rows long"
+    # Tiles this small are often empty.
+    links = count_guest_links(table(spark, rows, schema), 0.98, tile_size=2).toArrow()
+    a, b, n_links = (column.to_numpy() for column in links.columns)
+    is_link = (points @ points.T >= 0.98) & (spaces[:, None] == spaces)
+    is_link &= crowds[:, None] != crowds
+    assert is_link[a, b].all()
+    assert np.bincount(a, n_links, 90).tolist() == (is_link @ n_rows).tolist()
+
+
 def test_a_tight_crowd_costs_one_row_per_member(spark):
     points = 1 + 0.01 * np.random.default_rng(4).normal(size=(20_000, 8))
     a, _, n_links = crowd_links(spark, points, np.ones(20_000, int), tile_size=50)
