@@ -2,7 +2,7 @@
 
 Two vectors within half the threshold's angle of a crowd's centre link by the triangle inequality.
 So this *core* is only counted, at a cost that is linear in its size. The other members, the *rim*,
-are multiplied with the whole crowd a tile at a time, and only sums leave a task.
+are multiplied with the whole crowd a tile at a time. Only sums and a spanning forest leave a task.
 
 A vector outside a crowd can link to a member only if it lies within the crowd's radius plus the
 threshold's angle of the centre. These *guests* are multiplied with the whole crowd as well.
@@ -52,20 +52,35 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     return centred.select(*members.columns, (_dot("unit", "centre") > bar).alias("in_core"))
 
 
+def _spanning_partners(is_link: np.ndarray) -> np.ndarray:
+    """A partner for each linked node, such that these pairs connect all that the links connect.
+
+    It is the node's parent in a breadth-first forest, or for a root its first partner.
+    """
+    partners, is_unseen = is_link.argmax(axis=1), is_link.any(axis=1)
+    while is_unseen.any():
+        level = is_unseen.argmax(keepdims=True)
+        while len(level):
+            is_unseen[level] = False
+            reached = is_link[level] & is_unseen
+            children = np.flatnonzero(reached.any(axis=0))
+            partners[children] = level[reached[:, children].argmax(axis=0)]
+            level = children
+    return partners
+
+
 def _meet(threshold: float, rows: pa.Table) -> pa.Table:
     """For the members of two tiles, or of one that meets itself, their links to the other."""
-    nodes, n_rows, tiles = (rows[name].to_numpy() for name in ("node", "n_rows", "tile"))
-    vectors, found = unit_vectors(rows["embedding"]), []
-    low, high = tiles <= rows["other"].to_numpy(), tiles >= rows["other"].to_numpy()
-    if not (low.any() and high.any()):
-        return pa.table(dict.fromkeys(("a", "b", "n_links"), nodes[:0]))
-    is_link = (vectors[low] @ vectors[high].T >= threshold) & (nodes[low, None] != nodes[high])
-    sides = [(low, high, is_link)] if low.all() else [(low, high, is_link), (high, low, is_link.T)]
-    for ours, theirs, links in sides:
-        partners, n_links = nodes[theirs][links.argmax(axis=1)], links @ n_rows[theirs]
-        counted = pa.table({"a": nodes[ours], "b": partners, "n_links": n_links})
-        found.append(counted.filter(n_links > 0))
-    return pa.concat_tables(found)
+    rows = rows.sort_by("tile")
+    nodes, n_rows, tile, other = (rows[it].to_numpy() for it in ("node", "n_rows", "tile", "other"))
+    low, high = slice(np.sum(tile <= other)), slice(np.sum(tile < other), None)
+    vectors, is_link = unit_vectors(rows["embedding"]), np.zeros((len(rows), len(rows)), bool)
+    is_link[low, high] = vectors[low] @ vectors[high].T >= threshold
+    is_link[high, low] |= is_link[low, high].T
+    np.fill_diagonal(is_link, False)
+    n_links = np.einsum("ij,j->i", is_link, n_rows)
+    counted = pa.table({"a": nodes, "b": nodes[_spanning_partners(is_link)], "n_links": n_links})
+    return counted.filter(n_links > 0)
 
 
 def _hold(meetings: DataFrame, threshold: float) -> DataFrame:
@@ -77,7 +92,8 @@ def count_crowd_links(members: DataFrame, threshold: float, tile_size: int = TIL
     """The links within each ``crowd``, whose ``node`` stands for ``n_rows`` equal ``embedding``s.
 
     The ``n_links`` of a node ``a`` add up to the rows of other members that it links to. Each row
-    names one such member as ``b``; the first node of a core names itself.
+    names one such member as ``b``, and these pairs have the same components as all the links. The
+    first node of a core names itself.
     """
     members, in_core = store(_with_core(members, threshold)), F.col("in_core")
     sizes = members.groupBy("crowd").agg(
