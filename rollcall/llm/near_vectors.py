@@ -125,12 +125,22 @@ class _Descent:
         return store(counted.union(listed.select("a", "b", uncounted)))
 
     def audit(self, links: DataFrame, n_probes: int) -> float:
-        """The share of the true links of a sample of nodes that has been found."""
+        """The share of the true links of a sample of nodes that has been found.
+
+        Nodes with enough links to fill a list are judged apart from the others, so that a large
+        group cannot hide losses in small ones. Each kind has a mean share per node and a share of
+        all its links; the lowest of these is given.
+        """
         probes = store(self._nodes.orderBy(F.xxhash64("node")).limit(n_probes))
         work = partial(lists.count_links, probes.toArrow(), self._threshold)
-        n_true = _count_links(self._nodes.mapInArrow(work, "n_links long"))
-        n_found = _count_links(links.join(F.broadcast(probes.select("node").toDF("a")), "a"))
-        return min(n_found / n_true, 1.0) if n_true else 1.0
+        true = self._nodes.mapInArrow(work, "a long, n_true long")
+        found = links.join(F.broadcast(probes.select("node").toDF("a")), "a")
+        both = true.unionByName(found.select("a", "n_links"), allowMissingColumns=True).fillna(0)
+        counts = both.groupBy("a").sum("n_true", "n_links").toDF("a", "n_true", "n_found")
+        n_true, n_found = F.col("n_true"), F.least("n_found", "n_true")
+        kinds = counts.where(n_true > 0).groupBy(n_true >= self._longest)
+        shares = kinds.agg(F.least(F.avg(n_found / n_true), F.sum(n_found) / F.sum(n_true)))
+        return min((share for _, share in shares.collect()), default=1.0)
 
 
 def _count_links(graph: DataFrame) -> int:
@@ -168,9 +178,10 @@ def find_near_vectors(
     """Link the rows whose ``label`` is equal and whose ``embedding`` has a cosine of ``threshold``.
 
     Cosines are exact in double precision, so no link is false. The search ends when ``n_probes``
-    sampled vectors have ``min_recall`` of their true links, and fails after ``max_passes``. Each
-    row gives ``vec_id``, its ``n_links`` to other rows, the ``component_id`` (the smallest id that
-    links reach), whether it is ``kept`` for having that id, and the ``audited_recall``.
+    sampled vectors have ``min_recall`` of their true links, in large and in small groups alike,
+    and fails after ``max_passes``. Each row gives ``vec_id``, its ``n_links`` to other rows, the
+    ``component_id`` (the smallest id that links reach), whether it is ``kept`` for having that id,
+    and the ``audited_recall``.
     ``longest_list`` bounds memory, not the result: links beyond it are counted instead of listed.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null

@@ -127,11 +127,12 @@ def merge_offers(
 
 
 def count_links(probes: pa.Table, threshold: float, batches) -> Iterator[pa.RecordBatch]:
-    """By brute force, how many links the ``probes`` have to the rows of other nodes."""
-    ours = unit_vectors(probes["embedding"])
+    """By brute force, how many links each of the ``probes`` has to the rows of other nodes."""
+    ours, n_true = unit_vectors(probes["embedding"]), np.zeros(len(probes), np.int64)
     for block in (rows[at : at + BLOCK] for rows in batches for at in range(0, len(rows), BLOCK)):
         theirs = unit_vectors(block["embedding"], ours.shape[1])[:, : ours.shape[1]]
         is_link = ours @ theirs.T >= threshold
         is_link &= probes["space"].to_numpy()[:, None] == block["space"].to_numpy()
         is_link &= probes["node"].to_numpy()[:, None] != block["node"].to_numpy()
-        yield pa.record_batch({"n_links": [is_link.sum(axis=0) @ block["n_rows"].to_numpy()]})
+        n_true += np.einsum("ij,j->i", is_link, block["n_rows"].to_numpy())
+    yield pa.record_batch({"a": probes["node"].to_numpy(), "n_true": n_true}).filter(n_true > 0)

@@ -97,6 +97,18 @@ def test_a_single_link_joins_two_crowds(spark):
     assert tuples(found) == tuples((*row, 1.0) for row in expected)
 
 
+@pytest.mark.parametrize("longest_list, recall", [(128, 0.5), (512, 0.975)])
+def test_a_large_group_does_not_hide_missing_pairs_from_the_audit(spark, longest_list, recall):
+    # All links of a group of 380 are found, but those of only five pairs out of ten.
+    points = on_an_arc([(0, 380), *((0.5 * at, 2) for at in range(1, 11))], seed=8)
+    rows = [(node, 0, point, 1) for node, point in enumerate(points.tolist())]
+    nodes = table(spark, rows, "node long, space long, embedding array<double>, n_rows long")
+    found = [(a, a ^ 1, 379 if a < 380 else 1) for a in range(390)]
+    links = table(spark, found, "a long, b long, n_links long")
+    descent = near_vectors._Descent(nodes, 8, longest_list, 0.98)
+    assert descent.audit(links, n_probes=400) == pytest.approx(recall)
+
+
 def crowd_links(spark, points, n_rows, tile_size):
     rows = ((0, *row) for row in zip(range(len(points)), points.tolist(), n_rows.tolist()))
     members = table(spark, rows, "crowd long, node long, embedding array<double>, n_rows long")
