@@ -1,11 +1,14 @@
 """Folders and small marker files, on whichever file system Spark reads the tables from."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,11 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
 
+def task_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Inside a task, the file system and path of a full local, HDFS, S3, GCS or Azure address."""
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="/:@"))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     files = FileSystem(spark, path)
     return files.system, files.location(path)
