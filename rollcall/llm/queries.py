@@ -9,17 +9,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import languages, mixing, quality, warc
+from rollcall.llm import languages, mixing, quality, warc, whitening
+from rollcall.llm.alignment import align_tokenizers
 from rollcall.llm.exact_copies import find_exact_copies
 from rollcall.llm.main_text import extract_main_text
 from rollcall.llm.near_copies import find_near_copies
 from rollcall.llm.near_vectors import find_near_vectors
 from rollcall.llm.packing import pack_documents
+from rollcall.llm.spelling import ByteLevelTokenizer, PieceTokenizer
+from rollcall.llm.steps import store
 from rollcall.llm.substrings import remove_repeats
+from rollcall.llm.suffixes import remove_repeated_bytes
 from rollcall.llm.tokens import WordEncoder
+from rollcall.operators.lookups import look_up
 from rollcall.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
@@ -146,3 +153,97 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, quality_model(spark, docs, data_dir)).select(
         "doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level tokens line up with its pieces, and how usual that is."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    index = align_tokenizers(
+        read(spark, data_dir, "documents"),
+        ByteLevelTokenizer(os.path.join(folder, BYTE_TOKENIZER)),
+        PieceTokenizer(os.path.join(folder, PIECE_TOKENIZER)),
+        keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return index.scores().select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def _deviation(points: DataFrame, n_points: int) -> Column:
+    """A point's squared distance from the mean, times ``n_points`` squared; null beyond 64 bits."""
+    axes = points.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.array(*(F.lit(total).cast("long") for _, total in sorted(axes.collect())))
+    offsets = F.zip_with(
+        "point",
+        sums.cast("array<long>"),
+        lambda it, total: F.try_subtract(F.try_multiply(F.zeroifnull(it), F.lit(n_points)), total),
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(offsets, zero, lambda total, it: F.try_add(total, F.try_multiply(it, it)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per finite vector, its first four whitened components, and how well whitening has worked.
+
+    Vectors are rounded down to points on a grid of 256 steps per unit, and each distinct point
+    counts once in the fit, so that copies do not bend it. A component along which the points do
+    not vary gives no rows.
+    """
+    vectors = read(spark, data_dir, "embeddings").where(whitening.is_finite("embedding"))
+    point = F.transform("embedding", lambda it: F.floor(it.cast("double") * 256)).alias("point")
+    rows = vectors.select("vec_id", point)
+    points = store(rows.select("point").distinct())
+    model = whitening.fit_whitening(points, "point", n_components=4)
+    deviation = _deviation(points, model.n_vectors)
+    points = store(whitening.whiten(points, model, "point").withColumn("deviation", deviation))
+
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    placed = look_up(rows, points, "point").select("vec_id", "deviation", F.posexplode("whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(whitening.identity_error(points)).alias("identity_error"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its bytes in 100-byte strings seen earlier, and a digest of the others."""
+    return remove_repeated_bytes(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+REPEATED_BYTES_SQL = """
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes
+    FROM documents),
+bytes AS (SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, byte, string_agg(byte, '') OVER ahead AS passage
+    FROM bytes
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING)),
+repeats AS (
+    SELECT doc_id, place, byte,
+        length(passage) = 200
+            AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows),
+marked AS (
+    SELECT doc_id, place, byte,
+        bool_or(is_repeat) OVER (in_order ROWS 99 PRECEDING) AS is_removed,
+        bool_or(is_repeat) OVER (in_order ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS goes_on
+    FROM repeats
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(byte) AS n_bytes, count(byte) FILTER (is_removed) AS n_removed,
+    count(byte) FILTER (is_removed AND goes_on IS NOT TRUE) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT is_removed), '')))
+        AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
