@@ -38,6 +38,10 @@ class FileSystem:
         if not self.system.rename(self.location(source), self.location(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the running program has made itself, with all that is in it."""
+        self.system.delete(self.location(folder), True)
+
 
 def task_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
     """Inside a task, the file system and path of a full local, HDFS, S3, GCS or Azure address."""
@@ -60,13 +64,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_new_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder, or accept an empty one, and return its full address."""
     files = FileSystem(spark, folder)
     files.make_folder(folder)
     if files.names_in(folder):
         raise FileExistsError(f"{folder} is not empty")
-    return files.system.makeQualified(files.location(folder)).toString()
+    return address(spark, folder)
 
 
 @contextmanager
@@ -76,8 +86,7 @@ def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
     try:
         yield suffix
     except Exception:
-        system, draft = _locate(spark, path + suffix)
-        system.delete(draft, True)
+        FileSystem(spark, path).remove(path + suffix)
         raise
 
 

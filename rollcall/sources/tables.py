@@ -1,4 +1,8 @@
-"""Tables as Parquet, JSON lines or CSV. Every format reads back exactly what was written."""
+"""Tables as Parquet, JSON lines or CSV. Every format reads back exactly what was written.
+
+JSON lines and CSV are for other tools, which would take a half-written folder for a small table. So
+those are published whole.
+"""
 
 import uuid
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rollcall import schemas
+from rollcall.sources.publishing import published, publishing
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
@@ -48,12 +53,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Files with one JSON record per line. A line that does not fit fails the read."""
-    return spark.read.schema(schema).options(**_JSON, mode="FAILFAST").json(path)
+    return spark.read.schema(schema).options(**_JSON, mode="FAILFAST").json(published(spark, path))
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of JSON lines, null fields included, and return it as read back."""
-    rows.write.mode("overwrite").options(**_JSON).json(path)
+    """Replace a folder by JSON lines, null fields included, and return it as read back."""
+    with publishing(rows.sparkSession, path) as draft:
+        rows.write.mode("append").options(**_JSON).json(draft)
     return read_json_lines(rows.sparkSession, path, rows.schema)
 
 
@@ -69,15 +75,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
     # Spark reads a quoted empty cell as null unless null is given a spelling that no cell has.
     rows = spark.read.schema(cells).options(**_CSV, nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    return rows.csv(path).withColumns(
+    return rows.csv(published(spark, path)).withColumns(
         {name: F.from_json(name, schema[name].dataType, _JSON) for name in nested}
     )
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of CSV files, lists as JSON text, and return it as read back."""
+    """Replace a folder by CSV files, lists as JSON text, and return it as read back."""
     cells = rows.withColumns(
         {name: F.to_json(name, _JSON) for name in _nested_columns(rows.schema)}
     )
-    cells.write.mode("overwrite").options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+    with publishing(rows.sparkSession, path) as draft:
+        cells.write.mode("append").options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(draft)
     return read_csv(rows.sparkSession, path, rows.schema)
