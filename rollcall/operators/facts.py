@@ -1,6 +1,6 @@
 """The wide table: one row per ballot with its voting, member, election result and print."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,19 @@ def ballot_facts(
     votings: DataFrame,
     members: MemberJoin | None = None,
     print_lookup: DataFrame | None = None,
-    extra: Sequence[str] = (),
+    partition: str | None = None,
 ) -> DataFrame:
-    """Flat ballots followed by the lookups' and the ``extra`` columns, with null for empty texts.
+    """Flat ballots followed by the lookups' columns, with null for empty texts.
 
     Prints are joined per voting and the lists are exploded after the last shuffle. So the wide
-    rows are never moved, and reach the writer in runs of one voting that compress well.
+    rows are never moved, and reach the writer in runs of one voting that compress well. The
+    votings' column ``partition`` comes last, and each task fills one partition after the other.
     """
+    extra = []
     if print_lookup is not None:
-        votings = look_up(votings, print_lookup.drop("n_rows"), VOTE_KEY)
-        extra = [*schemas.PRINT.names, *extra]
+        votings, extra = look_up(votings, print_lookup.drop("n_rows"), VOTE_KEY), schemas.PRINT.names
+    if partition:
+        votings, extra = votings.sortWithinPartitions(partition, "voting_id"), [*extra, partition]
     flatten = members.flatten if members else flatten_ballots
     return blanks_to_null(flatten(blanks_to_null(votings), extra), schemas.BALLOT.names)
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULTS = {
     # Adaptive execution sizes the shuffles and splits hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
@@ -11,15 +13,22 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can be a whole page or file, so the usual 4,096 at a time could fill an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # With one open file at a time, Spark would sort the wide rows of ballots by their partition.
+    OPEN_FILES_PER_TASK: "16",
 }
 
 
+def apply_default(spark: SparkSession, key: str) -> None:
+    """Give a setting its value from ``DEFAULTS`` for the rest of the session, unless it has one."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, DEFAULTS[key])
+
+
 def get_session(name: str = "rollcall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Whatever the cluster or ``settings`` say beats the defaults."""
     # Without this, a stream that runs for long would fill the shared folder with checkpoints.
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
     spark = builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key in DEFAULTS:
+        apply_default(spark, key)
     return spark

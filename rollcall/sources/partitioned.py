@@ -1,7 +1,7 @@
 """Parquet tables whose partitions can be replaced without ever showing a mix of old and new."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from rollcall import schemas
 from rollcall.sources import files
+from rollcall.sources.retention import retention_of
 from rollcall.sources.tables import empty_table
-from rollcall.workspace import side_by_side
 
 IDS_PER_BUCKET_SETTING = "spark.rollcall.idsPerBucket"
 _DEFAULT_IDS_PER_BUCKET = 2_048
@@ -18,9 +18,6 @@ _DEFAULT_IDS_PER_BUCKET = 2_048
 # Keys that are not numbers have no ranges, and are dealt out to this many buckets.
 _HASHED_BUCKETS = 64
 
-# The most partitions that are written by a job each.
-_MAX_JOBS = 16
-
 Partition = int | str
 
 # A written but unpublished update: its folder's suffix, and the partitions it fills and empties.
@@ -34,7 +31,7 @@ class PartitionedTable:
     draft, and only after that are its folders moved in. While the marker stands, :meth:`read` takes
     them from wherever they are, and the next update finishes the moves. A stop at any moment
     therefore leaves the old table or the new one. Replaced folders are kept, per update, under
-    ``<path>.history``. There must be one writer at a time.
+    ``<path>.history``; see :mod:`rollcall.sources.retention`. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str) -> None:
@@ -66,19 +63,10 @@ class PartitionedTable:
         """The partitions that ``rows`` name: at most the periods or buckets there are."""
         return sorted(row[0] for row in rows.select(self.partition).dropna().distinct().collect())
 
-    def load(
-        self,
-        rows: DataFrame,
-        check: Callable[[DataFrame], None] | None = None,
-        n_files: Mapping[Partition, int] | None = None,
-    ) -> None:
-        """Start the table afresh with ``rows``, unless ``check`` fails on them as written.
-
-        If the rows can be computed a partition at a time, giving ``n_files`` for each of their
-        partitions spares the sort that one job for all of them needs.
-        """
+    def load(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Start the table afresh with ``rows``, unless ``check`` fails on them as written."""
         self._finish()
-        self.publish(self.draft(self._present(self.path), rows, check, n_files))
+        self.publish(self.draft(self._present(self.path), rows, check))
 
     def update(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
@@ -93,11 +81,11 @@ class PartitionedTable:
         replaced: Sequence[Partition],
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
-        n_files: Mapping[Partition, int] | None = None,
     ) -> Draft:
         """Write the rows that are to take the place of the ``replaced`` partitions."""
+        writer = rows.select(*self.schema.names).write.partitionBy(self.partition)
         with files.draft_beside(self.spark, self.path) as draft:
-            self._write(rows, n_files or {}, self.path + draft)
+            writer.parquet(self.path + draft)
             if check:
                 check(self._scan(self.path + draft))
         filled = self._present(self.path + draft)
@@ -114,17 +102,11 @@ class PartitionedTable:
         else:
             files.write_marker(self.spark, f"{draft}/_PENDING", {})
             self._files.move(draft, self.path)
+        filled, emptied = (map(self._folder, pending[kind]) for kind in ("filled", "emptied"))
+        retention_of(self.path).note_update(self.spark, self._history(pending), filled, emptied)
 
-    def _write(self, rows: DataFrame, n_files: Mapping[Partition, int], path: str) -> None:
-        def write_one(value: Partition) -> None:
-            own = rows.where(F.col(self.partition) == value).drop(self.partition)
-            own.coalesce(n_files[value]).write.parquet(f"{path}/{self._folder(value)}")
-
-        rows = rows.select(*self.schema.names)
-        if 0 < len(n_files) <= _MAX_JOBS:
-            side_by_side(self.spark, *(partial(write_one, value) for value in n_files))
-        else:
-            rows.write.partitionBy(self.partition).parquet(path)
+    def _history(self, pending: Draft) -> str:
+        return f"{self.path}.history/{pending['draft'].lstrip('.')}"
 
     def _finish(self) -> None:
         if not (pending := files.read_marker(self.spark, self._marker)):
@@ -138,7 +120,7 @@ class PartitionedTable:
                 self._files.move(f"{draft}/{folder}", f"{self.path}/{folder}")
         files.write_marker(self.spark, self._marker, {})
         self._files.make_folder(f"{self.path}.history")
-        self._files.move(draft, f"{self.path}.history/{pending['draft'].lstrip('.')}")
+        self._files.move(draft, self._history(pending))
 
     def _outdated(self, draft: str, filled: list[str], emptied: list[str]) -> list[str]:
         """The partitions of a pending update that the table does not have in their new state."""

@@ -1,18 +1,24 @@
 """The wide table, the report, and the stages that lead to it."""
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollcall import schemas
 from rollcall.analytics.report import STATISTIC_KEYS, YEARLY
+from rollcall.operators.ballots import n_ballots
 from rollcall.operators.lookups import ValidationError
 from rollcall.operators.rosters import nest_members
 from rollcall.plans import stages
 from rollcall.plans.combine import build_ballot_facts
 from rollcall.plans.report import build_report
+from rollcall.queries.inputs import Data
+from rollcall.session import OPEN_FILES_PER_TASK
 from rollcall.sources.archive import Archive
 from tests.comparing import assert_rows
 from tests.samples import ballot, fetch, frame, later, member, voting, voting_page, voting_print
@@ -65,25 +71,41 @@ def test_a_failed_guard_leaves_the_old_table_and_a_rebuild_replaces_all_years(sp
     assert_rows(stored(), [(3, 2025)] * 2)
 
 
-def test_each_year_gets_files_in_proportion_to_its_ballots(spark, tmp_path):
-    rows = [voting(at, voted_at=later(days=365 * (at % 4 == 0))) for at in range(160)]
-    facts = build_ballot_facts(frame(spark, rows).repartition(4), str(tmp_path))
-    years = sorted(path.split("/")[-2] for path in facts.inputFiles())
-    assert years == ["year=2024"] * 3 + ["year=2025"]
-    assert facts.count() == 320
-
-
-def test_the_input_votings_are_read_once(spark, votings, tmp_path):
-    n_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(len(batch))
-            yield batch
-
-    facts = build_ballot_facts(votings.mapInArrow(counted, votings.schema), str(tmp_path))
-    assert facts.count() == 4
-    assert n_read.value == votings.count()
+@pytest.mark.parametrize("n_years", [2, 20])
+def test_each_task_writes_one_ordered_file_per_year(spark, tmp_path, n_years):
+    rows = [voting(at, voted_at=later(days=365 * (at % n_years))) for at in range(800)]
+    votings = frame(spark, rows).repartition(2, "voting_id")
+    assert build_ballot_facts(votings, str(tmp_path)).count() == 1600
+    for year in range(n_years):
+        files = tmp_path.glob(f"ballot_facts/year={2024 + year}/*.parquet")
+        first, second = (pq.read_table(it)["voting_id"].to_pylist() for it in files)
+        assert first == sorted(first) and second == sorted(second)
+        assert sorted(first + second) == sorted([*range(year, 800, n_years)] * 2)
+
+
+def test_one_job_writes_the_table_and_never_moves_a_wide_row(
+    spark, small_data_dir, tmp_path, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        if "/ballot_facts" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    data = Data(plain := spark.newSession(), small_data_dir)
+    build_ballot_facts(data.votings(), str(tmp_path), data.members(), None, data["voting_prints"])
+    [plan] = plans
+    assert not re.search(r"InMemoryTable|Coalesce \d", plan)
+    assert not re.search("Sort|Exchange", plan[: plan.index("Generate")])
+    assert int(plain.conf.get(OPEN_FILES_PER_TASK)) > 1
+
+
+def test_the_ballots_are_counted_from_their_codes_alone(spark, small_data_dir, capsys):
+    Data(spark, small_data_dir).votings().select(n_ballots()).explain("formatted")
+    [read] = re.findall("ReadSchema: .*", capsys.readouterr().out)
+    assert re.findall(r"[<,](\w+):", read) == ["voting_id", "scraped_at", "ballots", "vote_code"]
 
 
 def test_elections_need_members(spark, votings, tmp_path):

@@ -14,10 +14,12 @@ from rollcall.operators.rosters import nest_members
 from rollcall.plans import transfer
 from rollcall.sources import exports, files
 from rollcall.sources.partitioned import IDS_PER_BUCKET_SETTING, BucketedTable, PartitionedTable
+from rollcall.sources.retention import KEPT_UPDATES_SETTING, retention_of
 from rollcall.sources.sheets import read_sheets
 from rollcall.sources.tables import write_csv, write_json_lines
 from tests.comparing import assert_rows, assert_same_table
 from tests.samples import frame, later, member, voting, voting_print, write_folder
+from tests.stops import stopped_after
 
 TEXTS = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\r\nb", "\r", "\n", "#😀", "null"]
 
@@ -117,7 +119,7 @@ def test_malformed_bodies_give_the_same_rows_from_a_table_and_from_a_folder(spar
     ]
     table = f"{write_folder(tmp_path, export_files=rows)}/export_files.parquet"
     exports.unpack_exports(exports.read_exports(spark, table, "voting"), f"{tmp_path}/folder")
-    assert len(list(tmp_path.glob("folder/bodies/*.json"))) == len(bodies)
+    assert len(list(tmp_path.glob("folder/*.json"))) == len(rows)
 
     votings = transfer.import_votings(spark, f"{tmp_path}/folder", f"{tmp_path}/out")
     from_table = transfer.import_votings(spark, table, str(tmp_path))
@@ -187,17 +189,20 @@ class TestPartitionedTable:
         assert_rows(spark.read.parquet(table.path), self.NEW)
         assert list(tmp_path.glob("t/bucket=1/*")) == untouched
 
-    @pytest.mark.parametrize("n_moves", range(4))
-    def test_a_stop_while_publishing_leaves_no_mix(self, spark, table, monkeypatch, n_moves):
-        move, allowed = files.FileSystem.move, iter(range(n_moves))
-
-        def move_or_stop(*arguments):
-            if next(allowed, None) is None:
-                raise InterruptedError
-            move(*arguments)
+    @pytest.mark.parametrize("n_kept, values", [(None, "b c 0 1 2"), ("1", "b c 2"), ("0", "b c")])
+    def test_history_expires_but_never_an_earlier_run(self, spark, table, configure, n_kept, values):
+        retention_of.cache_clear()
+        configure({KEPT_UPDATES_SETTING: n_kept} if n_kept else {})
+        for value in "0123":
+            table.update([2, 3], lambda _: frame(spark, [{"value": value, "bucket": 2}], table.schema))
+        history = spark.read.schema("value string").parquet(f"{table.path}.history/*/_replaced/*")
+        assert_rows(history, [(it,) for it in values.split()])
+        assert len(os.listdir(f"{table.path}.history")) == len(values.split()) - 1
+        assert_rows(table.read(), [("a", 1), ("3", 2)])
 
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(files.FileSystem, "move", move_or_stop)
+    @pytest.mark.parametrize("n_moves", range(4))
+    def test_a_stop_while_publishing_leaves_no_mix(self, spark, table, n_moves):
+        with stopped_after(n_moves):
             self.change(table)
         assert_rows(table.read(), self.NEW)
         assert_rows(table.read([2, 3]), self.NEW[1:])
