@@ -1,16 +1,21 @@
 """Queries on what a crawl has brought and what it still has to fetch."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import crawl
 from rollcall.operators import frontier
 from rollcall.operators.prints import voting_keys
+from rollcall.plans import compact
 from rollcall.queries.inputs import Data
 from rollcall.queries.pages import link_votings_to_prints
 from rollcall.queries.shared_sql import COUNTED_BALLOTS, CURRENT_VOTINGS, IS_USABLE, SITE
 from rollcall.sources.tables import write_table
 from rollcall.workspace import new_folder
 
+RECENT_FROM = datetime(2025, 1, 1)
+
 
 def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table: every requested page that yields no record, and why."""
@@ -23,12 +28,16 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.crawl_health(Data(spark, data_dir).crawl())
 
 
-CRAWL_HEALTH_SQL = """
-    WITH fetches(kind, page_key, fetched_at, status, html) AS (
-        SELECT 'voting', voting_id::VARCHAR, fetched_at, status, html FROM voting_pages
-        UNION SELECT 'member', member_id, fetched_at, status, html FROM member_pages
-        UNION SELECT 'search', url, fetched_at, status, html FROM search_pages
-        UNION SELECT 'print', print_no, fetched_at, status, html FROM print_pages)
+_FETCHES = """
+    fetches(kind, page_key, fetched_at, url, status, html) AS (
+        SELECT 'voting', voting_id::VARCHAR, fetched_at, url, status, html FROM voting_pages
+        UNION SELECT 'member', member_id, fetched_at, url, status, html FROM member_pages
+        UNION SELECT 'search', url, fetched_at, url, status, html FROM search_pages
+        UNION SELECT 'print', print_no, fetched_at, url, status, html FROM print_pages)
+"""
+
+CRAWL_HEALTH_SQL = f"""
+    WITH {_FETCHES}
     SELECT kind, fetched_at::DATE AS day,
            CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
                 WHEN coalesce(html, '') = '' THEN 'empty'
@@ -41,6 +50,23 @@ CRAWL_HEALTH_SQL = """
 """
 
 
+def compact_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crawl without copies and superseded fetches from before 2025; list what is left."""
+    kept = compact.compact_crawl(Data(spark, data_dir), RECENT_FROM, new_folder(spark, "compacted"))
+    return compact.describe_fetches(Data(spark, kept.folder).crawl(), RECENT_FROM)
+
+
+COMPACT_CRAWL_SQL = f"""
+    WITH {_FETCHES}
+    SELECT kind, page_key, fetched_at, url, status,
+           CASE WHEN fetched_at = max(fetched_at) FILTER ({IS_USABLE}) OVER page THEN 'current'
+                WHEN fetched_at = max(fetched_at) OVER page THEN 'last_attempt'
+                WHEN fetched_at >= '{RECENT_FROM}' THEN 'recent' END AS reason,
+           sha256(html) AS html_sha256
+    FROM fetches WINDOW page AS (PARTITION BY kind, page_key) QUALIFY reason IS NOT NULL
+"""
+
+
 def missing_voting_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of voting ids still to fetch."""
     data = Data(spark, data_dir)

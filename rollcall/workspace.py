@@ -10,8 +10,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.files import FileSystem
+
 T = TypeVar("T")
 
+# A property of the thread, which the threads of ``side_by_side`` inherit.
+_SCRATCH = "rollcall.scratch"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without it."""
@@ -28,7 +33,24 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_dir(spark)}/rollcall/{name}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH) or f"{shared_dir(spark)}/rollcall"
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the steps of some work in one new folder, which is removed when the work ends.
+
+    Its results must have been written elsewhere by then.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH)
+    context.setLocalProperty(_SCRATCH, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH, outer)
+        FileSystem(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
