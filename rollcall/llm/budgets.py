@@ -1,16 +1,26 @@
-"""How many documents of each length fill a budget: subset sum by bounded-knapsack programming."""
+"""How many documents of each length fill a budget: subset sum by bounded-knapsack programming.
 
+A proportional pick comes within one document of the budget. The remaining budget is met by
+*balancing* (Pisinger, "Linear time algorithms for knapsack problems with bounded weights", 1999):
+a total below the budget may gain a document, and one above it may hand a picked one back. That
+reaches a best total while never straying by more than the longest document, so the table of totals
+does not grow with the budget or with the number of documents.
+"""
+
+import heapq
+import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 
-# The part of a budget that is left to dynamic programming, which bounds its table.
-RESERVE = 2**15
+# The last change that led to a total: which length, by how many, and the trail before that.
+_Trail = tuple[int, int, "_Trail"] | None
 
 
 def _proportional(lengths: np.ndarray, counts: np.ndarray, budget: int, random) -> np.ndarray:
     """About the same share of every length, within the budget, by systematic rounding."""
-    wanted = counts * (budget / max(float(lengths @ counts), 1.0))
+    wanted = counts * min(budget / max(float(lengths @ counts), 1.0), 1.0)
     taken = np.floor(wanted).astype(np.int64)
     left = budget - int(lengths @ taken)
     # The lengths get one more document in an order that favours those that lost more by rounding.
@@ -21,36 +31,58 @@ def _proportional(lengths: np.ndarray, counts: np.ndarray, budget: int, random)
     return taken
 
 
-def _bundles(counts: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each count as bundles of 1, 2, 4, ... and a rest, which add up to any smaller count."""
-    left, size = counts.copy(), 1
-    while len(order := order[left[order] > 0]):
-        for index in order:
-            yield index, min(size, left[index])
-        left -= size
-        size *= 2
-
-
-def _subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, random) -> np.ndarray:
-    """The counts whose total length is nearest to the budget; the lower total if two are."""
-    is_reached = np.zeros(2 * budget + 1, bool)
-    is_reached[0] = True
-    last_step = np.zeros((len(is_reached), 2), np.int64)
-    usable = np.minimum(counts, 2 * budget // lengths)
-    for index, n_taken in _bundles(usable, random.permutation(len(lengths))):
-        if is_reached[budget]:
-            break
-        step = lengths[index] * n_taken
-        gained = step + np.flatnonzero(is_reached[:-step] & ~is_reached[step:])
-        is_reached[gained], last_step[gained] = True, (index, n_taken)
-
-    totals, taken = np.flatnonzero(is_reached), np.zeros_like(counts)
-    total = totals[np.abs(totals - budget).argmin()]
-    while total:
-        index, n_taken = last_step[total]
-        taken[index] += n_taken
-        total -= lengths[index] * n_taken
-    return taken
+class _Balance:
+    """The reachable totals, by their excess over the budget.
+
+    Picked documents are handed back in a fixed order. Of two ways to one total, the one that has
+    passed fewer of them can still do all that the other can, and is the one that is kept.
+    """
+
+    def __init__(self, lengths: list[int], picked: list[int], excess: int):
+        stops = accumulate(picked)
+        self._picks = [(at, stop - n, stop) for at, (n, stop) in enumerate(zip(picked, stops)) if n]
+        self._lengths = lengths
+        self._ways: dict[int, tuple[int, _Trail]] = {}
+        self._settle([(excess, 0, None)])
+
+    def _handing_back(self, excess: int, passed_before: float) -> Iterator[tuple[int, int, _Trail]]:
+        passed, trail = self._ways[excess]
+        for index, start, stop in self._picks:
+            if passed < stop and start < passed_before:
+                yield excess - self._lengths[index], max(start, passed) + 1, (index, -1, trail)
+
+    def _settle(self, ways) -> set[int]:
+        """Keep the better of these ways and all that follow from them; say which fall short."""
+        short, above = set(), []
+        while True:
+            for excess, passed, trail in ways:
+                if passed < (passed_before := self._ways.get(excess, (math.inf,))[0]):
+                    self._ways[excess] = passed, trail
+                    if excess > 0:
+                        heapq.heappush(above, (passed, excess, passed_before))
+                    else:
+                        short.add(excess)
+            if not above or 0 in short:
+                return short
+            ways = self._handing_back(*heapq.heappop(above)[1:])
+
+    def offer(self, index: int, n_documents: int) -> None:
+        """Let the totals below the budget take up to so many more documents of one length."""
+        short = [] if 0 in self._ways else [excess for excess in self._ways if excess < 0]
+        for _ in range(n_documents):
+            if not short or 0 in short:
+                break
+            longer = ((excess + self._lengths[index], *self._ways[excess]) for excess in short)
+            short = self._settle([(*way, (index, 1, trail)) for *way, trail in longer])
+
+    def best_changes(self) -> np.ndarray:
+        """Per length, what to add to the pick for the nearest total; the lower one if two are."""
+        changes = np.zeros(len(self._lengths), np.int64)
+        _, trail = self._ways[min(self._ways, key=lambda excess: (abs(excess), excess))]
+        while trail:
+            index, change, trail = trail
+            changes[index] += change
+        return changes
 
 
 def fill_budget(
@@ -58,8 +90,15 @@ def fill_budget(
 ) -> np.ndarray:
     """Per positive length, how many of its ``counts`` documents to take for a total of ``budget``.
 
-    All but ``RESERVE`` of the budget is spent in proportion to the counts, which keeps the
-    distribution of lengths. The remaining budget is met as nearly as the other documents allow.
+    No other choice comes nearer to it. All but a few documents are taken in proportion to the
+    counts, which keeps the distribution of lengths.
     """
-    taken = _proportional(lengths, counts, max(budget - RESERVE, 0), random)
-    return taken + _subset_sum(lengths, counts - taken, budget - int(lengths @ taken), random)
+    unit = int(np.gcd.reduce(lengths))
+    lengths, budget = lengths // unit, (budget + (unit - 1) // 2) // unit
+    taken, order = _proportional(lengths, counts, budget, random), random.permutation(len(lengths))
+    excess = int(lengths @ taken) - budget
+    balance = _Balance(lengths[order].tolist(), taken[order].tolist(), excess)
+    for index, n_left in enumerate((counts - taken)[order].tolist()):
+        balance.offer(index, n_left)
+    taken[order] += balance.best_changes()
+    return taken

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, with whole documents and budgets met to the word.
+"""Mixing sources to target weights, as nearly as whole documents can meet them.
 
 A source is taken whole as often as its target allows. For the remaining budget its documents are
 counted by exact size, a bounded knapsack decides how many of each size to take once more, and a

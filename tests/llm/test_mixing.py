@@ -7,14 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollcall.llm import queries
 from rollcall.llm.budgets import fill_budget
 from rollcall.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpus import documents, odd_documents, prose, table, tuples
 
 
-@settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 300), st.integers(1, 6), min_size=1, max_size=6), st.data())
-def test_no_subset_is_nearer_to_the_budget(histogram, data):
+@settings(deadline=None, max_examples=500)
+@given(st.sampled_from([9, 300, 100_000, 10**7]), st.data())
+def test_no_subset_is_nearer_to_the_budget(longest, data):
+    sizes = st.dictionaries(st.integers(1, longest), st.integers(1, 6), min_size=1, max_size=6)
+    histogram = data.draw(sizes)
     lengths, counts = np.array(sorted(histogram.items())).T
     budget, totals = data.draw(st.integers(0, int(lengths @ counts))), {0}
     for length in np.repeat(lengths, counts):
@@ -33,6 +36,20 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
     np.testing.assert_allclose(taken / counts, 1 / 3, atol=1e-4)
 
 
+def test_a_budget_that_no_total_meets_ends_at_the_nearest():
+    lengths, counts = np.array([3, 50_000, 70_000]), np.array([1, 10**9, 10**9])
+    taken = fill_budget(lengths, counts, 10**13 + 4000, np.random.default_rng(0))
+    assert lengths @ taken == 10**13 + 3
+
+
+def test_the_query_meets_a_target_that_only_three_long_documents_add_up_to(spark, tmp_path):
+    sizes = {"a": [10_000, 13_000, 31_000, 54_000, 58_000], "b": [65_000]}
+    rows = [(size, "w " * size, None, source) for source, own in sizes.items() for size in own]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    plan = queries.source_mix(spark, str(tmp_path)).where("source = 'a' AND taken > 0")
+    assert tuples(plan, "target", "taken") == [(77_000, it) for it in (10_000, 13_000, 54_000)]
+
+
 def test_targets_are_capped_reshared_and_met(spark):
     sizes = {"B": range(1, 41), "a": [4, 6], "é": [10, 20, 30, 40], None: [5] * 14}
     pairs = [(source, size) for source, own in sizes.items() for size in own]
