@@ -3,9 +3,12 @@
 A *pattern* says how many pieces of each length share a sequence. The linear program asks for the
 fewest sequences whose patterns meet the demand. Its dual prices make a knapsack problem, whose best
 solutions are the patterns worth adding (Gilmore and Gomory, 1961). The size of all this depends on
-the capacity of a sequence alone, never on the number of documents.
+the capacity of a sequence alone, never on the number of documents: there is a row for every length.
+
+Where there is a choice, pieces of one length go to different sequences, because they may be copies.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -28,16 +31,15 @@ class Pattern(NamedTuple):
     n_sequences: int
 
 
-def merge_lengths(
-    lengths: np.ndarray, demand: np.ndarray, max_classes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``max_classes`` of the rising lengths; the others are rounded up at least cost."""
-    demand = demand.copy()
-    while len(lengths) > max_classes:
-        cheapest = (demand[:-1] * np.diff(lengths)).argmin()
-        demand[cheapest + 1] += demand[cheapest]
-        lengths, demand = np.delete(lengths, cheapest), np.delete(demand, cheapest)
-    return lengths, demand
+def _no_patterns(n_patterns: int, n_lengths: int, capacity: int) -> np.ndarray:
+    return np.zeros((n_patterns, n_lengths), np.min_scalar_type(capacity))
+
+
+def _valuation(patterns: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What gives the value of each pattern at some prices. A pattern holds few of all lengths."""
+    numbers, held = np.nonzero(patterns)
+    counts = patterns[numbers, held]
+    return lambda prices: np.bincount(numbers, counts * prices[held], len(patterns))
 
 
 def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -52,7 +54,8 @@ def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
             last[step:][is_better] = index
             step, gain = 2 * step, 2 * gain
 
-    patterns, room = np.eye(len(lengths)), capacity - lengths
+    patterns, room = _no_patterns(len(lengths), len(lengths), capacity), capacity - lengths
+    np.fill_diagonal(patterns, 1)
     while len(unfilled := np.flatnonzero(last[room] >= 0)):
         added = last[room[unfilled]]
         patterns[unfilled, added] += 1
@@ -62,11 +65,14 @@ def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
 
 def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
     """Patterns to start from: each takes the longest pieces left, until one length runs out."""
-    patterns, left, is_open = np.zeros((len(lengths),) * 2), demand.copy(), demand > 0
+    patterns = _no_patterns(len(lengths), len(lengths), capacity)
+    left, is_open = demand.copy(), demand > 0
     for pattern in patterns:
         room = capacity
-        while len(fitting := np.flatnonzero(is_open & (lengths <= room))):
-            pattern[fitting[-1]], room = divmod(room, lengths[fitting[-1]])
+        while len(fitting := np.flatnonzero(is_open & (lengths <= room))[::-1]):
+            chosen = fitting[pattern[fitting].argmin()]
+            pattern[chosen] += 1
+            room -= lengths[chosen]
         held = np.flatnonzero(pattern)
         spent = held[(left[held] / pattern[held]).argmin()]
         left -= left[spent] / pattern[spent] * pattern
@@ -81,11 +87,15 @@ class _Master:
         # Slightly uneven demands keep the method from circling among equally good bases.
         self._demand = demand + 1e-6 * np.random.default_rng(0).random(len(demand))
         self.patterns = _greedy_basis(lengths, self._demand, capacity)
-        self.refresh()
+        self._solve()
 
     def refresh(self) -> None:
-        """Solve for the current basis anew, which sheds the rounding errors of its updates."""
-        self._inverse = np.linalg.inv(self.patterns.T)
+        """Solve for the current basis anew if the rounding errors of its updates have added up."""
+        if np.abs(_valuation(self.patterns)(self.prices) - 1).max() > _EPSILON:
+            self._solve()
+
+    def _solve(self) -> None:
+        self._inverse = np.linalg.inv(self.patterns.T.astype(float))
         self.uses = np.maximum(self._inverse @ self._demand, 0)
         self.prices = self._inverse.sum(axis=0)
 
@@ -109,38 +119,41 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, and fractional numbers of sequences for them that meet the demand with fewest."""
     master, bound = _Master(lengths, demand, capacity), float(lengths @ demand) / capacity
-    offered, totals = master.patterns, [np.inf] * _PATIENCE
+    offered, totals = master.patterns[:0], [np.inf] * _PATIENCE
     while True:
-        promising = offered[np.argsort(offered @ master.prices)[-_KEPT_PER_LENGTH * len(lengths) :]]
-        offered = np.vstack([promising, _price_patterns(lengths, master.prices, capacity)])
+        offered = np.vstack([offered, _price_patterns(lengths, master.prices, capacity)])
+        value_at = _valuation(offered)
         # Scaled down so that no pattern is worth over one sequence, the prices prove a bound.
         totals.append(master.uses.sum())
-        bound = max(bound, totals[-1] / (offered @ master.prices).max())
+        bound = max(bound, totals[-1] / value_at(master.prices).max())
         if totals[-1] <= bound * (1 + _GAP) or totals[-1 - _PATIENCE] <= totals[-1] * (1 + _GAP):
-            return master.patterns.astype(np.int64), master.uses
+            return master.patterns, master.uses
         for _ in lengths:
-            values = offered @ master.prices
+            values = value_at(master.prices)
             if values.max() <= 1 + _GAP / 2:
                 break
             master.admit(offered[values.argmax()])
         master.refresh()
+        offered = offered[np.argsort(value_at(master.prices))[-_KEPT_PER_LENGTH * len(lengths) :]]
+
 
+def _best_fit(lengths: np.ndarray, demand: np.ndarray, capacity: int, n_open: int) -> list[Pattern]:
+    """Sequences for a few pieces, longest first, with ``n_open`` of them there from the start.
 
-def _best_fit(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[Pattern]:
-    """Sequences for a few pieces: longest first, each into the fullest one that has room."""
-    sequences, room = [], np.empty(0, np.int64)
+    A piece goes to the fullest sequence that has room, among those with fewest of its length.
+    """
+    sequences, room = [*_no_patterns(n_open, len(lengths), capacity)], np.full(n_open, capacity)
     for index in np.flatnonzero(demand)[::-1]:
-        left = demand[index]
-        while left:
+        n_alike = np.zeros_like(room)
+        for _ in range(demand[index]):
             if not (room >= lengths[index]).any():
-                sequences.append(np.zeros(len(lengths), np.int64))
-                room = np.append(room, capacity)
-            fullest = np.where(room >= lengths[index], room, capacity + 1).argmin()
-            n_placed = min(left, room[fullest] // lengths[index])
-            sequences[fullest][index] += n_placed
-            room[fullest] -= n_placed * lengths[index]
-            left -= n_placed
-    return [Pattern(counts, 1) for counts in sequences]
+                sequences.extend(_no_patterns(1, len(lengths), capacity))
+                room, n_alike = np.append(room, capacity), np.append(n_alike, 0)
+            chosen = np.where(room >= lengths[index], n_alike * capacity + room, np.inf).argmin()
+            sequences[chosen][index] += 1
+            n_alike[chosen] += 1
+            room[chosen] -= lengths[index]
+    return [Pattern(counts.astype(np.int64), 1) for counts in sequences]
 
 
 def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[Pattern]:
@@ -159,6 +172,7 @@ def plan_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> lis
             possible = (left[held] // patterns[index, held]).min()
             more = max(min(int(wanted[index]) - rounded[index], possible), 0)
             rounded[index] += more
-            left -= more * patterns[index]
-    planned = [Pattern(counts, int(n)) for counts, n in zip(patterns, rounded) if n]
-    return planned + _best_fit(lengths, left, capacity)
+            left[held] -= more * patterns[index, held].astype(np.int64)
+    planned = [Pattern(it.astype(np.int64), int(n)) for it, n in zip(patterns, rounded) if n]
+    fewest = -(-int(lengths @ left) // capacity)
+    return planned + min((_best_fit(lengths, left, capacity, it) for it in (fewest, 0)), key=len)

@@ -1,11 +1,12 @@
 """Packing tokenised documents into training sequences with little padding.
 
 A document is cut only where it outgrows a sequence. The histogram of the pieces' lengths becomes a
-cutting-stock problem, whose patterns offer numbered places for each class of lengths. Pieces are
-ranked within their class, and the rank says which place is theirs. Token ids take no part in that
-and are joined to their places at the end.
+cutting-stock problem, whose patterns offer numbered places per length. Pieces are ranked within
+their length and dealt out to the sequences of a pattern in turn. Copies of a piece have consecutive
+ranks, and so go to different sequences. Token ids are joined to their places at the end.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import as_lists, bounds_of, owners, packed, ranges, unpacked
-from rollcall.llm.cutting_stock import Pattern, merge_lengths, plan_patterns
+from rollcall.llm.cutting_stock import Pattern, plan_patterns
 from rollcall.llm.steps import store
 from rollcall.llm.tokens import Encoder
 from rollcall.llm.words import text_portions
@@ -23,9 +24,6 @@ from rollcall.operators.ordering import with_running_total
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
-# The linear program has a row per class of lengths.
-_MAX_CLASSES = 384
-
 
 def _cut_documents(encoder, end_id, capacity, longest_rest, batches) -> Iterator[pa.RecordBatch]:
     """Cut off whole sequences, and what is left of each document into at most ``longest_rest``."""
@@ -50,7 +48,7 @@ def _cut_documents(encoder, end_id, capacity, longest_rest, batches) -> Iterator
 
 
 def _plan(histogram: np.ndarray, max_padding: float) -> tuple[int, np.ndarray, list[Pattern]]:
-    """The longest rest that leaves little padding, and the classes and patterns for it."""
+    """The longest rest that leaves little padding, and the lengths and patterns for it."""
     capacity = longest_rest = len(histogram) - 1
     least = float(np.arange(capacity + 1) @ histogram) / capacity
     while True:
@@ -60,40 +58,41 @@ def _plan(histogram: np.ndarray, max_padding: float) -> tuple[int, np.ndarray, l
         demand[longest_rest] += n_cut @ histogram[:-1]
         demand[capacity] += histogram[-1]
         lengths = 1 + np.flatnonzero(demand[1:])
-        classes, demand = merge_lengths(lengths, demand[lengths], _MAX_CLASSES)
-        patterns = plan_patterns(classes, demand, capacity)
+        patterns = plan_patterns(lengths, demand[lengths], capacity)
         if (sum(it.n_sequences for it in patterns) - 1) * (1 - max_padding) <= least:
-            return longest_rest, classes, patterns
+            return longest_rest, lengths, patterns
         longest_rest = max(longest_rest // 2, 1)
 
 
-def _places(patterns: list[Pattern], n_classes: int) -> Iterator[tuple[int, ...]]:
-    """Per pattern and class, the range of ranks that it takes and where those go."""
-    ranks_used, first_sequence = [0] * n_classes, 0
+def _places(lengths: np.ndarray, patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
+    """Per place of a pattern, its length, the range of ranks that it takes and where those go.
+
+    The places that one pattern has for the same length get ranks as far apart as can be.
+    """
+    by_length, first_sequence = defaultdict(list), 0
     for counts, n_sequences in patterns:
-        for size_class in np.flatnonzero(counts).tolist():
-            low, per_sequence = ranks_used[size_class], int(counts[size_class])
-            ranks_used[size_class] += per_sequence * n_sequences
-            yield size_class, low + 1, ranks_used[size_class], first_sequence, per_sequence
+        for length, count in zip(lengths[counts > 0].tolist(), counts[counts > 0].tolist()):
+            shares = ((number + 0.5) / count for number in range(count))
+            by_length[length] += [(share, first_sequence, n_sequences) for share in shares]
         first_sequence += n_sequences
+    for length, places in by_length.items():
+        n_ranks = 0
+        for _, first_sequence, n_sequences in sorted(places):
+            yield length, n_ranks + 1, n_ranks + n_sequences, first_sequence
+            n_ranks += n_sequences
 
 
-def _assign(pieces: DataFrame, classes: np.ndarray, patterns: list[Pattern]) -> DataFrame:
+def _assign(pieces: DataFrame, lengths: np.ndarray, patterns: list[Pattern]) -> DataFrame:
     """The ``sequence_id`` and ``offset`` of each ``piece_id``."""
-    spark = pieces.sparkSession
-    # Both tables are bounded by the capacity and the number of classes.
-    longest = classes[-1] if len(classes) else 0
-    class_of = enumerate(np.searchsorted(classes, np.arange(longest + 1)).tolist())
-    class_of = spark.createDataFrame(list(class_of), "length long, size_class int")
-    places = spark.createDataFrame(
-        list(_places(patterns, len(classes))),
-        "size_class int, low long, high long, first_sequence long, per_sequence long",
+    # There are a few patterns per length, so the capacity bounds this table.
+    places = pieces.sparkSession.createDataFrame(
+        list(_places(lengths, patterns)), "length long, low long, high long, first_sequence long"
     )
-    sized = pieces.select("piece_id", "length", "lot").join(F.broadcast(class_of), "length")
-    ranked = with_running_total(sized, "rank", F.lit(1), ["size_class"], ["lot", "piece_id"])
-    placed = ranked.join(F.broadcast(places), "size_class").where("rank BETWEEN low AND high")
-    sequence_id = F.expr("first_sequence + (rank - low) DIV per_sequence")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "rank")
+    sized = pieces.select("piece_id", "length", "lot")
+    ranked = with_running_total(sized, "rank", F.lit(1), ["length"], ["lot", "piece_id"])
+    placed = ranked.join(F.broadcast(places), "length").where("rank BETWEEN low AND high")
+    sequence_id = F.expr("first_sequence + rank - low")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     offset = F.sum("length").over(in_sequence) - F.col("length")
     return placed.withColumn("sequence_id", sequence_id).select(
         "piece_id", "sequence_id", offset.alias("offset")
@@ -116,8 +115,9 @@ def pack_documents(
     ``max_padding`` of the sequences would be empty, the rests of documents are cut finer.
 
     A null or empty text is one piece with just the end id, and a text of any length is packed
-    whole. Repeated rows are all packed, null or equal ids do no harm, and the same rows give the
-    same result. Other columns are ignored, and an empty table gives no rows.
+    whole. Repeated rows are all packed, in different sequences where their pattern has enough.
+    Pieces of equal length are ranked by a hash of their content, so null or equal ids do no harm
+    and the same rows give the same result. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
@@ -134,10 +134,10 @@ def pack_documents(
     pieces, histogram = cut(capacity), np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    longest_rest, classes, patterns = _plan(histogram, max_padding)
+    longest_rest, lengths, patterns = _plan(histogram, max_padding)
     if longest_rest < capacity:
         pieces = cut(longest_rest)
-    return pieces.join(_assign(pieces, classes, patterns), "piece_id").drop("piece_id", "lot")
+    return pieces.join(_assign(pieces, lengths, patterns), "piece_id").drop("piece_id", "lot")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

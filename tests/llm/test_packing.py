@@ -1,7 +1,11 @@
 """Packing: every token comes back from its place, and few sequences are used."""
 
 import os
+import struct
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rollcall.llm.cutting_stock import merge_lengths, plan_patterns, solve_relaxation
+from rollcall.llm import queries
+from rollcall.llm.cutting_stock import plan_patterns, solve_relaxation
 from rollcall.llm.packing import assemble_sequences, pack_documents
 from rollcall.llm.tokens import Encoder, WordEncoder
 from tests.llm.corpus import documents, odd_documents, prose, tuples
@@ -52,9 +57,51 @@ def test_column_generation_beats_placing_the_longest_first():
     assert sum(it.n_sequences for it in plan_patterns(lengths, demand, 100)) == 9000
 
 
-def test_rare_lengths_are_rounded_up_first():
-    merged = merge_lengths(np.array([5, 6, 9, 10]), np.array([100, 1, 1, 1]), 2)
-    assert [list(it) for it in merged] == [[5, 10], [100, 3]]
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 4), min_size=1, max_size=4))
+def test_the_relaxation_and_the_rounded_plan_enclose_the_exhaustive_optimum(histogram):
+    lengths, demand = np.array(sorted(histogram.items())).T
+
+    @cache
+    def fewest(left):
+        fillings = (it for it in product(*(range(n + 1) for n in left)) if 0 < lengths @ it <= 30)
+        return min((1 + fewest(tuple(np.subtract(left, it))) for it in fillings), default=0)
+
+    optimum = fewest(tuple(demand))
+    n_planned = sum(it.n_sequences for it in plan_patterns(lengths, demand, 30))
+    assert solve_relaxation(lengths, demand, 30)[1].sum() <= optimum * 1.003
+    assert optimum <= n_planned <= optimum + 1
+
+
+def test_every_length_is_planned_as_it_is():
+    # Only exact complements fill all sequences, so rounding any length up would cost more of them.
+    patterns = plan_patterns(np.arange(1, 2048), np.full(2047, 10), 2048)
+    assert sum(it.n_sequences for it in patterns) == 2047 * 5
+
+
+def test_copies_share_a_sequence_no_more_often_than_by_chance(spark):
+    sizes = np.random.default_rng(0).lognormal(5.5, 0.8, 600).astype(int).tolist()
+    rows = [(at, "a " * size) for at, size in enumerate(sizes) for _ in range(1 + at % 3)]
+    pieces = queries.checksummed_pieces(documents(spark, rows)).collect()
+
+    def n_pairs(*columns):
+        sizes = Counter(tuple(piece[name] for name in columns) for piece in pieces)
+        return sum(size * (size - 1) for size in sizes.values())
+
+    by_chance = n_pairs("doc_id", "start") * n_pairs("sequence_id") / n_pairs()
+    assert n_pairs("doc_id", "start", "sequence_id") <= by_chance
+    assert tuples(queries.checksummed_pieces(documents(spark, rows[::-1]))) == tuples(pieces)
+
+
+def test_the_query_gives_the_checksum_of_each_piece(spark, tmp_path):
+    texts, tokenizer = {1: prose(1, 3000), 2: "Žluť!", 3: None}, Tokenizer.from_file(WORD_FILE)
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(pieces) > len(texts)
+    for piece in pieces:
+        ids = [*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 1]
+        own = struct.pack(f"<{piece.length}I", *ids[piece.start :][: piece.length])
+        assert piece.ids_crc32 == zlib.crc32(own)
 
 
 @pytest.mark.parametrize("path, encoder", [(WORD_FILE, WordEncoder), (BYTE_FILE, Encoder)])
