@@ -3,10 +3,12 @@
 Prose has many characters per tag and menus have few. The ratios of a page's lines are smoothed with
 a Gaussian kernel and clustered into a low and a high group, and the high lines mark the content
 region (Weninger, Hsu and Han, "CETR: content extraction via tag ratios", 2010). Links, and text
-that the page itself declares to be navigation, adverts or comments, count as markup. The region is
-then widened within its container, so that a title or a short last paragraph is not lost.
+that the page plainly declares to be navigation, adverts or comments, count as markup. Any other tag
+or name only weighs a line's ratio. The region is then widened within its container, so that a title
+or a short last paragraph is not lost.
 """
 
+from collections import Counter
 from itertools import takewhile
 
 import numpy as np
@@ -16,6 +18,10 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.page_lines import Element, Line, read_lines
 
+# What a line's ratio is multiplied by outside all declared articles, and under a doubtful name.
+_OUTSIDE_WEIGHT = 0.5
+_DOUBTFUL_WEIGHT = 0.25
+
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """``values`` under a Gaussian kernel, with zeros beyond both ends."""
@@ -33,39 +39,74 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
-def _dense_lines(lines: list[Line], sigma: float) -> np.ndarray:
+def _weighted_chars(line: Line) -> float:
+    weight = 1 if line.article else _OUTSIDE_WEIGHT
+    weight *= _DOUBTFUL_WEIGHT if line.is_doubtful else 1
+    return 0 if line.is_furniture else weight * line.n_own
+
+
+def _dense_lines(lines: list[Line], sigma: float) -> list[int]:
     """The numbers of the lines in the upper cluster of smoothed text-to-tag ratios."""
-    ratios = np.log1p([0 if it.is_furniture else it.n_own / max(it.n_tags, 1) for it in lines])
-    if (in_articles := ratios * [line.in_article for line in lines]).any():
-        ratios = in_articles
+    ratios = np.log1p([_weighted_chars(line) / max(line.n_tags, 1) for line in lines])
     if not ratios.any():
-        return np.empty(0, int)
+        return []
     # Smoothing is there to lower lone dense lines; it must not lift a menu that borders on prose.
     density = np.expm1(np.minimum(smoothed(ratios, sigma), ratios))
-    return np.flatnonzero(density >= two_means_threshold(density))
+    return np.flatnonzero(density >= two_means_threshold(density)).tolist()
+
+
+def _main_story(lines: list[Line], dense: list[int]) -> list[int]:
+    """The dense lines of the article with most dense text, or of the rest of the page if that has.
+
+    Other articles with at least half as much as that article stay too.
+    """
+    sizes = Counter()
+    for number in dense:
+        sizes[lines[number].article] += _weighted_chars(lines[number])
+    first = max(sizes, key=lambda article: (sizes[article], article), default=0)
+    peers = {it for it, size in sizes.items() if first and it and 2 * size >= sizes[first]}
+    return [number for number in dense if lines[number].article in (peers or {first})]
 
 
 def _is_prose(line: Line) -> bool:
     return not line.is_furniture and (line.is_heading or 2 * line.n_own >= len(line.text))
 
 
+def _without_menus(lines: list[Line]) -> list[Line]:
+    """The lines that have text of their own, and a paragraph of links between two of those."""
+    has_text = [False, *(line.n_own > 0 or line.is_heading for line in lines), False]
+    around = zip(lines, has_text, has_text[1:], has_text[2:])
+    return [it for it, above, own, below in around if own or (it.is_paragraph and above and below)]
+
+
 def _region(lines: list[Line], containers: list[Element], start: int, stop: int) -> list[Line]:
     """The content around the dense lines from ``start`` to before ``stop``."""
     around = [it for it in containers if it.start <= start and stop <= it.stop]
-    if article := next((it for it in around if it.role == "article"), None):
-        return [line for line in lines[article.start : article.stop] if not line.is_furniture]
-    page = Element("html", None, 0, len(lines))
-    home = next((it for it in around if it.stop - it.start > 1), page)
-    before = list(takewhile(_is_prose, reversed(lines[home.start : start])))
+    if articles := [it for it in around if it.role == "article"]:
+        whole = lines[articles[-1].start : articles[-1].stop]
+        return _without_menus([line for line in whole if not line.is_furniture])
+    homes = (it for it in around if it.stop - it.start > 1 and it.tag != "section")
+    home, article = next(homes, Element("html", None, 0, len(lines))), lines[start].article
+
+    def belongs(number: int) -> bool:
+        line = lines[number]
+        is_body_text = article and (line.is_heading or line.is_paragraph)
+        is_near = home.start <= number < home.stop or is_body_text
+        return is_near and _is_prose(line) and line.article in (article, lines[stop - 1].article)
+
+    def widened(numbers: range) -> list[Line]:
+        shown = (number for number in numbers if not (article and lines[number].is_furniture))
+        return [lines[number] for number in takewhile(belongs, shown)]
+
     within = [it for it in lines[start:stop] if not it.is_furniture and (it.n_own or it.is_heading)]
-    return [*reversed(before), *within, *takewhile(_is_prose, lines[stop : home.stop])]
+    return [*widened(range(start)[::-1])[::-1], *within, *widened(range(stop, len(lines)))]
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The content lines of one page, joined by blank lines."""
     lines, containers = read_lines(html or "")
-    dense = _dense_lines(lines, sigma)
-    content = _region(lines, containers, dense[0], dense[-1] + 1) if len(dense) else []
+    dense = _main_story(lines, _dense_lines(lines, sigma))
+    content = _region(lines, containers, dense[0], dense[-1] + 1) if dense else []
     return "\n\n".join(line.text for line in content)
 
 
@@ -75,7 +116,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by a blank line. ``sigma`` is the width of the smoothing, in lines. A null
     or empty page, or one without content, gives the empty text. Pages of any length are read whole,
-    however broken their markup. Each row is treated alone, repeated ones too, without a shuffle.
+    however broken their markup. Equally dense articles are all returned, and win over equally dense
+    text outside them. Each row is treated alone, repeated ones too, without a shuffle.
     Other columns pass through, except that ``text`` and ``n_chars`` are replaced.
     """
 

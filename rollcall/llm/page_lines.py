@@ -22,6 +22,7 @@ _BLOCKS = (
         " ul".split()
     )
 )
+_PARAGRAPHS = frozenset("blockquote dd dt li p pre".split())
 # Elements without an end tag, and those whose end tag may be left out before a sibling.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
@@ -32,31 +33,45 @@ _UNSEEN = frozenset(
 )
 # Tags, roles, and parts of class names or ids by which pages declare what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply search share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup related replies reply search share sidebar social subscribe widget".split()
+)
+# Parts of names that leave their meaning alone, as in "related-posts" but not in "related-work".
+_NEUTRAL_NAMES = frozenset(
+    "area article articles bar block body bottom box buttons container content form icons inner"
+    " item items left links list main page panel post posts primary reader right section signup"
+    " site slot stories text thread top unit user wrap wrapper".split()
 )
 # Class names such as "has-sidebar" describe a layout or a subject, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# With so much prose outside all furniture, a page has a story of its own there.
+_STORY_CHARS = 200
+
 
 @dataclass(slots=True)
 class Line:
     """``n_own`` counts the characters outside links, ``n_tags`` the tags since the last line.
 
-    ``n_furniture`` is the number of elements around the line that are not part of an article.
+    ``n_furniture`` elements around the line say that they are no part of an article, and it
+    ``is_doubtful`` if the name of one only hints at that. ``article`` numbers the outermost
+    ``article`` around it, or else the page's ``main``; it is 0 outside both.
     """
 
     text: str
     n_own: int
     n_tags: int
     is_heading: bool
+    is_title: bool
+    is_paragraph: bool
     n_furniture: int
-    in_article: bool
+    is_doubtful: bool
+    article: int
 
     @property
     def is_furniture(self) -> bool:
@@ -73,21 +88,40 @@ class Element:
     stop: int = 0
 
 
+def _declared_by(name: str, is_class: bool) -> tuple[set[str], bool]:
+    """The kinds of furniture that a name mentions, and whether it leaves no doubt about that."""
+    words = [it for it in map(str.lower, _NAME_PART.findall(name)) if it not in _NEUTRAL_NAMES]
+    kinds = _FURNITURE_NAMES.intersection(words)
+    # A class such as "fancy-menu" ends in what it is. An id may spell any heading.
+    return kinds, kinds.issuperset(words[-1:] if is_class else words)
+
+
 def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
-    """``unseen``, ``furniture``, ``header`` or ``article``, if the element declares itself one."""
+    """``unseen``, ``furniture``, ``header``, ``article``, ``main`` or ``doubtful``, if any fits."""
     if tag in _UNSEEN:
         return "unseen"
-    names = {tag} & _FURNITURE_TAGS
+    kinds, is_doubtful = {tag} & _FURNITURE_TAGS, False
     if attributes and tag not in ("html", "body", "main"):
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
             return "unseen"
-        if tag in _BLOCKS and tag not in HEADINGS:
-            given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            parts = _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", given))
-            names |= _FURNITURE_NAMES.intersection(map(str.lower, parts))
-    if names:
-        return "header" if names == {"header"} else "furniture"
-    return "article" if tag in ("article", "main") or attributes.get("role") == "main" else None
+        for attribute in ("class", "id", "role"):
+            for name in _DESCRIPTIVE_NAME.sub("", attributes.get(attribute) or "").split():
+                mentioned, is_certain = _declared_by(name, attribute == "class")
+                kinds |= mentioned if is_certain else set()
+                is_doubtful |= bool(mentioned)
+    if tag not in _BLOCKS:
+        return "unseen" if kinds & _ADVERT_NAMES else None
+    if tag in HEADINGS:
+        return None
+    if kinds:
+        return "header" if kinds == {"header"} else "furniture"
+    if tag == "article" or "main" in (tag, attributes.get("role")):
+        return "article" if tag == "article" else "main"
+    return "doubtful" if is_doubtful else None
+
+
+def _count_prose(lines: list[Line]) -> int:
+    return sum(line.n_own for line in lines if not line.is_heading)
 
 
 class _LineReader(HTMLParser):
@@ -99,7 +133,7 @@ class _LineReader(HTMLParser):
         self._open_tags, self._open_roles = Counter(), Counter()
         self._pieces, self._n_own, self._n_tags = [], 0, 0
         self._awaited = {"main", "h1"}
-        self._last_title, self._titled = -1, []
+        self._n_articles = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS and not self._open_roles["unseen"]:
@@ -116,6 +150,7 @@ class _LineReader(HTMLParser):
             self._open.append(element)
             self._open_tags[tag] += 1
             self._open_roles[element.role] += 1
+            self._n_articles += element.role == "article" and self._open_roles["article"] == 1
 
     def handle_endtag(self, tag):
         self._n_tags += 1
@@ -138,16 +173,23 @@ class _LineReader(HTMLParser):
         self._release_wrappers()
 
     def _release_wrappers(self) -> None:
-        """A container with a title and most of the prose is only layout, whatever it is named.
+        """A container with several lines and most of the prose is layout, whatever it is named.
 
-        A page that declares an article elsewhere is taken at its word.
+        If the page has a story elsewhere, the container must also hold a title. A page that
+        declares that story an article is taken at its word.
         """
-        if not self._titled or any(it.in_article and not it.is_furniture for it in self.lines):
+        named = [it for it in self.containers if it.role == "furniture" and it.stop - it.start > 1]
+        free = [line for line in self.lines if not line.is_furniture]
+        declared = [line for line in free if line.article]
+        has_article = _count_prose(declared) >= _STORY_CHARS or any(it.is_title for it in declared)
+        if has_article or not named:
             return
-        prose = [0, *accumulate(0 if line.is_heading else line.n_own for line in self.lines)]
-        steps = [0] * len(prose)
-        for element in self._titled:
-            if 2 * (prose[element.stop] - prose[element.start]) > prose[-1]:
+        has_story = _count_prose(free) >= _STORY_CHARS
+        prose = [0, *accumulate(_count_prose([line]) for line in self.lines)]
+        titles, steps = [0, *accumulate(line.is_title for line in self.lines)], [0] * len(prose)
+        for element in named:
+            has_claim = not has_story or titles[element.stop] > titles[element.start]
+            if has_claim and 2 * (prose[element.stop] - prose[element.start]) > prose[-1]:
                 steps[element.start] += 1
                 steps[element.stop] -= 1
         for line, n_wrappers in zip(self.lines, accumulate(steps)):
@@ -174,8 +216,6 @@ class _LineReader(HTMLParser):
             if element.tag in _CONTAINERS:
                 element.stop = len(self.lines)
                 self.containers.append(element)
-                if element.role == "furniture" and element.start <= self._last_title:
-                    self._titled.append(element)
             if element.tag == tag:
                 break
 
@@ -183,16 +223,23 @@ class _LineReader(HTMLParser):
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            in_article = self._open_roles["article"] > 0
-            is_heading = any(map(self._open_tags.get, HEADINGS))
+            tags, roles = self._open_tags, self._open_roles
+            article = self._n_articles + 1 if roles["article"] else min(roles["main"], 1)
+            is_heading = any(map(tags.get, HEADINGS))
             # An article's own header holds its title, which belongs to the text.
-            in_header = self._open_roles["header"] > 0 and not (in_article and is_heading)
-            n_furniture = in_header + self._open_roles["furniture"]
-            if self._open_tags["h1"]:
-                self._last_title = len(self.lines)
-            self.lines.append(
-                Line(text, self._n_own, self._n_tags, is_heading, n_furniture, in_article)
+            in_header = roles["header"] > 0 and not (article and is_heading)
+            line = Line(
+                text,
+                self._n_own,
+                self._n_tags,
+                is_heading,
+                is_title=tags["h1"] > 0,
+                is_paragraph=any(map(tags.get, _PARAGRAPHS)),
+                n_furniture=in_header + roles["furniture"],
+                is_doubtful=roles["doubtful"] > 0,
+                article=article,
             )
+            self.lines.append(line)
             self._n_tags = 0
         self._pieces, self._n_own = [], 0
 

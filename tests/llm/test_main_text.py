@@ -1,10 +1,17 @@
 """Main texts of hand-written pages."""
 
+import math
+import re
+from html import unescape
+from statistics import pvariance
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rollcall.llm import main_text as method
 from rollcall.llm.main_text import extract_main_text, main_text, smoothed, two_means_threshold
 from tests.llm.corpus import prose, table, tuples
 
@@ -36,6 +43,16 @@ LAYOUTS = {
     "long titled comments": f"<article>{ARTICLE}</article><div id=comments><h1>Replies</h1>"
     + f"<p>{OTHER}" * 9,
     "titled masthead": f"<div class=masthead><h1>Site</h1><p>{OTHER}</div><div>{ARTICLE}</div>",
+    "teaser": f"<div>{ARTICLE}</div><article><p>Read our other story</p></article>",
+    "dense teaser first": f"<article><p>{OTHER[:400]}</article>{ARTICLE}",
+    "links in main": f"<main>{MENU}{ARTICLE}<p><a href='/shop'>Buy now</a></p></main>",
+    "scraps in main": f"<main><div>Buy now</div><div>{ARTICLE}</div><div>(c) Site</div></main>",
+    "links in the article": f"<article>{MENU}{ARTICLE}<p><a href='/shop'>Buy now</a></article>",
+    "inline advert": f"<article>{ARTICLE}<ins class='ad'>{OTHER}</ins></article>",
+    "related posts": f"<article>{ARTICLE}<section id=related-posts><p>{OTHER}</section></article>",
+    "doubtful neighbour": f"<div>{ARTICLE}</div><div id='comments-by-fans'><p>{OTHER}</div>",
+    "comments as articles": f"<div>{ARTICLE}</div><div id=comments>"
+    + f"<article><p>{OTHER}</article>" * 9,
 }
 
 
@@ -44,6 +61,49 @@ def test_finds_the_article(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("attribute", ["id", "class"])
+def test_one_word_of_a_name_does_not_cost_a_section(tag, attribute):
+    sections = {"social-policy": OTHER, "intro": FIRST, "related-work": "None."}
+    parts = (f"<section {attribute}={it}><h2>{it}</h2><p>{sections[it]}" for it in sections)
+    page = f"<div class=content-sidebar-wrap><{tag}>{'</section>'.join(parts)}</{tag}>"
+    texts = main_text(f"{MENU}{page}<aside>{FIRST}</aside></div>").split("\n\n")
+    assert texts == [text for section in sections.items() for text in section]
+
+
+@pytest.mark.parametrize("layout", ["scraps in main", "no hints"])
+def test_it_is_the_clusters_that_leave_unnamed_scraps_out(layout, monkeypatch):
+    monkeypatch.setattr(method, "two_means_threshold", lambda _: 0)
+    assert "Buy now" in main_text(LAYOUTS[layout])
+
+
+def test_equally_dense_articles_both_stay():
+    pair = "".join(f"<article><h2>{it}</h2><p>{FIRST}</article><p><a>More</a></p>" for it in "AB")
+    assert main_text(pair) == f"A\n\n{FIRST}\n\nB\n\n{FIRST}"
+
+
+def test_the_sample_pages_give_the_blocks_of_their_article_element(data_dir):
+    for html in pq.read_table(f"{data_dir}/pages.parquet")["html"].to_pylist():
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
+        bare = (re.sub("</?b>", "", block).replace("<br>", " ") for block in blocks)
+        texts = (" ".join(unescape(block).split()) for block in bare)
+        assert main_text(html) == "\n\n".join(filter(None, texts))
+
+
+@given(st.lists(st.integers(0, 500), min_size=1, max_size=20))
+def test_smoothing_and_threshold_agree_with_plain_sums_and_all_splits(ratios):
+    kernel = {offset: math.exp(-(offset**2) / 2) for offset in range(-3, 4)}
+    places = range(len(ratios))
+    plain = [sum(kernel.get(at - it, 0) * ratios[it] for it in places) for at in places]
+    assert smoothed(np.array(ratios), 1) * sum(kernel.values()) == pytest.approx(plain)
+
+    def spread(threshold):
+        sides = [[it for it in [0, *ratios] if (it >= threshold) == side] for side in (False, True)]
+        return sum(len(side) * pvariance(side) for side in sides if side)
+
+    assert spread(two_means_threshold(np.array(ratios))) == pytest.approx(min(map(spread, ratios)))
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
