@@ -1,34 +1,42 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a list of its nearest known neighbours, first filled from the leaves of
-random-projection trees. Each pass joins the graph with itself, so that a vector meets the
-neighbours of its neighbours, and keeps the best. A list that holds nothing but links is doubled.
-When a pass finds no new link, brute force audits the recall on a sample; if that is too low, more
-trees are added and the descent goes on. The links are the edges at or above the threshold.
+Every vector keeps a list of its nearest known neighbours, first filled from the leaves of two
+random-projection trees. In each pass, the nodes that a node lists and those that list it are joined
+with each other, unless they have met there before, and each keeps the best. A list that holds
+nothing but links is doubled. When the passes bring next to no new links, brute force audits the
+recall on a sample; if that is too low, further trees bring fresh neighbours and the descent goes
+on. The links are the edges at or above the threshold.
 
 Identical vectors are one node. Where links fill even the longest lists, the graph marks out a
 crowd. :mod:`rollcall.llm.crowds` counts all links of its members exactly, to each other and to any
 other node, without listing the pairs. So a node with a full list need not search on.
 """
 
+import logging
 import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm import neighbour_lists as lists
 from rollcall.llm.arrays import as_lists
 from rollcall.llm.crowds import count_crowd_links, count_guest_links
 from rollcall.llm.steps import is_first_of, store
-from rollcall.operators.graphs import connected_components
+from rollcall.operators.graphs import both_ways, connected_components
 from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import with_running_total
 
-# Enough trees are planted for a pair right at the threshold to share no leaf about this rarely.
-_MISS_RATE = 1e-3
+log = logging.getLogger(__name__)
+
+# The leaves of a single tree would be islands, which no neighbour's neighbour leads out of.
+_FIRST_TREES = range(2)
+
+# The descent rests when so many passes in a row have added at most this share of links.
+_QUIET_PASSES = 2
+_QUIET_GAIN = 1e-3
 
 
 def _codes(trees: range) -> Column:
@@ -50,13 +58,6 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return numbered.select(*counted.columns, (F.col("place") - 1).alias("node"))
 
 
-def _count_trees(nodes: DataFrame, threshold: float) -> int:
-    largest = nodes.groupBy("space").count().select(F.max("count")).first()[0] or 1
-    depth = 1 + math.log2(max(largest / lists.LEAF, 1))
-    together = (1 - math.acos(threshold) / math.pi) ** depth
-    return math.ceil(math.log(_MISS_RATE) / math.log(1 - min(together, 0.75)))
-
-
 class _Descent:
     """The steps on one table of nodes. A graph has the columns of ``neighbour_lists.LISTS``."""
 
@@ -74,25 +75,25 @@ class _Descent:
         return leaves.mapInArrow(work, lists.OFFERS)
 
     def from_neighbours(self, graph: DataFrame, seed: int) -> DataFrame:
-        """Offers of neighbours' neighbours. An enlarged list follows a new sample in each pass."""
-        drawn = F.transform("neighbours", lambda it: F.struct(F.hash(it, "node", F.lit(seed)), it))
-        guides = F.slice(F.sort_array(drawn), 1, self._n_neighbours)
-        searching = graph.where(~self._is_crowded)
-        hops = searching.select("node", F.inline(guides)).toDF("node", "lot", "guide")
-        theirs = graph.select(F.col("node").alias("guide"), F.col("neighbours").alias("theirs"))
-        seen = hops.join(theirs, "guide").groupBy("node")
-        seen = seen.agg(F.flatten(F.collect_list("theirs")).alias("seen"))
-
-        fresh = F.array_except("seen", F.array_append("neighbours", F.col("node")))
-        asking = seen.join(graph, "node").join(self._nodes, "node").withColumn("fresh", fresh)
-        blocks = F.expr(f"array_distinct(transform(fresh, it -> it DIV {lists.BLOCK}))")
-        in_block = F.expr(f"filter(fresh, it -> it DIV {lists.BLOCK} = block)").alias("candidates")
-        requests = asking.withColumn("block", F.explode(blocks))
-        requests = requests.select("block", "node", "embedding", "bar", in_block)
-        hosts = self._nodes.selectExpr(f"node DIV {lists.BLOCK}", "node", "embedding")
-        hosts = hosts.toDF("block", "node", "embedding")
-        both = requests.groupBy("block").cogroup(hosts.groupBy("block"))
-        return both.applyInArrow(lists.score_requests, lists.OFFERS)
+        """Offers among the members of each node's circle.
+
+        A circle with more candidates than seats draws them anew in each pass, newcomers first.
+        A vector travels once to each block of hubs in which it has a seat.
+        """
+        listed = F.inline(F.arrays_zip("neighbours", "is_new"))
+        arcs = graph.where(~self._is_crowded).select("node", listed).toDF("hub", "node", "is_new")
+        lot = F.xxhash64("hub", "node", F.lit(seed))
+        seat = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("is_new"), lot))
+        seats = both_ways(arcs, "hub", "node").withColumn("seat", seat)
+        seats = seats.where(F.col("seat") <= lists.CIRCLE)
+        visits = seats.groupBy(F.expr(f"hub DIV {lists.BLOCK}").alias("block"), "node").agg(
+            F.collect_list(F.struct("hub", "is_new")).alias("seats")
+        )
+        bar = F.when(self._is_crowded, math.inf).otherwise(F.col("bar")).alias("bar")
+        members = graph.join(self._nodes, "node").select("node", "embedding", bar)
+        work = partial(lists.circle_offers, self._n_neighbours, self._threshold)
+        blocks = look_up(visits, members, "node", "inner").groupBy("block")
+        return blocks.applyInArrow(lambda rows: work(rows), lists.OFFERS)
 
     def merge(self, offers: DataFrame, graph: DataFrame | None = None) -> DataFrame:
         """The graph in which each node has the best of its neighbours and offers."""
@@ -143,25 +144,28 @@ class _Descent:
         return min((share for _, share in shares.collect()), default=1.0)
 
 
-def _count_links(graph: DataFrame) -> int:
-    return graph.select(F.sum("n_links")).first()[0] or 0
+def _count_links(graph: DataFrame, n_passes: int) -> np.ndarray:
+    """The listed links, and the nodes that have any. Small groups show only in the latter."""
+    counts = graph.select(F.zeroifnull(F.sum("n_links")), F.count_if(F.col("n_links") > 0)).first()
+    log.info("after %d passes, %d links are listed for %d vectors", n_passes, *counts)
+    return np.array(counts)
 
 
 def _settle(
-    descent: _Descent, trees: range, min_recall: float, n_probes: int, max_passes: int
+    descent: _Descent, min_recall: float, n_probes: int, max_passes: int
 ) -> tuple[DataFrame, float]:
     """The links between nodes, and their audited recall."""
-    graph = descent.merge(descent.from_trees(trees))
-    n_links = _count_links(graph)
+    graph = descent.merge(descent.from_trees(trees := _FIRST_TREES))
+    counts = [_count_links(graph, 0)]
     for seed in range(max_passes):
         graph = descent.merge(descent.from_neighbours(graph, seed), graph)
-        n_before, n_links = n_links, _count_links(graph)
-        if n_links > n_before:
+        counts = [*counts[-_QUIET_PASSES:], _count_links(graph, seed + 1)]
+        if len(counts) <= _QUIET_PASSES or (counts[-1] > counts[0] * (1 + _QUIET_GAIN)).any():
             continue
         links = descent.links(graph)
         if (recall := descent.audit(links, n_probes)) >= min_recall:
             return links, recall
-        trees = range(trees.stop, trees.stop + len(trees))
+        trees, counts = range(trees.stop, 2 * trees.stop), counts[-1:]
         graph = descent.merge(descent.from_trees(trees), graph)
     raise RuntimeError(f"the neighbour graph has not settled after {max_passes} passes")
 
@@ -169,7 +173,7 @@ def _settle(
 def find_near_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
-    n_neighbours: int = 8,
+    n_neighbours: int = 16,
     min_recall: float = 0.99,
     n_probes: int = 2048,
     max_passes: int = 50,
@@ -194,11 +198,11 @@ def find_near_vectors(
     if not 0 < n_neighbours <= longest_list:
         raise ValueError("n_neighbours must be above 0 and at most longest_list")
     # Adding zero turns -0.0 into 0.0, so that equal vectors have equal keys.
-    embedding = F.transform("embedding", lambda it: it.cast("double") + 0.0).alias("embedding")
+    embedding = F.transform("embedding", lambda it: it.cast("double") + 0.0)
     is_finite = F.forall("embedding", lambda it: F.abs(it) < math.inf)
     is_usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda it: it != 0)
-    halves = (F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2))
-    rows = vectors.select("vec_id", "label", embedding).withColumns(
+    halves = (F.xxhash64(F.lit(seed), "label", embedding) for seed in range(2))
+    rows = vectors.select("vec_id", "label", "embedding").withColumns(
         {
             "key": F.when(is_usable, F.concat_ws("/", *halves)),
             "space": F.xxhash64("label", F.size("embedding")),
@@ -206,8 +210,7 @@ def find_near_vectors(
     )
     nodes = store(_nodes(rows))
     descent = _Descent(nodes, n_neighbours, longest_list, threshold)
-    trees = range(_count_trees(nodes, threshold))
-    links, recall = _settle(descent, trees, min_recall, n_probes, max_passes)
+    links, recall = _settle(descent, min_recall, n_probes, max_passes)
 
     outside = links.groupBy("a").agg(F.sum("n_links")).toDF("node", "n_outside")
     edges = links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()

@@ -1,7 +1,8 @@
 """What the tasks of NN-descent do with blocks of vectors and with lists of neighbours.
 
 Nodes are numbered so that similar vectors tend to be close, and ``BLOCK`` consecutive nodes form a
-block. An *offer* proposes a neighbour, with its exact cosine, to a node of one block.
+block. An *offer* proposes a neighbour, with its exact cosine, to a node of one block. The *circle*
+of a node, its *hub*, has the nodes that it lists and those that list it.
 """
 
 from collections.abc import Iterator
@@ -15,9 +16,13 @@ from rollcall.llm.words import scrambled
 BLOCK = 1024
 LEAF = 256
 LONGEST_LIST = 128
+CIRCLE = 32
 
-OFFERS = "block long, nodes binary, neighbours binary, cosines binary"
-LISTS = "node long, neighbours array<long>, cosines array<double>, n_links long, bar double"
+OFFERS = "block long, nodes binary, neighbours binary, cosines binary, is_new boolean"
+LISTS = (
+    "node long, neighbours array<long>, cosines array<double>, is_new array<boolean>,"
+    " n_links long, bar double"
+)
 
 _CODE_BITS = 48
 
@@ -39,12 +44,15 @@ def tree_codes(vectors: np.ndarray, tree: int) -> np.ndarray:
     return (vectors @ planes > 0) @ (1 << np.arange(_CODE_BITS))
 
 
-def as_offers(nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray) -> pa.RecordBatch:
+def as_offers(
+    nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, is_new: bool = True
+) -> pa.RecordBatch:
     """The offers, packed into one row per block."""
     order = np.argsort(nodes // BLOCK, kind="stable")
     bounds = run_bounds(blocks := nodes[order] // BLOCK)
     fields = {"nodes": nodes, "neighbours": neighbours, "cosines": cosines}
     columns = {name: packed(values[order], bounds) for name, values in fields.items()}
+    columns["is_new"] = np.full(len(bounds) - 1, is_new)
     return pa.record_batch({"block": blocks[bounds[:-1]], **columns})
 
 
@@ -65,20 +73,40 @@ def leaf_offers(n_neighbours: int, threshold: float, batches) -> Iterator[pa.Rec
         yield as_offers(*map(np.concatenate, zip(*offers)))
 
 
-def score_requests(requests: pa.Table, block: pa.Table) -> pa.Table:
-    """Compare nodes with the candidates that they name in this block; offer the good pairs."""
-    candidates = whole(requests["candidates"])
-    asking = owners(bounds_of(candidates.value_lengths().to_numpy()))
-    a, b = requests["node"].to_numpy()[asking], candidates.flatten().to_numpy()
-    hosts = unit_vectors(block.sort_by("node")["embedding"])
-    guests = unit_vectors(requests["embedding"], hosts.shape[1])
-    cosines, step = np.empty(len(a)), 1 + 2**20 // hosts.shape[1]
-    for start in range(0, len(a), step):
-        part = slice(start, start + step)
-        cosines[part] = np.einsum("ij,ij->i", guests[asking[part]], hosts[b[part] % BLOCK])
-    is_good = cosines > requests["bar"].to_numpy()[asking]
-    a, b, cosines = a[is_good], b[is_good], cosines[is_good]
-    return pa.table(as_offers(np.append(a, b), np.append(b, a), np.tile(cosines, 2)))
+def _circles(seats: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per hub, the numbers of the rows that have a seat there, or -1, and which seats are new."""
+    hubs, is_new = (it.to_numpy(zero_copy_only=False) for it in seats.flatten().flatten())
+    order = np.argsort(hubs, kind="stable")
+    is_taken = np.arange(CIRCLE) < np.diff(run_bounds(hubs[order]))[:, None]
+    circles, are_new = np.full(is_taken.shape, -1), np.zeros_like(is_taken)
+    circles[is_taken] = owners(bounds_of(seats.value_lengths().to_numpy()))[order]
+    are_new[is_taken] = is_new[order]
+    return circles, are_new
+
+
+def circle_offers(n_neighbours: int, threshold: float, members: pa.Table) -> pa.Table:
+    """Compare the ``members`` who have ``seats`` in one circle, if either of them is new there.
+
+    Of the cosines that beat its ``bar``, a member is offered the best few and all links.
+    """
+    members = members.sort_by("node")
+    nodes, bars = members["node"].to_numpy(), members["bar"].to_numpy()
+    vectors = unit_vectors(members["embedding"])
+    circles, is_new = _circles(whole(members["seats"]))
+    found, step = [], 1 + 2**15 // max(vectors.shape[1], CIRCLE)
+    for part in (slice(start, start + step) for start in range(0, len(circles), step)):
+        ours, theirs = circles[part, :, None], circles[part, None, :]
+        cosines = (seated := vectors[circles[part]]) @ seated.mT
+        meets = (is_new[part, :, None] | is_new[part, None, :]) & (ours != theirs)
+        hub, a, b = np.nonzero(meets & (ours >= 0) & (theirs >= 0) & (cosines > bars[ours]))
+        found.append((ours[hub, a, 0] * len(nodes) + theirs[hub, 0, b], cosines[hub, a, b]))
+    pairs, cosines = map(np.concatenate, zip(*found))
+    pairs, firsts = np.unique(pairs, return_index=True)
+    (a, b), cosines = np.divmod(pairs, len(nodes)), cosines[firsts]
+    order, bounds = np.lexsort((-cosines, a)), run_bounds(a)
+    place = np.arange(len(order)) - bounds[owners(bounds)]
+    best = order[(place < n_neighbours) | (cosines[order] >= threshold)]
+    return pa.table(as_offers(nodes[a[best]], nodes[b[best]], cosines[best]))
 
 
 def standing_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +114,7 @@ def standing_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for lists in batches:
         nodes = np.repeat(lists["node"].to_numpy(), lists["neighbours"].value_lengths().to_numpy())
         neighbours, cosines = (lists[it].flatten().to_numpy() for it in ("neighbours", "cosines"))
-        yield as_offers(nodes, neighbours, cosines)
+        yield as_offers(nodes, neighbours, cosines, is_new=False)
 
 
 def merge_offers(
@@ -97,11 +125,13 @@ def merge_offers(
     ``bar`` is the cosine that a newcomer has to beat. A node with more than ``longest`` links
     keeps that many by lot: the nearest ones would not lead out of a tight part of its crowd.
     """
+    offers = offers.sort_by("is_new")
     nodes, neighbours = (unpacked(offers[it], np.int64)[0] for it in ("nodes", "neighbours"))
-    cosines = unpacked(offers["cosines"], np.float64)[0]
+    cosines, by_row = unpacked(offers["cosines"], np.float64)
     distinct = np.unique(neighbours * BLOCK + nodes % BLOCK, return_index=True)[1]
     order = distinct[np.lexsort((-cosines[distinct], nodes[distinct]))]
     nodes, neighbours, cosines = nodes[order], neighbours[order], cosines[order]
+    is_new = offers["is_new"].to_numpy()[owners(by_row)[order]]
 
     bounds = run_bounds(nodes)
     n_links = np.diff(bounds_of(cosines >= threshold)[bounds])
@@ -109,7 +139,8 @@ def merge_offers(
     is_drawn = (n_links > longest)[owners(bounds)] & (cosines >= threshold)
     a, b = nodes[is_drawn].view(np.uint64), neighbours[is_drawn].view(np.uint64)
     by_lot = np.flatnonzero(is_drawn)[np.lexsort((scrambled(scrambled(a + 1) + b), a))]
-    neighbours[is_drawn], cosines[is_drawn] = neighbours[by_lot], cosines[by_lot]
+    for values in (neighbours, cosines, is_new):
+        values[is_drawn] = values[by_lot]
     n_links, room = np.minimum(n_links, longest), np.minimum(room, longest)
 
     kept = np.arange(len(nodes)) < (bounds[:-1] + room)[owners(bounds)]
@@ -120,6 +151,7 @@ def merge_offers(
             "node": nodes[bounds[:-1]],
             "neighbours": as_lists(neighbours[kept], kept_bounds),
             "cosines": as_lists(cosines[kept], kept_bounds),
+            "is_new": as_lists(is_new[kept], kept_bounds),
             "n_links": n_links,
             "bar": np.where(np.diff(kept_bounds) == room, worst, -2.0),
         }

@@ -1,5 +1,6 @@
 """Near-duplicate vectors, against the cosines of all pairs."""
 
+import logging
 import math
 
 import numpy as np
@@ -38,8 +39,28 @@ def test_agrees_with_brute_force(spark):
     assert tuples(found) == tuples((*row, 1.0) for row in brute_force(points, labels))
 
 
-def test_the_audit_adds_trees_until_the_recall_is_reached(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "_MISS_RATE", 0.5)
+def test_the_descent_finds_the_links_that_the_first_graph_lacks(spark, monkeypatch, caplog):
+    planted, plant = [], near_vectors._Descent.from_trees
+
+    def recorded(descent, trees):
+        planted.extend(trees)
+        return plant(descent, trees)
+
+    monkeypatch.setattr(near_vectors._Descent, "from_trees", recorded)
+    # With small leaves, a few thousand vectors need trees as deep as a large table does.
+    monkeypatch.setattr(neighbour_lists, "LEAF", 32)
+    random = np.random.default_rng(9)
+    # Pairs just above the threshold, among vectors too wide to link by chance.
+    axes = np.linalg.qr(random.normal(size=(3000, 32, 2)))[0]
+    points = np.vstack([axes @ [1, 0], axes @ [0.9801, math.sqrt(1 - 0.9801**2)]])
+    with caplog.at_level(logging.INFO, near_vectors.__name__):
+        found = search(spark, points, np.zeros(len(points), int))
+    n_found = found.where("n_links = 1 AND component_id = vec_id % 3000").count()
+    _, n_at_first, _ = caplog.records[0].args
+    assert n_at_first < 0.9 * len(points) and n_found >= 0.99 * len(points) and planted == [0, 1]
+
+
+def test_the_audit_adds_trees_until_the_recall_is_reached(spark):
     random = np.random.default_rng(1)
     points = np.tile(random.normal(size=(600, 48)), (2, 1)) + 0.11 * random.normal(size=(1200, 48))
     labels = np.zeros(len(points), int)
