@@ -1,7 +1,7 @@
 """How the tokens of two tokenizers, A and B, correspond: within each text and over the corpus.
 
 Both encode the same bytes. Where tokens of both end, a *group* ends. An A token and a B token whose
-bytes overlap are a *link*, and their ids are a *pair*. Each distinct word of a batch is aligned once.
+bytes overlap are a *link*, and their ids are a *pair*. Each word of a batch is aligned only once.
 
 Tasks number their documents in blocks and invert the links as they go. A *posting* is a pair with
 the bitmaps of :mod:`rollcall.llm.pair_bitmaps` for one block. The set bits of a pair's postings
@@ -43,7 +43,7 @@ def _listed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _align_words(a: SpellingTokenizer, b: SpellingTokenizer, words: pa.Array) -> pa.RecordBatch:
-    """Per word, its counts, ``groups`` and the ``pairs`` of its links; none unless both spell it."""
+    """Per word, its counts, ``groups`` and its links' ``pairs``; none unless both can spell it."""
     if max(len(a.sizes), len(b.sizes)) > 2**bitmaps.ID_BITS:
         raise ValueError(f"a tokenizer may have {2**bitmaps.ID_BITS} ids at most")
     a_lists, b_lists = a.spell(words), b.spell(words)
@@ -73,7 +73,7 @@ def _align_words(a: SpellingTokenizer, b: SpellingTokenizer, words: pa.Array) ->
 
 
 def align_texts(a: SpellingTokenizer, b: SpellingTokenizer, texts: pa.Array) -> pa.RecordBatch:
-    """Per text, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` and its links' ``pairs``."""
+    """Per text, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` and linked ``pairs``."""
     words, bounds = spaced_words(texts, a.is_wordwise and b.is_wordwise)
     words = words.dictionary_encode()
     aligned, codes = _align_words(a, b, words.dictionary), words.indices.to_numpy()
@@ -117,7 +117,8 @@ class _Block:
     def _rows(self, columns: dict) -> pa.RecordBatch:
         n_rows = len(next(iter(columns.values())))
         nulls = {field.name: pa.nulls(n_rows, field.type) for field in self._schema}
-        return pa.record_batch(nulls | columns | {"block": np.full(n_rows, self.number)}, self._schema)
+        block = {"block": np.full(n_rows, self.number)}
+        return pa.record_batch(nulls | columns | block, self._schema)
 
 
 def _index_task(tokenizers, schema, portion_bytes, batches) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,7 @@ def _index_task(tokenizers, schema, portion_bytes, batches) -> Iterator[pa.Recor
     block = _Block(TaskContext.get().partitionId() << 32, schema)
     row_bytes = -(-portion_bytes // bitmaps.BLOCK_DOCUMENTS)
     for batch in batches:
-        for docs in (batch[part] for part in text_portions(batch["text"], row_bytes, portion_bytes)):
+        for docs in (batch[it] for it in text_portions(batch["text"], row_bytes, portion_bytes)):
             if not block.has_room(len(docs)):
                 yield block.postings()
                 block = _Block(block.number + 1, schema)
@@ -148,7 +149,7 @@ class PairIndex:
     postings: DataFrame
 
     def pairs(self) -> DataFrame:
-        """Per ``a_id`` and ``b_id``, the ``n_documents`` that link them, and whether that ``is_best``.
+        """Per ``a_id`` and ``b_id``, the ``n_documents`` that link them, and if that ``is_best``.
 
         Best is the highest count of the A id, with all pairs that tie for it. These pairs map one
         vocabulary to the other.

@@ -35,7 +35,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Stretches:
-    """Divide the windows of ``window`` bytes within each text by their anchor of ``anchor`` bytes."""
+    """Divide the windows of ``window`` bytes in each text by their anchor of ``anchor`` bytes."""
     padded = np.append(data, np.zeros(8, np.uint8))
     heads = np.ndarray(len(data), "<u8", padded, strides=(1,))
     if anchor < 8:
@@ -45,7 +45,8 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor: in
     chosen, n_parts = np.full(len(data), -1, np.int32), window - anchor + 1
     for start in range(0, len(data), _STEP):
         lots = heads[start : start + _STEP + n_parts - 1] * _ODD_MULTIPLIER >> 32 << 32
-        least = _sliding_minima(lots | np.arange(start, start + len(lots), dtype=np.uint64), n_parts)
+        lots |= np.arange(start, start + len(lots), dtype=np.uint64)
+        least = _sliding_minima(lots, n_parts)
         chosen[start : start + len(least)] = least.astype(np.int32)
     n_too_late = np.minimum(np.diff(bounds), window - 1)
     chosen[ranges(bounds[1:] - n_too_late, n_too_late)] = -1

@@ -124,7 +124,7 @@ class _Scan:
 def _merged_blocks(
     old: pa.NativeFile, size: int, changes: _Changes, symbols: np.ndarray, block: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``size`` entries that ``old`` and the new ``symbols`` make, and where the new ones are."""
+    """The ``size`` entries that ``old`` and the new ``symbols`` make, and where the latter are."""
     new_places = changes.places[changes.is_new]
     for start in range(0, size, block):
         stop = min(start + block, size)
@@ -177,7 +177,7 @@ def build_transform(
 def suffix_array(
     transform: Transform, starts: np.ndarray, lengths: np.ndarray, shortest: int = 0
 ) -> np.ndarray:
-    """Where each suffix of the transform starts in the data; -1 for one under ``shortest`` bytes."""
+    """Where each sorted suffix starts in the data; -1 for one of under ``shortest`` bytes."""
     symbols = transform.symbols.astype(np.int16)
     symbols[transform.whole] = -1
     one_shorter = np.argsort(symbols, kind="stable")

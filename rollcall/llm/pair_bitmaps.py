@@ -33,7 +33,7 @@ def or_merged(cells: np.ndarray) -> np.ndarray:
 
 
 def link_cells(pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The planes for all links of some documents, given each link's pair and its document's slot."""
+    """The planes for all links of some documents, from each link's pair and document's slot."""
     links = np.sort(pairs * BLOCK_DOCUMENTS + slots)
     bounds = run_bounds(links)
     (pairs, slots), counts = np.divmod(links[bounds[:-1]], BLOCK_DOCUMENTS), np.diff(bounds)

@@ -87,7 +87,8 @@ class SpellingTokenizer(ABC):
         return pa.concat_arrays([by_word, self.spell(words.take(suspects), 1)]).take(places)
 
     def _encode_all(self, texts: pa.Array) -> pa.Array:
-        batches = (texts[at:][:_CALLS_PER_BATCH] for at in range(0, len(texts) or 1, _CALLS_PER_BATCH))
+        starts = range(0, len(texts) or 1, _CALLS_PER_BATCH)
+        batches = (texts.slice(start, _CALLS_PER_BATCH) for start in starts)
         kind = pa.list_(pa.int32())
         return pa.concat_arrays([pa.array(self._encode(it.to_pylist()), kind) for it in batches])
 

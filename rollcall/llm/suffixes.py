@@ -32,7 +32,7 @@ from rollcall.operators.records import union_all
 from rollcall.sources.files import make_new_folder
 from rollcall.workspace import new_folder
 
-# A text is cut into passages of so many windows. With ``max_copies`` that bounds what follows a lot.
+# Texts are cut into passages of so many windows, so that no lot draws a whole long text after it.
 _PASSAGE_WINDOWS = 2**13
 
 # Passages are sorted as strings of this length: as many rounds, and a byte per common prefix.
@@ -135,7 +135,8 @@ def _rank_windows(strings: pa.Array, window: int, scratch_dir: str) -> pa.Array:
     data, bounds = unpacked(strings, np.uint8)
     starts, lengths = bounds[:-1], np.diff(bounds)
     transform = build_transform(data, starts, lengths, scratch_dir)
-    positions, ranks = suffix_array(transform, starts, lengths, window), np.empty_like(data, np.int32)
+    positions = suffix_array(transform, starts, lengths, window)
+    ranks = np.empty(len(data), np.int32)
     ranks[positions[positions >= 0]] = np.cumsum(transform.prefixes < window)[positions >= 0]
     return as_lists(ranks[ranges(starts, lengths - window + 1)], bounds_of(lengths - window + 1))
 
@@ -170,7 +171,8 @@ def _deal(passages: DataFrame, window: int, anchor: int, max_copies: int, shard_
     """What can repeat of the passages, grouped by collection."""
     n_shards = count_shards(passages, shard_bytes)
     n_collections = max(n_shards, passages.sparkSession.sparkContext.defaultParallelism)
-    shards = Shards(passages.withColumn("lot", F.xxhash64("row_no", "start")), F.col("lot"), n_shards)
+    drawn = passages.withColumn("lot", F.xxhash64("row_no", "start"))
+    shards = Shards(drawn, F.col("lot"), n_shards)
     report = partial(_report_anchors, window, anchor, n_shards)
     anchors = shards.visit(report, question_schema("count", "lot"))
     homes = shards.answer(anchors, partial(_choose_homes, max_copies, n_collections))

@@ -57,7 +57,7 @@ class Whitening:
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has no null, infinite or undefined entry."""
-    return F.coalesce(F.forall(vector, lambda it: F.abs(it.cast("double")) < math.inf), F.lit(False))
+    return F.forall(vector, lambda it: F.abs(it.cast("double")) < math.inf).eqNullSafe(True)
 
 
 def _dense(values: np.ndarray) -> DenseMatrix:
@@ -118,7 +118,7 @@ class _TallMatrix:
 def covariance(
     rows: DataFrame, column: str = "embedding", block_values: int = BLOCK_VALUES
 ) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of finite vectors, their mean, and their covariance with that number as divisor."""
+    """The number of finite vectors, their mean, and their covariance with that divisor."""
     vectors = rows.where(is_finite(column)).select(F.col(column).alias("vector"))
     n_vectors, width = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
     if not width:
@@ -180,7 +180,8 @@ def whiten(
     diagonal = spark.sparkContext.parallelize(lanes, 1).map(
         lambda lane: ((lane, lane), _dense(model.matrix))
     )
-    by_lane = BlockMatrix(diagonal, width, n_components, len(lanes) * width, len(lanes) * n_components)
+    shape = len(lanes) * width, len(lanes) * n_components
+    by_lane = BlockMatrix(diagonal, width, n_components, *shape)
     product = tall.in_lanes(lambda it: it).multiply(by_lane).blocks
     projected = spark.createDataFrame(
         product.map(lambda it: (it[0][0], it[1].toArray().tobytes())), "number long, values binary"

@@ -1,8 +1,11 @@
 """The quality classifier, on made-up prose and made-up junk."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest as hashed
 
 from rollcall.llm import quality
 from tests.llm.corpus import documents, odd_documents, prose, table, tuples
@@ -39,6 +42,47 @@ def test_held_out_texts_get_the_vote_of_their_nearest_examples(spark, model):
         assert score == pytest.approx(np.average([it for _, it in nearest], weights=weights))
 
 
+def plain_terms(text):
+    """The counts of hashed words, of hashed shapes and of kinds of repetition, for ASCII text."""
+    counts, words, seen = [np.zeros(n) for n in (512, 504, 8)], text.lower().split(), set()
+    for at, word in enumerate(text.split()):
+        shape = re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)))
+        runs = {length: (length, *words[at : at + length]) for length in (2, 4)}
+        kind = (runs[2][1:] == (words[at],) * 2) + sum(it for it in runs if runs[it] in seen)
+        seen.update(runs.values())
+        counts[0][hashed(words[at].encode()) % 512] += 1
+        counts[1][(hashed(shape.encode()) + (len(word) + 1).bit_length() - 1) % 504] += 1
+        counts[2][kind] += 1
+    return counts
+
+
+def test_agrees_with_a_plain_version_from_the_words_to_the_vote(spark):
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # Every fifth label is wrong, so that the neighbours disagree.
+    texts = [sample(at)[0] for at in range(100)]
+    labels = [sample(at)[1] ^ (at % 5 == 0) for at in range(60)]
+    groups = [np.array(group) for group in zip(*map(plain_terms, texts))]
+    weighted = [unit(np.sqrt(it * (1 + np.log(101 / (1 + (it > 0).sum(axis=0)))))) for it in groups]
+    vectors = np.hstack([weighted[0] / 2, *weighted[1:]])
+    latent = unit(vectors @ np.linalg.svd(vectors[:60])[2][:10].T)
+    nearest = [sorted(zip(latent[:60] @ vector, labels))[-15:] for vector in latent]
+    expected = [sum(c**8 * it for c, it in own) / sum(c**8 for c, _ in own) for own in nearest]
+
+    docs = documents(spark, enumerate(texts))
+    fitted = quality.fit_quality(docs, table(spark, enumerate(labels), LABELS), n_dimensions=10)
+    scores = [row.score for row in quality.score_quality(docs, fitted).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(expected, abs=1e-4) and len(set(np.round(scores, 2))) > 3
+
+
+def test_examples_that_tie_with_the_last_neighbour_all_vote(spark):
+    docs = documents(spark, [(at, f"a{' ' * at}b") for at in range(1, 5)] + [(5, "C|D")])
+    fitted = quality.fit_quality(docs, table(spark, zip(range(1, 6), [1, 0, 0, 0, 1]), LABELS))
+    scored = quality.score_quality(docs, fitted, n_neighbours=1)
+    assert tuples(scored, "doc_id", "score") == [*((at, 0.25) for at in range(1, 5)), (5, 1.0)]
+
+
 def test_reads_whole_texts(spark, model):
     spoiled = f"{prose(1, 2000)} {' | '.join(prose(2, 20_000).split())}"
     docs = documents(spark, [(1, spoiled), (2, prose(1, 2000))]).selectExpr("*", "'old' AS score")

@@ -1,20 +1,67 @@
 """The corpus queries on the sample data: against SQL, and by held-out accuracy."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.llm import queries
 from tests.comparing import assert_same_table
 
+# The columns with which each result starts.
+COLUMNS = {
+    queries.archive_round_trip: "page_id long, payload_bytes long, payload_digest string,"
+    " record_type string, refers_to long",
+    queries.page_texts: "page_id long, url string, text string, n_chars long",
+    queries.repeated_passages: "doc_id long, n_words long, n_removed long, kept_sha256 string",
+    queries.exact_duplicates: "doc_id long, keep_id long, group_size long, kept boolean,"
+    " text_sha256 string",
+    queries.near_duplicates: "doc_id long, class_id long",
+    queries.document_languages: "doc_id long, held_out boolean, lang_pred string, score double",
+    queries.source_mix: "doc_id long, size long, source_size long, target double, taken long",
+    queries.packed_sequences: "doc_id long, start long, length long, ids_crc32 long,"
+    " doc_tokens long, sequence_id long, offset long",
+    queries.embedding_duplicates: "vec_id long, n_links long, component_id long, kept boolean",
+    queries.quality_scores: "doc_id long, held_out boolean, score double, predicted int",
+    queries.token_alignments: "doc_id long, n_a long, n_b long, n_groups long, n_links long,"
+    " n_best long, count_sum long, groups_sha256 string",
+    queries.whitened_embeddings: "vec_id long, component int, n long, deviation long,"
+    " whitened double, explained double, identity_error double",
+    queries.repeated_bytes: "doc_id long, n_bytes long, n_removed long, n_spans long,"
+    " kept_sha256 string",
+}
+
+
+@pytest.fixture(scope="module")
+def running(spark, small_data_dir):
+    """The types and size of every result, a few at a time: one leaves most cores idle."""
+
+    def run(function):
+        result = function(spark, small_data_dir)
+        return result.dtypes, len(result.toArrow())
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {function: pool.submit(run, function) for function in COLUMNS}
+
+
+@pytest.mark.parametrize("function", COLUMNS)
+def test_columns_and_types(running, function):
+    schema = StructType.fromDDL(COLUMNS[function])
+    expected = [(field.name, field.dataType.simpleString()) for field in schema]
+    types, n_rows = running[function].result()
+    assert types[: len(expected)] == expected and n_rows > 0
+
 
 @pytest.mark.parametrize(
     "function, statement",
     [
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
         (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
+        (queries.repeated_bytes, queries.REPEATED_BYTES_SQL),
     ],
-    ids=["repeated_passages", "exact_duplicates"],
+    ids=["repeated_passages", "exact_duplicates", "repeated_bytes"],
 )
 def test_agrees_with_its_sql_even_after_losing_all_shuffles(
     spark, small_data_dir, function, statement

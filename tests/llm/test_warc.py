@@ -3,10 +3,12 @@
 import base64
 import gzip
 import hashlib
+from http.client import parse_headers
 
+import pyarrow.parquet as pq
 import pytest
 
-from rollcall.llm import warc
+from rollcall.llm import queries, warc
 from rollcall.llm.warc_format import encode_record
 from tests.llm.corpus import prose, table, tuples, with_clashing_columns
 
@@ -50,6 +52,39 @@ def test_round_trip(spark, tmp_path, compress):
         warc.write_archives(rows, folder)
 
 
+def _read_in_sequence(path):
+    """The header fields and payload of each record, by a reader that starts at the beginning."""
+    with gzip.open(path) as file:
+        while version := file.readline():
+            fields = parse_headers(file)
+            block = file.read(int(fields["Content-Length"]))
+            assert (version, file.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+            yield fields, block.split(b"\r\n\r\n", 1)[1]
+
+
+def test_reading_in_splits_agrees_with_reading_in_sequence(spark, tmp_path):
+    pages = [(at, f"u{at}", DECOY.decode() * (at % 3) + prose(at % 40, 99)) for at in range(200)]
+    warc.write_archives(table(spark, pages, PAGES), str(tmp_path))
+    expected = [
+        (int(it["Page-ID"]), it["WARC-Type"], it["WARC-Record-ID"], it["WARC-Refers-To"], payload)
+        for path in tmp_path.glob("*.warc.gz")
+        for it, payload in _read_in_sequence(path)
+    ]
+    records = warc.read_archives(spark, str(tmp_path), split_bytes=20_000)
+    columns = "page_id", "record_type", "record_id", "refers_to", "payload"
+    assert len(expected) == 200 and tuples(records, *columns) == tuples(expected)
+
+
+def test_the_query_agrees_with_grouping_the_sample_pages(spark, data_dir):
+    pages = pq.read_table(f"{data_dir}/pages.parquet").sort_by("page_id").to_pylist()
+    last = {page["html"]: page["page_id"] for page in pages}
+    assert tuples(queries.archive_round_trip(spark, data_dir).drop("url")) == tuples(
+        (page_id, len(html.encode()), _digest(html))
+        + (("response", None) if last[html] == page_id else ("revisit", last[html]))
+        for page_id, _, html in map(dict.values, pages)
+    )
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     pages = table(spark, [(at, "u", "ab" if at < 2 else "abc") for at in range(4)], PAGES)
     warc.write_archives(pages, str(tmp_path), revisit_from=3)
