@@ -23,12 +23,14 @@ from rollcall.llm.queries import (
 )
 from rollcall.llm.steps import store
 from rollcall.session import get_session
+from rollcall.workspace import scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the folder's ``labels``, rejects.
 
     A null or empty text gets the mean label as its score. Without any label all documents stay.
+    A score equal to the threshold stays, and examples that tie with the last neighbour all vote.
     Texts are read whole, repeated rows share their fate, and all columns pass through.
     """
     return drop_low_quality(docs, quality_model(spark, docs, sf_dir))
@@ -56,7 +58,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents, up to three copies, so that sources weigh 1, 2, 3, 1 and so on.
 
     Copies keep their id. A null source is the last source, a text without words is taken only with
-    its whole source, and no text is cut. Repeated rows each count, and all columns pass through.
+    its whole source, and no text is cut. Of two totals equally near a target the lower is taken,
+    and among texts of equal size a fixed hash chooses. Repeated rows each count, and all columns
+    pass through.
     """
     return mix_sources(docs, cyclic_weights(docs))
 
@@ -64,8 +68,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its place in sequences of 2,048 tokens.
 
-    Every copy of a document is packed, and whole. A null or empty text is just the end-of-document
-    id. Columns other than ``doc_id`` and ``text`` are ignored.
+    Every copy of a document is packed, and whole. Pieces of equal length are ranked by a hash of
+    their content and dealt out in turn, which parts the copies. A null or empty text is just the
+    end-of-document id. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     return checksummed_pieces(docs)
 
@@ -98,9 +103,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="new folder for the sequences")
     parser.add_argument("--pad-id", type=int, default=0, help="token that fills up a sequence")
     args = parser.parse_args(argv)
-    docs = _apply(get_session("corpus pipeline"), args.data, STAGES[:-1])
-    pieces = pack_documents(docs, word_encoder(), END_OF_DOCUMENT)
-    assemble_sequences(pieces, args.pad_id).write.parquet(args.output)
+    with scratch_space(spark := get_session("corpus pipeline")):
+        docs = _apply(spark, args.data, STAGES[:-1])
+        pieces = pack_documents(docs, word_encoder(), END_OF_DOCUMENT)
+        assemble_sequences(pieces, args.pad_id).write.parquet(args.output)
 
 
 if __name__ == "__main__":

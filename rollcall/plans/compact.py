@@ -86,7 +86,7 @@ def compact_crawl(crawl: Archive, cutoff: datetime, output: str) -> Archive:
 
 
 def describe_fetches(crawl: Mapping[str, DataFrame], cutoff: datetime) -> DataFrame:
-    """Each fetch of each ``kind`` with a digest of its page, and the ``reason`` to keep it, if any."""
+    """Each fetch of each ``kind``, with a digest of its page and any ``reason`` to keep it."""
 
     def described(kind: str, pages: DataFrame) -> DataFrame:
         key, _ = PAGE_KINDS[kind]

@@ -18,7 +18,7 @@ def scalar(value: str) -> str:
 
 def items(value: str, item: str) -> str:
     """The ``item`` for each entry ``it`` of a JSON list. Any other value has no entries."""
-    entries = f"CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') ELSE [] END"
+    entries = f"if(json_type({value}) = 'ARRAY', json_extract({value}, '$[*]'), [])"
     return f"list_transform({entries}, lambda it: {item})"
 
 
@@ -29,7 +29,7 @@ def has_fields(value: str) -> str:
 
 def _moment(text: str, pattern: str, layout: str) -> str:
     plain = f"regexp_replace({text}, '[{SPACE}]+', ' ', 'g')"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({plain}, '{layout}') END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_strptime({plain}, '{layout}'), NULL)"
 
 
 def _typed(text: str, kind: DataType) -> str:

@@ -1,6 +1,6 @@
 """How long the partitions that an update has replaced are kept.
 
-Only what the running program has written itself is ever removed. That is enough to bound the history
+Only what the running program has written itself is ever removed. That suffices to bound the history
 of a stream, which replaces the same partitions again and again.
 """
 
@@ -16,7 +16,7 @@ KEPT_UPDATES_SETTING = "spark.rollcall.keptUpdates"
 
 
 class Retention:
-    """Knows which partitions of a table this program has written, and where it has put them since."""
+    """Knows which partitions of a table this program has written, and where they are now."""
 
     def __init__(self) -> None:
         self._written: set[str] = set()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.extract import export_files
 from rollcall.plans import transfer
-from rollcall.sources import exports, files, publishing, tables
+from rollcall.sources import exports, publishing, tables
 from tests.comparing import assert_rows
 from tests.samples import ballot, export_file, frame, member, voting
 from tests.stops import stopped_after
@@ -124,8 +124,8 @@ def test_a_copy_that_has_lost_a_file_is_refused(spark, tmp_path):
 
 
 def test_unpacking_keeps_every_name_and_time_inside_the_folder(spark, tmp_path):
-    names = ["a.json", "a", "", "../up.json", "/x/y.json", "_a.json", ".json", "a~.json", "*:+ %41@\n"]
-    names += ["ž" * 300, *("x" * length + ".json" for length in range(193, 203))]
+    names = ["a.json", "a", "", "../up.json", "/x/y.json", "_a.json", ".json", "a~.json"]
+    names += ["*:+ %41@\n", "ž" * 300, *("x" * length + ".json" for length in range(193, 203))]
     times = [datetime(2024, 3, 31, 2, 30), datetime(1500, 1, 1, 0, 0, 0, 120), None]
     rows = [export_file(name, "voting", name, time) for name in names for time in times]
     exports.unpack_exports(frame(spark, rows + rows[:3], schemas.EXPORT_FILES), f"{tmp_path}/out")
@@ -144,7 +144,8 @@ def test_bodies_stay_in_their_task_and_only_doubtful_ones_reach_python(
     spark, tmp_path, monkeypatch, kind, has_repeat
 ):
     # The cut-off body and the repeated field are made up for the test.
-    bodies = ['{"1": {"info": {}}}', '{"2": {"info": {', *['{"3": {"info": 1, "info": {}}}'] * has_repeat]
+    bodies = ['{"1": {"info": {}}}', '{"2": {"info": {']
+    bodies += ['{"3": {"info": 1, "info": {}}}'] * has_repeat
     archived = [export_file(str(at), kind, body) for at, body in enumerate(bodies)]
     plans, n_mended = [], spark.sparkContext.accumulator(0)
     mend = export_files._without_repeats
@@ -158,7 +159,7 @@ def test_bodies_stay_in_their_task_and_only_doubtful_ones_reach_python(
 
     record_plan_of(exports, "write_files")
     record_plan_of(export_files, "save_step")
-    monkeypatch.setattr(export_files, "_without_repeats", lambda it: n_mended.add(len(it)) or mend(it))
+    monkeypatch.setattr(export_files, mend.__name__, lambda it: n_mended.add(len(it)) or mend(it))
     exports.unpack_exports(frame(spark, archived, schemas.EXPORT_FILES), f"{tmp_path}/in")
     imported = getattr(transfer, f"import_{kind}s")(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert imported.count() == 1 + has_repeat and n_mended.value == has_repeat

@@ -190,11 +190,12 @@ class TestPartitionedTable:
         assert list(tmp_path.glob("t/bucket=1/*")) == untouched
 
     @pytest.mark.parametrize("n_kept, values", [(None, "b c 0 1 2"), ("1", "b c 2"), ("0", "b c")])
-    def test_history_expires_but_never_an_earlier_run(self, spark, table, configure, n_kept, values):
+    def test_only_this_runs_history_expires(self, spark, table, configure, n_kept, values):
         retention_of.cache_clear()
         configure({KEPT_UPDATES_SETTING: n_kept} if n_kept else {})
         for value in "0123":
-            table.update([2, 3], lambda _: frame(spark, [{"value": value, "bucket": 2}], table.schema))
+            rows = frame(spark, [{"value": value, "bucket": 2}], table.schema)
+            table.publish(table.draft([2, 3], rows))
         history = spark.read.schema("value string").parquet(f"{table.path}.history/*/_replaced/*")
         assert_rows(history, [(it,) for it in values.split()])
         assert len(os.listdir(f"{table.path}.history")) == len(values.split()) - 1
