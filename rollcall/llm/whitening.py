@@ -93,23 +93,24 @@ class _TallMatrix:
             lists.add(field.name, ArrayType(field.dataType))
         blocks = rows.mapInArrow(partial(_gather, max(block_values // len(mean), 1)), lists)
         added = {"serial": F.monotonically_increasing_id(), "height": F.size("vector")}
-        self.blocks, self._mean = store(blocks.withColumns(added)), mean
+        self.blocks = store(blocks.withColumns(added))
+        self._n_blocks, height = self.blocks.select(F.count("*"), F.max("height")).first()
+        n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, self._n_blocks)
+        self.n_lanes = math.ceil(math.sqrt(max(n_cores, self._n_blocks / _BLOCKS_PER_TASK)))
 
         serials = self.blocks.select("serial", F.lit(0).alias("all"))
         numbered = with_running_total(serials, "place", F.lit(1), ["all"], ["serial"])
         self.numbers = store(numbered.select("serial", (F.col("place") - 1).alias("number")))
-        self._n_blocks, self._height = self.blocks.select(F.count("*"), F.max("height")).first()
-        n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, self._n_blocks)
-        self.n_lanes = math.ceil(math.sqrt(max(n_cores, self._n_blocks / _BLOCKS_PER_TASK)))
+        vectors = self.blocks.select("serial", "vector").join(self.numbers, "serial")
+        centred = vectors.repartition(self.n_lanes**2).mapInArrow(
+            partial(_centre, mean, height), "number long, values binary"
+        )
+        self._centred, self._shape = centred.rdd, (height, len(mean))
 
     def in_lanes(self, lane_of: Callable[[int], int]) -> BlockMatrix:
         """The matrix, with each block in the lane that its number gives."""
-        height, width, n_lanes = self._height, len(self._mean), self.n_lanes
-        numbered = self.blocks.select("serial", "vector").join(self.numbers, "serial")
-        centred = numbered.repartition(n_lanes**2, "number").mapInArrow(
-            partial(_centre, self._mean, height), "number long, values binary"
-        )
-        blocks = centred.rdd.map(
+        (height, width), n_lanes = self._shape, self.n_lanes
+        blocks = self._centred.map(
             lambda it: ((it[0], lane_of(it[0]) % n_lanes), DenseMatrix(height, width, bytes(it[1])))
         )
         return BlockMatrix(blocks, height, width, self._n_blocks * height, n_lanes * width)
@@ -201,6 +202,11 @@ def whiten(
 
 
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
-    """The largest distance between an entry of the vectors' covariance and that of the identity."""
-    spread = covariance(rows, column)[2]
-    return float(np.abs(spread - np.eye(len(spread))).max(initial=0))
+    """The largest distance between an entry of the vectors' covariance and that of the identity.
+
+    It is measured without matrices, so as to check them, and is meant for a few components.
+    """
+    entries = rows.select(column, F.posexplode(column).alias("i", "x"))
+    products = entries.select("i", "x", F.posexplode(column).alias("j", "y")).groupBy("i", "j")
+    errors = products.agg(F.expr("abs(covar_pop(x, y) - int(i = j))").alias("error"))
+    return errors.select(F.max("error")).first()[0] or 0.0
