@@ -21,7 +21,8 @@ from rollcall.llm.arrays import as_lists, bounds_of, owners, packed, unpacked
 _WORDS_PER_CALL = 64
 _CALLS_PER_BATCH = 256
 
-_SPACE_IN_A_WORD = re.compile(rb"[^\s] ")
+# A space after what ``_ends_word`` accepts, or after the last byte of an unknown character.
+_SPACE_AFTER_A_WORD = re.compile(rb"(?:[!-~]|(?:[\xc3-\xdf]|\A)[\x80-\xbf]) ")
 
 
 def _ends_word(data: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -64,7 +65,7 @@ class SpellingTokenizer(ABC):
     @cached_property
     def is_wordwise(self) -> bool:
         """Whether no token reaches into the next word, so that words can be encoded one by one."""
-        return not any(map(_SPACE_IN_A_WORD.search, self.spellings.to_pylist()))
+        return not any(map(_SPACE_AFTER_A_WORD.search, self.spellings.to_pylist()))
 
     def spell(self, words: pa.Array, words_per_call: int = _WORDS_PER_CALL) -> pa.Array:
         """The ids of each of :func:`spaced_words`; none if their bytes differ from the word's."""
@@ -115,8 +116,9 @@ class ByteLevelTokenizer(SpellingTokenizer):
         return pa.array([it.translate(restored).encode("latin-1", "replace") for it in entries])
 
     def _encode(self, spaced_texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(spaced_texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        # Larger batches would be spread over all cores of the machine, though a task has one.
+        encode = self._tokenizer.encode_batch_fast
+        return [encode([text], add_special_tokens=False)[0].ids for text in spaced_texts]
 
 
 class PieceTokenizer(SpellingTokenizer):

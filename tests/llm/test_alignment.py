@@ -77,6 +77,7 @@ def brute_force(rows):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_aligning_by_word_gives_the_alignment_of_the_whole_text(tokenizers, texts):
+    assert all(tokenizer.is_wordwise for tokenizer in tokenizers)
     found = align_texts(*tokenizers, pa.array(texts, pa.string())).to_pylist()
     for text, row in zip(texts, found, strict=True):
         n_a, n_b, groups, links = plain_alignment(text)
