@@ -1,8 +1,9 @@
 """Removing byte strings that occur earlier in the corpus, read off sorted suffixes.
 
-A *window* is a string of the length to be removed. Suffixes that begin with the same window are
-neighbours in sorted order, and their common prefixes say so; all but the earliest are repeats.
-Every removal is decided that way, by :mod:`rollcall.llm.column_bwt`, on the bytes themselves.
+A *window* is a string of the length to be removed. Suffixes that begin with the same half window
+are neighbours in sorted order, and their common prefixes say so. Windows whose halves rank alike
+are equal, and all but the earliest are repeats. The sorting is that of
+:mod:`rollcall.llm.column_bwt`, on the bytes themselves; halves need half as many rounds of it.
 
 The corpus is too large for one transform, so Spark deals it into *collections* of a few megabytes
 in which equal windows meet. All windows with one anchor follow the holder of that anchor who drew
@@ -27,7 +28,7 @@ from rollcall.llm.arrays import as_lists, bounds_of, owners, packed, ranges, run
 from rollcall.llm.column_bwt import build_transform, suffix_array
 from rollcall.llm.shards import SHARD_BYTES, Shards, count_shards, post, question_schema, received
 from rollcall.llm.steps import store, text_or_empty
-from rollcall.llm.words import scrambled, text_portions
+from rollcall.llm.words import scrambled, text_portions, window_starts
 from rollcall.operators.records import union_all
 from rollcall.sources.files import make_new_folder
 from rollcall.workspace import new_folder
@@ -35,8 +36,8 @@ from rollcall.workspace import new_folder
 # Texts are cut into passages of so many windows, so that no lot draws a whole long text after it.
 _PASSAGE_WINDOWS = 2**13
 
-# Passages are sorted as strings of this length: as many rounds, and a byte per common prefix.
-_STRING_BYTES = 255
+# Passages are sorted as overlapping strings of this length, which take as many rounds.
+_STRING_BYTES = 112
 
 _NOWHERE = -1
 
@@ -143,13 +144,18 @@ def _rank_windows(strings: pa.Array, window: int, scratch_dir: str) -> pa.Array:
 
 def _later_windows(passages: _Passages, window: int, scratch_dir: str) -> np.ndarray:
     """Per place of the data, whether a window starts there that also starts further up."""
-    starts, lengths = _short_strings(passages.bounds, window)
-    strings = packed(passages.data[ranges(starts, lengths)], bounds_of(lengths)).dictionary_encode()
-    ranks = _rank_windows(strings.dictionary, window, scratch_dir).take(strings.indices)
-    places, ranks = ranges(starts, lengths - window + 1), ranks.flatten().to_numpy()
-    earliest, is_later = np.full(ranks.max() + 1, places[-1]), np.zeros(len(passages.data), bool)
-    np.minimum.at(earliest, ranks, places)
-    is_later[places] = places > earliest[ranks]
+    half, data = (window + 1) // 2, passages.data
+    starts, lengths = _short_strings(passages.bounds, half)
+    strings = packed(data[ranges(starts, lengths)], bounds_of(lengths)).dictionary_encode()
+    by_string = _rank_windows(strings.dictionary, half, scratch_dir).take(strings.indices)
+    ranks = np.empty(len(data), np.int64)
+    ranks[ranges(starts, lengths - half + 1)] = by_string.flatten().to_numpy()
+
+    places, is_later = window_starts(passages.bounds, window), np.zeros(len(data), bool)
+    halves = ranks[places] << 32 | ranks[places + window - half]
+    order = np.argsort(halves)
+    earliest = np.minimum.reduceat(order, run_bounds(halves[order])[:-1])
+    is_later[np.delete(places, earliest)] = True
     return is_later
 
 
