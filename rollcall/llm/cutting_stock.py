@@ -63,21 +63,42 @@ def _price_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> n
     return patterns
 
 
-def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns to start from: each takes the longest pieces left, until one length runs out."""
+def _fill(pattern: np.ndarray, lengths: np.ndarray, tokens_left: np.ndarray, room: int) -> None:
+    """Take the longest length left, then those with most tokens left, each once if possible.
+
+    So many lengths last until the end, and one of them can fill what room remains exactly.
+    """
+    is_open = tokens_left >= 0
+    is_usable = np.arange(room + 1) >= 2 * lengths[is_open][0]
+    is_usable[0] = is_usable[lengths[is_open]] = True
+    fitting = np.flatnonzero(is_open)[-1:]
+    while len(fitting):
+        n_taken = np.where(is_usable[room - lengths[fitting]], pattern[fitting], np.inf)
+        chosen = fitting[np.where(n_taken == n_taken.min(), tokens_left[fitting], -1).argmax()]
+        pattern[chosen] += 1
+        room -= lengths[chosen]
+        fitting = np.flatnonzero(is_open & (lengths <= room))
+
+
+def _greedy_basis(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns to start from, and their inverse. Each is used until one of its lengths runs out.
+
+    No later pattern holds that length, so a row of the inverse follows from the earlier ones.
+    """
     patterns = _no_patterns(len(lengths), len(lengths), capacity)
-    left, is_open = demand.copy(), demand > 0
-    for pattern in patterns:
-        room = capacity
-        while len(fitting := np.flatnonzero(is_open & (lengths <= room))[::-1]):
-            chosen = fitting[pattern[fitting].argmin()]
-            pattern[chosen] += 1
-            room -= lengths[chosen]
+    inverse, left, is_open = np.zeros(patterns.shape), demand.copy(), demand > 0
+    for number, pattern in enumerate(patterns):
+        _fill(pattern, lengths, np.where(is_open, np.abs(left) * lengths, -1), capacity)
         held = np.flatnonzero(pattern)
         spent = held[(left[held] / pattern[held]).argmin()]
         left -= left[spent] / pattern[spent] * pattern
-        is_open[spent] = False
-    return patterns
+        is_open[spent], earlier = False, np.flatnonzero(patterns[:number, spent])
+        inverse[number, spent] = 1
+        inverse[number] -= patterns[earlier, spent] @ inverse[earlier]
+        inverse[number] /= pattern[spent]
+    return patterns, inverse
 
 
 class _Master:
@@ -86,16 +107,16 @@ class _Master:
     def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int):
         # Slightly uneven demands keep the method from circling among equally good bases.
         self._demand = demand + 1e-6 * np.random.default_rng(0).random(len(demand))
-        self.patterns = _greedy_basis(lengths, self._demand, capacity)
+        self.patterns, self._inverse = _greedy_basis(lengths, self._demand, capacity)
         self._solve()
 
     def refresh(self) -> None:
         """Solve for the current basis anew if the rounding errors of its updates have added up."""
         if np.abs(_valuation(self.patterns)(self.prices) - 1).max() > _EPSILON:
+            self._inverse = np.linalg.inv(self.patterns.T.astype(float))
             self._solve()
 
     def _solve(self) -> None:
-        self._inverse = np.linalg.inv(self.patterns.T.astype(float))
         self.uses = np.maximum(self._inverse @ self._demand, 0)
         self.prices = self._inverse.sum(axis=0)
 
@@ -130,7 +151,7 @@ def solve_relaxation(
             return master.patterns, master.uses
         for _ in lengths:
             values = value_at(master.prices)
-            if values.max() <= 1 + _GAP / 2:
+            if values.max() <= 1 + _GAP / 2 or master.uses.sum() <= bound * (1 + _GAP):
                 break
             master.admit(offered[values.argmax()])
         master.refresh()
