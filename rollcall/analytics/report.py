@@ -18,6 +18,7 @@ from rollcall.functions.dates import age_years, month_and_day, month_of, wall_cl
 from rollcall.functions.numbers import clip, percent
 from rollcall.functions.people import region_name
 from rollcall.functions.text import blank_to_null
+from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import with_position
 from rollcall.operators.records import current_votings, first_per_key, union_all
 
@@ -61,12 +62,22 @@ def filter_period(rows: DataFrame, settings: ReportSettings) -> DataFrame:
     return rows.where(F.col("voted_at").between(start, end))
 
 
-def votings_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
-    """The latest record of each voting, if that lies in the period.
+def _latest_scrapes(scrapes: DataFrame) -> DataFrame:
+    return scrapes.groupBy("voting_id").agg(F.max("scraped_at").alias("scraped_at"))
+
+
+def records_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The latest record of each voting and all its copies, if that lies in the period.
 
     Outside the period only ids and times of scraping are read, for corrections that move a voting.
     """
-    latest = scrapes.groupBy("voting_id").agg(F.max("scraped_at").alias("scraped_at"))
+    latest = _latest_scrapes(scrapes)
+    return look_up(filter_period(scrapes, settings), latest, latest.columns, "semi")
+
+
+def votings_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Like :func:`records_in_period`, with each voting once."""
+    latest = _latest_scrapes(scrapes)
     return current_votings(filter_period(scrapes, settings)).join(latest, latest.columns, "semi")
 
 
@@ -158,6 +169,15 @@ def listed_members(votings: DataFrame, details: DataFrame) -> DataFrame:
     return details.join(listed, "member_id", "semi")
 
 
+def first_listings(votings: DataFrame) -> DataFrame:
+    """The name that each member is ``first_listed_as``. A list that recurs is exploded once."""
+    lists = votings.groupBy("ballots.member_id", "ballots.member_name")
+    ballots = F.posexplode(F.arrays_zip("member_id", "member_name")).alias("ballot_pos", "ballot")
+    listed = lists.agg(F.min("voting_id").alias("voting_id")).select("voting_id", ballots)
+    firsts = first_per_key(listed.select("*", "ballot.*"), ["member_id"], "voting_id", "ballot_pos")
+    return firsts.select("member_id", blank_to_null(F.col("member_name")).alias("first_listed_as"))
+
+
 def with_region_and_age(details: DataFrame, as_of: date) -> DataFrame:
     """Make the ``region`` a plain name, and add the ``age`` on a day."""
     age = age_years(F.col("birth_date"), F.lit(as_of))

@@ -194,7 +194,8 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biography, age and election result of each member seen in the period."""
     data = Data(spark, data_dir)
     details = member_details(data.members(), election_lookup(data.elections()))
-    return report.member_profiles(_activity(data), details, YEARLY.as_of)
+    names = report.first_listings(report.records_in_period(data["votings"], YEARLY))
+    return report.member_profiles(names, details, YEARLY.as_of)
 
 
 MEMBER_PROFILES_SQL = f"""
