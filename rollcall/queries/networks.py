@@ -14,7 +14,9 @@ _CAST_BALLOTS = f"""(
 
 def member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of members votes the same way."""
-    return networks.member_agreement(Data(spark, data_dir).votings())
+    data = Data(spark, data_dir)
+    long_lists = networks.has_long_lists(data["votings"])
+    return networks.member_agreement(data.votings(), long_lists=long_lists)
 
 
 MEMBER_AGREEMENT_SQL = f"""
