@@ -9,7 +9,6 @@ count its documents, and the same postings carry that count back to them as a sc
 shuffled, and a pair that every document holds costs one row per block.
 """
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from rollcall.llm import pair_bitmaps as bitmaps
 from rollcall.llm.arrays import as_lists, bounds_of, owners
 from rollcall.llm.spelling import SpellingTokenizer, spaced_words
-from rollcall.llm.steps import store
+from rollcall.llm.steps import share, store
 from rollcall.llm.words import text_portions
 from rollcall.operators.lookups import look_up
 
@@ -92,16 +91,6 @@ def align_texts(a: SpellingTokenizer, b: SpellingTokenizer, texts: pa.Array) ->
     )
 
 
-class _WithCode:
-    """Unpickles as ``value``, whose classes travel along as they do in a task's own function."""
-
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self):
-        return pickle.loads, (self._pickled,)
-
-
 class _Block:
     """Gives documents their slots, and merges the bitmaps of their links."""
 
@@ -197,7 +186,7 @@ def align_tokenizers(
     and an empty table gives an empty index.
     """
     schema = StructType.fromDDL(f"block long, {_DOCUMENTS}, {_POSTINGS}")
-    tokenizers = docs.sparkSession.sparkContext.broadcast(_WithCode((a, b)))
+    tokenizers = share(docs.sparkSession, (a, b))
     work = partial(_index_task, tokenizers, to_arrow_schema(schema), portion_bytes)
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, schema)
     rows = store(rows.withColumn("groups", keep(F.col("groups"))))

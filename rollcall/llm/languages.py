@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import as_lists, bounds_of, owners, ranges, run_bounds
+from rollcall.llm.steps import share
 from rollcall.llm.words import split_words, text_portions
 
 UNDETERMINED = "und"
@@ -206,7 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     model that learned nothing. Each row is treated alone, repeated ones too, without a shuffle.
     Other columns pass through, unless they have one of the three new names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf(_VERDICT)
     def identify(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import as_lists, bounds_of, owners, packed, ranges, unpacked
 from rollcall.llm.cutting_stock import Pattern, plan_patterns
-from rollcall.llm.steps import store
+from rollcall.llm.steps import share, store
 from rollcall.llm.tokens import Encoder
 from rollcall.llm.words import text_portions
 from rollcall.operators.ordering import with_running_total
@@ -120,7 +120,7 @@ def pack_documents(
     and the same rows give the same result. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def cut(longest_rest: int) -> DataFrame:
         work = partial(_cut_documents, shared, end_id, capacity, longest_rest)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import owners, packed, run_bounds, unpacked
-from rollcall.llm.steps import store, text_or_empty
+from rollcall.llm.steps import share, store, text_or_empty
 from rollcall.llm.words import hash_strings, hash_windows, split_words, text_portions, window_starts
 from rollcall.operators.lookups import look_up
 
@@ -166,7 +166,7 @@ def _vote(model: QualityModel, counts: np.ndarray, n_neighbours: int) -> np.ndar
 
 
 def _score(docs: DataFrame, model: QualityModel, n_neighbours: int) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def vote(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,9 @@
-"""Steps that several corpus operators share: storing a stage and applying decisions to rows."""
+"""Steps that several corpus operators share: storing stages, sending models, applying decisions."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.workspace import new_folder, setting
@@ -24,6 +27,24 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class _WithCode:
+    """Unpickles as ``value``, whose classes travel along as they do in a task's own function."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a ``model`` of bounded size to executors, which need not have this package.
+
+    A plain broadcast would hold only the names of its classes.
+    """
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The column, with the empty text for null."""
     return F.coalesce(F.col(column), F.lit(""))
