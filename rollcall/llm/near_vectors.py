@@ -25,7 +25,7 @@ from rollcall.llm import neighbour_lists as lists
 from rollcall.llm.arrays import as_lists
 from rollcall.llm.crowds import count_crowd_links, count_guest_links
 from rollcall.llm.steps import is_first_of, store
-from rollcall.operators.graphs import both_ways, connected_components
+from rollcall.operators.graphs import connected_components
 from rollcall.operators.lookups import look_up
 from rollcall.operators.ordering import with_running_total
 
@@ -78,16 +78,12 @@ class _Descent:
         """Offers among the members of each node's circle.
 
         A circle with more candidates than seats draws them anew in each pass, newcomers first.
-        A vector travels once to each block of hubs in which it has a seat.
+        A vector travels once to each block of hubs in which it sits with a newcomer.
         """
-        listed = F.inline(F.arrays_zip("neighbours", "is_new"))
-        arcs = graph.where(~self._is_crowded).select("node", listed).toDF("hub", "node", "is_new")
-        lot = F.xxhash64("hub", "node", F.lit(seed))
-        seat = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("is_new"), lot))
-        seats = both_ways(arcs, "hub", "node").withColumn("seat", seat)
-        seats = seats.where(F.col("seat") <= lists.CIRCLE)
-        visits = seats.groupBy(F.expr(f"hub DIV {lists.BLOCK}").alias("block"), "node").agg(
-            F.collect_list(F.struct("hub", "is_new")).alias("seats")
+        searching = graph.where(~self._is_crowded).select("node", "neighbours", "is_new")
+        claims = searching.mapInArrow(partial(lists.claim_seats, seed), lists.SEATS)
+        visits = claims.groupBy("block").applyInArrow(
+            lambda rows: lists.plan_visits(seed, rows), lists.VISITS
         )
         bar = F.when(self._is_crowded, math.inf).otherwise(F.col("bar")).alias("bar")
         members = graph.join(self._nodes, "node").select("node", "embedding", bar)

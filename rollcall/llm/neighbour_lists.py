@@ -2,7 +2,8 @@
 
 Nodes are numbered so that similar vectors tend to be close, and ``BLOCK`` consecutive nodes form a
 block. An *offer* proposes a neighbour, with its exact cosine, to a node of one block. The *circle*
-of a node, its *hub*, has the nodes that it lists and those that list it.
+of a node, its *hub*, has ``CIRCLE`` *seats* for the nodes that it lists and those that list it. A
+*visit* holds all seats of one node in the circles of one block.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ LONGEST_LIST = 128
 CIRCLE = 32
 
 OFFERS = "block long, nodes binary, neighbours binary, cosines binary, is_new boolean"
+SEATS = "block long, hubs binary, nodes binary, is_new binary"
+VISITS = "block long, node long, seats binary"
 LISTS = (
     "node long, neighbours array<long>, cosines array<double>, is_new array<boolean>,"
     " n_links long, bar double"
@@ -44,16 +47,26 @@ def tree_codes(vectors: np.ndarray, tree: int) -> np.ndarray:
     return (vectors @ planes > 0) @ (1 << np.arange(_CODE_BITS))
 
 
+def _by_block(addressees: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    """The values of the ``fields``, packed into one row per block of the nodes they are for."""
+    order = np.argsort(addressees // BLOCK, kind="stable")
+    bounds = run_bounds(blocks := addressees[order] // BLOCK)
+    columns = {name: packed(values[order], bounds) for name, values in fields.items()}
+    return pa.record_batch({"block": blocks[bounds[:-1]], **columns})
+
+
+def _places(*columns: np.ndarray) -> np.ndarray:
+    """The number, from 0, of each row within its run of rows that are equal in all ``columns``."""
+    bounds = run_bounds(*columns)
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
 def as_offers(
     nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, is_new: bool = True
 ) -> pa.RecordBatch:
     """The offers, packed into one row per block."""
-    order = np.argsort(nodes // BLOCK, kind="stable")
-    bounds = run_bounds(blocks := nodes[order] // BLOCK)
-    fields = {"nodes": nodes, "neighbours": neighbours, "cosines": cosines}
-    columns = {name: packed(values[order], bounds) for name, values in fields.items()}
-    columns["is_new"] = np.full(len(bounds) - 1, is_new)
-    return pa.record_batch({"block": blocks[bounds[:-1]], **columns})
+    offers = _by_block(nodes, nodes=nodes, neighbours=neighbours, cosines=cosines)
+    return offers.append_column("is_new", pa.array(np.full(len(offers), is_new)))
 
 
 def leaf_offers(n_neighbours: int, threshold: float, batches) -> Iterator[pa.RecordBatch]:
@@ -73,14 +86,65 @@ def leaf_offers(n_neighbours: int, threshold: float, batches) -> Iterator[pa.Rec
         yield as_offers(*map(np.concatenate, zip(*offers)))
 
 
-def _circles(seats: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _arcs(lists: pa.RecordBatch, field: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per entry of the ``lists``, the node that lists it, the neighbour and one further field."""
+    nodes = np.repeat(lists["node"].to_numpy(), lists["neighbours"].value_lengths().to_numpy())
+    entries = (lists[it].flatten().to_numpy(zero_copy_only=False) for it in ("neighbours", field))
+    return nodes, *entries
+
+
+def _draw(
+    seed: int, hubs: np.ndarray, nodes: np.ndarray, is_new: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The candidates that get a seat, in the order of their hubs: newcomers first, then by lot.
+
+    A node takes one seat per hub, which is new if any of its claims is. Drawing from the winners
+    of any parts gives the same as drawing from all candidates at once.
+    """
+    lots = scrambled(scrambled(hubs.view(np.uint64) + (seed + 1 << 48)) + nodes.view(np.uint64))
+    order = np.argsort(lots << 1 | ~is_new)
+    order = order[np.argsort(hubs[order], kind="stable")]
+    order = order[run_bounds(hubs[order], nodes[order])[:-1]]
+    order = order[np.argsort(2 * hubs[order] + ~is_new[order], kind="stable")]
+    seated = order[_places(hubs[order]) < CIRCLE]
+    return hubs[seated], nodes[seated], is_new[seated]
+
+
+def claim_seats(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each entry of the lists, claim a seat for either end in the circle of the other.
+
+    A batch holds a draw of its own first, so it sends few claims even to a hub that all list.
+    """
+    for lists in filter(len, batches):
+        a, b, is_new = _arcs(lists, "is_new")
+        hubs, nodes, is_new = _draw(seed, np.append(a, b), np.append(b, a), np.tile(is_new, 2))
+        yield _by_block(hubs, hubs=hubs, nodes=nodes, is_new=is_new)
+
+
+def plan_visits(seed: int, claims: pa.Table) -> pa.Table:
+    """Draw the seats of one block. A circle without a newcomer has nothing to compare.
+
+    A seat is written as twice its hub's place in the block, plus 1 if it is new.
+    """
+    hubs, nodes = (unpacked(claims[it], np.int64)[0] for it in ("hubs", "nodes"))
+    hubs, nodes, is_new = _draw(seed, hubs, nodes, unpacked(claims["is_new"], bool)[0])
+    is_held = np.bincount(hubs[is_new] % BLOCK, minlength=BLOCK) > 0
+    order = np.flatnonzero(is_held[hubs % BLOCK])
+    order = order[np.argsort(nodes[order] * BLOCK + hubs[order] % BLOCK)]
+    bounds = run_bounds(nodes[order])
+    seats = packed((hubs % BLOCK * 2 + is_new)[order].astype(np.int16), bounds)
+    firsts = order[bounds[:-1]]
+    return pa.table({"block": hubs[firsts] // BLOCK, "node": nodes[firsts], "seats": seats})
+
+
+def _circles(visits: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Per hub, the numbers of the rows that have a seat there, or -1, and which seats are new."""
-    hubs, is_new = (it.to_numpy(zero_copy_only=False) for it in seats.flatten().flatten())
-    order = np.argsort(hubs, kind="stable")
-    is_taken = np.arange(CIRCLE) < np.diff(run_bounds(hubs[order]))[:, None]
+    seats, bounds = unpacked(visits["seats"], np.int16)
+    order = np.argsort(seats, kind="stable")
+    hubs, is_new = np.divmod(seats[order], 2)
+    is_taken = np.arange(CIRCLE) < np.diff(run_bounds(hubs))[:, None]
     circles, are_new = np.full(is_taken.shape, -1), np.zeros_like(is_taken)
-    circles[is_taken] = owners(bounds_of(seats.value_lengths().to_numpy()))[order]
-    are_new[is_taken] = is_new[order]
+    circles[is_taken], are_new[is_taken] = owners(bounds)[order], is_new
     return circles, are_new
 
 
@@ -92,7 +156,7 @@ def circle_offers(n_neighbours: int, threshold: float, members: pa.Table) -> pa.
     members = members.sort_by("node")
     nodes, bars = members["node"].to_numpy(), members["bar"].to_numpy()
     vectors = unit_vectors(members["embedding"])
-    circles, is_new = _circles(whole(members["seats"]))
+    circles, is_new = _circles(members)
     found, step = [], 1 + 2**15 // max(vectors.shape[1], CIRCLE)
     for part in (slice(start, start + step) for start in range(0, len(circles), step)):
         ours, theirs = circles[part, :, None], circles[part, None, :]
@@ -103,18 +167,15 @@ def circle_offers(n_neighbours: int, threshold: float, members: pa.Table) -> pa.
     pairs, cosines = map(np.concatenate, zip(*found))
     pairs, firsts = np.unique(pairs, return_index=True)
     (a, b), cosines = np.divmod(pairs, len(nodes)), cosines[firsts]
-    order, bounds = np.lexsort((-cosines, a)), run_bounds(a)
-    place = np.arange(len(order)) - bounds[owners(bounds)]
-    best = order[(place < n_neighbours) | (cosines[order] >= threshold)]
+    order = np.lexsort((-cosines, a))
+    best = order[(_places(a) < n_neighbours) | (cosines[order] >= threshold)]
     return pa.table(as_offers(nodes[a[best]], nodes[b[best]], cosines[best]))
 
 
 def standing_offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The neighbours that nodes already have, as offers."""
     for lists in batches:
-        nodes = np.repeat(lists["node"].to_numpy(), lists["neighbours"].value_lengths().to_numpy())
-        neighbours, cosines = (lists[it].flatten().to_numpy() for it in ("neighbours", "cosines"))
-        yield as_offers(nodes, neighbours, cosines, is_new=False)
+        yield as_offers(*_arcs(lists, "cosines"), is_new=False)
 
 
 def merge_offers(

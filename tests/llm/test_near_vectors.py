@@ -88,6 +88,49 @@ def test_an_overfull_list_draws_from_near_and_far_links():
     assert set(merged["cosines"]) == {0.999, 0.985}
 
 
+def seating(arcs, batch_size, seed=0):
+    """The (hub, node, is_new) of all seats, given each node's {neighbour: is_new}."""
+    rows = [
+        {"node": node, "neighbours": [*listed], "is_new": [*listed.values()]}
+        for node, listed in arcs.items()
+    ]
+    batches = pa.Table.from_pylist(rows).to_batches(batch_size)
+    claims = pa.Table.from_batches(neighbour_lists.claim_seats(seed, batches))
+    blocks = claims["block"].to_numpy()
+    planned = (neighbour_lists.plan_visits(seed, claims.filter(blocks == it)) for it in {*blocks})
+    return sorted(
+        (visit["block"] * neighbour_lists.BLOCK + seat // 2, visit["node"], bool(seat % 2))
+        for visit in pa.concat_tables(planned).to_pylist()
+        for seat in np.frombuffer(visit["seats"], np.int16).tolist()
+    )
+
+
+def test_a_circle_seats_listed_and_listing_nodes_once_if_any_is_new():
+    random, nodes = np.random.default_rng(10), range(2**40, 2**40 + 6000, 100)
+    arcs = {
+        a: {b: random.random() < 0.1 for b in random.choice(nodes, 6).tolist() if b != a}
+        for a in nodes
+    }
+    seats = [
+        (a, b, arcs[a].get(b, False) or arcs[b].get(a, False))
+        for a in nodes
+        for b in nodes
+        if b in arcs[a] or a in arcs[b]
+    ]
+    held = {hub for hub, _, is_new in seats if is_new}
+    assert 0 < len(held) < len(nodes)
+    assert seating(arcs, batch_size=7) == [seat for seat in seats if seat[0] in held]
+    assert seating({1: {2: False}, 2: {1: False}}, batch_size=7) == []
+
+
+def test_a_hub_that_all_list_draws_newcomers_first_however_the_lists_are_batched():
+    arcs = {node: {0: node % 300 == 0} for node in range(1, 3001)}
+    seats = seating(arcs, batch_size=3000)
+    circle = [is_new for hub, _, is_new in seats if hub == 0]
+    assert (len(circle), sum(circle)) == (neighbour_lists.CIRCLE, 10)
+    assert seating(arcs, batch_size=70) == seats != seating(arcs, batch_size=3000, seed=1)
+
+
 def test_short_lists_lose_no_link_of_a_crowd(spark):
     random = np.random.default_rng(2)
     axes = np.eye(24)
