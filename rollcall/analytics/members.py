@@ -74,7 +74,7 @@ def absence_streaks(votings: DataFrame, min_ballots: int = 10) -> DataFrame:
     """Unbroken runs of absence. Nights, and votings that do not list the member, break none."""
     ballots = counted_ballots(_dated(votings), "vote_code")
     is_absent = F.col("vote_code").eqNullSafe(votes.ABSENT)
-    streaks = runs(ballots, "member_id", ["voted_at", "voting_id"], is_absent)
+    streaks = runs(ballots, "member_id", ["voted_at", "voting_id"], day_of("voted_at"), is_absent)
     return streaks.where(F.col("state") & (F.col("n_rows") >= min_ballots)).select(
         "member_id",
         "first_voting_id",
@@ -82,7 +82,7 @@ def absence_streaks(votings: DataFrame, min_ballots: int = 10) -> DataFrame:
         F.col("first_voted_at").alias("started_at"),
         F.col("last_voted_at").alias("ended_at"),
         F.col("n_rows").alias("n_ballots"),
-        "n_days",
+        F.col("n_parts").alias("n_days"),
         F.isnull("next_time").alias("ongoing"),
     )
 
@@ -90,7 +90,8 @@ def absence_streaks(votings: DataFrame, min_ballots: int = 10) -> DataFrame:
 def club_spells(votings: DataFrame) -> DataFrame:
     """Each member's stays in clubs, in order. Ballots without a club do not interrupt a stay."""
     ballots = counted_ballots(_dated(votings), "club").where(F.isnotnull("club"))
-    return runs(ballots, "member_id", ["voted_at", "voting_id"], F.col("club")).select(
+    stays = runs(ballots, "member_id", ["voted_at", "voting_id"], day_of("voted_at"), F.col("club"))
+    return stays.select(
         "member_id",
         F.col("run_no").alias("spell_no"),
         F.col("state").alias("club"),

@@ -1,15 +1,13 @@
 """Where the data disagrees with itself, and how it changed between scrapes."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions import votes
-from rollcall.functions.dates import month_of, time_cell
+from rollcall.functions.dates import month_of
 from rollcall.operators.ballots import first_mentions, n_ballots
-from rollcall.operators.ordering import runs, with_previous
+from rollcall.operators.ordering import runs, with_even_slices, with_previous
 from rollcall.operators.records import current_votings, first_per_key, union_all
 
 
@@ -94,10 +92,10 @@ def ballot_corrections(scrapes: DataFrame) -> DataFrame:
     record = ["voting_id", "scraped_at"]
     step = [*record, "previous_scraped_at"]
     sequenced = with_previous(
-        scrapes.select(*record).distinct(),
+        with_even_slices(scrapes.select(*record).distinct(), record),
         by=["voting_id"],
         order=["scraped_at"],
-        part=time_cell(F.col("scraped_at"), timedelta(hours=1)),
+        part=F.col("_slice"),
         values=["scraped_at"],
     )
     steps = sequenced.select(*record, F.col("previous.scraped_at").alias(step[-1])).dropna()
@@ -137,7 +135,8 @@ def ballot_corrections(scrapes: DataFrame) -> DataFrame:
 def bio_history(member_scrapes: DataFrame) -> DataFrame:
     """The versions of each biography, each valid from its first scrape until the next version."""
     content = F.struct(*schemas.MEMBER_CONTENT.names)
-    return runs(member_scrapes.distinct(), "member_id", ["scraped_at"], content).select(
+    scrapes = with_even_slices(member_scrapes.distinct(), ["member_id", "scraped_at"])
+    return runs(scrapes, "member_id", ["scraped_at"], F.col("_slice"), content).select(
         "member_id",
         F.col("run_no").alias("version"),
         F.col("first_scraped_at").alias("valid_from"),

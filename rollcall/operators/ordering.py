@@ -9,20 +9,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import day_of
 from rollcall.workspace import materialize
 
 
+def with_even_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_slice``, which cuts the rows, in ``order``, into ranges of about equal size.
+
+    Unlike hours or days, these also split a burst of rows. Rows that tie in ``order`` share a
+    slice. The result is materialized, since Spark samples the cuts and could choose others again.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row, per non-null group ``by``.
 
-    The slices are ranges that Spark sizes evenly, however large one group is. They are
-    materialized because both passes must see the same ones.
+    The slices are ranges that Spark sizes evenly, however large one group is.
     """
-    ranged = rows.withColumn("_amount", amount).repartitionByRange(*by, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = with_even_slices(rows.withColumn("_amount", amount), [*by, *order])
     slice_key = [*by, "_slice"]
     up_to_slice = F.sum("_amount").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = (
@@ -61,20 +67,20 @@ def with_previous(
     return marked.select(*rows.columns, previous.alias("previous"))
 
 
-def _daily_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The runs within each calendar day of a key, numbered by ``piece`` from 1."""
-    in_day = Window.partitionBy(key, "day").orderBy(*order)
+def _pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The runs within each ``part`` of a key, numbered by ``piece`` from 1."""
+    in_part = Window.partitionBy(key, "part").orderBy(*order)
     state = F.col("state")
     marks = {
-        "row_no": F.row_number().over(in_day),
-        "opens": ~state.eqNullSafe(F.lag(state).over(in_day)),
-        "closes": ~state.eqNullSafe(F.lead(state).over(in_day)),
-        "next_time": F.lead(order[0]).over(in_day),
+        "row_no": F.row_number().over(in_part),
+        "opens": ~state.eqNullSafe(F.lag(state).over(in_part)),
+        "closes": ~state.eqNullSafe(F.lead(state).over(in_part)),
+        "next_time": F.lead(order[0]).over(in_part),
     }
-    ends = rows.withColumn("day", day_of(order[0])).withColumns(marks).where("opens OR closes")
+    ends = rows.withColumns(marks).where("opens OR closes")
     return (
-        ends.withColumn("piece", F.count_if("opens").over(in_day))
-        .groupBy(key, "day", "piece", "state")
+        ends.withColumn("piece", F.count_if("opens").over(in_part))
+        .groupBy(key, "part", "piece", "state")
         .agg(
             *(F.min_by(name, "row_no").alias(f"first_{name}") for name in order),
             *(F.max_by(name, "row_no").alias(f"last_{name}") for name in order),
@@ -84,45 +90,47 @@ def _daily_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     )
 
 
-def runs(rows: DataFrame, key: str, order: Sequence[str], state: Column) -> DataFrame:
+def runs(rows: DataFrame, key: str, order: Sequence[str], part: Column, state: Column) -> DataFrame:
     """One row per longest run of a key's rows that have the same non-null ``state``.
 
-    ``order`` starts with a non-null time and is unique within a key. The result has the key,
-    ``run_no`` from 1, ``state``, ``previous_state``, ``n_rows``, ``n_days``, ``first_<c>`` and
-    ``last_<c>`` for each column of the order, and ``next_time``, when the next run starts.
+    ``order`` starts with a non-null time and is unique within a key. ``part`` names the slice of a
+    row, is not null, and must never fall as ``order`` rises. The result has the key, ``run_no``
+    from 1, ``state``, ``previous_state``, ``n_rows``, ``n_parts``, ``first_<c>`` and ``last_<c>``
+    for each column of the order, and ``next_time``, when the next run starts.
     """
     first_time = f"first_{order[0]}"
-    pieces = materialize(_daily_pieces(rows.select(key, *order, state.alias("state")), key, order))
-    days = pieces.groupBy(key, "day").agg(
+    stated = rows.select(key, *order, part.alias("part"), state.alias("state"))
+    pieces = materialize(_pieces(stated, key, order))
+    parts = pieces.groupBy(key, "part").agg(
         F.max("piece").alias("n_pieces"),
         F.min(first_time).alias("opened_at"),
         F.min_by("state", "piece").alias("opening"),
         F.max_by("state", "piece").alias("closing"),
     )
-    by_day = Window.partitionBy(key).orderBy("day")
-    day_before = F.lag("closing").over(by_day)
-    new_runs = F.col("n_pieces") - F.col("opening").eqNullSafe(day_before).cast("int")
-    links = days.select(
+    by_part = Window.partitionBy(key).orderBy("part")
+    part_before = F.lag("closing").over(by_part)
+    new_runs = F.col("n_pieces") - F.col("opening").eqNullSafe(part_before).cast("int")
+    links = parts.select(
         key,
-        "day",
-        (F.sum(new_runs).over(by_day) - F.col("n_pieces")).alias("offset"),
-        day_before.alias("day_before"),
-        F.lead("opened_at").over(by_day).alias("day_after"),
+        "part",
+        (F.sum(new_runs).over(by_part) - F.col("n_pieces")).alias("offset"),
+        part_before.alias("part_before"),
+        F.lead("opened_at").over(by_part).alias("part_after"),
     )
-    piece_before = F.lag("state").over(Window.partitionBy(key, "day").orderBy("piece"))
+    piece_before = F.lag("state").over(Window.partitionBy(key, "part").orderBy("piece"))
     # The planner knows nothing of exploded lists, and could take the links for small.
-    linked = pieces.join(links.hint("merge"), [key, "day"], "left").withColumns(
+    linked = pieces.join(links.hint("merge"), [key, "part"], "left").withColumns(
         {
             "run_no": (F.col("offset") + F.col("piece")).cast("int"),
-            "previous_state": F.coalesce(piece_before, "day_before"),
-            "next_time": F.coalesce("next_time", "day_after"),
+            "previous_state": F.coalesce(piece_before, "part_before"),
+            "next_time": F.coalesce("next_time", "part_after"),
         }
     )
     from_first = ["previous_state", *(f"first_{name}" for name in order)]
     from_last = ["next_time", *(f"last_{name}" for name in order)]
     return linked.groupBy(key, "run_no", "state").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_days"),
-        *(F.min_by(name, "day").alias(name) for name in from_first),
-        *(F.max_by(name, "day").alias(name) for name in from_last),
+        F.count("*").alias("n_parts"),
+        *(F.min_by(name, "part").alias(name) for name in from_first),
+        *(F.max_by(name, "part").alias(name) for name in from_last),
     )
