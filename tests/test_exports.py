@@ -123,6 +123,15 @@ def test_a_copy_that_has_lost_a_file_is_refused(spark, tmp_path):
         transfer.import_votings(spark, f"{tmp_path}/out", f"{tmp_path}/imported")
 
 
+def test_an_unpacked_folder_that_has_lost_a_file_is_refused(spark, tmp_path):
+    rows = [export_file(f"{name}.json", "voting", "{}") for name in "abcc"]
+    totals = exports.unpack_exports(frame(spark, rows, schemas.EXPORT_FILES), f"{tmp_path}/out")
+    assert exports.read_exports(spark, f"{tmp_path}/out", "voting").count() == totals.n_files == 3
+    next(tmp_path.glob("out/*@b.json")).unlink()
+    with pytest.raises(FileNotFoundError, match="only 2 of its 3 files"):
+        transfer.import_votings(spark, f"{tmp_path}/out", f"{tmp_path}/imported")
+
+
 def test_unpacking_keeps_every_name_and_time_inside_the_folder(spark, tmp_path):
     names = ["a.json", "a", "", "../up.json", "/x/y.json", "_a.json", ".json", "a~.json"]
     names += ["*:+ %41@\n", "ž" * 300, *("x" * length + ".json" for length in range(193, 203))]
