@@ -10,6 +10,7 @@ does not grow with the budget or with the number of documents.
 import heapq
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -75,10 +76,10 @@ class _Balance:
             longer = ((excess + self._lengths[index], *self._ways[excess]) for excess in short)
             short = self._settle([(*way, (index, 1, trail)) for *way, trail in longer])
 
-    def best_changes(self) -> np.ndarray:
-        """Per length, what to add to the pick for the nearest total; the lower one if two are."""
+    def best_changes(self, aim: Fraction) -> np.ndarray:
+        """Per length, what to add to the pick for the excess nearest ``aim``; the lower of two."""
         changes = np.zeros(len(self._lengths), np.int64)
-        _, trail = self._ways[min(self._ways, key=lambda excess: (abs(excess), excess))]
+        _, trail = self._ways[min(self._ways, key=lambda excess: (abs(excess - aim), excess))]
         while trail:
             index, change, trail = trail
             changes[index] += change
@@ -94,11 +95,11 @@ def fill_budget(
     counts, which keeps the distribution of lengths.
     """
     unit = int(np.gcd.reduce(lengths))
-    lengths, budget = lengths // unit, (budget + (unit - 1) // 2) // unit
-    taken, order = _proportional(lengths, counts, budget, random), random.permutation(len(lengths))
-    excess = int(lengths @ taken) - budget
+    lengths, rounded = lengths // unit, (budget + (unit - 1) // 2) // unit
+    taken, order = _proportional(lengths, counts, rounded, random), random.permutation(len(lengths))
+    excess = int(lengths @ taken) - rounded
     balance = _Balance(lengths[order].tolist(), taken[order].tolist(), excess)
     for index, n_left in enumerate((counts - taken)[order].tolist()):
         balance.offer(index, n_left)
-    taken[order] += balance.best_changes()
+    taken[order] += balance.best_changes(Fraction(int(budget - rounded * unit), unit))
     return taken
