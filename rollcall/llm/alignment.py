@@ -141,6 +141,15 @@ def _score_block(documents: pa.Table, postings: pa.Table) -> pa.Table:
     return documents.drop_columns(["block", "slot"])
 
 
+def _posted_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per posting, a row for each slot that holds its pair."""
+    for posting in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        n_links = bitmaps.weighted_links(pa.chunked_array([posting["planes"]]), np.array([1]))
+        slots = np.flatnonzero(n_links).astype(np.int32)
+        block = np.repeat(posting["block"].to_numpy(), len(slots))
+        yield pa.record_batch({"block": block, "slot": slots, "n_links": n_links[slots]})
+
+
 @dataclass(frozen=True)
 class PairIndex:
     """Aligned ``documents``, each in a slot of a block, and the ``postings`` of those blocks."""
@@ -159,6 +168,18 @@ class PairIndex:
         highest = F.max("n_documents").over(Window.partitionBy("a_id"))
         return counts.withColumn("is_best", F.col("n_documents") == highest)
 
+    def linking(self, a_id: int, b_id: int) -> DataFrame:
+        """The ``doc_id`` of each document that links the pair, with its ``n_links`` of that pair.
+
+        No text is encoded again: only the pair's postings are unpacked, one per block at most.
+        """
+        postings = self.postings.where((F.col("a_id") == a_id) & (F.col("b_id") == b_id))
+        links = postings.select("block", "planes").mapInArrow(
+            _posted_links, "block long, slot int, n_links long"
+        )
+        ids = self.documents.select("block", "slot", "doc_id")
+        return links.join(ids, ["block", "slot"]).select("doc_id", "n_links")
+
     def scores(self) -> DataFrame:
         """The documents with their ``n_best`` links, and the ``count_sum`` of all their links."""
         counted = look_up(self.postings.drop("documents"), self.pairs(), ["a_id", "b_id"])

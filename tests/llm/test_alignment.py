@@ -107,6 +107,17 @@ def test_pairs_and_scores_of_odd_rows(spark):
     assert (tuples(index.pairs()), tuples(index.scores())) == brute_force(rows)
 
 
+def test_the_index_finds_the_documents_that_link_a_pair(spark):
+    rows = [(at, f"{'the ' * (at % 7)}{at % 90}") for at in range(9000)]
+    rows += [(None, "the"), (-1, "the " * 1000), (-1, "the " * 1000), (-2, None), (-3, "")]
+    tokenizers = ByteLevelTokenizer(BYTE_FILE), PieceTokenizer(PIECE_FILE)
+    index = align_tokenizers(documents(spark, rows).coalesce(1), *tokenizers)
+    [pair] = plain_alignment("the")[-1]
+    counts = [(doc_id, plain_alignment(text)[-1].count(pair)) for doc_id, text in rows]
+    assert tuples(index.linking(*pair)) == tuples([it for it in counts if it[1]])
+    assert index.linking(pair[0], 0).isEmpty()
+
+
 def test_a_pair_in_all_documents_costs_a_posting_per_block(spark):
     rows = [(at, f"the {at % 90}") for at in range(20_000)]
     tokenizers = ByteLevelTokenizer(BYTE_FILE), PieceTokenizer(PIECE_FILE)
