@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -54,6 +54,28 @@ class Whitening:
         """What turns centred rows into whitened ones."""
         return self.components / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new table, so that later vectors can be put in the same space.
+
+        A row holds a component and its variance. Row 0 holds the mean and the total variance.
+        """
+        vectors = np.vstack([self.mean, self.components.T])
+        columns = {
+            "number": np.arange(len(vectors)),
+            "n_vectors": np.full(len(vectors), self.n_vectors),
+            "variance": np.append(self.total_variance, self.variances),
+            "vector": pa.array([*vectors], pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that :meth:`save` has written."""
+        rows = spark.read.parquet(path).toArrow().sort_by("number")
+        vectors, variances = np.vstack(rows["vector"].to_numpy()), rows["variance"].to_numpy()
+        n_vectors = rows["n_vectors"][0].as_py()
+        return cls(n_vectors, vectors[0], vectors[1:].T, variances[1:], float(variances[0]))
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has no null, infinite or undefined entry."""
