@@ -97,3 +97,11 @@ def test_tables_are_written_with_zstd(spark, tmp_path):
     write_table(frame(spark, [voting(1)]).coalesce(1), f"{tmp_path}/votings")
     [file] = tmp_path.glob("votings/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_prints_and_members_cost_a_shuffle_each_and_one_sort(spark, odd_data_dir):
+    data = Data(spark, odd_data_dir)
+    members = rosters.MemberJoin(member_details(data.members()))
+    plan = _plan(ballot_facts(data.votings(), members, print_lookup(data["voting_prints"])))
+    assert _n_with_lists("Sort", plan) == 1 and "ShuffledHashJoin" in plan
+    _assert_lean(spark, odd_data_dir, "build_ballot_facts", 0)
