@@ -105,3 +105,19 @@ def test_prints_and_members_cost_a_shuffle_each_and_one_sort(spark, odd_data_dir
     plan = _plan(ballot_facts(data.votings(), members, print_lookup(data["voting_prints"])))
     assert _n_with_lists("Sort", plan) == 1 and "ShuffledHashJoin" in plan
     _assert_lean(spark, odd_data_dir, "build_ballot_facts", 0)
+
+
+def test_enriched_votings_are_exported_without_a_shuffle(spark, crawl_dir, tmp_path, monkeypatch):
+    plans, write = [], exports.write_files
+    monkeypatch.setattr(
+        exports, "write_files", lambda rows, *rest: plans.append(_plan(rows)) or write(rows, *rest)
+    )
+    assert transfer.export_enriched_votings(Data(spark, crawl_dir), str(tmp_path)).count() == 1
+    [plan] = plans
+    assert not re.search("Exchange|Sort", plan)
+
+
+def test_an_unsorted_export_refuses_repeated_ids(spark, tmp_path):
+    votings = frame(spark, [voting(1), voting(2), voting(1)])
+    with pytest.raises(ValidationError):
+        exports.write_voting_exports(votings, f"{tmp_path}/out", by_id=False)
