@@ -121,3 +121,11 @@ def test_an_unsorted_export_refuses_repeated_ids(spark, tmp_path):
     votings = frame(spark, [voting(1), voting(2), voting(1)])
     with pytest.raises(ValidationError):
         exports.write_voting_exports(votings, f"{tmp_path}/out", by_id=False)
+
+
+def test_export_files_can_be_gzipped(spark, tmp_path):
+    votings, folder = frame(spark, [voting(1), voting(2)]), tmp_path / "out"
+    exports.write_voting_exports(votings, str(folder), file_bytes=1, compress=True)
+    assert list(json.loads(gzip.decompress((folder / "votings_2-2.json.gz").read_bytes()))) == ["2"]
+    entries = parse_voting_exports(exports.read_exports(spark, str(folder), exports.VOTING))
+    assert_rows(entries.select("voting_id"), [(1,), (2,)])
