@@ -8,7 +8,7 @@ from rollcall.functions import votes
 from rollcall.functions.dates import month_text
 from rollcall.operators.ballots import flatten_ballots
 from rollcall.operators.merge import BallotTable, changes_to, put
-from rollcall.operators.records import current_votings, first_per_key, union_all
+from rollcall.operators.records import current_votings, first_per_key, gathered, union_all
 from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.workspace import materialize, side_by_side
 
@@ -89,7 +89,10 @@ def apply_to_ballots(scrapes: DataFrame, output: str) -> list[str]:
     """Bring the stored ``ballots`` up to date with ``scrapes``; return the rewritten months."""
     month = F.coalesce(month_text("voted_at"), F.lit("unknown"))
     table = BallotTable(monthly_ballots(scrapes.sparkSession, output), month)
-    return table.apply(current_votings(scrapes), flatten_ballots)
+    # Gathering the votings while they are nested spares each task a file per month.
+    return table.apply(
+        current_votings(scrapes), lambda votings, _: flatten_ballots(gathered(votings, month))
+    )
 
 
 def refresh_ballots(scrapes: DataFrame, output: str) -> DataFrame:

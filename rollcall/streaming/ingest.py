@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rollcall import schemas
 from rollcall.extract.pages import accepted, rejected, valid_pages
 from rollcall.extract.voting_pages import parse_votings
-from rollcall.operators.facts import with_all_ballots
+from rollcall.operators.facts import require_all_ballots
 from rollcall.operators.members import flatten_members
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings
@@ -16,7 +16,7 @@ from rollcall.operators.rosters import MemberJoin
 from rollcall.sources.partitioned import BucketedTable
 from rollcall.sources.tables import write_table
 from rollcall.streaming.feeds import StreamJob
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize_records, scratch_space
 
 _MEMBER_COLUMNS = schemas.struct(party=schemas.TEXT, region=schemas.TEXT, title_count=schemas.INT)
 
@@ -62,9 +62,15 @@ class BallotFacts(StreamJob):
         return {"ballots": scrapes.writeStream.foreachBatch(store)}
 
     def _store(self, members: MemberJoin, scrapes: DataFrame, _: int) -> None:
-        flatten = partial(with_all_ballots, flatten=members.flatten)
-        table = BallotTable(self._ballots, self._ballots.bucket)
-        table.apply(materialize(current_votings(scrapes)), flatten)
+        ballots = self._ballots
+
+        def flatten(votings: DataFrame, n_buckets: int) -> DataFrame:
+            require_all_ballots(votings, members.flatten)
+            return members.flatten(ballots.with_bucket(votings), n_buckets=n_buckets)
+
+        with scratch_space(self.spark):
+            votings = current_votings(materialize_records(scrapes))
+            BallotTable(ballots, ballots.bucket).apply(votings, flatten)
 
     def result(self) -> DataFrame:
         return self._ballots.read().drop("bucket")

@@ -129,3 +129,14 @@ def test_export_files_can_be_gzipped(spark, tmp_path):
     assert list(json.loads(gzip.decompress((folder / "votings_2-2.json.gz").read_bytes()))) == ["2"]
     entries = parse_voting_exports(exports.read_exports(spark, str(folder), exports.VOTING))
     assert_rows(entries.select("voting_id"), [(1,), (2,)])
+
+
+def test_a_refresh_replaces_exactly_its_ids_and_sorts_no_ballot_rows(spark, tmp_path):
+    plain, ids = spark.newSession(), [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    first = [voting(it, scraped_at=later(days=1), ballots=[ballot("old")]) for it in ids]
+    second = [voting(it, scraped_at=later(days=2), ballots=[ballot("new")]) for it in ids[1::2]]
+    for rows in first, second:
+        maintain.apply_to_ballots(frame(plain, rows), str(tmp_path))
+    stored = maintain.monthly_ballots(plain, str(tmp_path)).read()["voting_id", "member_id"]
+    assert_rows(stored, list(zip(ids, ["old", "new"] * 4)))
+    assert int(plain.conf.get(OPEN_FILES_PER_TASK)) > 1
