@@ -151,3 +151,10 @@ def test_a_biography_is_moved_once_per_chamber_and_not_per_list(spark):
     nested = rosters.nested_ballots(rosters.nest_members(votings, members), "last_name")
     known = nested.where("has_bio")["voting_id", "ballot_pos", "last_name"]
     assert_rows(known, [(at, (3 - at) % 20, "Vzorová") for at in range(20)])
+
+
+def test_json_lines_can_be_gzipped(spark, tmp_path):
+    written = transfer.export_votings(frame(spark, [voting(7)]), str(tmp_path), compress=True)
+    lines = b"".join(gzip.decompress(it.read_bytes()) for it in tmp_path.glob("*/*.json.gz"))
+    assert json.loads(lines)["voting_id"] == 7
+    assert_rows(written.select("voting_id"), [(7,)])
