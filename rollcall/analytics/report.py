@@ -18,9 +18,9 @@ from rollcall.functions.dates import age_years, month_and_day, month_of, wall_cl
 from rollcall.functions.numbers import clip, percent
 from rollcall.functions.people import region_name
 from rollcall.functions.text import blank_to_null
-from rollcall.operators.lookups import look_up
+from rollcall.operators.ballots import all_ballots, by_chamber, with_ballot_fields
 from rollcall.operators.ordering import with_position
-from rollcall.operators.records import current_votings, first_per_key, union_all
+from rollcall.operators.records import current_votings, first_per_key, is_bulky, union_all
 
 
 @dataclass(frozen=True)
@@ -66,17 +66,13 @@ def _latest_scrapes(scrapes: DataFrame) -> DataFrame:
     return scrapes.groupBy("voting_id").agg(F.max("scraped_at").alias("scraped_at"))
 
 
-def records_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
-    """The latest record of each voting and all its copies, if that lies in the period.
+def votings_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The latest record of each voting, if that lies in the period.
 
     Outside the period only ids and times of scraping are read, for corrections that move a voting.
     """
-    latest = _latest_scrapes(scrapes)
-    return look_up(filter_period(scrapes, settings), latest, latest.columns, "semi")
-
-
-def votings_in_period(scrapes: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Like :func:`records_in_period`, with each voting once."""
+    if "ballots" in scrapes.columns and is_bulky(scrapes):
+        return filter_period(current_votings(scrapes), settings)
     latest = _latest_scrapes(scrapes)
     return current_votings(filter_period(scrapes, settings)).join(latest, latest.columns, "semi")
 
@@ -130,11 +126,15 @@ def hourly_histogram(rollup: DataFrame) -> DataFrame:
     return _histogram(rollup, "hour", F.hour("voted_at"), 24)
 
 
+def _order() -> Column:
+    return F.col("voting_id").cast("decimal(19, 0)") * 2**31 + F.col("ballot_pos")
+
+
 def count_by_name(ballots: DataFrame, *also_by: Column | str) -> DataFrame:
     """Counts and the first and last ballot per member, spelling of their name and ``also_by``."""
     # An aggregate that holds a text or a struct makes Spark sort its input. So ballots are first
     # grouped by name, and their order is a single number.
-    order = F.col("voting_id").cast("decimal(19, 0)") * 2**31 + F.col("ballot_pos")
+    order = _order()
     return ballots.groupBy("member_id", "member_name", *also_by).agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
@@ -170,11 +170,14 @@ def listed_members(votings: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def first_listings(votings: DataFrame) -> DataFrame:
-    """The name that each member is ``first_listed_as``. A list that recurs is exploded once."""
-    lists = votings.groupBy("ballots.member_id", "ballots.member_name")
-    ballots = F.posexplode(F.arrays_zip("member_id", "member_name")).alias("ballot_pos", "ballot")
-    listed = lists.agg(F.min("voting_id").alias("voting_id")).select("voting_id", ballots)
-    firsts = first_per_key(listed.select("*", "ballot.*"), ["member_id"], "voting_id", "ballot_pos")
+    """The name that each member is ``first_listed_as``.
+
+    A task counts its chambers' ballots by name as they pass, so no ballot is sorted or kept.
+    """
+    named = by_chamber(with_ballot_fields(votings, ["member_name"]))
+    ballots = all_ballots(named, "member_name")
+    spellings = ballots.groupBy("member_id", "member_name").agg(F.min(_order()).alias("first"))
+    firsts = first_per_key(spellings, ["member_id"], "first")
     return firsts.select("member_id", blank_to_null(F.col("member_name")).alias("first_listed_as"))
 
 

@@ -18,7 +18,7 @@ from rollcall.operators.ballots import (
 )
 from rollcall.operators.facts import member_details
 from rollcall.operators.members import election_lookup
-from rollcall.operators.records import blanks_to_null
+from rollcall.operators.records import blanks_to_null, is_bulky
 from rollcall.plans import combine
 from rollcall.plans import report as report_job
 from rollcall.plans.stages import CrawlToReport
@@ -34,7 +34,10 @@ def _rollup(data: Data) -> DataFrame:
 
 
 def _votings(data: Data, *fields: str) -> DataFrame:
-    return report.votings_in_period(with_ballot_fields(data["votings"], fields), YEARLY)
+    scrapes = data["votings"]
+    if is_bulky(scrapes):
+        return with_ballot_fields(report.votings_in_period(scrapes, YEARLY), fields)
+    return report.votings_in_period(with_ballot_fields(scrapes, fields), YEARLY)
 
 
 def _ballots(data: Data, *fields: str) -> DataFrame:
@@ -194,7 +197,7 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Biography, age and election result of each member seen in the period."""
     data = Data(spark, data_dir)
     details = member_details(data.members(), election_lookup(data.elections()))
-    names = report.first_listings(report.records_in_period(data["votings"], YEARLY))
+    names = report.first_listings(_votings(data, "member_name"))
     return report.member_profiles(names, details, YEARLY.as_of)
 
 

@@ -158,3 +158,7 @@ def test_json_lines_can_be_gzipped(spark, tmp_path):
     lines = b"".join(gzip.decompress(it.read_bytes()) for it in tmp_path.glob("*/*.json.gz"))
     assert json.loads(lines)["voting_id"] == 7
     assert_rows(written.select("voting_id"), [(7,)])
+
+
+def test_the_least_preferred_member_takes_one_shuffle_of_lists(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "least_preferred_member", 1)
