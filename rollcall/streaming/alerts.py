@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rollcall.functions.dates import day_of, month_text
-from rollcall.operators.ballots import by_chamber, counted_ballots
-from rollcall.operators.records import first_per_key, union_all
+from rollcall.operators.ballots import counted_ballots
+from rollcall.operators.records import first_in_place, union_all
+from rollcall.operators.sizing import broadcast_if_small
 from rollcall.schemas import LONG, TEXT, TIME, struct
 from rollcall.sources.partitioned import BucketedTable, PartitionedTable
 from rollcall.streaming.feeds import StreamJob
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize, materialize_records, scratch_space
 
 _SIGHTING = struct(member_id=TEXT, voting_id=LONG, scraped_at=TIME, voted_at=TIME)
 _ALERT = struct(_SIGHTING, old_club=TEXT, new_club=TEXT)
@@ -25,6 +26,23 @@ def _sighting() -> Column:
     return F.struct("voted_at", "voting_id", earliness, "scraped_at", "club").alias("sighting")
 
 
+def _sightings(records: DataFrame) -> DataFrame:
+    ballots = counted_ballots(records, "club").dropna()
+    return ballots.select("*", day_of("scraped_at").alias("day"), _sighting())
+
+
+def _best() -> Column:
+    return F.max("sighting").alias("sighting")
+
+
+def _stays(records: DataFrame) -> DataFrame:
+    """The greatest sighting of each member in each club. A list that recurs is exploded once."""
+    listed = records.withColumn("roster", F.sha2(F.to_json("ballots"), 256))
+    greatest_first = F.desc("voted_at"), F.desc("voting_id"), "scraped_at"
+    lasts = first_in_place(listed, ["roster"], *greatest_first).drop("roster")
+    return _sightings(lasts).groupBy("member_id", "club").agg(_best())
+
+
 def _switches(sightings: DataFrame, day_ends: DataFrame) -> DataFrame:
     """The accepted sightings whose club differs from that of the last accepted one before.
 
@@ -69,25 +87,33 @@ class ClubSwitchAlerts(StreamJob):
         return {"alerts": records.writeStream.foreachBatch(self._watch)}
 
     def _watch(self, records: DataFrame, _: int) -> None:
-        distinct = first_per_key(records, ["voting_id", "scraped_at"], "voted_at")
-        ballots = counted_ballots(materialize(by_chamber(distinct)), "club").dropna()
-        sightings = ballots.select("*", day_of("scraped_at").alias("day"), _sighting())
-        best = F.max("sighting").alias("sighting")
-        arrived = materialize(sightings.groupBy("member_id", "day").agg(best))
-        last_seen = self._last_seen
-        touched = last_seen.partitions_of(last_seen.with_bucket(arrived))
+        with scratch_space(self.spark):
+            self._follow(materialize_records(records))
 
-        def day_ends(stored: DataFrame) -> DataFrame:
-            return union_all([stored.select("member_id", _sighting()), arrived])
+    def _follow(self, records: DataFrame) -> None:
+        last_seen, stays = self._last_seen, materialize(_stays(records))
+        touched = last_seen.partitions_of(last_seen.with_bucket(stays))
+
+        def with_stays(stored: DataFrame) -> DataFrame:
+            return union_all([stored.select("member_id", "club", _sighting()), stays])
 
         def advanced(stored: DataFrame) -> DataFrame:
-            latest = day_ends(stored).groupBy("member_id").agg(best)
+            latest = with_stays(stored).groupBy("member_id").agg(_best())
             rows = last_seen.with_bucket(latest.select("member_id", "sighting.*"))
             return rows.hint("rebalance", "bucket")
 
+        # Only a member who is seen in several clubs can raise an alert, so only those are followed.
+        remembered = last_seen.read(touched)
+        clubs = with_stays(remembered).groupBy("member_id").agg(F.count_distinct("club").alias("n"))
+        movers = broadcast_if_small(materialize(clubs.where("n > 1").drop("n")))
+        distinct = first_in_place(records, ["voting_id", "scraped_at"], "voted_at")
+        sightings = _sightings(distinct).join(movers, "member_id", "semi")
+        arrived = sightings.groupBy("member_id", "day").agg(_best())
+        day_ends = union_all([remembered.select("member_id", _sighting()), arrived])
+
         # Alerts are written first. A replay finds either the same alerts or, if the members'
         # state had been saved too, none; so it adds to the stored ones without replacing them.
-        found = _switches(sightings, day_ends(last_seen.read(touched)))
+        found = _switches(sightings, day_ends)
         alerts = materialize(found.withColumn("month", month_text("scraped_at")))
         self._alerts.update(
             self._alerts.partitions_of(alerts),

@@ -162,3 +162,23 @@ def test_json_lines_can_be_gzipped(spark, tmp_path):
 
 def test_the_least_preferred_member_takes_one_shuffle_of_lists(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "least_preferred_member", 1)
+
+
+def test_only_members_of_several_clubs_are_followed(spark, tmp_path, monkeypatch):
+    followed, switches = set(), alerts._switches
+
+    def recorded(sightings, day_ends):
+        followed.update(row.member_id for row in sightings.collect())
+        return switches(sightings, day_ends)
+
+    def sitting(day, club):
+        ballots = [ballot("stays"), ballot("moves", club=club)]
+        return voting(day, voted_at=later(days=day), scraped_at=later(days=day), ballots=ballots)
+
+    monkeypatch.setattr(alerts, "_switches", recorded)
+    folder = write_folder(tmp_path, votings=list(map(sitting, range(4), "AABA")))
+    raised = alerts.ClubSwitchAlerts(spark, f"{tmp_path}/out").run(
+        Data(spark, folder).stream("votings")
+    )
+    assert_rows(raised["voting_id", "old_club", "new_club"], [(2, "A", "B"), (3, "B", "A")])
+    assert followed == {"moves"}
