@@ -10,7 +10,7 @@ from rollcall.operators.ballots import flatten_ballots
 from rollcall.operators.merge import BallotTable, changes_to, put
 from rollcall.operators.records import current_votings, first_per_key, gathered, union_all
 from rollcall.sources.partitioned import BucketedTable, PartitionedTable
-from rollcall.workspace import materialize, side_by_side
+from rollcall.workspace import materialize, materialize_records, side_by_side
 
 
 def votings_store(spark: SparkSession, output: str) -> BucketedTable:
@@ -38,7 +38,7 @@ def _merge(
         if initial is not None and not store.exists():
             store.load(store.with_bucket(initial).hint("rebalance", "bucket"))
 
-    _, records = side_by_side(store.spark, start, lambda: materialize(incoming))
+    _, records = side_by_side(store.spark, start, lambda: materialize_records(incoming))
     changes = changes_to(store, records, *recalled)
     put(store, changes)
     return changes

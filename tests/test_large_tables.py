@@ -182,3 +182,12 @@ def test_only_members_of_several_clubs_are_followed(spark, tmp_path, monkeypatch
     )
     assert_rows(raised["voting_id", "old_club", "new_club"], [(2, "A", "B"), (3, "B", "A")])
     assert followed == {"moves"}
+
+
+def test_a_merge_leaves_kept_votings_in_their_tasks(spark, tmp_path, written_plans, checkpointed):
+    stored, incoming = frame(spark, [voting(1), voting(2)]), frame(spark, [voting(3)])
+    merged = maintain.upsert_votings(incoming, str(tmp_path), stored)
+    assert_rows(merged["voting_id", "action"], [(1, "kept"), (2, "kept"), (3, "inserted")])
+    *_, plan = (plan for path, plan in written_plans.items() if "/votings.draft" in path)
+    assert plan.index("Union") < plan.index("Exchange")
+    assert "ballots" not in checkpointed
