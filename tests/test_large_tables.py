@@ -191,3 +191,7 @@ def test_a_merge_leaves_kept_votings_in_their_tasks(spark, tmp_path, written_pla
     *_, plan = (plan for path, plan in written_plans.items() if "/votings.draft" in path)
     assert plan.index("Union") < plan.index("Exchange")
     assert "ballots" not in checkpointed
+
+
+def test_profiles_take_one_shuffle_of_lists(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "member_profiles", 1)
