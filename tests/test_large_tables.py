@@ -195,3 +195,9 @@ def test_a_merge_leaves_kept_votings_in_their_tasks(spark, tmp_path, written_pla
 
 def test_profiles_take_one_shuffle_of_lists(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "member_profiles", 1)
+
+
+def test_prints_are_nested_without_sorting_votings(spark, odd_data_dir, written_plans):
+    QUERIES["nest_prints"](spark, odd_data_dir)
+    [plan] = (plan for path, plan in written_plans.items() if "votings_with_prints" in path)
+    assert (_n_with_lists("Exchange", plan), _n_with_lists("Sort", plan)) == (1, 0)
