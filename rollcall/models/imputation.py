@@ -8,13 +8,14 @@ of its own guess, so that learning sees the same situation as predicting.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import votes
-from rollcall.operators.ballots import by_chamber, counted_ballots
+from rollcall.operators.ballots import benches, by_chamber, sorted_by_club
 from rollcall.operators.lookups import look_up
-from rollcall.workspace import materialize
+from rollcall.operators.records import computed_once
+from rollcall.workspace import COMPACT_PARQUET, save_step
 
 # In text order, so that a tie goes to the smallest code.
 _CODES = sorted(votes.CAST)
@@ -46,27 +47,29 @@ def _likeliest(weights: list[Column]) -> Column:
 
 def _benches(votings: DataFrame, hold_out_every: int) -> DataFrame:
     """Per voting and club, its ballots and the known votes per code in the club and the chamber."""
-    code, every = F.col("vote_code"), F.lit(hold_out_every)
-    is_held_out = F.pmod(F.pmod("voting_id", every) + F.col("ballot_pos"), every) == 0
-    in_club = F.array(*map(F.count_if, _known_votes()))
-    chamber = Window.partitionBy("voting_id")
-    in_chamber = F.array(*(F.sum(F.get("in_club", at)).over(chamber) for at in range(len(_CODES))))
-    benches = (
-        counted_ballots(votings, "vote_code", "club")
-        .where(code.isin(*_CODES, votes.ABSENT))
-        .withColumn("held_out", code.isin(_CODES) & is_held_out)
-        .groupBy("voting_id", "club")
-        .agg(
-            in_club.alias("in_club"),
-            F.collect_list(F.struct("member_id", code, "held_out")).alias("ballots"),
-        )
+    every = F.lit(hold_out_every)
+
+    def marked(ballot: Column) -> Column:
+        is_due = F.pmod(F.pmod("voting_id", every) + ballot["ballot_pos"], every) == 0
+        held_out = ballot["vote_code"].isin(_CODES) & is_due
+        return ballot.withField("held_out", held_out).dropFields("ballot_pos")
+
+    relevant = F.filter("ballots", lambda ballot: ballot["vote_code"].isin(*_CODES, votes.ABSENT))
+    known = F.filter("ballots", lambda ballot: ~ballot["held_out"])["vote_code"]
+    counts = F.array(*(votes.count_code(known, code).cast("bigint") for code in _CODES))
+    lists = sorted_by_club(votings).select(
+        "voting_id", computed_once(F.transform(relevant, marked)).alias("marked")
+    )
+    chambers = lists.withColumnRenamed("marked", "ballots").withColumn("in_chamber", counts)
+    ballots = F.transform("ballots", lambda ballot: ballot.dropFields("club")).alias("ballots")
+    return by_chamber(
+        benches(chambers).select("voting_id", counts.alias("in_club"), "in_chamber", ballots)
     )
-    return by_chamber(benches.withColumn("in_chamber", in_chamber).drop("club"))
 
 
-def _with_guesses(benches: DataFrame) -> DataFrame:
+def _with_guesses(by_club: DataFrame) -> DataFrame:
     """One row per ballot, with the chance ``guess_<n>`` of each code from the other known votes."""
-    ballots = benches.select("voting_id", "in_club", "in_chamber", F.inline("ballots"))
+    ballots = by_club.select("voting_id", "in_club", "in_chamber", F.inline("ballots"))
     own = [vote.cast("int") for vote in _known_votes()]
 
     def shares(counts: str, priors: list[Column], weight: int) -> list[Column]:
@@ -91,7 +94,7 @@ def predict_ballots(votings: DataFrame, hold_out_every: int = 10) -> Imputation:
     A ballot is held out if its voting's id plus its position is divisible by ``hold_out_every``.
     """
     code = F.col("vote_code")
-    ballots = _with_guesses(materialize(_benches(votings, hold_out_every)))
+    ballots = _with_guesses(save_step(_benches(votings, hold_out_every), **COMPACT_PARQUET))
     is_known = code.isin(_CODES) & ~F.col("held_out")
     lifts = [
         (F.count_if(vote) + _PRIOR_BALLOTS) / (F.sum(f"guess_{at}") + _PRIOR_BALLOTS)
@@ -102,7 +105,7 @@ def predict_ballots(votings: DataFrame, hold_out_every: int = 10) -> Imputation:
         F.col(f"guess_{at}") * F.coalesce(F.col("lifts")[at], F.lit(1.0))
         for at in range(len(_CODES))
     ]
-    predicted = materialize(
+    predicted = save_step(
         look_up(ballots.where(~is_known), habits, _SITUATION).select(
             "voting_id",
             "member_id",

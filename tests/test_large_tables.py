@@ -201,3 +201,8 @@ def test_prints_are_nested_without_sorting_votings(spark, odd_data_dir, written_
     QUERIES["nest_prints"](spark, odd_data_dir)
     [plan] = (plan for path, plan in written_plans.items() if "votings_with_prints" in path)
     assert (_n_with_lists("Exchange", plan), _n_with_lists("Sort", plan)) == (1, 0)
+
+
+def test_benches_for_guessing_are_cut_without_grouping(spark, odd_data_dir):
+    plan = _plan(imputation._benches(Data(spark, odd_data_dir).votings(), 10))
+    assert not re.search(r"\) (\w*Aggregate|Window|Sort)\b", plan)
