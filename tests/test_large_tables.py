@@ -206,3 +206,14 @@ def test_prints_are_nested_without_sorting_votings(spark, odd_data_dir, written_
 def test_benches_for_guessing_are_cut_without_grouping(spark, odd_data_dir):
     plan = _plan(imputation._benches(Data(spark, odd_data_dir).votings(), 10))
     assert not re.search(r"\) (\w*Aggregate|Window|Sort)\b", plan)
+
+
+def test_a_stream_writes_each_bucket_from_one_task(
+    spark, tmp_path, configure, many_small_tasks, checkpointed
+):
+    configure({IDS_PER_BUCKET_SETTING: "4"})
+    data = Data(spark, write_folder(tmp_path, votings=_differing_lists()))
+    job = BallotFacts(spark, f"{tmp_path}/out")
+    assert job.run(data.stream("votings"), data.members()).count() == 36
+    assert len(list(tmp_path.glob("out/ballots/bucket=*/*.parquet"))) == 3
+    assert "ballots" not in checkpointed
