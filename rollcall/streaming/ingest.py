@@ -37,9 +37,11 @@ class VotingIngest(StreamJob):
         return {"votings": valid_pages(pages).writeStream.foreachBatch(self._store)}
 
     def _store(self, pages: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_votings(pages))
-        write_table(rejected(parsed, "voting"), f"{self.output}/rejected_pages/batch={batch_id}")
-        put(self._votings, changes_to(self._votings, parsed))
+        with scratch_space(self.spark):
+            parsed = materialize_records(parse_votings(pages))
+            log = f"{self.output}/rejected_pages/batch={batch_id}"
+            write_table(rejected(parsed, "voting"), log)
+            put(self._votings, changes_to(self._votings, parsed))
 
     def result(self) -> DataFrame:
         return accepted(self._votings.read()).drop("bucket")

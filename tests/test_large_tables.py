@@ -217,3 +217,8 @@ def test_a_stream_writes_each_bucket_from_one_task(
     assert job.run(data.stream("votings"), data.members()).count() == 36
     assert len(list(tmp_path.glob("out/ballots/bucket=*/*.parquet"))) == 3
     assert "ballots" not in checkpointed
+
+
+def test_arriving_pages_are_kept_as_a_table(spark, crawl_dir, checkpointed):
+    assert QUERIES["stream_voting_ingest"](spark, crawl_dir).count() == 1
+    assert "ballots" not in checkpointed
