@@ -222,3 +222,7 @@ def test_a_stream_writes_each_bucket_from_one_task(
 def test_arriving_pages_are_kept_as_a_table(spark, crawl_dir, checkpointed):
     assert QUERIES["stream_voting_ingest"](spark, crawl_dir).count() == 1
     assert "ballots" not in checkpointed
+
+
+def test_abstentions_take_one_shuffle_of_lists(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "abstentions_by_member", 1)
