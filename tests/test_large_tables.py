@@ -232,3 +232,7 @@ def test_allies_are_found_without_ranking_whole_votings(spark, odd_data_dir):
     result = QUERIES["cross_club_allies"](spark, odd_data_dir)
     assert "WindowGroupLimit" not in "".join(re.findall(".*\n.*scraped_at.*", _plan(result)))
     assert_same_table(result.toArrow(), run_sql(statement_of("cross_club_allies"), odd_data_dir))
+
+
+def test_the_scorecard_takes_one_shuffle_of_lists(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "member_scorecard", 1)
