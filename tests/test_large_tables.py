@@ -241,3 +241,7 @@ def test_the_scorecard_takes_one_shuffle_of_lists(spark, odd_data_dir):
 def test_parsed_votings_are_kept_as_a_table(spark, crawl_dir, checkpointed):
     assert QUERIES["build_votings"](spark, crawl_dir).count() == 1
     assert "ballots" not in checkpointed
+
+
+def test_flattening_moves_no_list(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "flatten_ballots", 0)
