@@ -245,3 +245,10 @@ def test_parsed_votings_are_kept_as_a_table(spark, crawl_dir, checkpointed):
 
 def test_flattening_moves_no_list(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "flatten_ballots", 0)
+
+
+def test_rebels_are_found_without_sorting_or_regrouping_lists(spark, odd_data_dir, monkeypatch):
+    # A checkpoint would hide the lists from the plan.
+    monkeypatch.setattr(ordering, "materialize", lambda rows: rows)
+    plan = _plan(QUERIES["club_rebels"](spark, odd_data_dir))
+    assert _n_with_lists("Sort", plan) == 0 and "ObjectHashAggregate" not in plan
