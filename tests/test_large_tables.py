@@ -252,3 +252,7 @@ def test_rebels_are_found_without_sorting_or_regrouping_lists(spark, odd_data_di
     monkeypatch.setattr(ordering, "materialize", lambda rows: rows)
     plan = _plan(QUERIES["club_rebels"](spark, odd_data_dir))
     assert _n_with_lists("Sort", plan) == 0 and "ObjectHashAggregate" not in plan
+
+
+def test_coalitions_move_no_list(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "winning_coalitions", 0)
