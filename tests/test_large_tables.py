@@ -256,3 +256,8 @@ def test_rebels_are_found_without_sorting_or_regrouping_lists(spark, odd_data_di
 
 def test_coalitions_move_no_list(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "winning_coalitions", 0)
+
+
+def test_club_lines_hold_one_voting_at_a_time(spark, odd_data_dir):
+    assert "Aggregate" not in _plan(QUERIES["club_lines"](spark, odd_data_dir))
+    _assert_lean(spark, odd_data_dir, "club_lines", 0)
