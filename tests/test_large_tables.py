@@ -261,3 +261,7 @@ def test_coalitions_move_no_list(spark, odd_data_dir):
 def test_club_lines_hold_one_voting_at_a_time(spark, odd_data_dir):
     assert "Aggregate" not in _plan(QUERIES["club_lines"](spark, odd_data_dir))
     _assert_lean(spark, odd_data_dir, "club_lines", 0)
+
+
+def test_walkouts_move_no_list(spark, odd_data_dir):
+    _assert_lean(spark, odd_data_dir, "club_walkouts", 0)
