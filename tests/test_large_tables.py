@@ -265,3 +265,15 @@ def test_club_lines_hold_one_voting_at_a_time(spark, odd_data_dir):
 
 def test_walkouts_move_no_list(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "club_walkouts", 0)
+
+
+def test_a_store_writes_each_bucket_from_one_task(
+    spark, tmp_path, configure, many_small_tasks, checkpointed
+):
+    configure({IDS_PER_BUCKET_SETTING: "4"})
+    others = schemas.MEMBERS, schemas.VOTING_PRINTS, schemas.ELECTIONS
+    store = Store(spark, str(tmp_path))
+    store.start(frame(spark, _differing_lists()), *(empty_table(spark, it) for it in others))
+    assert store.read("ballot_facts").count() == 36
+    assert len(list(tmp_path.glob("ballot_facts/bucket=*/*.parquet"))) == 3
+    assert "ballots" not in checkpointed
