@@ -234,6 +234,16 @@ def test_allies_are_found_without_ranking_whole_votings(spark, odd_data_dir):
     assert_same_table(result.toArrow(), run_sql(statement_of("cross_club_allies"), odd_data_dir))
 
 
+def test_allies_are_ranked_where_they_meet_their_clubs(spark, tmp_path):
+    ballots = [ballot(str(at), club=club) for at, club in enumerate("AABB")]
+    folder = write_folder(tmp_path, votings=[voting(at, ballots=ballots) for at in range(30)])
+    result = QUERIES["cross_club_allies"](spark, folder)
+    shuffled = re.findall(r"^\(\d+\) Exchange\b.*\n(Input.*)", _plan(result), re.MULTILINE)
+    assert sum("agreement#" in columns for columns in shuffled) == 2
+    assert result.count() == 8
+    assert_same_table(result.toArrow(), run_sql(statement_of("cross_club_allies"), folder))
+
+
 def test_the_scorecard_takes_one_shuffle_of_lists(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "member_scorecard", 1)
 
