@@ -3,6 +3,8 @@
 import gzip
 import json
 import re
+from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,7 @@ from rollcall.operators import ordering, records, rosters
 from rollcall.operators.facts import ballot_facts, member_details
 from rollcall.operators.lookups import ValidationError
 from rollcall.operators.prints import print_lookup
-from rollcall.plans import maintain, transfer
+from rollcall.plans import combine, maintain, transfer
 from rollcall.plans.store import Store
 from rollcall.queries.catalog import QUERIES, statement_of
 from rollcall.queries.inputs import Data
@@ -26,7 +28,7 @@ from rollcall.sources.tables import empty_table, write_table
 from rollcall.streaming import alerts
 from rollcall.streaming.ingest import BallotFacts
 from tests.comparing import assert_rows, assert_same_table, run_sql
-from tests.samples import ballot, frame, later, voting, write_folder
+from tests.samples import ballot, frame, later, member, voting, write_folder
 
 
 @pytest.fixture(autouse=True)
@@ -273,6 +275,28 @@ def test_club_lines_hold_one_voting_at_a_time(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "club_lines", 0)
 
 
+def test_club_agreement_counts_each_tally_once(spark, odd_data_dir):
+    plan = _plan(QUERIES["club_agreement"](spark, odd_data_dir))
+    assert plan.count("array_remove(") == 3
+    _assert_lean(spark, odd_data_dir, "club_agreement", 0)
+
+
+def test_clubs_without_a_line_share_no_voting(spark, tmp_path):
+    united = [ballot("1", club="A"), ballot("2", club="B")]
+    split = [ballot("3", club="C"), ballot("4", "[P]", "C")]
+    uncounted = [ballot("1", "[P]", "D"), ballot(None, club="E"), ballot("5", club=None), None]
+    rows = [
+        *[voting(1, ballots=united + split + uncounted)] * 2,
+        voting(2, ballots=[ballot("1", "[P]", "A"), ballot("2", "[?]", "B"), ballot("3", None)]),
+        voting(3, ballots=united, voted_at=None),
+        voting(4, ballots=split),
+        voting(5, ballots=[]),
+        voting(6, ballots=None),
+    ]
+    result = QUERIES["club_agreement"](spark, write_folder(tmp_path, votings=rows))
+    assert_rows(result, [(date(2024, 1, 1), "A", "B", 2, 1, 0.5)])
+
+
 def test_walkouts_move_no_list(spark, odd_data_dir):
     _assert_lean(spark, odd_data_dir, "club_walkouts", 0)
 
